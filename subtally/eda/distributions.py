@@ -1,9 +1,9 @@
 """Exact statistics of numeric variables and frequencies of categorical ones.
 
-They all start from value counts: rows of ``variable``, ``value`` and ``n_rows``, with missing values under a
-null ``value``. Counting combines before the shuffle, so a value that fills a third of a table costs one row.
-Counts of different tables can be united and described together. Statistics that need several passes expect
-the counts to be materialized.
+They all start from value counts: rows of ``variable``, ``value`` and ``n_rows``, with missing and infinite
+values under a null ``value``. Counting combines before the shuffle, so a value that fills a third of a table
+costs one row. Counts of different tables can be united and described together. Statistics that need several
+passes expect the counts to be materialized.
 """
 
 from collections.abc import Sequence
@@ -12,7 +12,7 @@ from decimal import Decimal
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from subtally.functions.columns import named, present_value
+from subtally.functions.columns import finite_value, named
 from subtally.functions.numbers import or_zero, ratio, total
 from subtally.operators.quantiles import exact_quantiles
 from subtally.operators.reshape import rows_of, union_all
@@ -22,7 +22,7 @@ QUARTILES = {"q1": Decimal("0.25"), "median": Decimal("0.5"), "q3": Decimal("0.7
 
 def value_counts(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """The value counts of ``columns``, in their common type. Even an empty table lists each variable."""
-    cells = df.select(*(present_value(df.schema[name]).alias(name) for name in columns)).unpivot(
+    cells = df.select(*(finite_value(df.schema[name]).alias(name) for name in columns)).unpivot(
         [], [named(name) for name in columns], "variable", "value"
     )
     listed = df.sparkSession.range(1, numPartitions=1).select(
@@ -110,7 +110,7 @@ def most_frequent(counts: DataFrame, top: int = 10) -> DataFrame:
 
 def approx_quantiles(df: DataFrame, name: str, percents: Sequence[int], accuracy: int = 2000) -> DataFrame:
     """One of the column's values for each of ``percents``, off by at most ``n / accuracy`` positions."""
-    value = present_value(df.schema[name]).cast("double")
+    value = finite_value(df.schema[name]).cast("double")
     estimates = F.percentile_approx(value, [percent / 100 for percent in percents], accuracy)
     return (
         df.agg(F.count(value).alias("n"), estimates.alias("estimates"))

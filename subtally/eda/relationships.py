@@ -6,7 +6,7 @@ from itertools import combinations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from subtally.functions.columns import present_value
+from subtally.functions.columns import finite_value
 from subtally.operators.reshape import rows_of, union_all
 
 
@@ -15,7 +15,7 @@ def correlations(df: DataFrame, columns: Sequence[str]) -> DataFrame:
 
     It is null where either column is constant over those rows, which ``corr`` would treat as an error.
     """
-    values = {name: present_value(df.schema[name]).cast("double") for name in columns}
+    values = {name: finite_value(df.schema[name]).cast("double") for name in columns}
     pairs = [{"variable_a": a, "variable_b": b} for a, b in combinations(sorted(columns), 2)]
     observed = df.select(
         rows_of({**pair, "x": values[pair["variable_a"]], "y": values[pair["variable_b"]]} for pair in pairs)

@@ -38,17 +38,20 @@ def coerce_timestamp(column: Column, data_type: DataType, extra_formats: Sequenc
     if isinstance(data_type, TEMPORAL_TYPES):
         return column.cast(TimestampNTZType())
     text = column.cast("string")
-    readings = [parse_date(text), *(F.try_to_timestamp(text, F.lit(pattern)) for pattern in extra_formats)]
-    return F.coalesce(*(reading.cast(TimestampNTZType()) for reading in readings))
+    others = (
+        F.when(F.try_to_timestamp(text, pattern).isNotNull(), F.to_timestamp_ntz(text, pattern))
+        for pattern in map(F.lit, extra_formats)
+    )
+    return F.coalesce(parse_date(text).cast(TimestampNTZType()), *others)
 
 
 def coerce_numeric(column: Column, precision: int = 18, scale: int = 2) -> Column:
     """``column`` as a decimal, halves away from zero; null if it is no number or does not fit."""
     text = column.cast("string")
-    target = DecimalType(precision, scale)
-    # Rescaling a number such as 1e-999999999 takes a billion digits, so what is nearly zero skips the cast.
-    is_negligible = F.abs(text.try_cast("double")) < 10.0 ** -(scale + 1)
-    return F.when(text.rlike(NUMBER_PATTERN), F.when(is_negligible, "0").otherwise(text).try_cast(target))
+    # Even try_cast fails on an exponent like that of 1e-999999999, so extreme sizes are settled beforehand.
+    size = F.abs(text.try_cast("double"))
+    moderate = F.when(size < 10.0 ** -(scale + 1), "0").when(size < 10.0 ** (precision + 1), text)
+    return F.when(text.rlike(NUMBER_PATTERN), moderate.try_cast(DecimalType(precision, scale)))
 
 
 def normalize_label(column: Column) -> Column:

@@ -1,5 +1,7 @@
 """Small helpers for naming and shaping columns."""
 
+import math
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType, StructField
@@ -26,7 +28,17 @@ def or_unknown(value: Column | str) -> Column:
 def present_value(field: StructField) -> Column:
     """The column of ``field``, with NaN read as a missing value."""
     column = named(field.name)
-    return F.when(~F.isnan(column), column) if isinstance(field.dataType, FloatType | DoubleType) else column
+    return F.when(~F.isnan(column), column) if _is_floating(field) else column
+
+
+def finite_value(field: StructField) -> Column:
+    """The column of ``field``, with NaN and the infinities read as missing values."""
+    column = named(field.name)
+    return F.when(F.abs(column) < math.inf, column) if _is_floating(field) else column
+
+
+def _is_floating(field: StructField) -> bool:
+    return isinstance(field.dataType, FloatType | DoubleType)
 
 
 def evaluated_once(value: Column) -> Column:

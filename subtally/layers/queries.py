@@ -2,10 +2,20 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from subtally.layers import history, marts
+from subtally.layers import history, marts, staging
 from subtally.layers.warehouse import Source, open_warehouse
 
 
+def raw_events(spark: SparkSession, source: Source) -> DataFrame:
+    """The app events as they came, once the table has passed the check of its columns."""
+    return open_warehouse(spark, source).table("raw_events")
+
+
+def first_session_rows(spark: SparkSession, source: Source) -> DataFrame:
+    """The raw sessions without their resent copies, otherwise exactly as they came."""
+    return staging.SESSIONS.deduplicate(open_warehouse(spark, source).table("raw_sessions"))
+
+
 def stg_users(spark: SparkSession, source: Source) -> DataFrame:
     """The first row of each user, with a typed signup date."""
     return open_warehouse(spark, source).stg_users

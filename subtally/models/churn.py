@@ -4,8 +4,6 @@ An example is a subscription that is live at a month's end, described only by wh
 The exported status is never a feature, since it already tells how the subscription turned out.
 """
 
-from datetime import date
-
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -23,8 +21,8 @@ NUMERIC = ("log_tenure", "is_first_month", "log_active_days", "log_events", "idl
 CATEGORICAL = ("plan_name",)
 
 
-def snapshots(tables: Warehouse, cutoff: date, n_earlier: int = TRAINING_MONTHS) -> DataFrame:
-    """The examples of the last month end by ``cutoff`` and the ``n_earlier`` before it.
+def snapshots(tables: Warehouse, n_earlier: int = TRAINING_MONTHS) -> DataFrame:
+    """The examples of the cutoff, the last month end by the reporting day, and the ``n_earlier`` before it.
 
     ``months_ago`` is 0 for the latest. ``churned`` says whether the subscription is no longer live at the next
     month's end, so for all but the latest it is known by the cutoff.
@@ -32,7 +30,7 @@ def snapshots(tables: Warehouse, cutoff: date, n_earlier: int = TRAINING_MONTHS)
     ends = F.col("effective_end")
     live = (
         tables.fact_subscriptions.select("*", F.explode(F.sequence(F.lit(0), F.lit(n_earlier))).alias("months_ago"))
-        .withColumn("month", F.add_months(F.lit(last_month_end(cutoff).replace(day=1)), -F.col("months_ago")))
+        .withColumn("month", F.add_months(F.lit(last_month_end(tables.as_of).replace(day=1)), -F.col("months_ago")))
         .withColumn("day", F.last_day("month"))
         .where("start_date <= day and (effective_end is null or effective_end > day)")
     )
@@ -69,3 +67,6 @@ def score(model: PipelineModel, examples: DataFrame) -> DataFrame:
     return model.transform(examples.where("months_ago = 0")).select(
         "subscription_id", learning.probability().alias("churn_probability"), "churned"
     )
+
+
+CHURN = learning.Predictor(snapshots, train, score)

@@ -1,6 +1,7 @@
 """What the predictive models share: a feature pipeline, saving, and reading off probabilities."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from typing import NamedTuple
 
 from pyspark.ml import Estimator, Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
@@ -9,10 +10,20 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from subtally.layers.warehouse import Warehouse
+
 # Categories are hashed into this many slots, so free text and values unseen in training need no vocabulary.
 _CATEGORY_SLOTS = 256
 
 
+class Predictor(NamedTuple):
+    """The three steps of a predictive model. Training and scoring each pick their own rows of the examples."""
+
+    examples: Callable[[Warehouse], DataFrame]
+    train: Callable[[DataFrame], PipelineModel]
+    score: Callable[[PipelineModel, DataFrame], DataFrame]
+
+
 def fit(
     examples: DataFrame,
     numeric: Sequence[str],

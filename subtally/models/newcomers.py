@@ -1,6 +1,6 @@
 """Predict from a user's first days whether they will pay, and how much.
 
-Both models learn from the users who signed up before a given day and score those who came from then on, so
+Both models score the users of the last six signup months and learn from those who came before them, so
 no scored user is ever trained on. Features are dated within the observed days; nothing later can reach them.
 """
 
@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from subtally.functions.columns import or_unknown
+from subtally.functions.dates import months_apart
 from subtally.functions.numbers import MONEY_TOTAL, or_zero
 from subtally.layers.marts import FEATURE_A, FEATURE_B
 from subtally.layers.warehouse import Warehouse
@@ -19,6 +20,8 @@ from subtally.metrics.retention import FIRST_WEEK_DAYS, early_activity
 from subtally.models import learning
 from subtally.operators.joins import lookup
 
+RECENT_MONTHS = 6
+
 # A user has converted if they pay on one of days 0 to 30.
 CONVERSION_DAYS = 31
 
@@ -42,15 +45,15 @@ def conversion_examples(tables: Warehouse) -> DataFrame:
     return _behaviour(users, tables, FIRST_WEEK_DAYS).join(paid, "user_id", "left").withColumn("converted", outcome)
 
 
-def train_conversion(examples: DataFrame, scored_from: date) -> PipelineModel:
-    """Learn who converts from the :func:`conversion_examples` that signed up before ``scored_from``."""
-    known = _training_users(examples, scored_from, F.col("converted"))
+def train_conversion(examples: DataFrame) -> PipelineModel:
+    """Learn who converts from the earlier users among the :func:`conversion_examples`."""
+    known = _training_users(examples, F.col("converted"))
     return learning.fit(known, BEHAVIOUR, CATEGORICAL, learning.classifier())
 
 
-def score_conversion(model: PipelineModel, examples: DataFrame, scored_from: date) -> DataFrame:
-    """The ``pay_probability`` of the users who signed up from ``scored_from`` on."""
-    return model.transform(examples.where(F.col("signup_date") >= scored_from)).select(
+def score_conversion(model: PipelineModel, examples: DataFrame) -> DataFrame:
+    """The ``pay_probability`` of the recent users."""
+    return model.transform(examples.where("is_recent")).select(
         "user_id", learning.probability().alias("pay_probability"), "converted"
     )
 
@@ -77,9 +80,9 @@ def value_examples(tables: Warehouse) -> DataFrame:
     )
 
 
-def train_value(examples: DataFrame, scored_from: date) -> PipelineModel:
-    """Learn the revenue that follows the first two weeks from the users who signed up before ``scored_from``."""
-    known = _training_users(examples, scored_from, F.col("actual_revenue") - F.col("early_revenue"))
+def train_value(examples: DataFrame) -> PipelineModel:
+    """Learn the revenue that follows the first two weeks from the earlier of the :func:`value_examples`."""
+    known = _training_users(examples, F.col("actual_revenue") - F.col("early_revenue"))
     usual = (
         or_zero(F.percentile_approx(F.when(F.col(name) > 0, F.col(name)), _TRUSTED_QUANTILE))
         for name in ("early_revenue", "label")
@@ -90,10 +93,10 @@ def train_value(examples: DataFrame, scored_from: date) -> PipelineModel:
     return learning.fit(known, BEHAVIOUR + BILLING, CATEGORICAL, LinearRegression(regParam=1.0), derived)
 
 
-def score_value(model: PipelineModel, examples: DataFrame, scored_from: date) -> DataFrame:
-    """The ``predicted_revenue`` of the users from ``scored_from`` on: what they have paid plus what should follow."""
+def score_value(model: PipelineModel, examples: DataFrame) -> DataFrame:
+    """The ``predicted_revenue`` of the recent users: what they have paid plus what should follow."""
     predicted = F.col("early_revenue") + F.greatest("prediction", F.lit(0.0))
-    return model.transform(examples.where(F.col("signup_date") >= scored_from)).select(
+    return model.transform(examples.where("is_recent")).select(
         "user_id", predicted.alias("predicted_revenue"), "actual_revenue"
     )
 
@@ -106,8 +109,8 @@ def _once_known(outcome: Column, n_days: int, as_of: date) -> Column:
     return F.when(F.date_add("signup_date", n_days - 1) <= as_of, outcome)
 
 
-def _training_users(examples: DataFrame, scored_from: date, label: Column) -> DataFrame:
-    return examples.withColumn("label", label).where((F.col("signup_date") < scored_from) & F.isnotnull("label"))
+def _training_users(examples: DataFrame, label: Column) -> DataFrame:
+    return examples.withColumn("label", label).where("not is_recent and label is not null")
 
 
 def _early_invoices(users: DataFrame, tables: Warehouse, n_days: int) -> DataFrame:
@@ -155,4 +158,9 @@ def _behaviour(users: DataFrame, tables: Warehouse, n_days: int) -> DataFrame:
         .join(visited, "user_id", "left")
         .fillna(0, list(BEHAVIOUR))
         .withColumn("channel", or_unknown("channel"))
+        .withColumn("is_recent", months_apart("signup_date", F.lit(tables.as_of)) < RECENT_MONTHS)
     )
+
+
+CONVERSION = learning.Predictor(conversion_examples, train_conversion, score_conversion)
+VALUE = learning.Predictor(value_examples, train_value, score_value)

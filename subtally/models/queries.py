@@ -4,21 +4,19 @@ The predictive ones are backtests: they train on the past, save the model at ``m
 unless given), score recent users with the saved model and put what really happened next to each score.
 """
 
-from datetime import date, timedelta
+from dataclasses import replace
+from datetime import timedelta
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 
-from subtally.layers.warehouse import Source, open_warehouse
+from subtally.layers.warehouse import Source, Warehouse, open_warehouse
 from subtally.metrics.retention import daily_retention
 from subtally.models import bootstrap, churn, decay, effects, forecast, learning, markov, newcomers, segments
 from subtally.sources.scratch import materialize, scratch_folder
 
 CURVE_DAYS = 180
 
-# Users who signed up in this many calendar months up to the reporting day are scored, not learned from.
-SCORED_MONTHS = 6
-
 
 def ltv_confidence_interval(spark: SparkSession, source: Source) -> DataFrame:
     """A 95% interval around each plan's revenue per payer."""
@@ -47,24 +45,18 @@ def feature_effect_adjusted(spark: SparkSession, source: Source) -> DataFrame:
 def churn_prediction(spark: SparkSession, source: Source, model_path: str | None = None) -> DataFrame:
     """The risk of ending within the reporting month, for every subscription running when it began."""
     tables = open_warehouse(spark, source)
-    examples = materialize(churn.snapshots(tables, cutoff=tables.as_of.replace(day=1) - timedelta(days=1)))
-    return churn.score(_saved(spark, churn.train(examples), model_path), examples)
+    cutoff = tables.as_of.replace(day=1) - timedelta(days=1)
+    return _backtest(churn.CHURN, replace(tables, as_of=cutoff), model_path)
 
 
 def conversion_propensity(spark: SparkSession, source: Source, model_path: str | None = None) -> DataFrame:
     """Each recent user's chance of paying within 30 days, judged after their first week."""
-    tables = open_warehouse(spark, source)
-    examples, since = materialize(newcomers.conversion_examples(tables)), _scored_from(tables.as_of)
-    model = _saved(spark, newcomers.train_conversion(examples, since), model_path)
-    return newcomers.score_conversion(model, examples, since)
+    return _backtest(newcomers.CONVERSION, open_warehouse(spark, source), model_path)
 
 
 def ltv_prediction(spark: SparkSession, source: Source, model_path: str | None = None) -> DataFrame:
     """Each recent user's revenue over 90 days, predicted from their first two weeks."""
-    tables = open_warehouse(spark, source)
-    examples, since = materialize(newcomers.value_examples(tables)), _scored_from(tables.as_of)
-    model = _saved(spark, newcomers.train_value(examples, since), model_path)
-    return newcomers.score_value(model, examples, since)
+    return _backtest(newcomers.VALUE, open_warehouse(spark, source), model_path)
 
 
 def user_segments(spark: SparkSession, source: Source) -> DataFrame:
@@ -78,12 +70,8 @@ def dau_forecast(spark: SparkSession, source: Source) -> DataFrame:
     return forecast.forecast_daily_users(tables.activity, tables.as_of.replace(day=1), tables.as_of)
 
 
-def _scored_from(as_of: date) -> date:
-    year, month = divmod(as_of.year * 12 + as_of.month - SCORED_MONTHS, 12)
-    return date(year, month + 1, 1)
-
-
-def _saved(spark: SparkSession, model: PipelineModel, path: str | None) -> PipelineModel:
-    path = path or f"{scratch_folder(spark, 'model')}/model"
-    learning.save(model, path)
-    return PipelineModel.load(path)
+def _backtest(predictor: learning.Predictor, tables: Warehouse, model_path: str | None) -> DataFrame:
+    model_path = model_path or f"{scratch_folder(tables.spark, 'model')}/model"
+    examples = materialize(predictor.examples(tables))
+    learning.save(predictor.train(examples), model_path)
+    return predictor.score(PipelineModel.load(model_path), examples)

@@ -32,7 +32,7 @@ class Scan:
     summarize: Callable[[Column | str, Column], Column]
     """The aggregate of (value, position) that stands for a whole chunk."""
     combine: Callable[[Column, Column], Column]
-    """Merges what was found inside the row's chunk with what was found in the others."""
+    """Merges what was found inside the row's chunk with what was found in the others, if any."""
 
 
 def previous(value: Column | str) -> Scan:
@@ -56,7 +56,7 @@ def earlier_sum(value: Column | str) -> Scan:
         value,
         lambda v, window: or_zero(F.sum(v).over(_earlier(window))),
         lambda v, _: F.sum(v),
-        lambda inside, outside: inside + outside,
+        lambda inside, outside: inside + or_zero(outside),
     )
 
 

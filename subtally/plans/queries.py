@@ -36,6 +36,11 @@ def build_marts_layer(spark: SparkSession, source: Source, target: TableStore |
     return publish.describe_marts(publish.publish_marts(warehouse, target))
 
 
+def publish_user_summary(spark: SparkSession, source: Source, target: TableStore | None = None) -> DataFrame:
+    """Publish the user summary for analysts in place of the previous one, and return it as written."""
+    return or_scratch(spark, target).write("user_summary", open_warehouse(spark, source).user_summary)
+
+
 def kpi_report(spark: SparkSession, source: Source, target: TableStore | None = None) -> DataFrame:
     """Publish the management report, first building once those of its marts that are not published yet."""
     warehouse, target = open_warehouse(spark, source), or_scratch(spark, target)

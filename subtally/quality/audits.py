@@ -119,6 +119,13 @@ def coercion_failures(raw_layer: Mapping[str, DataFrame], date_formats: Sequence
     )
 
 
+def readings(raw: DataFrame, table: StagedTable, name: str, date_formats: Sequence[str] = ()) -> DataFrame:
+    """Each distinct ``raw_value`` of a date or amount column, with its rows and what staging reads it as."""
+    counts = raw.groupBy(name).agg(F.count("*").alias("n_rows"))
+    typed = table.coercions(counts, date_formats)[name]
+    return counts.select(F.col(name).alias("raw_value"), typed.alias("clean_value"), "n_rows")
+
+
 def label_variants(raw: DataFrame, name: str) -> DataFrame:
     """Each spelling of the label column ``name`` with its cleaned form, and the row counts of both."""
     return (

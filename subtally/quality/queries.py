@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from subtally.layers.marts import MART_LAYER
-from subtally.layers.staging import STAGING_LAYER
+from subtally.layers.staging import INVOICES, STAGING_LAYER
 from subtally.layers.warehouse import Source, open_warehouse
 from subtally.operators.reshape import union_labelled
 from subtally.quality import audits, profiling
@@ -90,6 +90,24 @@ def label_variants(spark: SparkSession, source: Source) -> DataFrame:
     return union_labelled(variants, "column_name")
 
 
+def date_readings(spark: SparkSession, source: Source) -> DataFrame:
+    """Every spelling of a date in the raw layer, with the timestamp that staging makes of it."""
+    warehouse = open_warehouse(spark, source)
+    raw = warehouse.raw_layer(_STAGED_SOURCES)
+    readings = {
+        column: audits.readings(raw[table.source.name], table, column, warehouse.date_formats)
+        for table in STAGING_LAYER.values()
+        for column in table.dates
+        if column in raw[table.source.name].columns
+    }
+    return union_labelled(readings, "column_name")
+
+
+def amount_readings(spark: SparkSession, source: Source) -> DataFrame:
+    """Every spelling of an invoice amount, with the money that staging makes of it."""
+    return audits.readings(open_warehouse(spark, source).table("raw_invoices"), INVOICES, "amount")
+
+
 def staging_audit(spark: SparkSession, source: Source) -> DataFrame:
     """What cleaning did and what dirt remains in each staged table."""
     warehouse = open_warehouse(spark, source)
