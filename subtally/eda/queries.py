@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 from subtally.eda import anomalies, distributions, report
 from subtally.eda.distributions import value_counts
 from subtally.eda.relationships import correlations
-from subtally.layers.marts import dated_events
 from subtally.layers.staging import STAGING_LAYER
 from subtally.layers.warehouse import Source, open_warehouse
 from subtally.operators.reshape import union_all
@@ -87,4 +86,4 @@ def approx_numeric_quantiles(spark: SparkSession, source: Source) -> DataFrame:
 
 def approx_heavy_users(spark: SparkSession, source: Source) -> DataFrame:
     """The accounts that produce an outsized share of each month's events."""
-    return anomalies.heavy_users(dated_events(open_warehouse(spark, source).stg_events))
+    return anomalies.heavy_users(open_warehouse(spark, source).dated_events)

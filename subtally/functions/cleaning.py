@@ -6,8 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DateType, DecimalType, TimestampNTZType, TimestampType
 
-# The accepted spellings of a day, a whole number and a decimal number. \s is ASCII white space only.
-DATE_PATTERN = r"\A(?!0000)[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}\z"
+# The accepted spellings of a whole number and of a decimal number. \s is ASCII white space only.
 INTEGER_PATTERN = r"\A\s*+[+-]?[0-9]++\s*+\z"
 NUMBER_PATTERN = r"\A\s*+[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?\s*+\z"
 
@@ -23,26 +22,33 @@ TEMPORAL_TYPES = (DateType, TimestampType, TimestampNTZType)
 def parse_date(text: Column) -> Column:
     """The day that ``text`` names as ``yyyy-M-d`` with nothing around it, else null.
 
-    A bare cast would also accept ``2025``, padding and trailing junk, hence the pattern.
+    A bare cast also takes padding, longer years, ``2025`` alone and anything after a space or a ``T``. Those
+    are ruled out without a pattern, which would double the cost of scanning events: the cast allows the
+    appended ``T`` only directly after a day of the month.
     """
-    return F.when(text.rlike(DATE_PATTERN), text.try_cast(DateType()))
+    starts_with_year = text.between("0001", "9999~") & (F.instr(text, "-") == 5)
+    has_time = text.contains(" ") | text.contains("T")
+    return F.when(starts_with_year & ~has_time, F.concat(text, F.lit("T")).try_cast("date"))
 
 
-def coerce_timestamp(column: Column, data_type: DataType, extra_formats: Sequence[str] = ()) -> Column:
-    """``column`` as a timestamp without zone, or null where it cannot be read.
+def coerce_timestamp(
+    column: Column, data_type: DataType, extra_formats: Sequence[str] = (), days_only: bool = False
+) -> Column:
+    """``column`` as a timestamp without zone, or as a date if ``days_only``; null where it cannot be read.
 
     A column that is already temporal keeps its values. Text is read by :func:`parse_date` and then by each
     of ``extra_formats``, which are Spark datetime patterns. Formats are never guessed from the data, so the
     result does not depend on which row comes first.
     """
+    target = "date" if days_only else "timestamp_ntz"
     if isinstance(data_type, TEMPORAL_TYPES):
-        return column.cast(TimestampNTZType())
+        return column.cast(target)
     text = column.cast("string")
     others = (
         F.when(F.try_to_timestamp(text, pattern).isNotNull(), F.to_timestamp_ntz(text, pattern))
         for pattern in map(F.lit, extra_formats)
     )
-    return F.coalesce(parse_date(text).cast(TimestampNTZType()), *others)
+    return F.coalesce(*(reading.cast(target) for reading in (parse_date(text), *others)))
 
 
 def coerce_numeric(column: Column, precision: int = 18, scale: int = 2) -> Column:

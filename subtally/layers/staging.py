@@ -31,24 +31,33 @@ class StagedTable:
     unique_key: str | None = None
     """Only the first row of each value of this column is kept."""
 
-    def stage(self, raw: DataFrame, date_formats: Sequence[str] = ()) -> DataFrame:
-        """The staged table. ``date_formats`` are datetime patterns to accept besides ``yyyy-M-d``."""
+    def stage(self, raw: DataFrame, date_formats: Sequence[str] = (), days_only: bool = False) -> DataFrame:
+        """The staged table.
+
+        ``date_formats`` are datetime patterns to accept besides ``yyyy-M-d``. ``days_only`` gives dates instead
+        of timestamps, which spares two conversions per row on the way straight to a mart.
+        """
         self.source.check(raw, with_load_columns=False)
         for name in self.labels:
             if name not in raw.columns:
                 log.warning("%s has no %s column; staging it without one", self.source.name, name)
         labels = {name: normalize_label(F.col(name)) for name in self.labels if name in raw.columns}
-        return self.deduplicate(raw).withColumns(self.coercions(raw, date_formats) | labels)
+        return self.deduplicate(raw).withColumns(self.coercions(raw, date_formats, days_only) | labels)
 
     def deduplicate(self, rows: DataFrame) -> DataFrame:
         """``rows`` without the repeats of the unique key, if the table has one."""
         return keep_first(rows, [self.unique_key], export_order(rows)) if self.unique_key else rows
 
-    def coercions(self, raw: DataFrame, date_formats: Sequence[str] = ()) -> dict[str, Column]:
+    def coercions(
+        self, raw: DataFrame, date_formats: Sequence[str] = (), days_only: bool = False
+    ) -> dict[str, Column]:
         """The typed value of each date and amount column that ``raw`` has."""
-        types = {field.name: field.dataType for field in raw.schema}
-        dates = {n: coerce_timestamp(F.col(n), types[n], date_formats) for n in self.dates if n in types}
-        return dates | {name: coerce_numeric(F.col(name)) for name in self.amounts if name in types}
+        dates = {
+            field.name: coerce_timestamp(F.col(field.name), field.dataType, date_formats, days_only)
+            for field in raw.schema
+            if field.name in self.dates
+        }
+        return dates | {name: coerce_numeric(F.col(name)) for name in self.amounts if name in raw.columns}
 
 
 USERS = StagedTable("stg_users", schemas.USERS, dates=("signup_date",), unique_key="user_id")

@@ -166,7 +166,14 @@ class Warehouse:
     @_served_by("fact_user_activity")
     def activity(self) -> DataFrame:
         """``fact_user_activity``, possibly with several rows per user, day and event name."""
-        return marts.dated_events(self.stg_events)
+        return self.dated_events
+
+    @cached_property
+    def dated_events(self) -> DataFrame:
+        """One row for each event that has a user and a day."""
+        if "stg_events" in self.stored:
+            return marts.dated_events(self.stg_events)
+        return marts.dated_events(staging.EVENTS.stage(self.table("raw_events"), self.date_formats, days_only=True))
 
     @_served_by("fact_user_activity")
     def fact_user_activity(self) -> DataFrame:

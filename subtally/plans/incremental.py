@@ -60,7 +60,7 @@ def merge_invoices(update: Update, raw_invoices: DataFrame) -> Change:
 
 def merge_activity(update: Update, raw_events: DataFrame) -> Change:
     """Add a batch of events to the activity mart, which is stored by month. Late events correct their own."""
-    events = marts.dated_events(staging.EVENTS.stage(raw_events))
+    events = marts.dated_events(staging.EVENTS.stage(raw_events, days_only=True))
     return update.merge(ACTIVITY_TABLE, events, marts.fact_user_activity, month_start("activity_date"))
 
 

@@ -25,7 +25,7 @@ _MAX_BROADCAST_SPLITS = 200_000
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """The lines of all files under ``path``, ready for :func:`number_lines`."""
-    return _with_origin(spark.read.text(path, recursiveFileLookup=True))
+    return _with_origin(spark.read.text(path, lineSep="\n", recursiveFileLookup=True))
 
 
 def watch_lines(spark: SparkSession, path: str, max_files_per_batch: int | None = None) -> DataFrame:
@@ -33,12 +33,16 @@ def watch_lines(spark: SparkSession, path: str, max_files_per_batch: int | None
     reader = spark.readStream
     if max_files_per_batch:
         reader = reader.option("maxFilesPerTrigger", max_files_per_batch)
-    return _with_origin(reader.text(path, recursiveFileLookup=True))
+    return _with_origin(reader.text(path, lineSep="\n", recursiveFileLookup=True))
 
 
 def _with_origin(text: DataFrame) -> DataFrame:
-    return text.selectExpr(
-        "_metadata.file_path as source_file", "_metadata.file_block_start as split_start", "value as line_text"
+    """Lines end with LF or CRLF; a carriage return anywhere else is part of a field."""
+    line = F.col("value")
+    return text.select(
+        F.col("_metadata.file_path").alias("source_file"),
+        F.col("_metadata.file_block_start").alias("split_start"),
+        F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line).alias("line_text"),
     )
 
 

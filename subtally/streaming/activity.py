@@ -55,9 +55,8 @@ def track_retention(
     Either stream may be ahead of the other, and a late row may even move a user's signup, so both sides are
     remembered and the signup months that a batch can have changed are recounted.
     """
-    users = raw_users.where("user_id is not null")
-    signup_date = F.to_date(staging.USERS.coercions(users)["signup_date"])
-    users = users.select(INGEST_SEQ, "user_id", signup_date.alias("signup_date"))
+    users = raw_users.where("user_id is not null").select(INGEST_SEQ, "user_id", "signup_date")
+    users = users.withColumns(staging.USERS.coercions(users, days_only=True))
 
     def apply(update: Update, batch: DataFrame) -> None:
         arrived = batch.where(F.isnotnull(INGEST_SEQ)).select(*users.columns)
@@ -124,7 +123,7 @@ def read_spells(store: BatchStore, as_of: date) -> DataFrame:
 
 def _user_days(raw_events: DataFrame) -> DataFrame:
     """The dated events without their names. Columns are not pruned inside a micro-batch, so it is done here."""
-    return marts.dated_events(staging.EVENTS.stage(raw_events)).drop("event_name")
+    return marts.dated_events(staging.EVENTS.stage(raw_events, days_only=True)).drop("event_name")
 
 
 def _remember_active_days(update: Update, events: DataFrame) -> Change:
