@@ -33,7 +33,8 @@ def eda_report(spark: SparkSession, source: Source, target: TableStore | None =
 def eda_outliers(spark: SparkSession, source: Source) -> DataFrame:
     """Anomalous invoice amounts and anomalously busy users by the interquartile rule."""
     tables = open_warehouse(spark, source)
-    busyness = tables.stg_events.where("user_id is not null").groupBy("user_id").agg(F.count("*").alias("events_per_user"))
+    events = tables.stg_events.where("user_id is not null")
+    busyness = events.groupBy("user_id").agg(F.count("*").alias("events_per_user"))
     counts = union_all([value_counts(tables.stg_invoices, ["amount"]), value_counts(busyness, ["events_per_user"])])
     return distributions.outliers(materialize(counts))
 

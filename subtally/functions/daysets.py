@@ -18,3 +18,12 @@ def only_day(day: Column | str) -> Column:
 def has_day(days: Column | str, day: Column | str) -> Column:
     """Whether ``days``, a set for the month of ``day``, holds it."""
     return as_column(days).bitwiseAND(only_day(day)) != 0
+
+
+def first_day_from(days: str, month: str, earliest: Column | str) -> Column:
+    """The first of the ``days`` of ``month`` that is not before ``earliest``; null if there is none."""
+    offset = F.datediff(earliest, month)
+    allowed = F.when(offset <= 0, -1).when(offset < 31, F.call_function("shiftleft", F.lit(-1), offset))
+    remaining = F.col(days).bitwiseAND(allowed)
+    trailing_zeros = F.bit_count(remaining.bitwiseXOR(remaining - 1)) - 1
+    return F.when(remaining != 0, F.date_add(month, trailing_zeros))

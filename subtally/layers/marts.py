@@ -15,7 +15,7 @@ from subtally.functions.cleaning import MISSING_LABEL, coerce_numeric
 from subtally.functions.columns import evaluated_once, or_unknown
 from subtally.functions.dates import day_of, month_start, steps_through, week_start
 from subtally.functions.daysets import only_day
-from subtally.functions.numbers import MONEY_TOTAL, money_total, or_zero
+from subtally.functions.numbers import MONEY_TOTAL, money_total, or_zero, total
 from subtally.operators.dedup import keep_first
 from subtally.operators.joins import lookup
 from subtally.sources.schemas import INGEST_SEQ
@@ -210,14 +210,33 @@ def fact_user_activity(activity: DataFrame) -> DataFrame:
 
 
 def active_months(activity: DataFrame) -> DataFrame:
-    """Per user and ``month``: the set of active ``days`` (see ``functions.daysets``), the last one, the events."""
+    """Per user and ``month``: the set of active ``days``, the first and the last of them, and the events.
+
+    Most activity metrics start here; see :mod:`subtally.functions.daysets`.
+    """
     return activity.groupBy("user_id", month_start("activity_date").alias("month")).agg(
         F.bit_or(only_day("activity_date")).alias("days"),
+        F.min("activity_date").alias("first_active"),
         F.max("activity_date").alias("last_active"),
         F.sum("n_events").alias("n_events"),
     )
 
 
+def active_days(months: DataFrame) -> DataFrame:
+    """Rows of :func:`active_months`, each once for every active day, which is added as ``activity_date``."""
+    return (
+        months.withColumn("_bit", F.explode(F.sequence(F.lit(0), F.lit(30))))
+        .where("getbit(days, _bit) = 1")
+        .withColumn("activity_date", F.date_add("month", "_bit"))
+        .drop("_bit")
+    )
+
+
+def events_named(name: str) -> Column:
+    """An aggregate over activity that counts the events called ``name``."""
+    return total(F.when(F.col("event_name") == name, F.col("n_events")))
+
+
 def user_payments(invoices: DataFrame) -> DataFrame:
     """Per invoiced user: net ``revenue``, whether they ever paid an amount above zero, and when first."""
     is_payment = F.col("revenue") > 0

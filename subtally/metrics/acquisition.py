@@ -1,12 +1,14 @@
 """Where users come from, and how many of them go on to pay."""
 
 from collections.abc import Sequence
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from subtally.functions.columns import or_unknown
 from subtally.functions.dates import month_start
+from subtally.functions.daysets import first_day_from, only_day
 from subtally.functions.numbers import MONEY_TOTAL, money_total, ratio, total
 from subtally.layers.marts import APP_OPEN, user_payments
 from subtally.operators.dedup import keep_first
@@ -51,7 +53,8 @@ def conversion_drilldown(
             money_total("revenue").alias("revenue"),
         )
         .where("n_users > 0")
-        .select("depth", *levels, "n_users", "n_payers", ratio("n_payers", "n_users").alias("conversion_rate"), "revenue")
+        .withColumn("conversion_rate", ratio("n_payers", "n_users"))
+        .select("depth", *levels, "n_users", "n_payers", "conversion_rate", "revenue")
     )
 
 
@@ -113,27 +116,32 @@ def channel_roi(users: DataFrame, invoices: DataFrame, spend: DataFrame) -> Data
 def signup_funnel(users: DataFrame, activity: DataFrame, subscriptions: DataFrame, invoices: DataFrame) -> DataFrame:
     """Per signup month, the users who opened the app, then subscribed, then paid, and the median wait.
 
-    Each step counts on its earliest day on or after the step before. Steps are reduced to distinct days
-    first, so no user brings more rows to a join than the calendar has days. The median is exact; its state
-    is one counter per distinct number of days.
+    Each step counts on its earliest day on or after the step before. All steps are first reduced to sets of
+    days per user and month, so the windows see one row per month however busy a user is. The median is exact;
+    its state is one counter per distinct number of days.
     """
     steps = {
-        "opened": activity.where(F.col("event_name") == APP_OPEN).selectExpr("user_id", "activity_date as day"),
-        "subscribed": subscriptions.selectExpr("user_id", "start_date as day"),
-        "paid": invoices.where("revenue > 0").selectExpr("user_id", "invoice_date as day"),
+        "opened": (activity.where(F.col("event_name") == APP_OPEN), "activity_date"),
+        "subscribed": (subscriptions, "start_date"),
+        "paid": (invoices.where("revenue > 0"), "invoice_date"),
     }
-    signed_up = users.selectExpr("user_id", "signup_date as day", "'signed_up' as step")
-    journeys = union_all([signed_up, *(days.withColumn("step", F.lit(step)) for step, days in steps.items())])
-    journeys = journeys.where("user_id is not null").distinct()
-
-    day, per_user = F.col("day"), Window.partitionBy("user_id")
-    is_in_order = F.lit(True)
-    for step in ("signed_up", *steps):
-        reached = F.min(F.when((F.col("step") == step) & is_in_order, day)).over(per_user)
-        journeys = journeys.withColumn(step, reached)
-        is_in_order = day >= F.col(step)
+    dated = [
+        rows.select("user_id", month_start(day).alias("month"), only_day(day).alias(step))
+        for step, (rows, day) in steps.items()
+    ]
+    journeys = (
+        union_all([users.selectExpr("user_id", "cohort_month as month", "signup_date"), *dated])
+        .where("user_id is not null")
+        .groupBy("user_id", "month")
+        .agg(F.max("signup_date").alias("signup_date"), *(F.bit_or(step).alias(step) for step in steps))
+    )
+
+    per_user = Window.partitionBy("user_id")
+    journeys = journeys.withColumn("signed_up", F.max("signup_date").over(per_user))
+    for before, step in pairwise(["signed_up", *steps]):
+        journeys = journeys.withColumn(step, F.min(first_day_from(step, "month", before)).over(per_user))
     return (
-        journeys.where("step = 'signed_up' and signed_up is not null")
+        journeys.where("signup_date is not null")
         .groupBy(month_start("signed_up").alias("cohort_month"))
         .agg(
             *(F.count(step).alias(f"n_{step}") for step in ("signed_up", *steps)),

@@ -11,8 +11,9 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from subtally.functions.numbers import or_zero, ratio, total
-from subtally.layers.marts import active_months, fact_user_activity
+from subtally.functions.daysets import first_day_from
+from subtally.functions.numbers import or_zero, total
+from subtally.layers.marts import active_days, active_months, fact_user_activity
 from subtally.operators.intervals import winning_timeline
 from subtally.operators.joins import lookup
 from subtally.operators.reshape import rows_of, union_all
@@ -33,8 +34,10 @@ _SKETCH_BITS = 14
 def active_users(activity: DataFrame, calendar: DataFrame, period: str) -> DataFrame:
     """The exact distinct users per calendar ``day``, ``week`` or ``month``; 0 for a period without any."""
     periods = calendar.select(F.col("day").alias("activity_date"), F.col(PERIODS[period]).alias("period"))
-    seen = activity.join(F.broadcast(periods), "activity_date").select("period", "user_id")
-    return union_all([seen, periods.select("period")]).groupBy("period").agg(F.count_distinct("user_id").alias("n_users"))
+    # Day sets already hold each user once per day, so daily figures need no second distinct step.
+    rows, count = (active_days(active_months(activity)), F.count) if period == "day" else (activity, F.count_distinct)
+    seen = rows.join(F.broadcast(periods), "activity_date").select("period", "user_id")
+    return union_all([seen, periods.select("period")]).groupBy("period").agg(count("user_id").alias("n_users"))
 
 
 def rolling_active_users(
@@ -46,12 +49,12 @@ def rolling_active_users(
     comes first. Adding 1 where such a stretch begins and -1 where it ends turns the distinct count into a
     running sum, whose cost does not depend on w.
     """
-    next_active = F.lead("day").over(Window.partitionBy("user_id").orderBy("day"))
+    in_later_month = F.lead("first_active").over(Window.partitionBy("user_id").orderBy("month"))
+    next_active = F.coalesce(first_day_from("days", "month", F.date_add("activity_date", 1)), "in_later_month")
+    length = F.least(F.datediff(next_active, "activity_date"), F.lit(max(windows.values())))
     stretches = (
-        activity.select("user_id", F.col("activity_date").alias("day"))
-        .distinct()
-        .select("day", F.least(F.datediff(next_active, "day"), F.lit(max(windows.values()))).alias("length"))
-        .groupBy("day", "length")
+        active_days(active_months(activity).withColumn("in_later_month", in_later_month))
+        .groupBy(F.col("activity_date").alias("day"), length.alias("length"))
         .agg(F.count("*").alias("n_users"))
     )
     changes = stretches.select(

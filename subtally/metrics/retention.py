@@ -7,12 +7,13 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from subtally.functions.dates import last_month_end, month_start, months_apart, steps_through
-from subtally.functions.daysets import has_day
+from subtally.functions.daysets import first_day_from, has_day, only_day
 from subtally.functions.numbers import or_zero, ratio
-from subtally.layers.marts import active_months, fact_user_activity
+from subtally.layers.marts import active_days, active_months
 from subtally.operators.dedup import keep_first
 from subtally.operators.joins import lookup, with_totals
 from subtally.operators.reshape import rows_of
+from subtally.sources.scratch import materialize
 
 FIRST_WEEK_DAYS = 7
 
@@ -99,37 +100,35 @@ def plateau(matrix: DataFrame, tolerance: float = 0.02) -> DataFrame:
     )
 
 
-def early_activity(users: DataFrame, activity: DataFrame, n_days: int) -> DataFrame:
-    """The daily event counts of ``users`` in their first ``n_days``, with their columns and ``day_n`` from 0."""
-    return (
-        lookup(fact_user_activity(activity), users, "user_id", how="inner")
-        .withColumn("day_n", F.datediff("activity_date", "signup_date"))
-        .where(F.col("day_n").between(0, n_days - 1))
-    )
-
-
-def judged_users(users: DataFrame, activity: DataFrame, as_of: date, day_n: int) -> DataFrame:
-    """The users who have reached ``day_n`` by ``as_of``, with ``signup_date`` and ``is_retained`` on that day."""
-    outcomes = retention_outcomes(users, active_months(activity), as_of, [day_n])
-    return outcomes.where("is_retained is not null").select("user_id", "signup_date", "is_retained")
-
-
 def feature_lift(users: DataFrame, activity: DataFrame, as_of: date, day_n: int = 30) -> DataFrame:
     """Per event name, the day-N retention of those who used it in their first week and of everyone else.
 
     The difference is an association, not a cause. "Everyone else" is found by subtracting from the totals,
     so users are never paired with the names that they did not use.
     """
-    judged = judged_users(users, activity, as_of, day_n)
+    due = F.date_add("signup_date", day_n)
+    eligible = users.where(due <= as_of).select("user_id", "signup_date")
+    usage = activity.groupBy("user_id", "event_name", month_start("activity_date").alias("month")).agg(
+        F.bit_or(only_day("activity_date")).alias("days")
+    )
+    is_early = first_day_from("days", "month", "signup_date") < F.date_add("signup_date", FIRST_WEEK_DAYS)
+    is_return = (F.col("month") == month_start(due)) & has_day("days", due)
+    # This is all that is needed of the events, so they are read once although it is used three times.
+    marks = materialize(
+        lookup(usage, eligible, "user_id", how="inner")
+        .select("user_id", "event_name", is_early.alias("is_early"), is_return.alias("is_retained"))
+        .where("is_early or is_retained")
+    )
+    retained = marks.where("is_retained").select("user_id", "is_retained").distinct()
+    adoptions = marks.where("is_early").select("user_id", "event_name").distinct()
     adopters = (
-        early_activity(judged, activity, FIRST_WEEK_DAYS)
-        .select("event_name", "user_id", "is_retained")
-        .distinct()
+        lookup(adoptions, retained, "user_id")
         .groupBy("event_name")
-        .agg(F.count("*").alias("n_adopters"), F.count_if("is_retained").alias("n_retained"))
+        .agg(F.count("*").alias("n_adopters"), F.count("is_retained").alias("n_retained"))
     )
     return (
-        with_totals(adopters, judged, all_users=F.count("*"), all_retained=F.count_if("is_retained"))
+        adopters.transform(with_totals, eligible, all_users=F.count("*"))
+        .transform(with_totals, retained, all_retained=F.count("*"))
         .withColumn("n_others", F.expr("all_users - n_adopters"))
         .select(
             "event_name",
@@ -155,9 +154,7 @@ def daily_retention(users: DataFrame, activity: DataFrame, as_of: date, by: str,
         .agg(F.sum("n_eligible").alias("n_eligible"))
     )
     retained = (
-        activity.select("user_id", "activity_date")
-        .distinct()
-        .join(users, "user_id")
+        active_days(active_months(activity).join(users, "user_id"))
         .withColumn("day_n", F.datediff("activity_date", "signup_date"))
         .where("day_n between 1 and age")
         .groupBy(by, "day_n")

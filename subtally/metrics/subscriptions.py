@@ -139,4 +139,5 @@ def plan_transitions(subscriptions: DataFrame) -> DataFrame:
         .groupBy("from_plan", "to_plan")
         .agg(F.count("*").alias("n_transitions"), F.count_distinct("user_id").alias("n_users"))
     )
-    return pairs.withColumn("share", ratio("n_transitions", F.sum("n_transitions").over(Window.partitionBy("from_plan"))))
+    n_leaving = F.sum("n_transitions").over(Window.partitionBy("from_plan"))
+    return pairs.withColumn("share", ratio("n_transitions", n_leaving))

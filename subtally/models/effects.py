@@ -7,9 +7,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from subtally.functions.numbers import total
-from subtally.layers.marts import FEATURE_A, FEATURE_B
 from subtally.layers.warehouse import Warehouse
-from subtally.metrics.retention import FIRST_WEEK_DAYS, early_activity
+from subtally.metrics.retention import FIRST_WEEK_DAYS
+from subtally.models.usage import usage_after_signup
 from subtally.operators.reshape import rows_of, union_all
 from subtally.sources.scratch import materialize
 
@@ -32,12 +32,12 @@ def adjusted_feature_effects(tables: Warehouse, day_n: int = 30) -> DataFrame:
 
     # Users who behaved alike are one weighted row, so the passes of the fit read a tiny table.
     patterns = materialize(
-        union_all([users, early_activity(users, tables.activity, day_n + 1)])
+        union_all([users, usage_after_signup(users, tables.activity, {*range(FIRST_WEEK_DAYS), day_n})])
         .groupBy("user_id")
         .agg(
             happened(F.col("day_n") == day_n).alias("label"),
-            happened(in_first_week & (F.col("event_name") == FEATURE_A)).alias("feature_a"),
-            happened(in_first_week & (F.col("event_name") == FEATURE_B)).alias("feature_b"),
+            happened(in_first_week & (F.col("n_feature_a") > 0)).alias("feature_a"),
+            happened(in_first_week & (F.col("n_feature_b") > 0)).alias("feature_b"),
             F.log1p(total(F.when(in_first_week, F.col("n_events")))).alias("log_events"),
         )
         .groupBy("label", *PREDICTORS)

@@ -33,21 +33,29 @@ _NEGLIGIBLE = 1e-14
 def channel_steps(users: DataFrame, sessions: DataFrame, invoices: DataFrame) -> DataFrame:
     """``n_steps`` from each ``origin`` (null for the start) to each ``channel``, and how many then converted.
 
-    A user's path is their dated visits in order, for a payer up to the day of their first payment.
+    A user's path is their dated visits in order, for a payer up to the day of their first payment. Steps are
+    counted per user and day before they meet that day, so a busy account brings few rows to the join.
     """
     visits = sessions.dropna(subset=["user_id", "session_date"]).select(
-        "user_id", "session_date", "session_id", F.isnull("session_id").alias("has_no_id"), or_unknown("utm_source").alias("channel")
+        "user_id",
+        "session_date",
+        "session_id",
+        F.isnull("session_id").alias("has_no_id"),
+        or_unknown("utm_source").alias("channel"),
     )
-    paths = Sequences(visits, "user_id", ["session_date", "has_no_id", "session_id"])
-    outcomes = users.select("user_id").join(user_payments(invoices), "user_id", "left")
-    touches = lookup(visits, outcomes, "user_id", how="inner").where(
-        "first_paid_date is null or session_date <= first_paid_date"
+    daily_steps = (
+        Sequences(visits, "user_id", ["session_date", "has_no_id", "session_id"])
+        .scan(visits, origin=previous("channel"), next_date=following("session_date"))
+        .groupBy("user_id", "session_date", "next_date", "origin", "channel")
+        .agg(F.count("*").alias("n_steps"))
     )
-    converts = F.isnull("next_channel") & F.isnotnull("first_paid_date")
+    outcomes = users.select("user_id").join(user_payments(invoices), "user_id", "left")
+    converts = F.expr("first_paid_date is not null and (next_date is null or next_date > first_paid_date)")
     return (
-        paths.scan(touches, origin=previous("channel"), next_channel=following("channel"))
+        lookup(daily_steps, outcomes, "user_id", how="inner")
+        .where("first_paid_date is null or session_date <= first_paid_date")
         .groupBy("origin", "channel")
-        .agg(F.count("*").alias("n_steps"), F.count_if(converts).alias("n_conversions"))
+        .agg(F.sum("n_steps").alias("n_steps"), total(F.when(converts, F.col("n_steps"))).alias("n_conversions"))
     )
 
 
@@ -57,17 +65,14 @@ def removal_effects(steps: DataFrame, dense_channels: int = DENSE_CHANNELS) -> D
         F.sum("n_steps").alias("n_touches"), F.sum("n_conversions").alias("n_conversions")
     )
     channels = channels.withColumn("state", _state("channel"))
-    counts = union_all(
-        [
-            steps.where("origin is not null").select(_state("origin").alias("i"), _state("channel").alias("j"), "n_steps"),
-            channels.selectExpr("state as i", f"'{_CONVERSION}' as j", "n_conversions as n_steps"),
-        ]
-    )
+    moves = steps.where("origin is not null").select(_state("origin"), _state("channel"), "n_steps")
+    endings = channels.select("state", F.lit(_CONVERSION), "n_conversions")
+    counts = moves.union(endings).toDF("i", "j", "n_steps")
     chain = lookup(counts, channels.selectExpr("state as i", "n_touches"), "i").select(
         "i", "j", ratio("n_steps", "n_touches").alias("p")
     )
 
-    busiest = [row.state for row in channels.orderBy(F.desc("n_touches"), "state").select("state").take(dense_channels + 1)]
+    busiest = [row.state for row in channels.orderBy(F.desc("n_touches"), "state").take(dense_channels + 1)]
     if len(busiest) <= dense_channels:
         prospects = _prospects(_dense_visits(chain, [_CONVERSION, *busiest]))
     else:
@@ -103,7 +108,8 @@ def _dense_visits(chain: DataFrame, states: list[str]) -> DataFrame:
     np.subtract.at(system, (cells["i"].to_numpy(), cells["j"].to_numpy()), cells["p"].to_numpy())
     visits = np.linalg.inv(system)
     rows, columns = np.nonzero(visits > 0)
-    return translate(spark.createDataFrame(pa.table({"i": rows, "j": columns, "p": visits[rows, columns]})), "place", "state")
+    solved = spark.createDataFrame(pa.table({"i": rows, "j": columns, "p": visits[rows, columns]}))
+    return translate(solved, "place", "state")
 
 
 def _prospects(visits: DataFrame) -> DataFrame:

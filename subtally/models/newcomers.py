@@ -14,10 +14,10 @@ from pyspark.sql import functions as F
 from subtally.functions.columns import or_unknown
 from subtally.functions.dates import months_apart
 from subtally.functions.numbers import MONEY_TOTAL, or_zero
-from subtally.layers.marts import FEATURE_A, FEATURE_B
 from subtally.layers.warehouse import Warehouse
-from subtally.metrics.retention import FIRST_WEEK_DAYS, early_activity
+from subtally.metrics.retention import FIRST_WEEK_DAYS
 from subtally.models import learning
+from subtally.models.usage import usage_after_signup
 from subtally.operators.joins import lookup
 
 RECENT_MONTHS = 6
@@ -126,18 +126,12 @@ def _early_invoices(users: DataFrame, tables: Warehouse, n_days: int) -> DataFra
 
 def _behaviour(users: DataFrame, tables: Warehouse, n_days: int) -> DataFrame:
     """``users`` with :data:`BEHAVIOUR` and the channel, as far as their first ``n_days`` show them."""
-
-    def events_named(name: str) -> Column:
-        return F.sum(F.when(F.col("event_name") == name, F.col("n_events")))
-
     used = (
-        early_activity(users, tables.activity, n_days)
+        usage_after_signup(users, tables.activity, range(n_days))
         .groupBy("user_id")
         .agg(
-            F.log1p(F.sum("n_events")).alias("log_events"),
-            F.log1p(events_named(FEATURE_A)).alias("log_feature_a"),
-            F.log1p(events_named(FEATURE_B)).alias("log_feature_b"),
-            F.bit_count(F.bit_or(F.expr("shiftleft(1L, day_n)"))).alias("active_days"),
+            *(F.log1p(F.sum(f"n_{name}")).alias(f"log_{name}") for name in ("events", "feature_a", "feature_b")),
+            F.count("*").alias("active_days"),
             (F.max("day_n") + 1).alias("days_stayed"),
         )
     )

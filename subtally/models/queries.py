@@ -50,7 +50,7 @@ def churn_prediction(spark: SparkSession, source: Source, model_path: str | None
 
 
 def conversion_propensity(spark: SparkSession, source: Source, model_path: str | None = None) -> DataFrame:
-    """Each recent user's chance of paying within 30 days, judged after their first week."""
+    """Each recent user's chance of paying within 30 days, as seen after their first week."""
     return _backtest(newcomers.CONVERSION, open_warehouse(spark, source), model_path)
 
 

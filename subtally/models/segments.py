@@ -7,8 +7,7 @@ from pyspark.sql import functions as F
 
 from subtally.functions.dates import month_start
 from subtally.functions.daysets import only_day
-from subtally.functions.numbers import total
-from subtally.layers.marts import APP_OPEN, FEATURE_A, FEATURE_B
+from subtally.layers.marts import APP_OPEN, FEATURE_A, FEATURE_B, events_named
 from subtally.operators.reshape import sum_by
 
 _COUNTED_EVENTS = {"n_app_open": APP_OPEN, "n_feature_a": FEATURE_A, "n_feature_b": FEATURE_B}
@@ -19,10 +18,7 @@ def usage_profiles(activity: DataFrame) -> DataFrame:
     """Each active user's number of active days and of the product's main events."""
     monthly = activity.groupBy("user_id", month_start("activity_date").alias("month")).agg(
         F.bit_count(F.bit_or(only_day("activity_date"))).cast("long").alias("active_days"),
-        *(
-            total(F.when(F.col("event_name") == event, F.col("n_events"))).alias(name)
-            for name, event in _COUNTED_EVENTS.items()
-        ),
+        *(events_named(event).alias(name) for name, event in _COUNTED_EVENTS.items()),
     )
     return sum_by(monthly.drop("month"), "user_id")
 

@@ -14,12 +14,14 @@ from pyspark.sql import functions as F
 from subtally.functions.numbers import or_zero
 
 CHUNK_ROWS_SETTING = "spark.subtally.chunkRows"
-DEFAULT_CHUNK_ROWS = 50_000
+DEFAULT_CHUNK_ROWS = 20_000
 
-# Cuts are taken from positions drawn by hash. Several draws per chunk even out the chunks' sizes and leave
-# small groups uncut. The limit on draws bounds what is broadcast; beyond it chunks grow instead.
+# Cuts are placed at randomly drawn rows, as in range partitioning. Several draws per chunk even out the
+# chunks' sizes and leave small groups uncut. The draws are made in lots of a limited size, so there are at most
+# 32,000 cuts to broadcast; beyond that the chunks grow instead.
 _DRAWS_PER_CHUNK = 8
-_MAX_DRAWS = 160_000
+_LOTS = 256
+_DRAWS_PER_LOT = 1000
 
 
 @dataclass(frozen=True)
@@ -125,15 +127,14 @@ class Sequences:
     def _choose_cuts(self, rows: DataFrame) -> DataFrame:
         """The sorted cut positions of every group that needs any."""
         chunk_rows = int(rows.sparkSession.conf.get(CHUNK_ROWS_SETTING, str(DEFAULT_CHUNK_ROWS)))
-        ticket = F.xxhash64(self._key, "_position") / 2.0**64 + 0.5
+        lot = Window.partitionBy(F.pmod(F.hash("_ticket"), _LOTS)).orderBy("_ticket")
         place = F.row_number().over(Window.partitionBy(self._key).orderBy("_position"))
         return (
             rows.where(F.isnotnull(self._key))
-            .select(self._key, self._position.alias("_position"))
-            .where(ticket <= _DRAWS_PER_CHUNK / chunk_rows)
-            .distinct()
-            .orderBy(ticket)
-            .limit(_MAX_DRAWS)
+            .select(self._key, self._position.alias("_position"), F.rand(seed=1).alias("_ticket"))
+            .where(F.col("_ticket") < _DRAWS_PER_CHUNK / chunk_rows)
+            .withColumn("_draw", F.row_number().over(lot))
+            .where(F.col("_draw") <= _DRAWS_PER_LOT)
             .withColumn("_ends_chunk", place % _DRAWS_PER_CHUNK == 0)
             .where("_ends_chunk")
             .groupBy(self._key)

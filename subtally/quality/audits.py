@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from subtally.functions.cleaning import MISSING_LABEL, coerce_numeric, normalize_label
-from subtally.functions.columns import named
+from subtally.functions.columns import evaluated_once, named
 from subtally.functions.numbers import MONEY_TOTAL, money_total, ratio, total
 from subtally.layers.staging import STAGING_LAYER, StagedTable
 from subtally.layers.warehouse import Warehouse
@@ -88,44 +88,36 @@ def duplicate_keys(raw: DataFrame, key: str) -> DataFrame:
     )
 
 
-def coercion_failures(raw_layer: Mapping[str, DataFrame], date_formats: Sequence[str] = ()) -> DataFrame:
-    """The distinct date and amount texts that staging turns into null, with their share of the column."""
+def readings(raw: DataFrame, table: StagedTable, name: str, date_formats: Sequence[str] = ()) -> DataFrame:
+    """Each distinct ``raw_value`` of a date or amount column, with its rows and what staging reads it as.
+
+    Values are counted first, so each spelling is parsed once.
+    """
+    counts = raw.groupBy(name).agg(F.count("*").alias("n_rows"))
+    typed = evaluated_once(table.coercions(counts, date_formats)[name])
+    return counts.select(F.col(name).cast("string").alias("raw_value"), typed.alias("clean_value"), "n_rows")
 
-    def outcomes(table: StagedTable) -> DataFrame:
-        raw = raw_layer[table.source.name]
-        return raw.select(
-            rows_of(
-                {
-                    "column_name": name,
-                    "raw_value": F.when(typed.isNull(), F.col(name).cast("string")),
-                    "has_value": F.isnotnull(name),
-                }
-                for name, typed in table.coercions(raw, date_formats).items()
-            )
-        )
 
-    # All readable values of a column fall into its null group, so they cost the shuffle nothing.
+def coercion_failures(raw_layer: Mapping[str, DataFrame], date_formats: Sequence[str] = ()) -> DataFrame:
+    """The distinct date and amount texts that staging turns into null, with their share of the column."""
+    spellings = union_all(
+        readings(raw, table, name, date_formats)
+        .withColumns({"table_name": F.lit(table.source.name), "column_name": F.lit(name)})
+        .withColumn("has_failed", F.isnull("clean_value"))
+        .drop("clean_value")
+        for table in STAGING_LAYER.values()
+        for name in table.dates + table.amounts
+        if name in (raw := raw_layer[table.source.name]).columns
+    ).where("raw_value is not null")
     column = ["table_name", "column_name"]
-    counts = (
-        union_labelled({table.source.name: outcomes(table) for table in STAGING_LAYER.values()})
-        .groupBy(*column, "raw_value")
-        .agg(F.count_if("has_value").alias("n_rows"), F.count("raw_value").alias("n_failed"))
-    )
-    sizes = counts.groupBy(*column).agg(F.sum("n_rows").alias("n_values"), F.sum("n_failed").alias("n_bad"))
+    per_column = spellings.groupBy(*column).agg(F.sum("n_rows").alias("n_values"))
     return (
-        counts.where("n_failed > 0")
-        .join(F.broadcast(sizes.where("n_bad > 0")), column)
+        spellings.where("has_failed")
+        .join(F.broadcast(per_column), column)
         .select(*column, "raw_value", "n_rows", ratio("n_rows", "n_values").alias("share"))
     )
 
 
-def readings(raw: DataFrame, table: StagedTable, name: str, date_formats: Sequence[str] = ()) -> DataFrame:
-    """Each distinct ``raw_value`` of a date or amount column, with its rows and what staging reads it as."""
-    counts = raw.groupBy(name).agg(F.count("*").alias("n_rows"))
-    typed = table.coercions(counts, date_formats)[name]
-    return counts.select(F.col(name).alias("raw_value"), typed.alias("clean_value"), "n_rows")
-
-
 def label_variants(raw: DataFrame, name: str) -> DataFrame:
     """Each spelling of the label column ``name`` with its cleaned form, and the row counts of both."""
     return (

@@ -1,13 +1,13 @@
 """Describe any table. Each profile takes one pass, however many columns it covers."""
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField
 
 from subtally.functions.cleaning import coerce_numeric, coerce_timestamp, value_type
 from subtally.functions.columns import named, present_value
-from subtally.functions.numbers import or_zero
 from subtally.operators.reshape import rows_of, text_cells, union_all
 from subtally.sources.schemas import LOADED_AT, export_order
 
@@ -31,25 +31,27 @@ def shape(df: DataFrame) -> DataFrame:
     return df.agg(F.count("*").alias("n_rows"), F.lit(len(df.columns)).alias("n_cols"))
 
 
-def column_profile(df: DataFrame) -> DataFrame:
+def column_profile(df: DataFrame, count_distinct: bool = False) -> DataFrame:
     """One row per column with its position, its type, the table's shape and its missing values.
 
-    Null and NaN are missing; empty or junk text is a value.
+    Null and NaN are missing; empty or junk text is a value. ``count_distinct`` adds the exact ``n_distinct``,
+    at the price of shuffling every distinct value; see :func:`approx_cardinality`.
     """
     n_rows = F.count("*")
-    per_column = _per_column(
-        df,
-        {
-            field.name: {
-                "column_no": number,
-                "data_type": field.dataType.simpleString(),
-                "n_rows": n_rows,
-                "n_cols": len(df.columns),
-                "n_nulls": n_rows - F.count(present_value(field)),
-            }
-            for number, field in enumerate(df.schema, start=1)
-        },
-    )
+
+    def measures(number: int, field: StructField) -> dict[str, object]:
+        figures = {
+            "column_no": number,
+            "data_type": field.dataType.simpleString(),
+            "n_rows": n_rows,
+            "n_cols": len(df.columns),
+            "n_nulls": n_rows - F.count(present_value(field)),
+        }
+        if count_distinct:
+            figures["n_distinct"] = F.count_distinct(present_value(field))
+        return figures
+
+    per_column = _per_column(df, {field.name: measures(n, field) for n, field in enumerate(df.schema, start=1)})
     percent = F.try_divide(F.col("n_nulls").cast("decimal(20,0)") * 100, "n_rows")
     return per_column.withColumn("null_pct", percent.cast("decimal(4,1)"))
 
@@ -59,12 +61,6 @@ def missing_values(df: DataFrame) -> DataFrame:
     return column_profile(df).where("n_nulls > 0").select("column_name", "n_nulls", "null_pct")
 
 
-def exact_cardinality(df: DataFrame) -> DataFrame:
-    """:func:`column_profile` with ``n_distinct``, the exact number of each column's non-null values."""
-    distinct = text_cells(df, df.columns).distinct().groupBy("column_name").agg(F.count("value").alias("n_distinct"))
-    return column_profile(df).join(distinct, "column_name", "left").withColumn("n_distinct", or_zero("n_distinct"))
-
-
 def approx_cardinality(df: DataFrame) -> DataFrame:
     """Per column, the exact number of values and an estimate of the distinct ones, without a shuffle of rows."""
 

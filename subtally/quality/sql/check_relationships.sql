@@ -6,7 +6,8 @@ SELECT
     count(*) - count(user_id) AS n_null_keys,
     (SELECT count(user_id) FROM stg_sessions ANTI JOIN stg_users USING (user_id)) AS n_orphans,
     (
-        SELECT count(user_id) FROM (SELECT user_id FROM stg_users GROUP BY ALL HAVING count(*) > 1)
+        SELECT count(user_id)
+        FROM (SELECT user_id FROM stg_users GROUP BY ALL HAVING count(*) > 1)
     ) AS n_repeated_parent_keys
 FROM stg_sessions
 UNION ALL
@@ -18,7 +19,8 @@ SELECT
     count(*) - count(user_id) AS n_null_keys,
     (SELECT count(user_id) FROM stg_subscriptions ANTI JOIN stg_users USING (user_id)) AS n_orphans,
     (
-        SELECT count(user_id) FROM (SELECT user_id FROM stg_users GROUP BY ALL HAVING count(*) > 1)
+        SELECT count(user_id)
+        FROM (SELECT user_id FROM stg_users GROUP BY ALL HAVING count(*) > 1)
     ) AS n_repeated_parent_keys
 FROM stg_subscriptions
 UNION ALL
@@ -30,7 +32,8 @@ SELECT
     count(*) - count(user_id) AS n_null_keys,
     (SELECT count(user_id) FROM stg_events ANTI JOIN stg_users USING (user_id)) AS n_orphans,
     (
-        SELECT count(user_id) FROM (SELECT user_id FROM stg_users GROUP BY ALL HAVING count(*) > 1)
+        SELECT count(user_id)
+        FROM (SELECT user_id FROM stg_users GROUP BY ALL HAVING count(*) > 1)
     ) AS n_repeated_parent_keys
 FROM stg_events
 UNION ALL
@@ -42,7 +45,8 @@ SELECT
     count(*) - count(plan_id) AS n_null_keys,
     (SELECT count(plan_id) FROM stg_subscriptions ANTI JOIN raw_plans USING (plan_id)) AS n_orphans,
     (
-        SELECT count(plan_id) FROM (SELECT plan_id FROM raw_plans GROUP BY ALL HAVING count(*) > 1)
+        SELECT count(plan_id)
+        FROM (SELECT plan_id FROM raw_plans GROUP BY ALL HAVING count(*) > 1)
     ) AS n_repeated_parent_keys
 FROM stg_subscriptions
 UNION ALL
@@ -54,6 +58,7 @@ SELECT
     count(*) - count(subscription_id) AS n_null_keys,
     (SELECT count(subscription_id) FROM stg_invoices ANTI JOIN stg_subscriptions USING (subscription_id)) AS n_orphans,
     (
-        SELECT count(subscription_id) FROM (SELECT subscription_id FROM stg_subscriptions GROUP BY ALL HAVING count(*) > 1)
+        SELECT count(subscription_id)
+        FROM (SELECT subscription_id FROM stg_subscriptions GROUP BY ALL HAVING count(*) > 1)
     ) AS n_repeated_parent_keys
 FROM stg_invoices

@@ -34,7 +34,11 @@ def awkward_rows(seed: int = 7) -> dict[str, list[dict]]:
 
     signups = {user: some_day() for user in (None, *range(-2, 91))}
     users = [
-        row(user_id=user, signup_date=text(pick([signups[user]] * 4 + [some_day()]), "2099-12-31"), region=pick(REGIONS))
+        row(
+            user_id=user,
+            signup_date=text(pick([signups[user]] * 4 + [some_day()]), "2099-12-31"),
+            region=pick(REGIONS),
+        )
         for user in (some_id(80, 0.2) for _ in range(170))
     ]
     sessions = [

@@ -68,7 +68,7 @@ def test_an_export_becomes_raw_tables_that_staging_can_use(spark, tmp_path):
     export = tmp_path / "export"
     (export / "events").mkdir(parents=True)
     header = "user_id,signup_date,region"
-    (export / "users_0.csv").write_text(f"{header}\r\n1,2025-01-05,Север\r\n\r\n{header}\r\n2,,\r\n", "utf-8", newline="")
+    (export / "users_0.csv").write_bytes(f"{header}\r\n1,2025-01-05,Север\r\n\r\n{header}\r\n2,,\r\n".encode())
     (export / "users_1.csv").write_text(f"{header}\n1,2025-02-05,resent\nexport interrupted")
     (export / "events" / "day.csv").write_text("user_id,event_date,event_name\n1,x,y\n1,x,y\n")
     target = FolderStore(spark, str(tmp_path / "raw"))
@@ -77,7 +77,11 @@ def test_an_export_becomes_raw_tables_that_staging_can_use(spark, tmp_path):
         report = load_exports(find_exports(spark, str(export)), target, NOW)
     assert_rows(
         report.withColumn("source_file", F.substring_index("source_file", "/", -1)),
-        [("raw_users", "users_0.csv", 2, 1, 2, 15), ("raw_users", "users_1.csv", 1, 1, 0, 16), ("raw_events", "day.csv", 2, 0, 0, 4)],
+        [
+            ("raw_users", "users_0.csv", 2, 1, 2, 15),
+            ("raw_users", "users_1.csv", 1, 1, 0, 16),
+            ("raw_events", "day.csv", 2, 0, 0, 4),
+        ],
     )
     assert_rows(
         target.read("raw_users_rejected").drop("source_file"),

@@ -36,10 +36,12 @@ def test_column_cardinality(spark, data):
 
 
 def test_quantiles(spark, data):
-    delay = "epoch_us(loaded_at - event_date) / 3.6e9"
+    def ordered(table, expression):
+        return sorted(value for (value,) in data.expected(table).select(expression).fetchall() if value is not None)
+
     values = {
-        variable: sorted(value for (value,) in data.expected(table).select(expression).fetchall() if value is not None)
-        for variable, table, expression in (("amount", "stg_invoices", "amount::DOUBLE"), ("delay_hours", "stg_events", delay))
+        "amount": ordered("stg_invoices", "amount::DOUBLE"),
+        "delay_hours": ordered("stg_events", "epoch_us(loaded_at - event_date) / 3.6e9"),
     }
     rows = QUERIES["approx_numeric_quantiles"](spark, data.warehouse).collect()
     assert len(rows) == 6 * sum(map(bool, values.values()))

@@ -69,7 +69,8 @@ def test_marts_are_built_without_the_optional_columns(tiny):
     )
     ends = drifted.fact_subscriptions.select("subscription_id", "end_date", "effective_end")
     assert_rows(ends, [(1, None, date(2025, 2, 14)), (2, None, None)])
-    assert_rows(drifted.fact_user_activity, [(1, date(2025, 1, 17), "UNKNOWN", 2), (2, date(2025, 3, 22), "UNKNOWN", 1)])
+    unnamed = [(1, date(2025, 1, 17), "UNKNOWN", 2), (2, date(2025, 3, 22), "UNKNOWN", 1)]
+    assert_rows(drifted.fact_user_activity, unnamed)
 
 
 def test_reports_follow_the_reporting_day(spark, tiny):
@@ -88,7 +89,8 @@ def test_reports_follow_the_reporting_day(spark, tiny):
 
 
 def test_active_users_read_two_columns_of_the_events(spark, sample):
-    scans = [line for line in physical_plan(QUERIES["mau"](spark, sample.warehouse)).splitlines() if "raw_events" in line]
+    plan = physical_plan(QUERIES["mau"](spark, sample.warehouse))
+    scans = [line for line in plan.splitlines() if "raw_events" in line]
     assert len(scans) == 1
     assert "ReadSchema: struct<user_id:bigint,event_date:string>" in scans[0]
     assert "IsNotNull(user_id)" in scans[0]

@@ -45,7 +45,8 @@ def removal_effects_by_removing(paths):
 
 def test_markov_attribution(spark, data):
     first_paid = dict(data.expected("user_summary").select("user_id, first_paid_date").fetchall())
-    visits = data.expected("fact_sessions").filter("session_date IS NOT NULL").order("session_date, session_id NULLS LAST")
+    visits = data.expected("fact_sessions").filter("session_date IS NOT NULL")
+    visits = visits.order("session_date, session_id NULLS LAST")
     paths = defaultdict(list)
     for user, day, channel in visits.select("user_id, session_date, coalesce(utm_source, 'unknown')").fetchall():
         if user in first_paid and day <= (first_paid[user] or date.max):
@@ -74,10 +75,10 @@ def test_without_conversions_no_channel_has_an_effect(spark):
 
 
 def test_retention_curves_hold_the_observed_rates_and_beat_a_grid_search(spark, data):
-    users = data.expected("dim_users").filter("signup_date IS NOT NULL").select("user_id, channel, signup_date").fetchall()
+    users = data.expected("dim_users").filter("signup_date IS NOT NULL").select("user_id, channel, signup_date")
     active = {(user, day.toordinal()) for user, day, *_ in data.expected("fact_user_activity").fetchall()}
     outcomes = defaultdict(list)
-    for user, channel, signup in users:
+    for user, channel, signup in users.fetchall():
         for day_n in range(1, min((DEFAULT_AS_OF - signup).days, 180) + 1):
             outcomes[channel, day_n].append((user, signup.toordinal() + day_n) in active)
     curves = models.retention_curve_fit(spark, data.warehouse).toPandas()
@@ -96,8 +97,8 @@ def test_retention_curves_hold_the_observed_rates_and_beat_a_grid_search(spark,
 
 def test_a_noiseless_curve_is_recovered(spark):
     rows = [("smooth", day, 10**6, 0.2 + 0.55 * np.exp(-day / 12.3)) for day in range(1, 61)] + [("single", 1, 3, 1.0)]
-    fits = decay.fit_decay_curves(frame(spark, "channel string, day_n int, n_eligible long, rate double", rows), "channel")
-    single, smooth = fits.where("day_n = 1").orderBy("channel").collect()
+    curves = frame(spark, "channel string, day_n int, n_eligible long, rate double", rows)
+    single, smooth = decay.fit_decay_curves(curves, "channel").where("day_n = 1").orderBy("channel").collect()
     assert (smooth.plateau, smooth.amplitude, smooth.decay_days) == pytest.approx((0.2, 0.55, 12.3))
     assert single.fitted == pytest.approx(1)
 
@@ -151,7 +152,8 @@ def test_churn_is_predicted_and_the_saved_model_scores_on_its_own(spark, large,
 
 
 def test_conversion_is_predicted(spark, large):
-    assert_ranks_well(models.conversion_propensity(spark, large.warehouse).toPandas(), "pay_probability", "converted", 0.66)
+    scores = models.conversion_propensity(spark, large.warehouse)
+    assert_ranks_well(scores.toPandas(), "pay_probability", "converted", 0.66)
 
 
 def early_revenue(data, n_days):
@@ -181,7 +183,8 @@ def test_every_live_subscription_gets_a_churn_score(spark, awkward):
 
 
 @pytest.mark.parametrize(
-    ("query", "n_days", "outcome"), [(models.conversion_propensity, 31, "best > 0"), (models.ltv_prediction, 90, "earned")]
+    ("query", "n_days", "outcome"),
+    [(models.conversion_propensity, 31, "best > 0"), (models.ltv_prediction, 90, "earned")],
 )
 def test_every_recent_user_gets_a_score_and_their_outcome_once_it_is_known(spark, awkward, query, n_days, outcome):
     recent = early_revenue(awkward, n_days).filter("signup_date >= '2025-04-01'")
@@ -194,11 +197,12 @@ def test_every_recent_user_gets_a_score_and_their_outcome_once_it_is_known(spark
 def test_churn_features_do_not_see_past_the_cutoff(awkward):
     tables = replace(awkward.warehouse, as_of=date(2025, 8, 31))
     ending = F.when(F.col("effective_end") <= tables.as_of, F.col("effective_end"))
+    subscriptions = tables.fact_subscriptions.withColumn("effective_end", ending)
     blinded = tables.using(
         {
             "fact_user_activity": tables.activity.where(F.col("activity_date") <= tables.as_of),
             "fact_invoices": tables.fact_invoices.where(F.col("invoice_date") <= tables.as_of),
-            "fact_subscriptions": tables.fact_subscriptions.withColumn("effective_end", ending).drop("status", "end_date"),
+            "fact_subscriptions": subscriptions.drop("status", "end_date"),
         }
     )
     known = F.when(F.col("months_ago") > 0, F.col("churned"))
@@ -244,7 +248,8 @@ def test_the_forecast_is_close_and_blind_to_the_month_it_predicts(spark, sample)
     assert sorted((row.day, row.actual) for row in days) == sorted(september)
     assert sum(abs(row.forecast - row.actual) for row in days) <= 0.13 * sum(row.actual for row in days)
 
-    blinded = sample.warehouse.using({"fact_user_activity": sample.warehouse.activity.where("activity_date < '2025-09-01'")})
+    history = sample.warehouse.activity.where("activity_date < '2025-09-01'")
+    blinded = sample.warehouse.using({"fact_user_activity": history})
     assert_rows(models.dau_forecast(spark, blinded), [(row.day, row.forecast, 0) for row in days])
 
 

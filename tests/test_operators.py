@@ -74,12 +74,17 @@ def test_sequences_equal_a_plain_loop_wherever_groups_are_cut(spark, chunk_rows)
         values = [row[-1] for row in group]
         for i, row in enumerate(group):
             before, after = values[:i], values[i + 1 :]
-            expected.append((*row, (before or [None])[-1], (after or [None])[0], max(before, default=None), sum(before)))
+            neighbours = (before or [None])[-1], (after or [None])[0]
+            expected.append((*row, *neighbours, max(before, default=None), sum(before)))
 
     df = frame(spark, "key int, day int, seq long, value int", chance.sample(rows, len(rows)))
     with settings(spark, {CHUNK_ROWS_SETTING: chunk_rows}):
         scanned = Sequences(df, "key", ["day", "seq"]).scan(
-            df, before=previous("value"), after=following("value"), top=earlier_max("value"), so_far=earlier_sum("value")
+            df,
+            before=previous("value"),
+            after=following("value"),
+            top=earlier_max("value"),
+            so_far=earlier_sum("value"),
         )
     assert_rows(scanned, expected)
 
@@ -102,8 +107,9 @@ def test_exact_quantiles_equal_numpy(spark):
     for name in ("wide", "single", "lumpy"):
         values = [value for variable, value, n in counts if variable == name and value is not None for _ in range(n)]
         expected.append((name, *map(float, np.quantile(values, [float(p) for p in fractions.values()]))))
+    df = frame(spark, "variable string, value double, n_rows long", counts)
     with settings(spark, {CHUNK_ROWS_SETTING: "30"}):
-        assert_rows(exact_quantiles(frame(spark, "variable string, value double, n_rows long", counts), fractions), expected)
+        assert_rows(exact_quantiles(df, fractions), expected)
 
 
 def test_winning_timeline_names_the_best_span_of_every_day(spark):
@@ -120,7 +126,8 @@ def test_winning_timeline_names_the_best_span_of_every_day(spark):
     for key in range(1, 21):
         for day in (date.min, *days, date.max):
             covering = [rank for k, a, b, rank in spans if k == key and a and a <= day and (b is None or day < b)]
-            stretches = [s for s in timeline if s.key == key and s.from_day <= day and (not s.until_day or day < s.until_day)]
+            begun = [s for s in timeline if s.key == key and s.from_day <= day]
+            stretches = [s for s in begun if s.until_day is None or day < s.until_day]
             assert [s.winner for s in stretches if s.winner is not None] == sorted(covering)[-1:]
 
 

@@ -152,6 +152,7 @@ def test_csv_files_are_loaded_once_across_a_restart(spark, tmp_path):
         drain(ingest.stage_csv_invoices(csv.watch_lines(spark, str(tmp_path / "inbox")), store))
 
     anonymous = (None, None, None, None, None, Decimal("1.01"), None)
-    assert_rows(store.read(ingest.INVOICES_TABLE), [(1, 7, datetime(2025, 1, 5), None, None, None, True), anonymous, anonymous])
+    dirty = (1, 7, datetime(2025, 1, 5), None, None, None, True)
+    assert_rows(store.read(ingest.INVOICES_TABLE), [dirty, anonymous, anonymous])
     rejected = store.read(ingest.REJECTED_LINES_TABLE).selectExpr("right(source_file, 5)", "line_no", "line_text")
     assert_rows(rejected, [("b.csv", 4, "2,7,,,,5,yes"), ("a.csv", 3, header)])
