@@ -3,10 +3,14 @@
 Each merge takes an :class:`~subtally.sources.batch_store.Update` and one batch of raw rows, and reads and
 rewrites only the partitions that the batch touches. No merge depends on the order in which rows arrive, so
 the outcome equals a rebuild wherever the batches are cut.
+
+Batches can be handed over one by one (:func:`merge_through`), cut from a backlog (:func:`catch_up`), or
+picked up as their files land (:func:`subtally.streaming.runner.into_store`).
 """
 
 from collections.abc import Callable
 from datetime import datetime
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,7 +19,9 @@ from pyspark.sql.types import IntegralType
 from subtally.functions.dates import moment, month_start
 from subtally.layers import marts, staging
 from subtally.sources.batch_store import BatchStore, Change, Update
+from subtally.sources.files import SharedPath
 from subtally.sources.schemas import LOADED_AT
+from subtally.sources.scratch import scratch_folder
 
 SESSIONS_TABLE = "stg_sessions"
 INVOICES_TABLE = "current_invoices"
@@ -30,6 +36,13 @@ _IDS_PER_RUN = 1 << 22
 Merge = Callable[[Update, DataFrame], object]
 
 
+class Batch(NamedTuple):
+    """A folder of raw rows, and the end of the range of load times that it covers."""
+
+    folder: str
+    loaded_through: datetime
+
+
 def id_bucket(rows: DataFrame, key: str) -> Column:
     """The partition of a table that is keyed by id.
 
@@ -65,26 +78,43 @@ def merge_activity(update: Update, raw_events: DataFrame) -> Change:
 
 
 def merge_through(store: BatchStore, raw: DataFrame, merge: Merge, loaded_through: datetime) -> bool:
-    """Merge the rows loaded after the store's last batch and up to ``loaded_through`` as one batch.
+    """Merge the rows of ``raw`` loaded after the store's last batch and up to ``loaded_through`` as one batch.
 
-    The store remembers that time, so delivering the batch again does nothing and returns False. All rows
-    loaded up to it must be in ``raw`` by now.
+    ``raw`` is usually just the newest delivery, and must hold every row of that range. The store remembers
+    the time, so delivering the batch again does nothing and returns False.
     """
     batch = _pending(store, raw).where(F.col(LOADED_AT) <= moment(loaded_through))
     return store.apply(loaded_through.isoformat(timespec="microseconds"), lambda update: merge(update, batch))
 
 
 def catch_up(store: BatchStore, raw: DataFrame, merge: Merge, n_batches: int = 1) -> None:
-    """Merge all rows of ``raw`` that the store has not seen, in ``n_batches`` equal ranges of load time.
+    """Merge all rows of a whole raw table that the store has not seen, in ``n_batches`` steps.
 
     Every batch is committed on its own, so after a stop the same call carries on where it left off.
     """
-    first, last = _pending(store, raw).agg(F.min(LOADED_AT), F.max(LOADED_AT)).first()
+    for batch in split_by_load_time(_pending(store, raw), n_batches):
+        merge_through(store, store.spark.read.schema(raw.schema).parquet(batch.folder), merge, batch.loaded_through)
+
+
+def split_by_load_time(raw: DataFrame, n_batches: int) -> list[Batch]:
+    """Copy ``raw`` into scratch folders for ``n_batches`` equal, consecutive ranges of ``loaded_at``.
+
+    Spark cannot skip Parquet data by a timestamp without zone, so filtering for each range in turn would
+    read the whole table every time.
+    """
+    first, last = raw.agg(F.min(LOADED_AT), F.max(LOADED_AT)).first()
     if last is None:
-        # An empty batch creates the tables of a new store and does nothing to any other.
+        # Empty batches at the beginning of time create the tables of a new store and do nothing to any other.
         first = last = datetime.min
-    for remaining in reversed(range(n_batches)):
-        merge_through(store, raw, merge, last - (last - first) * remaining / n_batches)
+    ends = [last - (last - first) * remaining / n_batches for remaining in reversed(range(n_batches))]
+    number = sum((F.col(LOADED_AT) > moment(end)).cast("int") for end in ends)
+
+    root = f"{scratch_folder(raw.sparkSession, 'batches')}/rows"
+    raw.withColumn("load_range", number).write.partitionBy("load_range").parquet(root)
+    batches = [Batch(f"{root}/load_range={i}", end) for i, end in enumerate(ends)]
+    for batch in batches:
+        SharedPath(raw.sparkSession, batch.folder).make_folder()
+    return batches
 
 
 def _pending(store: BatchStore, raw: DataFrame) -> DataFrame:

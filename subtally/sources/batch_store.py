@@ -23,6 +23,9 @@ from subtally.sources.stores import clustered
 
 Position = int | str
 
+# The label of the partition that holds the rows whose partition expression is null.
+NULL_PARTITION = "none"
+
 _PART = "part"
 _WHOLE_TABLE = "all"
 
@@ -30,6 +33,7 @@ _WHOLE_TABLE = "all"
 class Change(NamedTuple):
     """The partitions that a merge touched, as they were and as they are now."""
 
+    partitions: Collection[str]
     before: DataFrame
     after: DataFrame
 
@@ -92,7 +96,7 @@ class Update(Snapshot):
             touched = partitions_of(rows, partition)
         before = self.stored(name, rows, touched)
         self.replace(name, combine(before.unionByName(rows)), partition, touched)
-        return Change(before, self.read(name, touched))
+        return Change(touched, before, self.read(name, touched))
 
     def replace(
         self,
@@ -202,4 +206,4 @@ def partitions_of(rows: DataFrame, partition: Column | None) -> set[str]:
 
 
 def _label(partition: Column | None) -> Column:
-    return F.lit(_WHOLE_TABLE) if partition is None else F.coalesce(partition.cast("string"), F.lit("none"))
+    return F.lit(_WHOLE_TABLE) if partition is None else F.coalesce(partition.cast("string"), F.lit(NULL_PARTITION))

@@ -38,14 +38,20 @@ class SharedPath:
 
     def create_text(self, text: str) -> None:
         """Create this file so that it appears whole or not at all. Raises if it exists already."""
-        draft = self._path.suffix(".draft")
-        stream = self._fs.create(draft, True)
+        draft = SharedPath(self._spark, f"{self}.draft")
+        stream = self._fs.create(draft._path, True)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
-        if self.exists() or not self._fs.rename(draft, self._path):
-            raise FileExistsError(self._location)
+        draft.move_to(self)
+
+    def move_to(self, target: "SharedPath") -> None:
+        """Rename this file or folder. Raises rather than replace anything."""
+        if target.exists():
+            raise FileExistsError(str(target))
+        if not self._fs.rename(self._path, target._path):
+            raise OSError(f"cannot move {self} to {target}")
 
     def make_folder(self) -> None:
         """Create this folder and its parents, as far as they do not exist."""

@@ -1,7 +1,9 @@
 """Keep engagement and retention figures current from the event stream."""
 
+from collections.abc import Iterable
 from datetime import date, timedelta
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -14,12 +16,13 @@ from subtally.metrics.retention import retention_outcomes
 from subtally.operators.intervals import merge_close_spans
 from subtally.operators.reshape import sum_by, union_all
 from subtally.plans.incremental import id_bucket
-from subtally.sources.batch_store import BatchStore, Change, Update, partitions_of
+from subtally.sources.batch_store import NULL_PARTITION, BatchStore, Change, Update, partitions_of
 from subtally.sources.schemas import INGEST_SEQ
 from subtally.streaming.runner import into_store
 
 ACTIVE_DAYS_TABLE = "active_days"
 DAILY_USERS_TABLE = "daily_active_users"
+SIGNUP_ROWS_TABLE = "signup_rows"
 SIGNUPS_TABLE = "signups"
 RETENTION_TABLE = "signup_day_retention"
 SPELLS_TABLE = "activity_spells"
@@ -59,21 +62,17 @@ def track_retention(
     users = users.withColumns(staging.USERS.coercions(users, days_only=True))
 
     def apply(update: Update, batch: DataFrame) -> None:
-        arrived = batch.where(F.isnotnull(INGEST_SEQ)).select(*users.columns)
-        events = batch.where(F.isnull(INGEST_SEQ))
+        arrived = update.append(SIGNUP_ROWS_TABLE, batch.where(F.isnotnull(INGEST_SEQ)).select(*users.columns))
         signups = update.merge(SIGNUPS_TABLE, arrived, staging.USERS.deduplicate, id_bucket(arrived, "user_id"))
-        _remember_active_days(update, events)
+        event_months = _remember_active_days(update, batch.where(F.isnull(INGEST_SEQ))).partitions
 
         cohort = month_start("signup_date")
-        affected = [
-            arrived,
-            signups.before.join(arrived.select("user_id").distinct(), "user_id", "semi"),
-            events.select(F.date_sub("activity_date", day_n).alias("signup_date")),
-        ]
-        cohorts = partitions_of(union_all(affected), cohort)
+        challenged = signups.before.join(arrived.select("user_id").distinct(), "user_id", "semi")
+        cohorts = partitions_of(arrived.unionByName(challenged), cohort) | _shifted(event_months, -day_n)
+        cohorts.discard(NULL_PARTITION)
         is_affected = cohort.cast("string").isin(cohorts)
         members = update.read(SIGNUPS_TABLE).where(is_affected)
-        months = update.read(ACTIVE_DAYS_TABLE, partitions_of(members, month_start(F.date_add("signup_date", day_n))))
+        months = update.read(ACTIVE_DAYS_TABLE, _shifted(cohorts, day_n))
         recounted = (
             retention_outcomes(members, months, date.max, [day_n])
             .groupBy("signup_date")
@@ -121,6 +120,15 @@ def read_spells(store: BatchStore, as_of: date) -> DataFrame:
     return store.read(SPELLS_TABLE).withColumn("is_over", F.col("last_day") <= as_of - timedelta(days=SPELL_GAP_DAYS))
 
 
+def _shifted(months: Iterable[str], n_days: int) -> set[str]:
+    """The months in which the days of ``months`` fall when moved by ``n_days``, all as partition labels."""
+    reached = set()
+    for month in (np.datetime64(label, "M") for label in months):
+        days = np.arange(month, month + 1, dtype="datetime64[D]") + n_days
+        reached.update(f"{other}-01" for other in days.astype("datetime64[M]"))
+    return reached
+
+
 def _user_days(raw_events: DataFrame) -> DataFrame:
     """The dated events without their names. Columns are not pruned inside a micro-batch, so it is done here."""
     return marts.dated_events(staging.EVENTS.stage(raw_events, days_only=True)).drop("event_name")

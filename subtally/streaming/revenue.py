@@ -38,7 +38,7 @@ def track_revenue_by_plan(raw_invoices: DataFrame, subscriptions: DataFrame, sto
             marts.invoice_revenue().alias("revenue"),
         )
         bucket = id_bucket(states, "invoice_id")
-        before, after = update.merge(
+        change = update.merge(
             COUNTED_INVOICES_TABLE,
             counted,
             lambda rows: marts.current_rows(rows, "invoice_id"),
@@ -47,7 +47,7 @@ def track_revenue_by_plan(raw_invoices: DataFrame, subscriptions: DataFrame, sto
         )
         update.merge(
             REVENUE_TABLE,
-            _entries(after, 1).unionByName(_entries(before, -1)),
+            _entries(change.after, 1).unionByName(_entries(change.before, -1)),
             lambda rows: sum_by(rows, "month", "plan_name").where("n_invoices > 0"),
         )
 

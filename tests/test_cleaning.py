@@ -110,7 +110,8 @@ def test_floating_point_amounts_lose_nan_and_infinity(spark):
 
 
 def test_labels_are_filled_upper_cased_and_stripped_as_in_python(spark):
-    texts = ["active", "\tchurned\n", "\xa0a b　", "\x1c\x85x ", "", "  ", "straße", "активен", "​x", "~ "]
+    texts = ["active", "\tchurned\n", "\xa0a b\u3000", "\x1c\x85x\u2028", "", "  "]
+    texts += ["straße", "активен", "\u200bx", "~ "]
     texts += mutations(["app_open", " é "], " \t\xa0\x1f\x00~!я", n=1000)
     expected = {text: text.upper().strip() for text in texts} | {None: "UNKNOWN"}
     assert applied(spark, normalize_label, expected) == expected
