@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from subtally.functions.dates import month_start
 from subtally.functions.numbers import ratio
-from subtally.operators.reshape import union_all
+from subtally.operators.periods import per_period
 
 # A frequent-items sketch of this many counters is off by under 0.05% of the events that it has seen.
 _TRACKED_USERS = 10_000
@@ -16,17 +16,8 @@ def daily_volume_anomalies(stg_events: DataFrame, calendar: DataFrame, tolerance
 
     A day that is off by more than ``tolerance`` times that baseline points to a lost or doubled delivery.
     """
-    volumes = (
-        union_all(
-            [
-                stg_events.select(F.to_date("event_date").alias("day"), F.lit(True).alias("is_event")),
-                calendar.select("day", F.lit(True).alias("is_reported")),
-            ]
-        )
-        .groupBy("day")
-        .agg(F.count("is_event").alias("n_events"), F.bool_or("is_reported").alias("is_reported"))
-        .where("is_reported")
-    )
+    events = stg_events.select(F.to_date("event_date").alias("day"), "event_date")
+    volumes = per_period(events, calendar.select("day"), n_events=F.count("event_date"))
     earlier = [F.lag("n_events", 7 * weeks).over(Window.orderBy("day")) for weeks in (1, 2, 3, 4)]
     median = (sum(earlier) - F.least(*earlier) - F.greatest(*earlier)) / 2
     is_off = F.abs(F.col("n_events") - F.col("baseline")) > tolerance * F.col("baseline")

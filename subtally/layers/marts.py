@@ -30,6 +30,9 @@ MART_LAYER = (
     "fact_user_activity",
 )
 
+# The activity mart is stored with this partition column, the first day of each row's month.
+ACTIVITY_PARTITION = "activity_month"
+
 # The staged status of a cancelled subscription, and the staged names of the product's main events.
 CHURNED = "CHURNED"
 APP_OPEN = "APP_OPEN"

@@ -7,6 +7,7 @@ from functools import cached_property, wraps
 
 from pyspark.sql import DataFrame, SparkSession
 
+from subtally.concurrency import for_each_table
 from subtally.layers import marts, staging
 from subtally.sources.raw import read_raw_layer, read_raw_table
 from subtally.sources.schemas import PLANS, RAW_LAYER
@@ -52,7 +53,8 @@ class Warehouse:
 
     def published_in(self, store: TableStore, names: Iterable[str]) -> "Warehouse":
         """A warehouse that reads the tables ``names`` from ``store``."""
-        return self.using({name: store.read(name) for name in names})
+        tables = for_each_table(self.spark, names, store.read, "read")
+        return self.using({name: df.drop(marts.ACTIVITY_PARTITION) for name, df in tables.items()})
 
     def raw_layer(self, names: Iterable[str] = tuple(RAW_LAYER)) -> dict[str, DataFrame]:
         """The raw tables by name. Fails once, naming every one that is unreadable or lacks a column."""

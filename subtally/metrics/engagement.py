@@ -16,7 +16,8 @@ from subtally.functions.numbers import or_zero, total
 from subtally.layers.marts import active_days, active_months, fact_user_activity
 from subtally.operators.intervals import winning_timeline
 from subtally.operators.joins import lookup
-from subtally.operators.reshape import rows_of, union_all
+from subtally.operators.periods import per_period
+from subtally.operators.reshape import rows_of
 
 # The calendar column that names each kind of period.
 PERIODS = {"day": "day", "week": "week_start", "month": "month_start"}
@@ -37,7 +38,7 @@ def active_users(activity: DataFrame, calendar: DataFrame, period: str) -> DataF
     # Day sets already hold each user once per day, so daily figures need no second distinct step.
     rows, count = (active_days(active_months(activity)), F.count) if period == "day" else (activity, F.count_distinct)
     seen = rows.join(F.broadcast(periods), "activity_date").select("period", "user_id")
-    return union_all([seen, periods.select("period")]).groupBy("period").agg(count("user_id").alias("n_users"))
+    return per_period(seen, periods.select("period"), n_users=count("user_id"))
 
 
 def rolling_active_users(
@@ -68,13 +69,7 @@ def rolling_active_users(
     def running_total(name: str) -> Column:
         return F.sum(total(F.when(F.col("window") == name, F.col("change")))).over(Window.orderBy("day"))
 
-    return (
-        union_all([changes, calendar.select("day", F.lit(True).alias("is_reported"))])
-        .groupBy("day")
-        .agg(*(running_total(name).alias(name) for name in windows), F.bool_or("is_reported").alias("is_reported"))
-        .where("is_reported")
-        .drop("is_reported")
-    )
+    return per_period(changes, calendar.select("day"), **{name: running_total(name) for name in windows})
 
 
 def daily_user_sketches(activity: DataFrame) -> DataFrame:
@@ -111,15 +106,12 @@ def growth_accounting(activity: DataFrame, calendar: DataFrame) -> DataFrame:
         .otherwise("returned")
     )
     actives = active_months(activity.join(F.broadcast(days), "activity_date")).select("month", kind.alias("kind"))
-    return (
-        union_all([actives, calendar.select(F.col("month_start").alias("month"))])
-        .groupBy("month")
-        .agg(
-            F.count("kind").alias("n_active"),
-            *(F.count_if(F.col("kind") == name).alias(f"n_{name}") for name in ("new", "retained", "returned")),
-        )
-        .withColumn("n_lapsed", or_zero(F.lag("n_active").over(Window.orderBy("month"))) - F.col("n_retained"))
-    )
+    return per_period(
+        actives,
+        calendar.selectExpr("month_start as month"),
+        n_active=F.count("kind"),
+        **{f"n_{name}": F.count_if(F.col("kind") == name) for name in ("new", "retained", "returned")},
+    ).withColumn("n_lapsed", or_zero(F.lag("n_active").over(Window.orderBy("month"))) - F.col("n_retained"))
 
 
 def activity_cube(users: DataFrame, activity: DataFrame, as_of: date) -> DataFrame:

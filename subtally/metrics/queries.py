@@ -86,7 +86,13 @@ def feature_retention_lift(spark: SparkSession, source: Source) -> DataFrame:
 def churn_monthly(spark: SparkSession, source: Source) -> DataFrame:
     """The share of subscriptions lost in each month."""
     tables = open_warehouse(spark, source)
-    return subscriptions.monthly_churn(tables.subscription_spans, tables.dim_date)
+    return subscriptions.monthly_churn(tables.subscription_spans, tables.dim_date, tables.as_of)
+
+
+def churn_by_plan(spark: SparkSession, source: Source) -> DataFrame:
+    """The share of each plan's subscriptions lost in each month."""
+    tables = open_warehouse(spark, source)
+    return subscriptions.monthly_churn_by(tables.fact_subscriptions, tables.as_of)
 
 
 def subscription_survival(spark: SparkSession, source: Source) -> DataFrame:
@@ -98,7 +104,7 @@ def subscription_survival(spark: SparkSession, source: Source) -> DataFrame:
 def mrr_monthly(spark: SparkSession, source: Source) -> DataFrame:
     """Monthly recurring revenue at each month's end."""
     tables = open_warehouse(spark, source)
-    return subscriptions.monthly_mrr(tables.fact_subscriptions, tables.dim_date)
+    return subscriptions.monthly_mrr(tables.fact_subscriptions, tables.dim_date, tables.as_of)
 
 
 def mrr_growth(spark: SparkSession, source: Source) -> DataFrame:
@@ -109,7 +115,7 @@ def mrr_growth(spark: SparkSession, source: Source) -> DataFrame:
 def mrr_movements(spark: SparkSession, source: Source) -> DataFrame:
     """Each month's change in recurring revenue as new, returning, expanded, reduced and lost customers."""
     tables = open_warehouse(spark, source)
-    return subscriptions.mrr_movements(tables.fact_subscriptions, tables.dim_date)
+    return subscriptions.mrr_movements(tables.fact_subscriptions, tables.dim_date, tables.as_of)
 
 
 def plan_transitions(spark: SparkSession, source: Source) -> DataFrame:

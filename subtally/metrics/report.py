@@ -19,10 +19,10 @@ def kpi_report(marts: Warehouse) -> DataFrame:
     several times, so they should be published ones.
     """
     overall, as_of = F.lit("all"), F.lit(marts.as_of)
-    mrr = subscriptions.mrr_growth(subscriptions.monthly_mrr(marts.fact_subscriptions, marts.dim_date))
+    mrr = subscriptions.mrr_growth(subscriptions.monthly_mrr(marts.fact_subscriptions, marts.dim_date, marts.as_of))
     conversion = acquisition.conversion(marts.dim_users, marts.user_invoices)
     retained = retention.day_n_retention(marts.signups, marts.activity, marts.as_of)
-    churn = subscriptions.monthly_churn(marts.subscription_spans, marts.dim_date)
+    churn = subscriptions.monthly_churn(marts.subscription_spans, marts.dim_date, marts.as_of)
     figures = {
         "conversion_rate": _figures(conversion, "channel", as_of, "conversion_rate"),
         "retention": _figures(retained, F.format_string("day_%d", "day_n"), as_of, "rate"),

@@ -1,5 +1,5 @@
 -- Each subscription once for every month end up to the reporting day at which it is live.
-SELECT month::DATE AS month, subscription_id, user_id, monthly_price
+SELECT month::DATE AS month, subscription_id, user_id, plan_name, monthly_price
 FROM (
     SELECT *, unnest(generate_series(date_trunc('month', start_date), DATE '2025-09-30', INTERVAL 1 MONTH)) AS month
     FROM fact_subscriptions

@@ -2,23 +2,25 @@
 
 A subscription is live at the end of every month from that of its start up to, not including, that of its
 effective end. Monthly figures are therefore running sums over two entries per subscription, and no
-subscription is ever expanded into its months.
+subscription is ever expanded into its months. A month that is unfinished on the reporting day ends there.
 """
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from subtally.functions.dates import month_start
+from subtally.functions.dates import month_start, months_apart, steps_through
 from subtally.functions.numbers import MONEY_TOTAL, money_total, ratio, total
-from subtally.operators.reshape import rows_of, union_all
+from subtally.operators.periods import per_period
+from subtally.operators.reshape import rows_of
 from subtally.operators.sequences import Sequences, previous
 
 
-def _monthly_entries(subscriptions: DataFrame) -> DataFrame:
+def _monthly_entries(subscriptions: DataFrame, as_of: date) -> DataFrame:
     """Each subscription that sees a month end, with ``sign`` 1 in its first ``month`` and -1 in the one it ends."""
-    first, ending = month_start("start_date"), month_start("effective_end")
+    first, ending = (month_start(F.when(F.col(day) <= as_of, F.col(day))) for day in ("start_date", "effective_end"))
     return (
         subscriptions.where(first.isNotNull() & (ending.isNull() | (first < ending)))
         .select("*", rows_of([{"month": first, "sign": 1}, {"month": ending, "sign": -1}]))
@@ -26,38 +28,51 @@ def _monthly_entries(subscriptions: DataFrame) -> DataFrame:
     )
 
 
-def _by_month(entries: DataFrame, calendar: DataFrame, **figures: Column) -> DataFrame:
-    """``figures`` for each month of the calendar. Running figures also see entries from before it."""
-    months = calendar.select(F.col("month_start").alias("month"), F.lit(True).alias("is_reported"))
-    return (
-        union_all([entries, months])
-        .groupBy("month")
-        .agg(*(value.alias(name) for name, value in figures.items()), F.bool_or("is_reported").alias("is_reported"))
-        .where("is_reported")
-        .drop("is_reported")
-    )
+def _months(calendar: DataFrame) -> DataFrame:
+    return calendar.selectExpr("month_start as month")
 
 
-def _running(monthly: Column) -> Column:
-    return F.sum(monthly).over(Window.orderBy("month"))
+def _running(monthly: Column, by: Sequence[str] = ()) -> Column:
+    return F.sum(monthly).over(Window.partitionBy(*by).orderBy("month"))
 
 
-def monthly_churn(subscriptions: DataFrame, calendar: DataFrame) -> DataFrame:
+def monthly_churn(subscriptions: DataFrame, calendar: DataFrame, as_of: date) -> DataFrame:
     """Of the subscriptions live at the previous month's end, the share no longer live at this month's."""
     change = total("sign")
-    return _by_month(
-        _monthly_entries(subscriptions),
-        calendar,
+    return per_period(
+        _monthly_entries(subscriptions, as_of),
+        _months(calendar),
         n_opening=_running(change) - change,
         n_churned=F.count_if(F.col("sign") < 0),
     ).withColumn("rate", ratio("n_churned", "n_opening"))
 
 
-def monthly_mrr(subscriptions: DataFrame, calendar: DataFrame) -> DataFrame:
+def monthly_churn_by(subscriptions: DataFrame, as_of: date, by: Sequence[str] = ("plan_name",)) -> DataFrame:
+    """:func:`monthly_churn` of each group of ``by``, for every month from that of its first subscription."""
+    next_month = F.lead("month").over(Window.partitionBy(*by).orderBy("month"))
+    n_quiet_months = F.coalesce(months_apart("month", next_month) - 1, months_apart("month", F.lit(as_of)))
+    is_quiet = F.col("months_on") > 0
+    return (
+        _monthly_entries(subscriptions, as_of)
+        .groupBy(*by, "month")
+        .agg(F.sum("sign").alias("change"), F.count_if(F.col("sign") < 0).alias("n_churned"))
+        .withColumns({"n_closing": _running(F.col("change"), by), "n_quiet_months": n_quiet_months})
+        .withColumn("months_on", steps_through(F.col("n_quiet_months")))
+        .select(
+            *by,
+            F.add_months("month", F.col("months_on")).alias("month"),
+            (F.col("n_closing") - F.when(is_quiet, 0).otherwise(F.col("change"))).alias("n_opening"),
+            F.when(is_quiet, 0).otherwise(F.col("n_churned")).alias("n_churned"),
+        )
+        .withColumn("rate", ratio("n_churned", "n_opening"))
+    )
+
+
+def monthly_mrr(subscriptions: DataFrame, calendar: DataFrame, as_of: date) -> DataFrame:
     """The number and the summed list price of the subscriptions live at each month's end."""
-    return _by_month(
-        _monthly_entries(subscriptions),
-        calendar,
+    return per_period(
+        _monthly_entries(subscriptions, as_of),
+        _months(calendar),
         n_live=_running(total("sign")),
         mrr=_running(money_total(F.expr("sign * monthly_price"))).cast(MONEY_TOTAL),
     )
@@ -71,7 +86,7 @@ def mrr_growth(mrr: DataFrame) -> DataFrame:
     )
 
 
-def mrr_movements(subscriptions: DataFrame, calendar: DataFrame) -> DataFrame:
+def mrr_movements(subscriptions: DataFrame, calendar: DataFrame, as_of: date) -> DataFrame:
     """The bridge from each month's opening to its closing MRR, by what happened to each customer."""
     history = Window.partitionBy("user_id").orderBy("month")
     change, after = F.col("change"), F.sum("change").over(history)
@@ -83,16 +98,16 @@ def mrr_movements(subscriptions: DataFrame, calendar: DataFrame) -> DataFrame:
         .otherwise("churned")
     )
     changes = (
-        _monthly_entries(subscriptions.where("user_id is not null and monthly_price > 0"))
+        _monthly_entries(subscriptions.where("user_id is not null and monthly_price > 0"), as_of)
         .groupBy("user_id", "month")
         .agg(money_total(F.expr("sign * monthly_price")).alias("change"))
         .where("change != 0")
         .select("month", "change", movement.alias("movement"))
     )
     net = money_total(change)
-    return _by_month(
+    return per_period(
         changes,
-        calendar,
+        _months(calendar),
         opening_mrr=(_running(net) - net).cast(MONEY_TOTAL),
         **{
             f"{name}_mrr": money_total(F.when(F.col("movement") == name, change))

@@ -8,7 +8,7 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from subtally.functions.dates import last_month_end, month_start
+from subtally.functions.dates import last_month_end, month_start, steps_through
 from subtally.functions.numbers import or_zero
 from subtally.layers.marts import active_months
 from subtally.layers.warehouse import Warehouse
@@ -27,24 +27,29 @@ def snapshots(tables: Warehouse, n_earlier: int = TRAINING_MONTHS) -> DataFrame:
     ``months_ago`` is 0 for the latest. ``churned`` says whether the subscription is no longer live at the next
     month's end, so for all but the latest it is known by the cutoff.
     """
-    ends = F.col("effective_end")
+    cutoff = last_month_end(tables.as_of)
+    last_month = month_start(F.lit(cutoff))
     live = (
-        tables.fact_subscriptions.select("*", F.explode(F.sequence(F.lit(0), F.lit(n_earlier))).alias("months_ago"))
-        .withColumn("month", F.add_months(F.lit(last_month_end(tables.as_of).replace(day=1)), -F.col("months_ago")))
+        tables.fact_subscriptions.withColumn("months_ago", steps_through(F.lit(n_earlier)))
+        .withColumn("month", F.add_months(last_month, -F.col("months_ago")))
         .withColumn("day", F.last_day("month"))
         .where("start_date <= day and (effective_end is null or effective_end > day)")
     )
-    billing = tables.current_invoices.groupBy("subscription_id", month_start("invoice_date").alias("month")).agg(
-        F.count_if(F.expr("amount > 0 and revenue = 0")).alias("n_unpaid"),
-        F.max((F.col("revenue") > 0).cast("int")).alias("has_paid"),
-    )
-    described = lookup(
-        live.join(billing, ["subscription_id", "month"], "left"), active_months(tables.activity), "user_id", "month"
+    observed = F.add_months(last_month, -n_earlier), cutoff
+    usage = active_months(tables.activity.where(F.col("activity_date").between(*observed)))
+    billing = (
+        tables.current_invoices.where(F.col("invoice_date").between(*observed))
+        .groupBy("subscription_id", month_start("invoice_date").alias("month"))
+        .agg(
+            F.count_if(F.expr("amount > 0 and revenue = 0")).alias("n_unpaid"),
+            F.max((F.col("revenue") > 0).cast("int")).alias("has_paid"),
+        )
     )
+    described = lookup(live.join(billing, ["subscription_id", "month"], "left"), usage, "user_id", "month")
     return described.select(
         "subscription_id",
         "months_ago",
-        F.coalesce(ends < F.add_months("month", 2), F.lit(False)).alias("churned"),
+        F.coalesce(F.col("effective_end") < F.add_months("month", 2), F.lit(False)).alias("churned"),
         "plan_name",
         F.log1p(F.datediff("day", "start_date")).alias("log_tenure"),
         (F.col("start_date") >= F.col("month")).cast("int").alias("is_first_month"),

@@ -28,7 +28,7 @@ def forecast_daily_users(activity: DataFrame, first_day: date, last_day: date) -
     t, seen = F.col("t"), F.col("seen")
     all_days, same_weekday = Window.partitionBy(), Window.partitionBy(F.dayofweek("day"))
     return (
-        active_users(activity, calendar, "day")
+        active_users(activity.where(F.col("activity_date").between(start, last_day)), calendar, "day")
         .select(F.col("period").alias("day"), F.col("n_users").alias("actual"))
         .withColumn("t", F.datediff("day", F.lit(first_day)))
         .withColumn("seen", F.when(t < 0, F.log1p("actual")))

@@ -23,7 +23,7 @@ def find_exports(spark: SparkSession, folder: str) -> dict[str, str]:
     ``users.csv``, ``users_0001.csv`` and everything in a ``users`` subfolder all belong to ``raw_users``.
     """
     entries = SharedPath(spark, folder).children()
-    stems = {name: name.removeprefix("raw_") for name in RAW_LAYER}
+    stems = {name: table.export_name for name, table in RAW_LAYER.items()}
     found = {name: f"{folder}/{stem}*" for name, stem in stems.items() if any(e.startswith(stem) for e in entries)}
     if not found:
         raise FileNotFoundError(f"{folder} holds no export of {', '.join(stems.values())}")

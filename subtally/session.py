@@ -10,8 +10,11 @@ DEFAULTS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
-    # Recording the Python call site of every column expression triples the time it takes to build a plan.
+    # Recording the Python call site of every column expression nearly doubles the calls into the JVM.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Jobs with many stages, and every micro-batch of a stream, can then reuse the code that was generated before.
+    "spark.sql.codegen.cache.maxEntries": "1000",
+    "spark.sql.artifact.isolation.enabled": "false",
     "spark.ui.enabled": "false",
 }
 

@@ -142,7 +142,7 @@ class BatchStore:
         self.spark = spark
         self.root = root.rstrip("/")
         self._commits = SharedPath(spark, f"{self.root}/commits")
-        self._version = sum(name.endswith(".json") for name in self._commits.children())
+        self._version = 0
 
     @property
     def position(self) -> Position | None:
@@ -186,13 +186,17 @@ class BatchStore:
         return superseded
 
     def _last_commit(self) -> dict:
-        version = self._version
-        while self._commit_file(version + 1).exists():
-            version += 1
-        self._version = version
-        if not version:
+        # Commits are numbered without gaps, so the last is found in strides, without listing them all.
+        stride = 1
+        while stride:
+            if self._commit_file(self._version + stride).exists():
+                self._version += stride
+                stride *= 2
+            else:
+                stride //= 2
+        if not self._version:
             return {"version": 0, "position": None, "tables": {}}
-        return json.loads(self._commit_file(version).read_text())
+        return json.loads(self._commit_file(self._version).read_text())
 
     def _commit_file(self, version: int) -> SharedPath:
         return self._commits / f"{version:010d}.json"

@@ -76,24 +76,20 @@ def parse_lines(numbered: DataFrame, table: RawTable) -> DataFrame:
     ``problem`` is null for a good line and else says why it must be rejected. Empty fields are null, quoted
     or not; text is neither trimmed nor validated.
     """
-    tokens = F.regexp_extract_all(F.concat("line_text", F.lit(",")), F.lit(rf"\G({_FIELD}),"))
-    split = (
+    texts = (
         numbered.where("line_no > 1 and line_text != ''")
-        .select("*", evaluated_once(tokens).alias("_tokens"))
-        .withColumns({name: _unquoted(F.get("_tokens", i)) for i, name in enumerate(table.fields)})
+        .withColumn("_fields", evaluated_once(_split_fields(F.col("line_text"))))
+        .withColumns({name: F.nullif(F.get("_fields", i), F.lit("")) for i, name in enumerate(table.fields)})
     )
-
-    # Splitting stops at a badly closed quote, which leaves the tokens shorter than the line.
-    is_cut_short = F.octet_length(F.array_join("_tokens", ",")) < F.octet_length("line_text")
-    problem = F.when(is_cut_short, "badly closed quote")
-    problem = problem.when(F.size("_tokens") != len(table.fields), "wrong number of fields")
+    problem = F.when(F.isnull("_fields"), "badly closed quote")
+    problem = problem.when(F.size("_fields") != len(table.fields), "wrong number of fields")
     typed = {}
     for name, data_type in table.fields.items():
         if data_type in _SPELLINGS:
             text = F.col(name)
             typed[name] = F.when(text.rlike(_SPELLINGS[data_type]), text.try_cast(data_type))
             problem = problem.when(text.isNotNull() & typed[name].isNull(), f"unreadable {name}")
-    return split.withColumns({"problem": problem, **typed}).drop("_tokens")
+    return texts.withColumns({"problem": problem, **typed}).drop("_fields")
 
 
 def accepted_lines(parsed: DataFrame) -> DataFrame:
@@ -106,6 +102,13 @@ def rejected_lines(parsed: DataFrame) -> DataFrame:
     return parsed.where("problem is not null").select("source_file", "line_no", "line_text", "problem")
 
 
+def _split_fields(line: Column) -> Column:
+    """The unquoted fields of ``line``, or null if a quote is badly closed. Lines without quotes need no pattern."""
+    is_well_quoted = line.rlike(rf"\A(?:{_FIELD})(?:,(?:{_FIELD}))*+\z")
+    tokens = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_FIELD}),"))
+    return F.when(~line.contains('"'), F.split(line, ",")).when(is_well_quoted, F.transform(tokens, _unquoted))
+
+
 def _unquoted(token: Column) -> Column:
     inner = F.replace(token.substr(F.lit(2), F.length(token) - 2), F.lit('""'), F.lit('"'))
-    return F.when(token.isin("", '""'), None).when(token.startswith('"'), inner).otherwise(token)
+    return F.when(token.startswith('"'), inner).otherwise(token)

@@ -41,6 +41,11 @@ class RawTable:
     optional: tuple[str, ...] = ()
     load_columns: tuple[str, ...] = (INGEST_SEQ, LOADED_AT)
 
+    @property
+    def export_name(self) -> str:
+        """What the table is called in the application and in its exports."""
+        return self.name.removeprefix("raw_")
+
     @property
     def schema(self) -> StructType:
         """All columns of the stored table."""

@@ -75,16 +75,16 @@ def test_marts_are_built_without_the_optional_columns(tiny):
 
 def test_reports_follow_the_reporting_day(spark, tiny):
     mid_march = replace(tiny, as_of=date(2025, 3, 15))
-    january, february = date(2025, 1, 1), date(2025, 2, 1)
+    january, february, march = (date(2025, month, 1) for month in (1, 2, 3))
     assert_rows(QUERIES["retention_day_n"](spark, mid_march), [(7, 2, 1, 0.5), (30, 1, 0, 0.0)])
-    assert_rows(QUERIES["mau"](spark, mid_march), [(january, 1), (february, 0), (date(2025, 3, 1), 0)])
+    assert_rows(QUERIES["mau"](spark, mid_march), [(january, 1), (february, 0), (march, 0)])
     assert_rows(
         QUERIES["retention_cohort_matrix"](spark, mid_march),
         [(january, 0, 1, 1, 1.0), (january, 1, 1, 0, 0.0), (february, 0, 1, 0, 0.0)],
     )
     assert_rows(
-        QUERIES["mrr_monthly"](spark, replace(tiny, as_of=date(2025, 2, 28))),
-        [(january, 1, Decimal(10)), (february, 1, Decimal(10))],
+        QUERIES["mrr_monthly"](spark, mid_march),
+        [(month, 1, Decimal(10)) for month in (january, february, march)],
     )
 
 

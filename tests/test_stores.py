@@ -10,8 +10,10 @@ import pytest
 from subtally.layers.staging import STAGING_LAYER
 from subtally.layers.warehouse import Warehouse
 from subtally.plans.publish import publish_staging
+from subtally.plans.table_load import load_tables
 from subtally.sources.jdbc import JdbcStore
 from subtally.sources.locations import open_store
+from subtally.sources.schemas import RAW_LAYER
 from subtally.sources.scratch import CHECKPOINT_SETTING, scratch_folder
 from subtally.sources.stores import CatalogStore, FolderStore
 from tests.support import assert_matches, assert_rows, frame
@@ -97,6 +99,19 @@ def test_staging_runs_from_and_into_a_database(awkward, database):
         assert_matches(written, awkward.expected(name))
 
 
+def test_plain_application_tables_are_loaded_and_staged(spark, awkward, database, folder):
+    for table in RAW_LAYER.values():
+        database.write(table.export_name, awkward.warehouse.table(table.name).select(*table.fields))
+    users = [(7, date(2025, 1, 5), "South", "x"), (7, date(2025, 1, 1), "North", "y"), (8, None, None, None)]
+    typed = frame(spark, "user_id int, signup_date date, region string, note string", users)
+    database.write("users", typed.coalesce(1))
+
+    loaded = {row.table_name: row.n_rows for row in load_tables(database, folder, datetime(2025, 10, 6)).collect()}
+    assert loaded == dict(row[:2] for row in awkward.expected("load_raw_layer").fetchall()) | {"raw_users": 3}
+    staged = Warehouse(folder).stg_users.drop("ingest_seq", "loaded_at")
+    assert_rows(staged, [(7, datetime(2025, 1, 5), "South", "x"), (8, None, None, None)])
+
+
 def test_incomplete_database_settings_fail_early(spark):
     with pytest.raises(ValueError, match="url, schema"):
         JdbcStore(spark, None, "")
