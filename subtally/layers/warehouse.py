@@ -6,9 +6,11 @@ from datetime import date
 from functools import cached_property, wraps
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from subtally.concurrency import for_each_table
 from subtally.layers import marts, staging
+from subtally.operators.joins import has_at_most
 from subtally.sources.raw import read_raw_layer, read_raw_table
 from subtally.sources.schemas import PLANS, RAW_LAYER
 from subtally.sources.stores import FolderStore, TableStore
@@ -16,6 +18,8 @@ from subtally.sources.stores import FolderStore, TableStore
 # The reporting day unless one is given. It is never today's date, so that a rerun gives the same report.
 DEFAULT_AS_OF = date(2025, 9, 30)
 
+_MAX_BROADCAST_PLANS = 10_000
+
 
 def _served_by(table: str) -> Callable[[Callable[["Warehouse"], DataFrame]], cached_property]:
     """Make a property that is the stored ``table`` if there is one, and else what the method derives."""
@@ -119,6 +123,12 @@ class Warehouse:
     def dim_plans(self) -> DataFrame:
         return marts.dim_plans(self.table(PLANS.name))
 
+    @cached_property
+    def _price_list(self) -> DataFrame:
+        """``dim_plans`` for joining. A few plans share all facts, so a short list is broadcast, not shuffled."""
+        listed = self.stored["dim_plans"] if "dim_plans" in self.stored else self.table(PLANS.name)
+        return F.broadcast(self.dim_plans) if has_at_most(listed, _MAX_BROADCAST_PLANS) else self.dim_plans
+
     @_served_by("dim_date")
     def dim_date(self) -> DataFrame:
         return marts.dim_date(self.signups, self.as_of)
@@ -140,7 +150,7 @@ class Warehouse:
     @_served_by("fact_subscriptions")
     def priced_subscriptions(self) -> DataFrame:
         """``fact_subscriptions``, possibly without the effective end."""
-        return marts.with_plan(self.current_subscriptions, self.dim_plans)
+        return marts.with_plan(self.current_subscriptions, self._price_list)
 
     @_served_by("fact_subscriptions")
     def subscription_spans(self) -> DataFrame:
@@ -149,7 +159,7 @@ class Warehouse:
 
     @_served_by("fact_subscriptions")
     def fact_subscriptions(self) -> DataFrame:
-        return marts.fact_subscriptions(self.subscription_spans, self.dim_plans)
+        return marts.fact_subscriptions(self.subscription_spans, self._price_list)
 
     @_served_by("fact_invoices")
     def current_invoices(self) -> DataFrame:
@@ -163,7 +173,7 @@ class Warehouse:
 
     @_served_by("fact_invoices")
     def fact_invoices(self) -> DataFrame:
-        return marts.fact_invoices(self.user_invoices, self.dim_plans)
+        return marts.fact_invoices(self.user_invoices, self._price_list)
 
     @_served_by("fact_user_activity")
     def activity(self) -> DataFrame:

@@ -1,4 +1,4 @@
-"""What the predictive models share: a feature pipeline, saving, and reading off probabilities."""
+"""What the predictive models share: their steps, a feature pipeline and a classifier."""
 
 from collections.abc import Callable, Mapping, Sequence
 from typing import NamedTuple
@@ -59,8 +59,3 @@ def classifier() -> LogisticRegression:
 def probability() -> Column:
     """The probability of the positive class, on the output of a :func:`classifier`."""
     return vector_to_array(F.col("probability"))[1]
-
-
-def save(model: PipelineModel, path: str) -> None:
-    """Save ``model`` in place of the one at ``path``; ``PipelineModel.load`` brings it back for scoring."""
-    model.write().overwrite().save(path)

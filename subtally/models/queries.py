@@ -1,7 +1,7 @@
 """The models, each as a function of a session and a source.
 
-The predictive ones are backtests: they train on the past, save the model at ``model_path`` (a scratch folder
-unless given), score recent users with the saved model and put what really happened next to each score.
+The predictive ones are backtests: they train on the past, save the model in the new folder ``model_path``
+(a scratch folder unless given), score with the saved model and put what really happened next to each score.
 """
 
 from dataclasses import replace
@@ -73,5 +73,5 @@ def dau_forecast(spark: SparkSession, source: Source) -> DataFrame:
 def _backtest(predictor: learning.Predictor, tables: Warehouse, model_path: str | None) -> DataFrame:
     model_path = model_path or f"{scratch_folder(tables.spark, 'model')}/model"
     examples = materialize(predictor.examples(tables))
-    learning.save(predictor.train(examples), model_path)
+    predictor.train(examples).save(model_path)
     return predictor.score(PipelineModel.load(model_path), examples)

@@ -32,7 +32,12 @@ def with_totals(df: DataFrame, source: DataFrame, **aggregates: Column) -> DataF
     return df.withColumn("_totals", totals).select("*", "_totals.*").drop("_totals")
 
 
+def has_at_most(df: DataFrame, max_rows: int) -> bool:
+    """Whether ``df`` has no more than ``max_rows`` rows. Runs a job that stops as soon as it knows."""
+    return len(df.select().take(max_rows + 1)) <= max_rows
+
+
 def broadcast_if_small(df: DataFrame, max_rows: int) -> DataFrame:
-    """``df`` marked for broadcast if it has at most ``max_rows`` rows, else unchanged. Runs a job."""
+    """A costly ``df``, computed once and broadcast if it has at most ``max_rows`` rows; else unchanged."""
     rows = df.limit(max_rows + 1).toArrow()
     return F.broadcast(df.sparkSession.createDataFrame(rows, df.schema)) if len(rows) <= max_rows else df

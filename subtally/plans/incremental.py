@@ -28,10 +28,10 @@ INVOICES_TABLE = "current_invoices"
 UNIDENTIFIED_INVOICES_TABLE = "invoices_without_id"
 ACTIVITY_TABLE = "fact_user_activity"
 
-# Tables keyed by id are partitioned into this many buckets, which take turns at runs of consecutive ids.
-# Stores that exist depend on both values.
-_ID_BUCKETS = 4096
-_IDS_PER_RUN = 1 << 22
+# Tables keyed by id are partitioned into buckets that take turns at runs of consecutive ids. The defaults suit
+# a billion ids; raise them so that their product exceeds the ids expected. A store keeps those it began with.
+ID_BUCKETS_SETTING, DEFAULT_ID_BUCKETS = "spark.subtally.idBuckets", "256"
+IDS_PER_RUN_SETTING, DEFAULT_IDS_PER_RUN = "spark.subtally.idsPerRun", "4000000"
 
 Merge = Callable[[Update, DataFrame], object]
 
@@ -43,20 +43,22 @@ class Batch(NamedTuple):
     loaded_through: datetime
 
 
-def id_bucket(rows: DataFrame, key: str) -> Column:
+def id_bucket(update: Update, rows: DataFrame, key: str) -> Column:
     """The partition of a table that is keyed by id.
 
     Ids are mostly issued in sequence, so keeping neighbours together confines a batch to a few buckets, where
     a hash would spread it over all. Ids of any other kind still give a bounded number of even buckets.
     """
+    n_buckets = int(update.pinned_setting(ID_BUCKETS_SETTING, DEFAULT_ID_BUCKETS))
+    ids_per_run = int(update.pinned_setting(IDS_PER_RUN_SETTING, DEFAULT_IDS_PER_RUN))
     is_numbered = isinstance(rows.schema[key].dataType, IntegralType)
-    return F.pmod(F.expr(f"{key} div {_IDS_PER_RUN}") if is_numbered else F.xxhash64(key), _ID_BUCKETS)
+    return F.pmod(F.expr(f"{key} div {ids_per_run}") if is_numbered else F.xxhash64(key), n_buckets)
 
 
 def merge_sessions(update: Update, raw_sessions: DataFrame) -> Change:
     """Stage a batch of sessions. A late row replaces the stored one only if it was exported earlier."""
     rows = raw_sessions.withColumns(staging.SESSIONS.coercions(raw_sessions))
-    return update.merge(SESSIONS_TABLE, rows, staging.SESSIONS.deduplicate, id_bucket(rows, "session_id"))
+    return update.merge(SESSIONS_TABLE, rows, staging.SESSIONS.deduplicate, id_bucket(update, rows, "session_id"))
 
 
 def merge_invoices(update: Update, raw_invoices: DataFrame) -> Change:
@@ -67,7 +69,7 @@ def merge_invoices(update: Update, raw_invoices: DataFrame) -> Change:
         INVOICES_TABLE,
         rows.where("invoice_id is not null"),
         lambda states: marts.current_rows(states, "invoice_id"),
-        id_bucket(rows, "invoice_id"),
+        id_bucket(update, rows, "invoice_id"),
     )
 
 

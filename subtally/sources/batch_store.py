@@ -41,11 +41,12 @@ class Change(NamedTuple):
 class Snapshot:
     """The tables of a store as of one version."""
 
-    def __init__(self, spark: SparkSession, root: str, version: int, tables: dict[str, dict]):
+    def __init__(self, spark: SparkSession, root: str, commit: dict):
         self.spark = spark
         self.root = root
-        self.version = version
-        self.tables = tables
+        self.version: int = commit["version"]
+        self.tables: dict[str, dict] = commit["tables"]
+        self.settings: dict[str, str] = commit["settings"]
 
     def read(self, name: str, partitions: Collection[str] | None = None) -> DataFrame:
         """The table, or only the given partitions of it."""
@@ -75,6 +76,10 @@ class Update(Snapshot):
     such as a month. It must be the same in every batch. Tables of bounded size need none.
     """
 
+    def pinned_setting(self, key: str, default: str) -> str:
+        """The session setting ``key`` as it was when this store first used it, for what shapes its layout."""
+        return self.settings.setdefault(key, self.spark.conf.get(key, default))
+
     def stored(self, name: str, like: DataFrame, partitions: Collection[str] | None = None) -> DataFrame:
         """As :meth:`read`, but a table that does not exist yet reads as no rows of ``like``."""
         return self.read(name, partitions) if name in self.tables else like.limit(0)
@@ -151,8 +156,7 @@ class BatchStore:
 
     def snapshot(self) -> Snapshot:
         """All tables as of the last finished batch. Later batches do not change what it reads."""
-        commit = self._last_commit()
-        return Snapshot(self.spark, self.root, commit["version"], commit["tables"])
+        return Snapshot(self.spark, self.root, self._last_commit())
 
     def read(self, name: str) -> DataFrame:
         """The table as of the last finished batch."""
@@ -166,10 +170,9 @@ class BatchStore:
         commit = self._last_commit()
         if commit["position"] is not None and position <= commit["position"]:
             return False
-        update = Update(self.spark, self.root, commit["version"] + 1, commit["tables"])
-        change(update)
-        record = {"version": update.version, "position": position, "tables": update.tables}
-        self._commit_file(update.version).create_text(json.dumps(record))
+        commit |= {"version": commit["version"] + 1, "position": position}
+        change(Update(self.spark, self.root, commit))
+        self._commit_file(commit["version"]).create_text(json.dumps(commit))
         return True
 
     def superseded_folders(self) -> list[str]:
@@ -195,7 +198,7 @@ class BatchStore:
             else:
                 stride //= 2
         if not self._version:
-            return {"version": 0, "position": None, "tables": {}}
+            return {"version": 0, "position": None, "tables": {}, "settings": {}}
         return json.loads(self._commit_file(self._version).read_text())
 
     def _commit_file(self, version: int) -> SharedPath:

@@ -63,7 +63,8 @@ def track_retention(
 
     def apply(update: Update, batch: DataFrame) -> None:
         arrived = update.append(SIGNUP_ROWS_TABLE, batch.where(F.isnotnull(INGEST_SEQ)).select(*users.columns))
-        signups = update.merge(SIGNUPS_TABLE, arrived, staging.USERS.deduplicate, id_bucket(arrived, "user_id"))
+        bucket = id_bucket(update, arrived, "user_id")
+        signups = update.merge(SIGNUPS_TABLE, arrived, staging.USERS.deduplicate, bucket)
         event_months = _remember_active_days(update, batch.where(F.isnull(INGEST_SEQ))).partitions
 
         cohort = month_start("signup_date")

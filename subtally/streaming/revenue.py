@@ -37,7 +37,7 @@ def track_revenue_by_plan(raw_invoices: DataFrame, subscriptions: DataFrame, sto
             "is_paid",
             marts.invoice_revenue().alias("revenue"),
         )
-        bucket = id_bucket(states, "invoice_id")
+        bucket = id_bucket(update, states, "invoice_id")
         change = update.merge(
             COUNTED_INVOICES_TABLE,
             counted,

@@ -7,7 +7,7 @@ import pytest
 from subtally.plans import incremental
 from subtally.sources import schemas
 from subtally.sources.batch_store import BatchStore
-from tests.support import assert_matches, assert_rows, raw_table
+from tests.support import assert_matches, assert_rows, raw_table, settings
 
 MERGES = [
     ("raw_sessions", incremental.merge_sessions, incremental.SESSIONS_TABLE, "stg_sessions"),
@@ -66,6 +66,15 @@ def test_new_ids_leave_the_buckets_of_old_ids_alone(spark, tmp_path):
     assert store.superseded_folders() == []
 
 
+def test_a_store_keeps_the_buckets_that_it_began_with(spark, awkward, tmp_path):
+    raw, store = awkward.warehouse.table("raw_sessions"), BatchStore(spark, str(tmp_path))
+    with settings(spark, {incremental.ID_BUCKETS_SETTING: "4", incremental.IDS_PER_RUN_SETTING: "50"}):
+        incremental.merge_through(store, raw, incremental.merge_sessions, datetime(2025, 7, 15))
+    incremental.catch_up(store, raw, incremental.merge_sessions)
+    assert store.snapshot().tables[incremental.SESSIONS_TABLE]["partitions"].keys() == {"0", "1", "2", "3", "none"}
+    assert_matches(store.read(incremental.SESSIONS_TABLE), awkward.expected("stg_sessions"))
+
+
 def test_a_second_writer_cannot_commit_the_same_version(spark, tmp_path):
     store, rival = BatchStore(spark, str(tmp_path)), BatchStore(spark, str(tmp_path))
     with pytest.raises(FileExistsError):

@@ -10,7 +10,7 @@ from subtally.layers import staging
 from subtally.layers.staging import STAGING_LAYER
 from subtally.registry import QUERIES
 from subtally.sources.schemas import MissingColumnsError
-from tests.support import DataSet, assert_matches, assert_rows, frame, physical_plan, write_raw_layer
+from tests.support import DataSet, assert_matches, assert_rows, frame, physical_plan, settings, write_raw_layer
 
 
 @pytest.mark.parametrize("name", STAGING_LAYER)
@@ -94,3 +94,12 @@ def test_active_users_read_two_columns_of_the_events(spark, sample):
     assert len(scans) == 1
     assert "ReadSchema: struct<user_id:bigint,event_date:string>" in scans[0]
     assert "IsNotNull(user_id)" in scans[0]
+
+
+@pytest.mark.parametrize(("n_plans", "is_broadcast"), [(3, True), (20_000, False)])
+def test_the_price_list_is_broadcast_only_while_it_is_short(spark, tiny, n_plans, is_broadcast):
+    plans = spark.range(n_plans).selectExpr("id ingest_seq", "id plan_id", "'p' plan_name", "5 monthly_price")
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        named = tiny.using({"raw_plans": plans}).fact_invoices.select("invoice_id", "plan_name")
+        assert_rows(named, [(1, "p")])
+    assert ("BroadcastHashJoin" in physical_plan(named)) == is_broadcast
