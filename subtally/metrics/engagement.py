@@ -138,7 +138,8 @@ def feature_usage_by_plan(activity: DataFrame, subscriptions: DataFrame) -> Data
     """Events and distinct users per event name and the plan that the user had on the event's day.
 
     Among overlapping subscriptions the one started last wins, then the highest id. They are resolved into a
-    timeline without overlaps first, so every event meets exactly one stretch of it.
+    timeline without overlaps first, so every event matches at most one stretch of it. Events are summed per
+    day and a user has at most one stretch per day, so the calendar bounds the work of the busiest account.
     """
     rank = F.struct("start_date", "subscription_id", "plan_name")
     plans = winning_timeline(subscriptions, "user_id", "start_date", "effective_end", rank)

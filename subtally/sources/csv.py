@@ -11,6 +11,7 @@ from pyspark.sql.types import BooleanType, LongType
 from subtally.functions.columns import evaluated_once
 from subtally.functions.numbers import or_zero
 from subtally.operators.joins import broadcast_if_small
+from subtally.sources.inbox import inbox_reader
 from subtally.sources.schemas import RawTable
 
 # A field is quoted, with inner quotes doubled, or runs to the next comma and does not begin with a quote.
@@ -30,10 +31,7 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
 
 def watch_lines(spark: SparkSession, path: str, max_files_per_batch: int | None = None) -> DataFrame:
     """A stream of the lines of the files that land under ``path``."""
-    reader = spark.readStream
-    if max_files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_batch)
-    return _with_origin(reader.text(path, lineSep="\n", recursiveFileLookup=True))
+    return _with_origin(inbox_reader(spark, max_files_per_batch).text(path, lineSep="\n"))
 
 
 def _with_origin(text: DataFrame) -> DataFrame:

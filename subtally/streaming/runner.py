@@ -1,22 +1,11 @@
-"""Connect streams to their sources and stores."""
+"""Write streams into batch stores."""
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
 from subtally.sources.batch_store import BatchStore, Update
-from subtally.sources.schemas import RawTable
-
-
-def watch_table(
-    spark: SparkSession, table: RawTable, folder: str, max_files_per_batch: int | None = None
-) -> DataFrame:
-    """A stream of the raw table's Parquet files as they land under ``folder``, under its declared schema."""
-    reader = spark.readStream.schema(table.schema)
-    if max_files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_batch)
-    return reader.parquet(folder, recursiveFileLookup=True)
 
 
 def into_store(stream: DataFrame, store: BatchStore, apply: Callable[[Update, DataFrame], object]) -> DataStreamWriter:

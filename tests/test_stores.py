@@ -70,7 +70,12 @@ def test_an_empty_partitioned_table_keeps_its_columns(spark, store):
 
 
 @pytest.mark.parametrize(
-    "column", ["id as ingest_seq", "timestamp_ntz '2025-01-01' + make_dt_interval(0, 0, id) as loaded_at"]
+    "column",
+    [
+        "id as ingest_seq",
+        "timestamp_ntz '2025-01-01' + make_dt_interval(0, 0, id) as loaded_at",
+        "date '2025-01-01' + int(id) as event_date",
+    ],
 )
 def test_a_database_table_is_read_in_parallel_ranges(spark, database, column):
     rows = spark.range(90).selectExpr("7 as user_id", column)

@@ -1,5 +1,6 @@
 """Streams end up where the batch definitions do, however rows are ordered, cut up or interrupted."""
 
+import os
 import random
 from collections import defaultdict
 from datetime import datetime
@@ -12,8 +13,9 @@ from pyspark.errors import StreamingQueryException
 from subtally.layers.warehouse import DEFAULT_AS_OF
 from subtally.sources import csv, schemas
 from subtally.sources.batch_store import BatchStore
+from subtally.sources.inbox import watch_table
 from subtally.streaming import activity, ingest, revenue
-from subtally.streaming.runner import drain, watch_table
+from subtally.streaming.runner import drain
 from tests.support import assert_matches, assert_rows, raw_table
 
 
@@ -138,7 +140,7 @@ def test_a_late_first_row_moves_a_signup_to_another_month(spark, tmp_path, deliv
         assert_rows(days, [(signup, 1, n_retained)])
 
 
-def test_csv_files_are_loaded_once_across_a_restart(spark, tmp_path):
+def test_csv_files_are_loaded_once_across_a_restart_however_old_they_are(spark, tmp_path):
     # The invoices and the damaged lines are made up for the test.
     header = ",".join(schemas.INVOICES.fields)
     files = {
@@ -149,6 +151,9 @@ def test_csv_files_are_loaded_once_across_a_restart(spark, tmp_path):
     store = BatchStore(spark, str(tmp_path / "store"))
     for name, lines in files.items():
         (tmp_path / "inbox" / name).write_text("\n".join(lines))
+        if name == "a.csv":
+            long_ago = datetime(2020, 1, 1).timestamp()
+            os.utime(tmp_path / "inbox" / name, (long_ago, long_ago))
         drain(ingest.stage_csv_invoices(csv.watch_lines(spark, str(tmp_path / "inbox")), store))
 
     anonymous = (None, None, None, None, None, Decimal("1.01"), None)
