@@ -68,7 +68,7 @@ class Warehouse:
 
     def table(self, name: str) -> DataFrame:
         """The table ``name`` of any layer."""
-        if not name.startswith("raw_"):
+        if name in staging.STAGING_LAYER or name in marts.MART_LAYER:
             return getattr(self, name)
         if name not in self._raw:
             self._raw[name] = read_raw_table(self.source, name)

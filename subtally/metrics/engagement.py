@@ -75,7 +75,7 @@ def rolling_active_users(
 def daily_user_sketches(activity: DataFrame) -> DataFrame:
     """One mergeable ``sketch`` of bounded size per ``day``, summarising who was active."""
     return activity.groupBy(F.col("activity_date").alias("day")).agg(
-        F.hll_sketch_agg("user_id", _SKETCH_BITS).alias("sketch")
+        F.hll_sketch_agg(F.xxhash64("user_id"), _SKETCH_BITS).alias("sketch")
     )
 
 

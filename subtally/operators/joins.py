@@ -12,12 +12,11 @@ def lookup(
     Nothing is hinted: Spark broadcasts the dimension only while it is under the broadcast threshold. Beyond
     that, adaptive execution splits oversized partitions of the facts, but only for a join that reads
     straight from two shuffles and whose partitioning nothing downstream relies on. A dimension that was just
-    deduplicated by its key, or a later grouping by it, would silently rule that out. Joining on the key's
-    hash as well gives the join a partitioning of its own.
+    deduplicated by its key, or a later grouping by it, would silently rule that out. Also joining on
+    whether the key is null changes no result, but gives the join a partitioning of its own.
     """
     renamed = {key: f"_{key}" for key in keys}
-    matches = F.expr(" and ".join(f"{key} = {other}" for key, other in renamed.items()))
-    matches &= F.hash(*keys) == F.hash(*renamed.values())
+    matches = F.expr(" and ".join(f"{a} = {b} and isnull({a}) = isnull({b})" for a, b in renamed.items()))
     if condition is not None:
         matches &= condition
     return facts.join(dimension.withColumnsRenamed(renamed), matches, how).drop(*renamed.values())

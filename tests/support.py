@@ -21,6 +21,16 @@ from subtally.sql_definitions import statements
 STATEMENTS = statements()
 FIRST_LOAD = datetime(2025, 1, 1)
 
+NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
+
+# Scales Spark's idea of an oversized partition down to the size of test data.
+SPLIT_SMALL_PARTITIONS = NO_BROADCAST | {
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+}
+
 
 class DataSet(NamedTuple):
     """The same raw tables in Spark and in DuckDB."""

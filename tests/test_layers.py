@@ -5,12 +5,23 @@ from datetime import date, datetime
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
 from subtally.layers import staging
 from subtally.layers.staging import STAGING_LAYER
 from subtally.registry import QUERIES
 from subtally.sources.schemas import MissingColumnsError
-from tests.support import DataSet, assert_matches, assert_rows, frame, physical_plan, settings, write_raw_layer
+from tests.support import (
+    NO_BROADCAST,
+    SPLIT_SMALL_PARTITIONS,
+    DataSet,
+    assert_matches,
+    assert_rows,
+    frame,
+    physical_plan,
+    settings,
+    write_raw_layer,
+)
 
 
 @pytest.mark.parametrize("name", STAGING_LAYER)
@@ -96,10 +107,21 @@ def test_active_users_read_two_columns_of_the_events(spark, sample):
     assert "IsNotNull(user_id)" in scans[0]
 
 
+@pytest.mark.parametrize(("mart", "raw_name"), [("fact_sessions", "raw_sessions"), ("fact_invoices", "raw_invoices")])
+def test_a_hot_parent_is_split_across_tasks(spark, sample, mart, raw_name):
+    raw = sample.warehouse.table(raw_name)
+    parent = raw.columns[2]
+    hot = raw.withColumn(parent, F.expr(f"if(ingest_seq % 3 = 0, 1, {parent})"))
+    with settings(spark, SPLIT_SMALL_PARTITIONS):
+        facts = sample.warehouse.using({raw_name: hot}).table(mart)
+        assert len(facts.collect()) == len(sample.expected(mart))
+    assert "skew=true" in physical_plan(facts)
+
+
 @pytest.mark.parametrize(("n_plans", "is_broadcast"), [(3, True), (20_000, False)])
 def test_the_price_list_is_broadcast_only_while_it_is_short(spark, tiny, n_plans, is_broadcast):
     plans = spark.range(n_plans).selectExpr("id ingest_seq", "id plan_id", "'p' plan_name", "5 monthly_price")
-    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+    with settings(spark, NO_BROADCAST):
         named = tiny.using({"raw_plans": plans}).fact_invoices.select("invoice_id", "plan_name")
         assert_rows(named, [(1, "p")])
     assert ("BroadcastHashJoin" in physical_plan(named)) == is_broadcast

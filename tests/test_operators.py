@@ -14,9 +14,7 @@ from subtally.operators.intervals import merge_close_spans, winning_timeline
 from subtally.operators.joins import broadcast_if_small, lookup
 from subtally.operators.quantiles import exact_quantiles
 from subtally.operators.sequences import CHUNK_ROWS_SETTING, Sequences, earlier_max, earlier_sum, following, previous
-from tests.support import assert_rows, frame, physical_plan, settings
-
-NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
+from tests.support import NO_BROADCAST, SPLIT_SMALL_PARTITIONS, assert_rows, frame, physical_plan, settings
 
 
 def skewed(spark, n_rows):
@@ -38,12 +36,7 @@ def test_keep_first_drops_copies_before_the_shuffle(spark):
 def test_lookup_lets_spark_split_a_hot_key_where_a_plain_join_would_not(spark):
     facts = skewed(spark, 60_000).withColumn("payload", F.sha2(F.col("id").cast("string"), 256))
     dimension = keep_first(spark.range(20_000).selectExpr("id div 2 as key", "id as seq"), ["key"], ["seq"])
-    small_partitions = {
-        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
-        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
-        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "64k",
-    }
-    with settings(spark, NO_BROADCAST | small_partitions):
+    with settings(spark, SPLIT_SMALL_PARTITIONS):
         plain, split = (
             joined.groupBy("key").agg(F.max("payload"), F.sum("seq"))
             for joined in (facts.join(dimension, "key", "left"), lookup(facts, dimension, "key"))
@@ -53,6 +46,13 @@ def test_lookup_lets_spark_split_a_hot_key_where_a_plain_join_would_not(spark):
     assert "skew=true" not in physical_plan(plain)
 
 
+@pytest.mark.parametrize("key_type", ["long", "int", "double", "decimal(20,0)"])
+def test_lookup_matches_equal_keys_of_different_types_but_never_nulls(spark, key_type):
+    facts = frame(spark, "key long", [(1,), (2,), (None,)]).selectExpr(f"cast(key as {key_type}) as key")
+    dimension = frame(spark, "key long, name string", [(1, "one"), (None, "nobody")])
+    assert_rows(lookup(facts, dimension, "key"), [(1, "one"), (2, None), (None, None)])
+
+
 @pytest.mark.parametrize(("max_rows", "is_broadcast"), [(10, True), (9, False)])
 def test_broadcast_if_small_checks_the_size_and_keeps_all_rows(spark, max_rows, is_broadcast):
     with settings(spark, NO_BROADCAST):
