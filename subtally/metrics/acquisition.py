@@ -1,6 +1,7 @@
 """Where users come from, and how many of them go on to pay."""
 
 from collections.abc import Sequence
+from datetime import date
 from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame, Window
@@ -113,6 +114,29 @@ def channel_roi(users: DataFrame, invoices: DataFrame, spend: DataFrame) -> Data
     )
 
 
+def channel_payback(users: DataFrame, invoices: DataFrame, spend: DataFrame, as_of: date) -> DataFrame:
+    """Each channel's dated revenue and spend per month with either, and the running ``balance`` of the two.
+
+    The balance turns positive in the month in which the channel has earned back what it cost.
+    """
+    earned = (
+        invoices.where((F.col("revenue") != 0) & (F.col("invoice_date") <= as_of))
+        .groupBy("user_id", month_start("invoice_date").alias("month"))
+        .agg(F.sum("revenue").alias("revenue"))
+        .join(users.select("user_id", "channel"), "user_id")
+    )
+    charged = spend.where((F.col("spend") != 0) & (F.col("spend_date") <= as_of)).select(
+        or_unknown("channel").alias("channel"), month_start("spend_date").alias("month"), "spend"
+    )
+    balance = F.sum(F.expr("revenue - spend")).over(Window.partitionBy("channel").orderBy("month"))
+    return (
+        union_all([earned, charged])
+        .groupBy("channel", "month")
+        .agg(money_total("revenue").alias("revenue"), money_total("spend").alias("spend"))
+        .withColumn("balance", balance.cast(MONEY_TOTAL))
+    )
+
+
 def signup_funnel(users: DataFrame, activity: DataFrame, subscriptions: DataFrame, invoices: DataFrame) -> DataFrame:
     """Per signup month, the users who opened the app, then subscribed, then paid, and the median wait.
 

@@ -40,6 +40,13 @@ def channel_roi(spark: SparkSession, source: Source) -> DataFrame:
     return acquisition.channel_roi(tables.dim_users, tables.user_invoices, tables.table(CHANNEL_SPEND.name))
 
 
+def channel_payback(spark: SparkSession, source: Source) -> DataFrame:
+    """Month by month, how far each channel has earned back its advertising spend."""
+    tables = open_warehouse(spark, source)
+    spend = tables.table(CHANNEL_SPEND.name)
+    return acquisition.channel_payback(tables.dim_users, tables.user_invoices, spend, tables.as_of)
+
+
 def signup_funnel(spark: SparkSession, source: Source) -> DataFrame:
     """Each signup month followed through opening the app, subscribing and paying."""
     tables = open_warehouse(spark, source)
@@ -118,6 +125,12 @@ def mrr_movements(spark: SparkSession, source: Source) -> DataFrame:
     return subscriptions.mrr_movements(tables.fact_subscriptions, tables.dim_date, tables.as_of)
 
 
+def net_revenue_retention(spark: SparkSession, source: Source) -> DataFrame:
+    """How much of its first month's recurring revenue each cohort of customers brings in later months."""
+    tables = open_warehouse(spark, source)
+    return subscriptions.net_revenue_retention(tables.fact_subscriptions, tables.as_of)
+
+
 def plan_transitions(spark: SparkSession, source: Source) -> DataFrame:
     """Which plan users take next after each plan."""
     return subscriptions.plan_transitions(open_warehouse(spark, source).priced_subscriptions)

@@ -86,6 +86,16 @@ def mrr_growth(mrr: DataFrame) -> DataFrame:
     )
 
 
+def _customer_changes(subscriptions: DataFrame, as_of: date) -> DataFrame:
+    """The ``change`` in each paying user's MRR, for every ``month`` in which there is one."""
+    return (
+        _monthly_entries(subscriptions.where("user_id is not null and monthly_price > 0"), as_of)
+        .groupBy("user_id", "month")
+        .agg(money_total(F.expr("sign * monthly_price")).alias("change"))
+        .where("change != 0")
+    )
+
+
 def mrr_movements(subscriptions: DataFrame, calendar: DataFrame, as_of: date) -> DataFrame:
     """The bridge from each month's opening to its closing MRR, by what happened to each customer."""
     history = Window.partitionBy("user_id").orderBy("month")
@@ -97,13 +107,7 @@ def mrr_movements(subscriptions: DataFrame, calendar: DataFrame, as_of: date) ->
         .when(after > 0, "contraction")
         .otherwise("churned")
     )
-    changes = (
-        _monthly_entries(subscriptions.where("user_id is not null and monthly_price > 0"), as_of)
-        .groupBy("user_id", "month")
-        .agg(money_total(F.expr("sign * monthly_price")).alias("change"))
-        .where("change != 0")
-        .select("month", "change", movement.alias("movement"))
-    )
+    changes = _customer_changes(subscriptions, as_of).select("month", "change", movement.alias("movement"))
     net = money_total(change)
     return per_period(
         changes,
@@ -117,6 +121,32 @@ def mrr_movements(subscriptions: DataFrame, calendar: DataFrame, as_of: date) ->
     )
 
 
+def net_revenue_retention(subscriptions: DataFrame, as_of: date) -> DataFrame:
+    """For the customers who first had MRR in each month, their MRR at every age against what they began with.
+
+    Upgrades and returns count, so ``retention`` can exceed 1.
+    """
+    changes = (
+        _customer_changes(subscriptions, as_of)
+        .withColumn("cohort_month", F.min("month").over(Window.partitionBy("user_id")))
+        .groupBy("cohort_month", months_apart("cohort_month", "month").alias("age"))
+        .agg(F.sum("change").alias("change"))
+    )
+    cohort = Window.partitionBy("cohort_month").orderBy("age")
+    last_unchanged_age = F.coalesce(F.lead("age").over(cohort) - 1, months_apart("cohort_month", F.lit(as_of)))
+    return (
+        changes.withColumns(
+            {
+                "ages": F.sequence("age", last_unchanged_age),
+                "starting_mrr": F.first("change").over(cohort).cast(MONEY_TOTAL),
+                "mrr": F.sum("change").over(cohort).cast(MONEY_TOTAL),
+            }
+        )
+        .select("cohort_month", F.explode("ages").alias("age"), "starting_mrr", "mrr")
+        .withColumn("retention", ratio("mrr", "starting_mrr"))
+    )
+
+
 def survival(subscriptions: DataFrame, as_of: date, by: str = "plan_name") -> DataFrame:
     """The Kaplan-Meier curve of each group: the share of subscriptions that outlast each duration.
 

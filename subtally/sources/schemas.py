@@ -108,11 +108,10 @@ EVENTS = RawTable(
 
 RAW_LAYER = {table.name: table for table in (USERS, SESSIONS, PLANS, SUBSCRIPTIONS, INVOICES, EVENTS)}
 
-# Supplied by marketing for the return-on-spend report; the pipeline runs without it.
+# Supplied by marketing for the return-on-spend reports; the pipeline runs without it.
 CHANNEL_SPEND = RawTable(
     "raw_channel_spend",
     {"channel": _TEXT, "spend_date": DateType(), "spend": DecimalType(18, 2)},
-    optional=("spend_date",),
     load_columns=(),
 )
 

@@ -5,6 +5,7 @@ from datetime import date
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark import TaskContext
 
 from subtally.concurrency import TableErrors
 from subtally.layers.marts import MART_LAYER
@@ -88,3 +89,18 @@ def test_a_stage_is_redone_unless_it_is_known_to_be_whole_and_current(spark, war
     assert resumed(warehouse) == STAGING_LAYER.keys()
 
     assert resumed(replace(warehouse, as_of=date(2025, 8, 31))) == STAGING_LAYER.keys()
+
+
+def test_tasks_that_die_halfway_lose_and_double_nothing(spark, awkward, warehouse, tmp_path):
+    retries = spark.sparkContext.accumulator(0)
+
+    def die_on_the_first_attempt(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise ConnectionError("executor lost")
+        retries.add(1)
+
+    shaky = {name: df.mapInArrow(die_on_the_first_attempt, df.schema) for name, df in warehouse.raw_layer().items()}
+    for name, written in publish_staging(warehouse.using(shaky), FolderStore(spark, str(tmp_path))).items():
+        assert_matches(written, awkward.expected(name))
+    assert retries.value >= len(STAGING_LAYER)
