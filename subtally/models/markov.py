@@ -19,8 +19,8 @@ from subtally.operators.reshape import sum_by, union_all
 from subtally.operators.sequences import Sequences, following, previous
 from subtally.sources.scratch import materialize
 
-# This many of the busiest channels are solved as one dense matrix, of 8 MB.
-DENSE_CHANNELS = 1000
+# This many of the busiest channels are solved as one dense matrix, of 72 MB.
+DENSE_CHANNELS = 3000
 
 # States are named by a prefix and the channel, so that no channel can be mistaken for the ending.
 _CHANNEL = "channel:"
@@ -93,8 +93,12 @@ def _state(channel: str) -> Column:
     return F.concat(F.lit(_CHANNEL), channel)
 
 
-def _dense_visits(chain: DataFrame, states: list[str]) -> DataFrame:
-    """The expected visits ``(I - chain) ** -1`` of a chain over ``states``. Matrices are rows of i, j and p."""
+def _dense_visits(chain: DataFrame, states: list[str], wanted: DataFrame | None = None) -> DataFrame:
+    """Cells of the expected visits ``(I - chain) ** -1`` over ``states``, of which the first is conversion.
+
+    Matrices are rows of ``i``, ``j`` and ``p``. Only the diagonal, the conversion column and the cells
+    ``wanted`` are returned.
+    """
     spark = chain.sparkSession
     index = F.broadcast(spark.createDataFrame(pa.table({"state": states, "place": range(len(states))})))
 
@@ -103,11 +107,18 @@ def _dense_visits(chain: DataFrame, states: list[str]) -> DataFrame:
             matrix = matrix.join(index.selectExpr(f"{old} as {side}", f"{new} as new_{side}"), side)
         return matrix.selectExpr("new_i as i", "new_j as j", "p")
 
-    cells = translate(chain, "state", "place").toArrow()
-    system = np.eye(len(states))
-    np.subtract.at(system, (cells["i"].to_numpy(), cells["j"].to_numpy()), cells["p"].to_numpy())
-    visits = np.linalg.inv(system)
-    rows, columns = np.nonzero(visits > 0)
+    def as_array(matrix: DataFrame) -> np.ndarray:
+        cells = translate(matrix, "state", "place").toArrow()
+        array = np.zeros((len(states), len(states)))
+        np.add.at(array, (cells["i"].to_numpy(), cells["j"].to_numpy()), cells["p"].to_numpy())
+        return array
+
+    is_wanted = np.eye(len(states), dtype=bool)
+    is_wanted[:, 0] = True
+    if wanted is not None:
+        is_wanted |= as_array(wanted.selectExpr("i", "j", "1D as p").distinct()) > 0
+    visits = np.linalg.inv(np.eye(len(states)) - as_array(chain))
+    rows, columns = np.nonzero(is_wanted & (visits > 0))
     solved = spark.createDataFrame(pa.table({"i": rows, "j": columns, "p": visits[rows, columns]}))
     return translate(solved, "place", "state")
 
@@ -132,13 +143,17 @@ def _prospects_with_rare_states(chain: DataFrame, states: DataFrame, core: list[
     wandering = _power_series(identity, chain.where(~from_core & ~to_core))
     leaving = chain.where(from_core & ~to_core)
     returning = materialize(_product(wandering, chain.where(~from_core & to_core)))
-    core_visits = _dense_visits(chain.where(from_core & to_core).unionByName(_product(leaving, returning)), core)
-
-    converting = _product(returning, core_visits.where(F.col("j") == _CONVERSION))
     exits = returning.selectExpr("i as state", "j as i", "p as p_exit")
     entries = _product(leaving, wandering).selectExpr("j as state", "i as j", "p as p_entry")
-    via_core = lookup(lookup(exits, entries, "state", how="inner"), core_visits, "i", "j", how="inner")
-    coming_back = via_core.selectExpr("state as i", "state as j", "p_exit * p * p_entry as p")
+    # A rare state comes back to itself by entering the core at i and leaving it from j.
+    loops = lookup(exits, entries, "state", how="inner")
+    folded = chain.where(from_core & to_core).unionByName(_product(leaving, returning))
+    core_visits = _dense_visits(folded, core, wanted=loops)
+
+    converting = _product(returning, core_visits.where(F.col("j") == _CONVERSION))
+    coming_back = lookup(loops, core_visits, "i", "j", how="inner").selectExpr(
+        "state as i", "state as j", "p_exit * p * p_entry as p"
+    )
     return materialize(_prospects(union_all([core_visits, wandering, coming_back, converting])))
 
 

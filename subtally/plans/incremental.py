@@ -104,6 +104,8 @@ def split_by_load_time(raw: DataFrame, n_batches: int) -> list[Batch]:
     Spark cannot skip Parquet data by a timestamp without zone, so filtering for each range in turn would
     read the whole table every time.
     """
+    if n_batches < 1:
+        raise ValueError(f"rows cannot be split into {n_batches} batches")
     first, last = raw.agg(F.min(LOADED_AT), F.max(LOADED_AT)).first()
     if last is None:
         # Empty batches at the beginning of time create the tables of a new store and do nothing to any other.
@@ -121,4 +123,4 @@ def split_by_load_time(raw: DataFrame, n_batches: int) -> list[Batch]:
 
 def _pending(store: BatchStore, raw: DataFrame) -> DataFrame:
     done = store.position
-    return raw if done is None else raw.where(F.col(LOADED_AT) > moment(datetime.fromisoformat(done)))
+    return raw.where(F.col(LOADED_AT) > moment(datetime.fromisoformat(done))) if isinstance(done, str) else raw

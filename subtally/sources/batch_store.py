@@ -168,8 +168,11 @@ class BatchStore:
         Positions rise from batch to batch: a micro-batch number, say, or the end of a range of load times.
         """
         commit = self._last_commit()
-        if commit["position"] is not None and position <= commit["position"]:
-            return False
+        if (done := commit["position"]) is not None:
+            if type(position) is not type(done):
+                raise ValueError(f"{self.root} is fed by another kind of job: its last batch was {done!r}")
+            if position <= done:
+                return False
         commit |= {"version": commit["version"] + 1, "position": position}
         change(Update(self.spark, self.root, commit))
         self._commit_file(commit["version"]).create_text(json.dumps(commit))

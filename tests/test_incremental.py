@@ -80,3 +80,10 @@ def test_a_second_writer_cannot_commit_the_same_version(spark, tmp_path):
     with pytest.raises(FileExistsError):
         store.apply(1, lambda update: rival.apply(2, lambda other: None))
     assert store.position == 2
+
+
+def test_a_store_of_a_stream_refuses_batches_by_load_time(spark, awkward, tmp_path):
+    store = BatchStore(spark, str(tmp_path))
+    store.apply(0, lambda update: None)
+    with pytest.raises(ValueError, match="another kind of job"):
+        incremental.catch_up(store, awkward.warehouse.table("raw_sessions"), incremental.merge_sessions)
