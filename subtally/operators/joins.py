@@ -1,8 +1,17 @@
 """Joins that neither multiply rows nor pile a busy key onto one task."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from subtally.operators.sequences import chunk_rows
+
+# When salting, up to this many of the busiest keys are each spread over this many tasks.
+_MAX_SALTED_KEYS = 1000
+_SALTS = 1000
+
+# Beyond this many shuffle partitions Spark reports only average block sizes unless told otherwise.
+_MAX_EXACTLY_SIZED_PARTITIONS = 2000
+
 
 def lookup(
     facts: DataFrame, dimension: DataFrame, *keys: str, how: str = "left", condition: Column | None = None
@@ -14,12 +23,38 @@ def lookup(
     straight from two shuffles and whose partitioning nothing downstream relies on. A dimension that was just
     deduplicated by its key, or a later grouping by it, would silently rule that out. Also joining on
     whether the key is null changes no result, but gives the join a partitioning of its own.
+
+    In a session that cannot split partitions, hot keys are salted instead, after one more pass over the facts.
     """
+    if not _splits_hot_partitions(facts.sparkSession):
+        facts, dimension = _salted(facts, dimension, keys[0])
+        keys = (*keys, "_salt")
     renamed = {key: f"_{key}" for key in keys}
     matches = F.expr(" and ".join(f"{a} = {b} and isnull({a}) = isnull({b})" for a, b in renamed.items()))
     if condition is not None:
         matches &= condition
-    return facts.join(dimension.withColumnsRenamed(renamed), matches, how).drop(*renamed.values())
+    return facts.join(dimension.withColumnsRenamed(renamed), matches, how).drop("_salt", *renamed.values())
+
+
+def _splits_hot_partitions(spark: SparkSession) -> bool:
+    setting = spark.conf.get
+    switches = ("spark.sql.adaptive.enabled", "spark.sql.adaptive.skewJoin.enabled")
+    is_enabled = all(setting(switch).lower() == "true" for switch in switches)
+    sees_sizes = (
+        int(setting("spark.sql.shuffle.partitions")) <= _MAX_EXACTLY_SIZED_PARTITIONS
+        or float(setting("spark.shuffle.accurateBlockSkewedFactor", "-1")) > 0
+    )
+    return is_enabled and sees_sizes
+
+
+def _salted(facts: DataFrame, dimension: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
+    """Both sides with ``_salt``. The facts of a hot key get that of their task, and its dimension rows every one."""
+    counts = facts.groupBy(key).agg(F.count("*").alias("_n_rows"))
+    busiest = counts.where(F.col("_n_rows") > chunk_rows(facts.sparkSession)).orderBy(F.desc("_n_rows"))
+    is_hot = F.col(key).isin([row[key] for row in busiest.take(_MAX_SALTED_KEYS)])
+    own_salt = F.when(is_hot | F.isnull(key), F.spark_partition_id() % _SALTS).otherwise(0)
+    every_salt = F.explode(F.sequence(F.lit(0), F.when(is_hot, _SALTS - 1).otherwise(0)))
+    return facts.withColumn("_salt", own_salt), dimension.withColumn("_salt", every_salt)
 
 
 def with_totals(df: DataFrame, source: DataFrame, **aggregates: Column) -> DataFrame:

@@ -8,7 +8,7 @@ one summary per chunk across the cuts. The result is exactly that of the plain w
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from subtally.functions.numbers import or_zero
@@ -24,6 +24,11 @@ _LOTS = 256
 _DRAWS_PER_LOT = 1000
 
 
+def chunk_rows(spark: SparkSession) -> int:
+    """How many rows a key may have before it is spread over several tasks."""
+    return int(spark.conf.get(CHUNK_ROWS_SETTING, str(DEFAULT_CHUNK_ROWS)))
+
+
 @dataclass(frozen=True)
 class Scan:
     """What a row learns from the other rows of its group, in a form that can be computed by chunks."""
@@ -126,13 +131,12 @@ class Sequences:
 
     def _choose_cuts(self, rows: DataFrame) -> DataFrame:
         """The sorted cut positions of every group that needs any."""
-        chunk_rows = int(rows.sparkSession.conf.get(CHUNK_ROWS_SETTING, str(DEFAULT_CHUNK_ROWS)))
         lot = Window.partitionBy(F.pmod(F.hash("_ticket"), _LOTS)).orderBy("_ticket")
         place = F.row_number().over(Window.partitionBy(self._key).orderBy("_position"))
         return (
             rows.where(F.isnotnull(self._key))
             .select(self._key, self._position.alias("_position"), F.rand(seed=1).alias("_ticket"))
-            .where(F.col("_ticket") < _DRAWS_PER_CHUNK / chunk_rows)
+            .where(F.col("_ticket") < _DRAWS_PER_CHUNK / chunk_rows(rows.sparkSession))
             .withColumn("_draw", F.row_number().over(lot))
             .where(F.col("_draw") <= _DRAWS_PER_LOT)
             .withColumn("_ends_chunk", place % _DRAWS_PER_CHUNK == 0)

@@ -6,9 +6,11 @@ from pyspark import SparkConf
 from pyspark.sql import SparkSession
 
 DEFAULTS = {
-    # Joins rely on adaptive execution to split the partitions of hot keys.
+    # Adaptive execution splits the partitions of hot keys in joins, which is cheaper than salting them.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # With over 2,000 shuffle partitions, block sizes are otherwise averaged and a hot key goes unnoticed.
+    "spark.shuffle.accurateBlockSkewedFactor": "5",
     "spark.sql.session.timeZone": "UTC",
     # Recording the Python call site of every column expression nearly doubles the calls into the JVM.
     "spark.python.sql.dataFrameDebugging.enabled": "false",

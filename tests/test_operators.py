@@ -46,6 +46,17 @@ def test_lookup_lets_spark_split_a_hot_key_where_a_plain_join_would_not(spark):
     assert "skew=true" not in physical_plan(plain)
 
 
+@pytest.mark.parametrize("hot_key", ["0", "null"])
+def test_lookup_salts_a_hot_key_when_spark_cannot_split_it(spark, hot_key):
+    facts = skewed(spark, 90_000).withColumn("key", F.expr(f"int(if(key = 0, {hot_key}, key))"))
+    dimension = spark.range(20_000).selectExpr("id as key", "id + 1 as seq")
+    with settings(spark, NO_BROADCAST | {"spark.sql.adaptive.enabled": "false"}):
+        salted = lookup(facts, dimension, "key")
+        per_task = salted.groupBy(F.spark_partition_id()).count().collect()
+        assert_rows(salted, facts.join(dimension, "key", "left").select(*salted.columns).collect())
+    assert max(n_rows for _, n_rows in per_task) < 90_000 / 4
+
+
 @pytest.mark.parametrize("key_type", ["long", "int", "double", "decimal(20,0)"])
 def test_lookup_matches_equal_keys_of_different_types_but_never_nulls(spark, key_type):
     facts = frame(spark, "key long", [(1,), (2,), (None,)]).selectExpr(f"cast(key as {key_type}) as key")
