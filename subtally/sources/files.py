@@ -18,6 +18,10 @@ class SharedPath:
     def __truediv__(self, name: str) -> "SharedPath":
         return SharedPath(self._spark, f"{self._location}/{name}")
 
+    def uri(self) -> str:
+        """This path in full, with the scheme and authority of its file system."""
+        return self._fs.makeQualified(self._path).toUri().toASCIIString()
+
     def exists(self) -> bool:
         """Whether there is a file or folder at this path."""
         return self._fs.exists(self._path)
@@ -37,11 +41,15 @@ class SharedPath:
             stream.close()
 
     def create_text(self, text: str) -> None:
+        """:meth:`create_bytes` for text."""
+        self.create_bytes(text.encode())
+
+    def create_bytes(self, content: bytes) -> None:
         """Create this file so that it appears whole or not at all. Raises if it exists already."""
         draft = SharedPath(self._spark, f"{self}.draft")
         stream = self._fs.create(draft._path, True)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
         draft.move_to(self)
