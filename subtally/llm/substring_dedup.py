@@ -103,7 +103,7 @@ def _anchor_runs(pieces: pa.RecordBatch, length: int, anchor_length: int, max_su
     rows, first, end = rows[fits], cuts[:-1][fits], cuts[1:][fits]
     recurs = np.searchsorted(recurrences, first) < np.searchsorted(recurrences, end - 1)
     doc_ids, starts = pieces.select(["doc_id", "start"]).take(rows).columns
-    return doc_ids, starts, first - offsets[rows], end - first, anchors[first], recurs
+    return doc_ids, starts, first - offsets[rows], end - first, anchors[first].view(np.int64), recurs
 
 
 def _sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:
