@@ -96,13 +96,13 @@ def fit(positives: DataFrame, unlabelled: DataFrame) -> QualityModel:
     if not n_positives or unlabelled.isEmpty():
         return _ACCEPT_ALL
     centre, spread = np.round(centre, 6), np.round(spread, 6) + 0.01
-    good, corpus = (_Cells.of(rows, centre, spread) for rows in (positives, unlabelled))
+    cells = _Cells.of(positives, unlabelled, centre, spread)
 
-    contrast = minimise(partial(_contrast_risk, good=good, corpus=corpus), np.zeros(len(FEATURES) + 1))
-    prior = _estimate_prior(contrast, good, corpus)
+    contrast = minimise(partial(_contrast_risk, cells=cells), np.zeros(len(FEATURES) + 1))
+    prior = _estimate_prior(contrast, cells)
     # The contrast is the log ratio of the two densities, so good text is the likelier where it exceeds 1 / (2 prior).
     start = np.append(contrast[:-1], contrast[-1] + np.log(2 * prior))
-    *weights, bias = minimise(partial(_non_negative_risk, good=good, corpus=corpus, prior=prior), start).tolist()
+    *weights, bias = minimise(partial(_non_negative_risk, cells=cells, prior=prior), start).tolist()
     return QualityModel(tuple(weights), bias - float(centre @ weights), prior)
 
 
@@ -129,71 +129,67 @@ def _repeats(words: Words, n: int) -> np.ndarray:
 
 @dataclass(frozen=True)
 class _Cells:
-    """Documents summed by cell: each cell's centred mean with a constant 1 appended, and its share of them."""
+    """Each cell's centred mean with a constant 1 appended, and its numbers of trusted and unlabelled documents."""
 
     points: np.ndarray
-    shares: np.ndarray
-    n_documents: int
+    trusted: np.ndarray
+    unlabelled: np.ndarray
 
     @staticmethod
-    def of(measured: DataFrame, centre: np.ndarray, spread: np.ndarray) -> "_Cells":
+    def of(positives: DataFrame, unlabelled: DataFrame, centre: np.ndarray, spread: np.ndarray) -> "_Cells":
         normals = np.random.default_rng(0).normal(size=(len(FEATURES), _PLANES))
 
         def locate(rows: pa.RecordBatch) -> Columns:
-            scaled = (np.column_stack([column.to_numpy() for column in rows.columns]) - centre) / spread
+            scaled = (np.column_stack([rows[name].to_numpy() for name in FEATURES]) - centre) / spread
             shells = np.minimum(2.5 * np.log2(1 + np.linalg.norm(scaled, axis=1)), _SHELLS - 1).astype(np.int64)
             return shells << _PLANES | (scaled @ normals > 0) @ (1 << np.arange(_PLANES)), *rows.columns
 
-        schema = ", ".join(["cell long", *(f"{name} float" for name in FEATURES)])
-        located = map_partitions(measured.select(*FEATURES), partial(map, locate), schema)
-        cells = located.groupBy("cell").agg(F.count("*"), *map(F.avg, FEATURES)).toArrow().sort_by("cell")
-        _, counts, *means = (column.to_numpy() for column in cells.columns)
-        points = np.column_stack((np.column_stack(means) - centre, np.ones(len(counts))))
-        return _Cells(points, counts / counts.sum(), int(counts.sum()))
+        both = positives.select(F.lit(True), *FEATURES).union(unlabelled.select(F.lit(False), *FEATURES))
+        schema = ", ".join(["cell long", "is_trusted boolean", *(f"{name} float" for name in FEATURES)])
+        cells = (
+            map_partitions(both, partial(map, locate), schema)
+            .groupBy("cell")
+            .agg(F.count_if("is_trusted"), F.count_if(~F.col("is_trusted")), *map(F.avg, FEATURES))
+        )
+        _, n_trusted, n_unlabelled, *means = (column.to_numpy() for column in cells.toArrow().sort_by("cell").columns)
+        points = np.column_stack((np.column_stack(means) - centre, np.ones(len(n_trusted))))
+        return _Cells(points, n_trusted, n_unlabelled)
 
 
-def _contrast_risk(weights: np.ndarray, good: _Cells, corpus: _Cells) -> tuple[float, np.ndarray]:
+def _contrast_risk(weights: np.ndarray, cells: _Cells) -> tuple[float, np.ndarray]:
     """The logistic loss of telling trusted documents from the corpus at large."""
     risk, gradient = _decay(weights)
-    for cells, sign in ((good, -1), (corpus, 1)):
-        margins = sign * (cells.points @ weights)
-        risk += cells.shares @ np.logaddexp(0, margins)
-        gradient += sign * (cells.shares * sigmoid(margins)) @ cells.points
+    for counts, sign in ((cells.trusted, -1), (cells.unlabelled, 1)):
+        shares, margins = counts / counts.sum(), sign * (cells.points @ weights)
+        risk += shares @ np.logaddexp(0, margins)
+        gradient += sign * (shares * sigmoid(margins)) @ cells.points
     return risk, gradient
 
 
-def _estimate_prior(contrast: np.ndarray, good: _Cells, corpus: _Cells) -> float:
+def _estimate_prior(contrast: np.ndarray, cells: _Cells) -> float:
     """Above a score that only good text reaches, the corpus's share over the trusted documents' share is the prior.
 
     The cut-off with the best upper confidence bound is taken, and there the lower bound: too high a prior would
     make the model accept bad text, while one slightly too low changes little.
     """
-    cutoffs = np.unique(good.points @ contrast)
-    above = []
-    for cells in (good, corpus):
-        scores = cells.points @ contrast
-        order = np.argsort(scores)
-        below = np.append(0, np.cumsum(cells.shares[order]))[np.searchsorted(scores[order], cutoffs)]
-        above.append(np.clip(1 - below, 1e-12, 1))
-    ratios = above[1] / above[0]
-    errors = (good.n_documents**-0.5 + corpus.n_documents**-0.5) / above[0]
+    order = np.argsort(-cells.points @ contrast)
+    of_trusted, of_corpus = (np.cumsum(counts[order]) / counts.sum() for counts in (cells.trusted, cells.unlabelled))
+    of_trusted = of_trusted.clip(1e-12)
+    ratios, errors = of_corpus / of_trusted, (cells.trusted.sum() ** -0.5 + cells.unlabelled.sum() ** -0.5) / of_trusted
     best = np.argmin(ratios + errors)
     return float(np.clip(ratios[best] - min(errors[best] / 2, ratios[best] / 10), 0.01, 0.99))
 
 
-def _non_negative_risk(weights: np.ndarray, good: _Cells, corpus: _Cells, prior: float) -> tuple[float, np.ndarray]:
+def _non_negative_risk(weights: np.ndarray, cells: _Cells, prior: float) -> tuple[float, np.ndarray]:
     """The expected share of good text rejected plus that of bad text accepted, under the sigmoid loss."""
-
-    def acceptance(cells: _Cells) -> tuple[float, np.ndarray]:
-        accepted = sigmoid(cells.points @ weights)
-        return cells.shares @ accepted, (cells.shares * accepted * (1 - accepted)) @ cells.points
-
-    (of_good, good_slope), (of_corpus, corpus_slope) = acceptance(good), acceptance(corpus)
+    accepted = sigmoid(cells.points @ weights)
+    good = prior * cells.trusted / cells.trusted.sum()
+    bad = cells.unlabelled / cells.unlabelled.sum() - good
+    if bad @ accepted < 0:
+        bad = np.zeros(len(bad))
     risk, gradient = _decay(weights)
-    risk, gradient = risk + prior * (1 - of_good), gradient - prior * good_slope
-    if of_corpus > prior * of_good:
-        return risk + of_corpus - prior * of_good, gradient + corpus_slope - prior * good_slope
-    return risk, gradient
+    slopes = (bad - good) * accepted * (1 - accepted)
+    return risk + good @ (1 - accepted) + bad @ accepted, gradient + slopes @ cells.points
 
 
 def _decay(weights: np.ndarray) -> tuple[float, np.ndarray]:
