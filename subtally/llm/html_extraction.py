@@ -184,11 +184,12 @@ def _main_blocks(zones: np.ndarray, sizes: np.ndarray, spread: np.ndarray, n_hos
     """Which blocks of a page are its main text. ``spread`` is on how many pages each is template, else 0."""
     is_kept = zones != Zone.FURNITURE.value
     if spread[is_kept].any():
-        in_body = np.repeat(spread[is_kept], sizes[is_kept])
-        is_site_wide = (spread >= _SITE_WIDE_SHARE * n_host_pages) & (spread > in_body.min())
-        is_wider_than_body = spread > np.quantile(in_body, 0.25, method="lower")
-        is_notice = is_site_wide & is_wider_than_body & (spread >= max(_MIN_PAGES_IN_ARTICLE, 2 * np.median(in_body)))
-        is_kept &= ~np.where(zones == Zone.ARTICLE.value, is_notice, is_site_wide | is_wider_than_body)
+        of_tokens, in_article = np.repeat(spread, sizes * is_kept), zones == Zone.ARTICLE.value
+        is_site_wide = (spread >= _SITE_WIDE_SHARE * n_host_pages) & (spread > of_tokens.min())
+        is_notice = spread >= max(_MIN_PAGES_IN_ARTICLE, 2 * np.median(of_tokens))
+        is_kept &= ~(is_site_wide & (is_notice | ~in_article))
+        of_body = np.sort(np.repeat(spread, sizes * is_kept))
+        is_kept &= in_article | (spread <= of_body[len(of_body) // 4])
     # The innermost declared content wins, unless it is a mere teaser beside the page's real text.
     for zone in (Zone.ARTICLE, Zone.MAIN):
         is_declared = is_kept & (zones >= zone.value)
