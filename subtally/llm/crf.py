@@ -39,7 +39,7 @@ def marginals(scores: np.ndarray, is_first: np.ndarray, transitions: np.ndarray)
 
 
 def fit(
-    features: np.ndarray, tags: np.ndarray, is_first: np.ndarray, importance: np.ndarray, decay: float = 0.05
+    features: np.ndarray, tags: np.ndarray, is_first: np.ndarray, importance: np.ndarray, decay: float = 0.3
 ) -> ChainModel:
     """The model of greatest penalised likelihood.
 

@@ -6,6 +6,7 @@
 
 import math
 from collections.abc import Iterator
+from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
@@ -17,37 +18,58 @@ from pyspark.sql import functions as F
 from subtally.llm import arrays, crf
 from subtally.llm.corpus import bounded_sample, one_row_per_id, or_empty, texts_of
 from subtally.llm.execution import PORTION_BYTES, Columns, map_partitions, map_texts, portions, settle
+from subtally.llm.optimise import minimise, sigmoid
 from subtally.llm.words import Words
+from subtally.operators.reshape import sum_by
 
 # A word's cues are the word and its stems of these many bytes.
 _STEM_BYTES = (4, 5, 7)
 # The tagger is trained on stretches of this many words.
 _STRETCH_WORDS = 12
 
-# A cue marks toxic words if this share of the documents with it is toxic, and chance would rarely give as much.
-_MIN_PRECISION = 0.85
-_MAX_CHANCE = 5e-4
+# A cue marks toxic words if it multiplies the odds of a toxic document this much, and chance would rarely do so.
+_MIN_ODDS_RATIO = 10
+_MAX_CHANCE = 1e-4
+# A document votes for a cue once for each different word that has it, up to a limit, and several must do so.
+_MAX_VOTES = 4
+_MIN_WITNESSES = 3
 
-_NEVER_TOXIC = crf.ChainModel(np.zeros(0, np.int64), np.zeros(0), -math.inf, np.zeros((2, 2)))
 _SPANS = "spans array<struct<start: long, end: long>>"
 
 
-def toxicity_scores(docs: DataFrame, tagger: crf.ChainModel, span_threshold: float = 0.3) -> DataFrame:
-    """One row per document: ``doc_id``, ``score``, ``toxic_share`` and ``spans``. Nothing is shuffled.
+@dataclass(frozen=True)
+class Tagger:
+    """A chain over words, and the logistic weights that turn a text's marginals into its score.
 
-    Each whole text is one chain. ``score`` is the highest marginal probability that one of its words is toxic, so it
-    neither fades nor builds up with length, and ``toxic_share`` is the mean. ``spans`` are the runs of words whose
-    marginals reach ``span_threshold``, in code points with exclusive ends. A text without words, null included,
-    scores 0. Other odd rows: see :mod:`subtally.llm`.
+    They apply to how many words seem toxic and to how surely at least one is, both on a log scale.
     """
-    tag = partial(_tag, tagger=tagger, threshold=span_threshold)
-    return map_partitions(texts_of(docs), tag, f"doc_id long, score double, toxic_share double, {_SPANS}")
+
+    chain: crf.ChainModel
+    per_amount: float
+    per_certainty: float
+    bias: float
+
+
+_NEVER_TOXIC = Tagger(crf.ChainModel(np.zeros(0, np.int64), np.zeros(0), -math.inf, np.zeros((2, 2))), 0, 0, -math.inf)
+
+
+def toxicity_scores(docs: DataFrame, tagger: Tagger, span_threshold: float = 0.3) -> DataFrame:
+    """One row per document: ``doc_id``, ``score`` from 0 to 1, ``toxic_share`` and ``spans``. Nothing is shuffled.
+
+    Each whole text is one chain, and clean text around a toxic passage does not dilute its score. ``toxic_share`` is
+    the mean of the words' marginals, and ``spans`` are the runs of words whose marginals reach ``span_threshold``, in
+    code points with exclusive ends. A text without words, null included, scores like a clean one. Other odd rows: see
+    :mod:`subtally.llm`.
+    """
+    margin = F.col("amount") * tagger.per_amount + F.col("certainty") * tagger.per_certainty + tagger.bias
+    tagged = _tagged(texts_of(docs), tagger.chain, span_threshold)
+    return tagged.select("doc_id", (1 / (1 + F.exp(-margin))).alias("score"), "toxic_share", "spans")
 
 
 def mark_spans(docs: DataFrame, labels: DataFrame, max_documents: int = 10_000, max_cues: int = 100_000) -> DataFrame:
     """``doc_id``, ``text`` and ``spans`` of labelled documents, given only ``labels`` of ``doc_id`` and ``toxic``.
 
-    The spans of a toxic document are its words with a cue that all but only toxic documents have. Copies of a text
+    The spans of a toxic document are its words with a cue that goes with toxic documents. Copies of a text
     count as one witness. At most ``max_documents`` of each label are drawn, and the ``max_cues`` surest cues used.
     Null labels and those of unknown documents are ignored; a document with several is toxic if any says so.
     """
@@ -60,11 +82,12 @@ def mark_spans(docs: DataFrame, labels: DataFrame, max_documents: int = 10_000,
     return settle(map_texts(examples, mark, f"doc_id long, text string, {_SPANS}"))
 
 
-def train_tagger(marked: DataFrame, max_stretches: int = 10_000) -> crf.ChainModel:
+def train_tagger(marked: DataFrame, max_stretches: int = 10_000) -> Tagger:
     """Learn from ``doc_id``, ``text`` and toxic ``spans`` in code points; null spans mean none.
 
     The texts are cut into stretches of 12 words. At most ``max_stretches`` with toxic words and as many without are
-    drawn, and weighted to stand for all. Without any toxic word, the tagger finds nothing toxic.
+    drawn, and weighted to stand for all. The score is then fitted, on as many texts at most, to whether a text has a
+    span. Without any toxic word, the tagger gives every text 0.
     """
     spans = F.col("spans").cast("array<struct<start: long, end: long>>")
     whole = F.filter(spans, lambda span: span["start"] < span["end"]).alias("spans")
@@ -82,7 +105,24 @@ def train_tagger(marked: DataFrame, max_stretches: int = 10_000) -> crf.ChainMod
     tags, offsets = arrays.flat_values(sample["tags"].combine_chunks())
     slots = arrays.flat_values(sample["slots"].combine_chunks())[0].reshape(len(tags), -1)
     owners = arrays.owners(offsets)
-    return crf.fit(slots, tags, arrays.is_head(owners), sample["importance"].to_numpy()[owners])
+    chain = crf.fit(slots, tags, arrays.is_head(owners), sample["importance"].to_numpy()[owners])
+    return _calibrated(chain, marked, max_stretches)
+
+
+def _calibrated(chain: crf.ChainModel, marked: DataFrame, max_texts: int) -> Tagger:
+    labels = marked.select("doc_id", F.coalesce(F.size("spans") > 0, F.lit(False)).alias("is_toxic"))
+    evidence = _tagged(marked.drop("spans"), chain, 1).join(bounded_sample(labels, max_texts, "doc_id"), "doc_id")
+    sample = evidence.select("doc_id", "amount", "certainty", "is_toxic").toArrow().sort_by("doc_id")
+    # Some texts without any evidence are added as clean, in case that none was marked so.
+    amount, certainty, is_toxic = (np.append(column, np.zeros(100)) for column in sample.columns[1:])
+    points = np.column_stack((amount, certainty, np.ones(len(amount))))
+
+    def risk(weights: np.ndarray) -> tuple[float, np.ndarray]:
+        margins = points @ weights
+        loss = np.logaddexp(0, margins).sum() - is_toxic @ margins + weights @ weights / 20
+        return loss, (sigmoid(margins) - is_toxic) @ points + weights / 10
+
+    return Tagger(chain, *minimise(risk, np.zeros(3)).tolist())
 
 
 def _cues(words: Words) -> np.ndarray:
@@ -101,13 +141,15 @@ def _telling_cues(examples: DataFrame, max_cues: int) -> np.ndarray:
     witnesses = settle(families.groupBy("family", "toxic").agg(F.min("doc_id").alias("doc_id")))
     base_rate = witnesses.agg((F.count_if("toxic") + 0.5) / (F.count("*") + 1)).first()[0]
     heard = examples.join(F.broadcast(witnesses.select("doc_id")), "doc_id")
-    tallies = map_texts(heard, _count_cues, "cue long, n long, n_toxic long", max_bytes=4 * PORTION_BYTES)
-    counts = tallies.groupBy("cue").agg(F.sum("n").alias("n"), (F.sum("n_toxic") / F.sum("n")).alias("precision"))
+    schema = "cue long, n long, n_toxic long, n_witnesses long"
+    counts = sum_by(map_texts(heard, _count_votes, schema, max_bytes=4 * PORTION_BYTES), "cue")
 
-    precision = F.col("precision")
+    precision = F.col("n_toxic") / F.col("n")
     of_clean = F.coalesce((1 - precision) * F.log((1 - precision) / (1 - base_rate)), F.lit(0.0))
     surprise = F.col("n") * (precision * F.log(precision / base_rate) + of_clean)
-    telling = counts.where((precision >= max(_MIN_PRECISION, base_rate)) & (surprise >= -math.log(_MAX_CHANCE)))
+    odds = _MIN_ODDS_RATIO * base_rate / (1 - base_rate)
+    is_sure = (F.col("n_witnesses") >= _MIN_WITNESSES) & (surprise >= -math.log(_MAX_CHANCE))
+    telling = counts.where((precision >= odds / (1 + odds)) & is_sure)
     return telling.orderBy(F.desc(surprise), "cue").limit(max_cues).toArrow()["cue"].to_numpy()
 
 
@@ -119,17 +161,16 @@ def _family(docs: pa.RecordBatch) -> Columns:
     return docs["doc_id"], docs["toxic"], least
 
 
-def _count_cues(docs: pa.RecordBatch) -> Columns:
-    """How many documents, and how many toxic ones, have each cue."""
+def _count_votes(docs: pa.RecordBatch) -> Columns:
+    """Each cue's votes, those of toxic documents, and the number of these."""
     words = Words(docs["text"])
-    cues = _cues(words)
-    owners = np.tile(words.owners, len(cues))
-    keys = cues.ravel() + owners.view(np.uint64)
-    order = np.argsort(keys)
-    once = order[arrays.is_head(keys[order])]
-    distinct, places = np.unique(cues.ravel()[once].view(np.int64), return_inverse=True)
-    is_toxic = docs["toxic"].to_numpy(zero_copy_only=False)[owners[once]]
-    return distinct, np.bincount(places), np.bincount(places[is_toxic], minlength=len(distinct))
+    different = np.unique(words.hashes + words.owners.view(np.uint64), return_index=True)[1]
+    cues = _cues(words)[:, different].view(np.int64)
+    owners, cues = np.tile(words.owners[different], len(cues)), cues.ravel()
+    _, once, n_words = np.unique(cues + owners, return_index=True, return_counts=True)
+    distinct, places = np.unique(cues[once], return_inverse=True)
+    votes, is_toxic = np.minimum(n_words, _MAX_VOTES), docs["toxic"].to_numpy(zero_copy_only=False)[owners[once]]
+    return distinct, *(np.bincount(places, counted).astype(np.int64) for counted in (votes, votes * is_toxic, is_toxic))
 
 
 def _mark(docs: pa.RecordBatch, lexicon: np.ndarray) -> Columns:
@@ -166,13 +207,19 @@ def _stretches(docs: pa.RecordBatch) -> Columns:
     )
 
 
-def _tag(batches: Iterator[pa.RecordBatch], tagger: crf.ChainModel, threshold: float) -> Iterator[Columns]:
-    weights = tagger.weight_table()
+def _tagged(texts: DataFrame, chain: crf.ChainModel, threshold: float) -> DataFrame:
+    schema = f"doc_id long, amount double, certainty double, toxic_share double, {_SPANS}"
+    return map_partitions(texts, partial(_tag, chain=chain, threshold=threshold), schema)
+
+
+def _tag(batches: Iterator[pa.RecordBatch], chain: crf.ChainModel, threshold: float) -> Iterator[Columns]:
+    weights = chain.weight_table()
     for docs in portions(batches, "text", PORTION_BYTES):
         words = Words(docs["text"])
-        scores = weights[_slots(words)].sum(axis=0, dtype=np.float64) + tagger.bias
-        marginals = crf.marginals(scores, arrays.is_head(words.owners), tagger.transitions)
-        highest = np.zeros(len(docs))
-        np.maximum.at(highest, words.owners, marginals)
-        mean = np.bincount(words.owners, marginals, len(docs)) / np.maximum(np.diff(words.offsets), 1)
-        yield docs["doc_id"], highest.round(9), mean.round(9), _spans(words, marginals >= threshold)
+        scores = weights[_slots(words)].sum(axis=0, dtype=np.float64) + chain.bias
+        marginals = crf.marginals(scores, arrays.is_head(words.owners), chain.transitions)
+        # Squaring keeps the faint doubts about a long text's many harmless words from adding up.
+        firm = np.minimum(marginals**2, 1 - 1e-6)
+        amount, certainty, total = (np.bincount(words.owners, p, len(docs)) for p in (firm, -np.log1p(-firm), marginals))
+        evidence = np.round([np.log1p(amount), np.log1p(certainty), total / np.maximum(np.diff(words.offsets), 1)], 8)
+        yield docs["doc_id"], *evidence, _spans(words, marginals >= threshold)
