@@ -1,6 +1,12 @@
 """Small bookkeeping files and listings on any file system that Spark can reach."""
 
-from pyspark.sql import SparkSession
+import re
+import time
+from urllib.parse import unquote
+
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 class SharedPath:
@@ -61,6 +67,10 @@ class SharedPath:
         if not self._fs.rename(self._path, target._path):
             raise OSError(f"cannot move {self} to {target}")
 
+    def touch(self) -> None:
+        """Make now the modification time of this file."""
+        self._fs.setTimes(self._path, time.time_ns() // 1_000_000, -1)
+
     def make_folder(self) -> None:
         """Create this folder and its parents, as far as they do not exist."""
         if not self._fs.mkdirs(self._path):
@@ -74,3 +84,24 @@ class SharedPath:
         folder.make_folder()
         self._fs.deleteOnExit(folder._path)
         return folder
+
+
+def input_files(df: DataFrame) -> DataFrame | None:
+    """Each ``file`` that ``df`` is read straight from, with a ``stamp`` that changes if it is rewritten; else None.
+
+    The files are listed, not opened.
+    """
+    try:
+        df.metadataColumn("_metadata")
+    except AnalysisException:
+        return None
+    paths = [re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", unquote(path)) for path in df.inputFiles()]
+    if not paths:
+        return None
+    stamp = F.concat_ws(" ", "length", F.unix_millis("modificationTime"))
+    return df.sparkSession.read.load(paths, "binaryFile").select(file_of_row().alias("file"), stamp.alias("stamp"))
+
+
+def file_of_row() -> Column:
+    """The ``file`` of :func:`input_files` that a row was read from."""
+    return F.regexp_replace("_metadata.file_path", ":///", ":/")

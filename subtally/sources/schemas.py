@@ -9,12 +9,14 @@ from pyspark.sql.types import (
     DateType,
     DecimalType,
     LongType,
+    NumericType,
     StringType,
     StructField,
     StructType,
     TimestampNTZType,
 )
 
+from subtally.functions.cleaning import TEMPORAL_TYPES
 from subtally.functions.columns import named
 
 INGEST_SEQ = "ingest_seq"
@@ -23,8 +25,19 @@ LOADED_AT = "loaded_at"
 _ID = LongType()
 _TEXT = StringType()
 
+# The columns that staging cannot repair, and what they must hold. Dates and amounts may be text or typed.
+_REQUIRED_KINDS = {
+    INGEST_SEQ: ("numeric", NumericType),
+    LOADED_AT: ("a date or time", TEMPORAL_TYPES),
+    "is_paid": ("boolean", BooleanType),
+}
 
-class MissingColumnsError(ValueError):
+
+class SchemaError(ValueError):
+    """A table does not have its declared shape."""
+
+
+class MissingColumnsError(SchemaError):
     """A table lacks columns that it must have."""
 
 
@@ -54,11 +67,16 @@ class RawTable:
         return StructType([StructField(name, kind) for name, kind in types.items() if name in stored])
 
     def check(self, df: DataFrame, with_load_columns: bool = True) -> DataFrame:
-        """Return ``df``, or raise naming every required column that it lacks. Extra columns are fine."""
+        """Return ``df``, or raise naming every column that is missing or of the wrong type. Extra ones are fine."""
         wanted = self.schema.names if with_load_columns else self.fields
         missing = [name for name in wanted if name not in df.columns and name not in self.optional]
-        if missing:
-            raise MissingColumnsError(f"{self.name} lacks required columns: {', '.join(missing)}")
+        faults = [f"lacks required columns: {', '.join(missing)}"] if missing else []
+        for field in df.schema:
+            kind, types = _REQUIRED_KINDS.get(field.name, ("", DataType))
+            if field.name in self.schema.names and not isinstance(field.dataType, types):
+                faults.append(f"has {field.name} as {field.dataType.simpleString()}, but it must be {kind}")
+        if faults:
+            raise (MissingColumnsError if missing else SchemaError)(f"{self.name} {'; '.join(faults)}")
         return df
 
 

@@ -1,7 +1,9 @@
 """Namespaces of tables. Jobs take a store and work the same on files, a catalog or a database."""
 
+import uuid
 from abc import ABC, abstractmethod
 from collections.abc import Sequence
+from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -9,54 +11,127 @@ from subtally.sources.files import SharedPath
 
 
 class TableStore(ABC):
-    """A place where tables are read and replaced by name."""
+    """A place where tables are read, extended and replaced by name."""
 
     def __init__(self, spark: SparkSession, location: str):
         self.spark = spark
         self.location = location
 
+    @abstractmethod
+    def exists(self, name: str) -> bool:
+        """Whether the store has the table."""
+
     @abstractmethod
     def read(self, name: str) -> DataFrame:
         """Every row and column of the table."""
 
     @abstractmethod
+    def append(self, name: str, df: DataFrame) -> None:
+        """Add rows to an existing table with the same columns."""
+
+    @abstractmethod
+    def promote(self, draft: str, name: str) -> None:
+        """Put a :meth:`draft` in the place of the table ``name``, without copying its rows."""
+
+    @abstractmethod
+    def _create(self, name: str, df: DataFrame, partition_by: Sequence[str]) -> None:
+        """Write a table that does not exist yet."""
+
     def write(self, name: str, df: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
-        """Replace the table's rows and schema with those of ``df`` and return the table as written."""
+        """Replace the table's rows and schema with those of ``df`` and return the table as written.
+
+        The earlier table stays readable until the new one is complete, so a failed write harms nothing.
+        """
+        if self.exists(name):
+            self.promote(self.draft(name, df, partition_by), name)
+        else:
+            self._create(name, df, partition_by)
+        return self._read_like(name, df)
+
+    def draft(self, name: str, df: DataFrame, partition_by: Sequence[str] = ()) -> str:
+        """Write ``df`` beside the table ``name`` and return the name under which it can be read."""
+        draft = f"{name}__draft_{_stamp()}"
+        self._create(draft, df, partition_by)
+        return draft
+
+    def _read_like(self, name: str, df: DataFrame) -> DataFrame:
+        return self.read(name)
 
 
 class FolderStore(TableStore):
-    """Parquet tables at ``<location>/<name>.parquet``, on any Hadoop-compatible file system."""
+    """Parquet tables at ``<location>/<name>.parquet``, on any Hadoop-compatible file system.
+
+    Replaced tables are kept in ``<location>/_replaced`` until your retention policy removes them.
+    """
+
+    def exists(self, name: str) -> bool:
+        return SharedPath(self.spark, self._path(name)).exists()
 
     def read(self, name: str) -> DataFrame:
         return self.spark.read.parquet(self._path(name))
 
-    def write(self, name: str, df: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
+    def append(self, name: str, df: DataFrame) -> None:
+        df.write.parquet(self._path(name), mode="append")
+
+    def promote(self, draft: str, name: str) -> None:
+        place = SharedPath(self.spark, self._path(name))
+        if place.exists():
+            replaced = SharedPath(self.spark, self.location) / "_replaced"
+            replaced.make_folder()
+            place.move_to(replaced / f"{name}_{_stamp()}.parquet")
+        SharedPath(self.spark, self._path(draft)).move_to(place)
+
+    def _create(self, name: str, df: DataFrame, partition_by: Sequence[str]) -> None:
         path = self._path(name)
-        writer = clustered(df, partition_by).write.option("partitionOverwriteMode", "static")
-        writer.parquet(path, mode="overwrite", partitionBy=list(partition_by) or None)
+        clustered(df, partition_by).write.parquet(path, partitionBy=list(partition_by) or None)
         if partition_by and not any("=" in child for child in SharedPath(self.spark, path).children()):
             # A partitioned write of no rows leaves no file from which readers could learn the schema.
             df.limit(0).write.parquet(path, mode="append")
-        return self.spark.read.schema(df.schema).parquet(path)
+
+    def _read_like(self, name: str, df: DataFrame) -> DataFrame:
+        return self.spark.read.schema(df.schema).parquet(self._path(name))
 
     def _path(self, name: str) -> str:
         return f"{self.location.rstrip('/')}/{name}.parquet"
 
 
 class CatalogStore(TableStore):
-    """Tables of the database ``location`` in the session's catalog, where SQL clients and BI tools see them."""
+    """Tables of the database ``location`` in the session's catalog, where SQL clients and BI tools see them.
+
+    Replaced tables are kept as ``<name>__replaced_<time>`` until your retention policy drops them.
+    """
+
+    def exists(self, name: str) -> bool:
+        return self.spark.catalog.tableExists(f"{self.location}.{name}")
 
     def read(self, name: str) -> DataFrame:
         return self.spark.table(f"{self.location}.{name}")
 
-    def write(self, name: str, df: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
+    def append(self, name: str, df: DataFrame) -> None:
+        df.write.saveAsTable(f"{self.location}.{name}", mode="append")
+
+    def promote(self, draft: str, name: str) -> None:
+        if self.exists(name):
+            self._rename(name, f"{name}__replaced_{_stamp()}")
+        self._rename(draft, name)
+
+    def _create(self, name: str, df: DataFrame, partition_by: Sequence[str]) -> None:
         self.spark.sql("CREATE SCHEMA IF NOT EXISTS IDENTIFIER(:name)", {"name": self.location})
-        clustered(df, partition_by).write.saveAsTable(
-            f"{self.location}.{name}", mode="overwrite", partitionBy=list(partition_by) or None
-        )
-        return self.read(name)
+        clustered(df, partition_by).write.saveAsTable(f"{self.location}.{name}", partitionBy=list(partition_by) or None)
+
+    def _rename(self, old: str, new: str) -> None:
+        names = {"old": f"{self.location}.{old}", "new": f"{self.location}.{new}"}
+        self.spark.sql("ALTER TABLE IDENTIFIER(:old) RENAME TO IDENTIFIER(:new)", names)
+        if any(column.isPartition for column in self.spark.catalog.listColumns(names["new"])):
+            # Not every catalog points the partitions at the table's new folder.
+            for step in ("DROP", "ADD"):
+                self.spark.sql(f"REPAIR TABLE IDENTIFIER(:new) {step} PARTITIONS", names)
 
 
 def clustered(df: DataFrame, partition_by: Sequence[str]) -> DataFrame:
     """``df`` arranged so that each partition is written as a few full files; large ones are split."""
     return df.hint("rebalance", *partition_by) if partition_by else df
+
+
+def _stamp() -> str:
+    return f"{datetime.now(UTC):%Y%m%d%H%M%S}_{uuid.uuid4().hex[:6]}"

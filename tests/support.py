@@ -1,6 +1,7 @@
 """Build small tables and compare results."""
 
 import math
+import os
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from datetime import datetime, timedelta
@@ -69,6 +70,14 @@ def write_raw_layer(folder: Path, **rows: Iterable[Sequence | Mapping]) -> Path:
     return folder
 
 
+def make_unreadable(folder: Path) -> None:
+    """Corrupt every Parquet file on purpose, keeping its size and time, so that opening it fails."""
+    for file in folder.rglob("*.parquet"):
+        before = file.stat()
+        file.write_bytes(bytes(before.st_size))
+        os.utime(file, ns=(before.st_atime_ns, before.st_mtime_ns))
+
+
 def frame(spark: SparkSession, schema: str, rows: Iterable[Sequence]) -> DataFrame:
     """A DataFrame from tuples."""
     struct = StructType.fromDDL(schema)

@@ -62,6 +62,20 @@ def test_a_write_replaces_rows_and_schema(spark, store):
     assert_rows(store.read("things"), [(7,)])
 
 
+def test_a_failed_write_leaves_the_earlier_table_and_a_table_can_be_rewritten_from_itself(spark, store):
+    store.write("things", frame(spark, SCHEMA, ROWS), partition_by=["month"])
+    with pytest.raises(Exception, match="disk full"):
+        store.write("things", spark.range(9).selectExpr("if(id < 8, id, raise_error('disk full')) as other"))
+    assert_rows(store.write("things", store.read("things"), partition_by=["month"]), ROWS)
+
+
+def test_rows_can_be_appended(spark, store):
+    assert not store.exists("some_things")
+    store.write("some_things", frame(spark, SCHEMA, ROWS[:1]))
+    store.append("some_things", frame(spark, SCHEMA, ROWS[1:]))
+    assert_rows(store.read("some_things"), ROWS)
+
+
 def test_an_empty_partitioned_table_keeps_its_columns(spark, store):
     df = frame(spark, SCHEMA, [])
     store.write("things", df, partition_by=["month"])
@@ -111,7 +125,7 @@ def test_plain_application_tables_are_loaded_and_staged(spark, awkward, database
     typed = frame(spark, "user_id int, signup_date date, region string, note string", users)
     database.write("users", typed.coalesce(1))
 
-    loaded = {row.table_name: row.n_rows for row in load_tables(database, folder, datetime(2025, 10, 6)).collect()}
+    loaded = {name: rows.count() for name, rows in load_tables(database, folder, datetime(2025, 10, 6)).items()}
     assert loaded == dict(row[:2] for row in awkward.expected("load_raw_layer").fetchall()) | {"raw_users": 3}
     staged = Warehouse(folder).stg_users.drop("ingest_seq", "loaded_at")
     assert_rows(staged, [(7, datetime(2025, 1, 5), "South", "x"), (8, None, None, None)])
