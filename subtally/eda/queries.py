@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from subtally.concurrency import for_each_table
 from subtally.eda import anomalies, distributions, report
 from subtally.eda.distributions import value_counts
 from subtally.eda.relationships import correlations
@@ -26,6 +27,8 @@ def eda_report(spark: SparkSession, source: Source, target: TableStore | None =
     """The whole first-look checklist on the staged tables, plans and user summary, stored in ``target``."""
     warehouse = open_warehouse(spark, source)
     warehouse.raw_layer()
+    unpublished = STAGING_LAYER.keys() - warehouse.stored.keys()
+    warehouse = warehouse.using(for_each_table(spark, unpublished, lambda name: materialize(warehouse.table(name)), "stage"))
     tables = warehouse.tables([*STAGING_LAYER, "dim_plans"]) | {"user_summary": materialize(warehouse.user_summary)}
     return report.as_one_table(report.publish_checklist(tables, or_scratch(spark, target)))
 

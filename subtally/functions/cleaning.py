@@ -45,7 +45,7 @@ def coerce_timestamp(
         return column.cast(target)
     text = column.cast("string")
     others = (
-        F.when(F.try_to_timestamp(text, pattern).isNotNull(), F.to_timestamp_ntz(text, pattern))
+        F.when(F.year(F.try_to_timestamp(text, pattern)).between(1, 9999), F.to_timestamp_ntz(text, pattern))
         for pattern in map(F.lit, extra_formats)
     )
     return F.coalesce(*(reading.cast(target) for reading in (parse_date(text), *others)))

@@ -11,6 +11,11 @@ def day_of(name: str) -> Column:
     return F.to_date(name).alias(name)
 
 
+def calendar_day(value: date) -> Column:
+    """``value`` as a date. Unlike ``lit``, this holds for years before 1000 too."""
+    return F.lit(value.isoformat()).cast("date")
+
+
 def moment(value: datetime) -> Column:
     """``value`` as a timestamp without zone. ``lit`` would read it in the machine's zone instead."""
     return F.lit(value.isoformat()).cast("timestamp_ntz")

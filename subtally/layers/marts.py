@@ -30,6 +30,12 @@ MART_LAYER = (
     "fact_user_activity",
 )
 
+# The second group is built from the first as written, so that users and invoices are deduplicated once.
+BUILD_ORDER = (
+    ("dim_users", "dim_plans", "fact_invoices", "fact_user_activity"),
+    ("dim_date", "fact_sessions", "fact_subscriptions"),
+)
+
 # The activity mart is stored with this partition column, the first day of each row's month.
 ACTIVITY_PARTITION = "activity_month"
 
@@ -147,7 +153,9 @@ def subscription_spans(subscriptions: DataFrame, invoices: DataFrame) -> DataFra
 
     A churned subscription without an end date ended with its last billed period, or else as it began.
     """
-    billed = invoices.groupBy("subscription_id").agg(F.max("period_end").alias("billed_until"))
+    open_ended = subscriptions.where((F.col("status") == CHURNED) & F.isnull("end_date")).select("subscription_id")
+    needed = lookup(invoices, open_ended, "subscription_id", how="semi")
+    billed = needed.groupBy("subscription_id").agg(F.max("period_end").alias("billed_until"))
     inferred_end = F.when(F.col("status") == CHURNED, F.coalesce("billed_until", "start_date"))
     return subscriptions.join(billed, "subscription_id", "left").select(
         *subscriptions.columns, F.coalesce("end_date", inferred_end).alias("effective_end")

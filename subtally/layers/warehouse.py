@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from subtally.concurrency import for_each_table
+from subtally.functions.dates import calendar_day
 from subtally.layers import marts, staging
 from subtally.operators.joins import has_at_most
 from subtally.sources.raw import read_raw_layer, read_raw_table
@@ -27,7 +28,7 @@ def _served_by(table: str) -> Callable[[Callable[["Warehouse"], DataFrame]], cac
     def decorate(derive: Callable[["Warehouse"], DataFrame]) -> cached_property:
         @wraps(derive)
         def get(self: "Warehouse") -> DataFrame:
-            return self.stored[table] if table in self.stored else derive(self)
+            return self.stored[table].drop(marts.ACTIVITY_PARTITION) if table in self.stored else derive(self)
 
         return cached_property(get)
 
@@ -57,8 +58,7 @@ class Warehouse:
 
     def published_in(self, store: TableStore, names: Iterable[str]) -> "Warehouse":
         """A warehouse that reads the tables ``names`` from ``store``."""
-        tables = for_each_table(self.spark, names, store.read, "read")
-        return self.using({name: df.drop(marts.ACTIVITY_PARTITION) for name, df in tables.items()})
+        return self.using(for_each_table(self.spark, names, store.read, "read"))
 
     def raw_layer(self, names: Iterable[str] = tuple(RAW_LAYER)) -> dict[str, DataFrame]:
         """The raw tables by name. Fails once, naming every one that is unreadable or lacks a column."""
@@ -81,7 +81,7 @@ class Warehouse:
     def create_views(self, names: Iterable[str]) -> None:
         """Make the tables ``names`` queryable under those names in the session's SQL."""
         for name, df in self.tables(names).items():
-            df.createOrReplaceTempView(name)
+            self.stored.get(name, df).createOrReplaceTempView(name)
 
     @cached_property
     def _raw(self) -> dict[str, DataFrame]:
@@ -180,6 +180,19 @@ class Warehouse:
         """``fact_user_activity``, possibly with several rows per user, day and event name."""
         return self.dated_events
 
+    def activity_between(self, first_day: date, last_day: date) -> DataFrame:
+        """:attr:`activity` on those days and between. Other months of a published mart are not opened."""
+        rows = self.stored["fact_user_activity"] if "fact_user_activity" in self.stored else self.activity
+        month, first, last = map(calendar_day, (first_day.replace(day=1), first_day, last_day))
+        if marts.ACTIVITY_PARTITION in rows.columns:
+            rows = rows.where(F.col(marts.ACTIVITY_PARTITION).between(month, last)).drop(marts.ACTIVITY_PARTITION)
+        return rows.where(F.col("activity_date").between(first, last))
+
+    @_served_by("active_months")
+    def active_months(self) -> DataFrame:
+        """``marts.active_months`` up to the reporting day."""
+        return marts.active_months(self.activity_between(date.min, self.as_of))
+
     @cached_property
     def dated_events(self) -> DataFrame:
         """One row for each event that has a user and a day."""

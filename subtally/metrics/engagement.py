@@ -11,7 +11,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from subtally.functions.daysets import first_day_from
+from subtally.functions.daysets import first_day_from, only_day
 from subtally.functions.numbers import or_zero, total
 from subtally.layers.marts import active_days, active_months, fact_user_activity
 from subtally.operators.intervals import winning_timeline
@@ -32,12 +32,17 @@ NO_PLAN = "none"
 _SKETCH_BITS = 14
 
 
-def active_users(activity: DataFrame, calendar: DataFrame, period: str) -> DataFrame:
-    """The exact distinct users per calendar ``day``, ``week`` or ``month``; 0 for a period without any."""
-    periods = calendar.select(F.col("day").alias("activity_date"), F.col(PERIODS[period]).alias("period"))
-    # Day sets already hold each user once per day, so daily figures need no second distinct step.
-    rows, count = (active_days(active_months(activity)), F.count) if period == "day" else (activity, F.count_distinct)
-    seen = rows.join(F.broadcast(periods), "activity_date").select("period", "user_id")
+def active_users(months: DataFrame, calendar: DataFrame, period: str) -> DataFrame:
+    """The exact distinct users per calendar ``day``, ``week`` or ``month``; 0 for a period without any.
+
+    ``months`` is ``marts.active_months``, whose day sets are tested against those of the periods.
+    """
+    periods = calendar.groupBy(F.col(PERIODS[period]).alias("period"), F.col("month_start").alias("month")).agg(
+        F.bit_or(only_day("day")).alias("period_days")
+    )
+    seen = months.join(F.broadcast(periods), "month").where("days & period_days != 0").select("period", "user_id")
+    # Only a week can span two months and so meet a user twice.
+    count = F.count_distinct if period == "week" else F.count
     return per_period(seen, periods.select("period"), n_users=count("user_id"))
 
 

@@ -3,25 +3,39 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from subtally.concurrency import for_each_table
 from subtally.functions.columns import as_column
 from subtally.layers.warehouse import Warehouse
 from subtally.metrics import acquisition, engagement, retention, revenue, subscriptions
 from subtally.operators.reshape import union_labelled
+from subtally.sources.scratch import materialize
 
-# The marts that the report is computed from.
-REPORT_MARTS = ("dim_users", "dim_date", "fact_subscriptions", "fact_invoices", "fact_user_activity")
+# The tables that the report reads more than once, and the columns that it needs of them.
+_SHARED_TABLES = {
+    "active_months": ("user_id", "month", "days"),
+    "dim_users": ("user_id", "signup_date", "channel"),
+    "dim_date": ("day", "week_start", "month_start"),
+    "fact_subscriptions": ("monthly_price", "start_date", "effective_end"),
+    "fact_invoices": ("user_id", "plan_name", "invoice_date", "revenue"),
+}
 
 
 def kpi_report(marts: Warehouse) -> DataFrame:
     """The headline metrics as one long table of ``metric``, ``dimension``, ``period`` and ``value``.
 
-    It calls the same functions as the single reports, so it cannot disagree with them. Most marts are read
-    several times, so they should be published ones.
+    It calls the same functions as the single reports, so it cannot disagree with them. Marts that are not
+    published are built once, and a single pass over the activity gives retention and all active users.
     """
+
+    def build(name: str) -> DataFrame:
+        return materialize(getattr(marts, name).select(*_SHARED_TABLES[name]))
+
+    missing = [name for name in _SHARED_TABLES if name not in marts.stored]
+    marts = marts.using(for_each_table(marts.spark, missing, build, "build"))
     overall, as_of = F.lit("all"), F.lit(marts.as_of)
     mrr = subscriptions.mrr_growth(subscriptions.monthly_mrr(marts.fact_subscriptions, marts.dim_date, marts.as_of))
     conversion = acquisition.conversion(marts.dim_users, marts.user_invoices)
-    retained = retention.day_n_retention(marts.signups, marts.activity, marts.as_of)
+    retained = retention.retention_from_months(marts.signups, marts.active_months, marts.as_of)
     churn = subscriptions.monthly_churn(marts.subscription_spans, marts.dim_date, marts.as_of)
     figures = {
         "conversion_rate": _figures(conversion, "channel", as_of, "conversion_rate"),
@@ -32,7 +46,7 @@ def kpi_report(marts: Warehouse) -> DataFrame:
         "mrr_growth": _figures(mrr, overall, "month", "growth"),
     }
     for metric, period in (("dau", "day"), ("wau", "week"), ("mau", "month")):
-        active = engagement.active_users(marts.activity, marts.dim_date, period)
+        active = engagement.active_users(marts.active_months, marts.dim_date, period)
         figures[metric] = _figures(active, overall, "period", "n_users")
     return union_labelled(figures, "metric")
 

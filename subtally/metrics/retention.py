@@ -38,13 +38,20 @@ def day_n_retention(
     users: DataFrame, activity: DataFrame, as_of: date, days: Sequence[int] = (7, 30), by: Sequence[str] = ()
 ) -> DataFrame:
     """The share of users active exactly N days after signup, for each of ``days`` and each group of ``by``."""
+    return retention_from_months(users, active_months(activity), as_of, days, by)
+
+
+def retention_from_months(
+    users: DataFrame, months: DataFrame, as_of: date, days: Sequence[int] = (7, 30), by: Sequence[str] = ()
+) -> DataFrame:
+    """:func:`day_n_retention` where ``marts.active_months`` is at hand already."""
 
     def counts(day_n: int) -> dict[str, object]:
         outcome = F.when(F.col("day_n") == day_n, F.col("is_retained"))
         return {"day_n": day_n, "n_eligible": F.count(outcome), "n_retained": F.count_if(outcome)}
 
     return (
-        retention_outcomes(users, active_months(activity), as_of, days)
+        retention_outcomes(users, months, as_of, days)
         .groupBy(*by)
         .agg(rows_of(map(counts, days)))
         .withColumn("rate", ratio("n_retained", "n_eligible"))

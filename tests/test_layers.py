@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from subtally.layers import staging
 from subtally.layers.staging import STAGING_LAYER
 from subtally.registry import QUERIES
-from subtally.sources.schemas import MissingColumnsError
+from subtally.sources.schemas import MissingColumnsError, SchemaError
 from tests.support import (
     NO_BROADCAST,
     SPLIT_SMALL_PARTITIONS,
@@ -60,6 +60,20 @@ def test_missing_required_columns_are_named(awkward):
         staging.INVOICES.stage(awkward.warehouse.table("raw_invoices").drop("amount", "period_end"))
 
 
+def test_columns_that_staging_cannot_repair_must_have_the_right_type(awkward):
+    invoices = awkward.warehouse.table("raw_invoices")
+    as_text = invoices.withColumns({name: invoices[name].cast("string") for name in invoices.columns})
+    with pytest.raises(SchemaError, match="raw_invoices has ingest_seq as string.*is_paid as string.*loaded_at as string"):
+        staging.INVOICES.source.check(as_text)
+
+
+def test_a_bounded_query_opens_only_its_months_of_the_published_activity(awkward):
+    days = awkward.warehouse.activity_between(date(2025, 7, 20), date(2025, 8, 10))
+    assert "PartitionFilters: [isnotnull(activity_month" in physical_plan(days)
+    expected = awkward.expected("fact_user_activity").filter("activity_date BETWEEN '2025-07-20' AND '2025-08-10'")
+    assert_rows(days, expected.fetchall())
+
+
 @pytest.fixture(scope="module")
 def tiny(spark, tmp_path_factory):
     """Two users whose figures can be worked out by hand."""
