@@ -8,9 +8,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from subtally.functions.columns import or_unknown
-from subtally.functions.dates import month_start
+from subtally.functions.dates import month_start, months_apart, steps_through
 from subtally.functions.daysets import first_day_from, only_day
-from subtally.functions.numbers import MONEY_TOTAL, money_total, ratio, total
+from subtally.functions.numbers import MONEY_TOTAL, money_total, or_zero, ratio, total
 from subtally.layers.marts import APP_OPEN, user_payments
 from subtally.operators.dedup import keep_first
 from subtally.operators.joins import with_totals
@@ -115,25 +115,35 @@ def channel_roi(users: DataFrame, invoices: DataFrame, spend: DataFrame) -> Data
 
 
 def channel_payback(users: DataFrame, invoices: DataFrame, spend: DataFrame, as_of: date) -> DataFrame:
-    """Each channel's dated revenue and spend per month with either, and the running ``balance`` of the two.
+    """Each channel's revenue and spend in every month from its first through ``as_of``, and their running ``balance``.
 
-    The balance turns positive in the month in which the channel has earned back what it cost.
+    Undated money is in an opening row whose month is null, so the last balance is the revenue minus the spend of
+    :func:`channel_roi`, but for money dated after ``as_of``. It turns positive once the channel has earned back its cost.
     """
+
+    def is_due(day: str) -> Column:
+        return F.isnull(day) | (F.col(day) <= as_of)
+
     earned = (
-        invoices.where((F.col("revenue") != 0) & (F.col("invoice_date") <= as_of))
+        invoices.where((F.col("revenue") != 0) & is_due("invoice_date"))
         .groupBy("user_id", month_start("invoice_date").alias("month"))
         .agg(F.sum("revenue").alias("revenue"))
         .join(users.select("user_id", "channel"), "user_id")
     )
-    charged = spend.where((F.col("spend") != 0) & (F.col("spend_date") <= as_of)).select(
+    charged = spend.where((F.col("spend") != 0) & is_due("spend_date")).select(
         or_unknown("channel").alias("channel"), month_start("spend_date").alias("month"), "spend"
     )
-    balance = F.sum(F.expr("revenue - spend")).over(Window.partitionBy("channel").orderBy("month"))
+    in_order = Window.partitionBy("channel").orderBy(F.asc_nulls_first("month"))
+    balance = F.sum(F.expr("revenue - spend")).over(in_order).cast(MONEY_TOTAL)
+    quiet_until = F.coalesce(F.add_months(F.lead("month").over(in_order), -1), F.lit(as_of))
+    flows = (F.when(F.col("step") == 0, F.col(name)).otherwise(0).alias(name) for name in ("revenue", "spend"))
     return (
         union_all([earned, charged])
         .groupBy("channel", "month")
         .agg(money_total("revenue").alias("revenue"), money_total("spend").alias("spend"))
-        .withColumn("balance", balance.cast(MONEY_TOTAL))
+        .withColumns({"balance": balance, "n_quiet": or_zero(months_apart("month", quiet_until))})
+        .withColumn("step", steps_through(F.col("n_quiet")))
+        .select("channel", F.add_months("month", F.col("step")).alias("month"), *flows, "balance")
     )
 
 

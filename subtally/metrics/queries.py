@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from subtally.functions.numbers import ratio
 from subtally.layers.warehouse import Source, open_warehouse
-from subtally.metrics import acquisition, engagement, retention, revenue, subscriptions
+from subtally.metrics import acquisition, engagement, restatement, retention, revenue, subscriptions
 from subtally.sources.schemas import CHANNEL_SPEND
 from subtally.sources.scratch import or_scratch
 from subtally.sources.stores import TableStore
@@ -99,7 +99,7 @@ def churn_monthly(spark: SparkSession, source: Source) -> DataFrame:
 def churn_by_plan(spark: SparkSession, source: Source) -> DataFrame:
     """The share of each plan's subscriptions lost in each month."""
     tables = open_warehouse(spark, source)
-    return subscriptions.monthly_churn_by(tables.fact_subscriptions, tables.as_of)
+    return subscriptions.monthly_churn_by(tables.fact_subscriptions, tables.dim_date, tables.as_of)
 
 
 def subscription_survival(spark: SparkSession, source: Source) -> DataFrame:
@@ -160,19 +160,19 @@ def cohort_ltv_curve(spark: SparkSession, source: Source) -> DataFrame:
 def dau(spark: SparkSession, source: Source) -> DataFrame:
     """Active users per day."""
     tables = open_warehouse(spark, source)
-    return engagement.active_users(tables.activity, tables.dim_date, "day")
+    return engagement.active_users(tables.active_months, tables.dim_date, "day")
 
 
 def wau(spark: SparkSession, source: Source) -> DataFrame:
     """Active users per calendar week, Monday to Sunday."""
     tables = open_warehouse(spark, source)
-    return engagement.active_users(tables.activity, tables.dim_date, "week")
+    return engagement.active_users(tables.active_months, tables.dim_date, "week")
 
 
 def mau(spark: SparkSession, source: Source) -> DataFrame:
     """Active users per calendar month."""
     tables = open_warehouse(spark, source)
-    return engagement.active_users(tables.activity, tables.dim_date, "month")
+    return engagement.active_users(tables.active_months, tables.dim_date, "month")
 
 
 def active_users_rolling(spark: SparkSession, source: Source) -> DataFrame:
@@ -205,3 +205,8 @@ def feature_usage_by_plan(spark: SparkSession, source: Source) -> DataFrame:
     """How much each feature is used under each plan, by the plan that the user had on the day."""
     tables = open_warehouse(spark, source)
     return engagement.feature_usage_by_plan(tables.activity, tables.fact_subscriptions)
+
+
+def kpi_restatement(spark: SparkSession, source: Source) -> DataFrame:
+    """How far late and corrected rows have moved each month's figures since the month closed."""
+    return restatement.restatements(open_warehouse(spark, source))

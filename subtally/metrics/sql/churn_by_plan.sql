@@ -1,7 +1,5 @@
 WITH months AS (
-    SELECT plan_name, unnest(generate_series(min(month), DATE '2025-09-30', INTERVAL 1 MONTH))::DATE AS month
-    FROM live_subscriptions
-    GROUP BY plan_name
+    SELECT * FROM (SELECT DISTINCT plan_name FROM fact_subscriptions), (SELECT DISTINCT month_start AS month FROM dim_date)
 )
 SELECT
     m.plan_name,

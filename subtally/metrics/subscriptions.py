@@ -13,8 +13,9 @@ from pyspark.sql import functions as F
 
 from subtally.functions.dates import month_start, months_apart, steps_through
 from subtally.functions.numbers import MONEY_TOTAL, money_total, ratio, total
+from subtally.operators.joins import with_totals
 from subtally.operators.periods import per_period
-from subtally.operators.reshape import rows_of
+from subtally.operators.reshape import rows_of, union_all
 from subtally.operators.sequences import Sequences, previous
 
 
@@ -47,23 +48,26 @@ def monthly_churn(subscriptions: DataFrame, calendar: DataFrame, as_of: date) ->
     ).withColumn("rate", ratio("n_churned", "n_opening"))
 
 
-def monthly_churn_by(subscriptions: DataFrame, as_of: date, by: Sequence[str] = ("plan_name",)) -> DataFrame:
-    """:func:`monthly_churn` of each group of ``by``, for every month from that of its first subscription."""
-    next_month = F.lead("month").over(Window.partitionBy(*by).orderBy("month"))
-    n_quiet_months = F.coalesce(months_apart("month", next_month) - 1, months_apart("month", F.lit(as_of)))
-    is_quiet = F.col("months_on") > 0
+def monthly_churn_by(
+    subscriptions: DataFrame, calendar: DataFrame, as_of: date, by: Sequence[str] = ("plan_name",)
+) -> DataFrame:
+    """:func:`monthly_churn` for every group of ``by`` that has a subscription and every month of the calendar.
+
+    The groups' counts add up to those of :func:`monthly_churn`.
+    """
+    groups = with_totals(subscriptions.select(*by).distinct(), calendar, months=F.collect_set("month_start"))
+    grid = groups.select(*by, F.explode("months").alias("month"), F.lit(True).alias("is_reported"))
+    change = total("sign")
     return (
-        _monthly_entries(subscriptions, as_of)
+        union_all([_monthly_entries(subscriptions, as_of), grid])
         .groupBy(*by, "month")
-        .agg(F.sum("sign").alias("change"), F.count_if(F.col("sign") < 0).alias("n_churned"))
-        .withColumns({"n_closing": _running(F.col("change"), by), "n_quiet_months": n_quiet_months})
-        .withColumn("months_on", steps_through(F.col("n_quiet_months")))
-        .select(
-            *by,
-            F.add_months("month", F.col("months_on")).alias("month"),
-            (F.col("n_closing") - F.when(is_quiet, 0).otherwise(F.col("change"))).alias("n_opening"),
-            F.when(is_quiet, 0).otherwise(F.col("n_churned")).alias("n_churned"),
+        .agg(
+            (_running(change, by) - change).alias("n_opening"),
+            F.count_if(F.col("sign") < 0).alias("n_churned"),
+            F.bool_or("is_reported").alias("is_reported"),
         )
+        .where("is_reported")
+        .drop("is_reported")
         .withColumn("rate", ratio("n_churned", "n_opening"))
     )
 

@@ -95,6 +95,8 @@ def awkward_rows(seed: int = 7) -> dict[str, list[dict]]:
         {"channel": pick([*CHANNELS[:5], None, "radio"]), "spend": pick([Decimal("12.50"), Decimal(-3), None])}
         for _ in range(40)
     ]
+    for charge in spend:
+        charge["spend_date"] = pick([None, date(2025, 1, 31), date(2025, 7, 1), date(2025, 9, 30), date(2025, 10, 1)])
     spend += [{"channel": "каталог", "spend": Decimal(0)}, {"channel": "print", "spend": None}]
     return {
         "raw_users": users,
