@@ -4,18 +4,22 @@ An example is a subscription that is live at a month's end, described only by wh
 The exported status is never a feature, since it already tells how the subscription turned out.
 """
 
+from datetime import date
+
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from subtally.functions.dates import last_month_end, month_start, steps_through
+from subtally.functions.dates import last_month_end, month_start, months_apart, steps_through
 from subtally.functions.numbers import or_zero
 from subtally.layers.marts import active_months
 from subtally.layers.warehouse import Warehouse
 from subtally.models import learning
 from subtally.operators.joins import lookup
 
-TRAINING_MONTHS = 12
+# Examples come from at most this many month ends before the cutoff. That is all history for most businesses, and
+# keeps a start date from a wrong clock from adding thousands of examples.
+TRAINING_MONTHS = 120
 
 NUMERIC = ("log_tenure", "is_first_month", "log_active_days", "log_events", "idle_days", "n_unpaid", "has_paid")
 CATEGORICAL = ("plan_name",)
@@ -29,14 +33,16 @@ def snapshots(tables: Warehouse, n_earlier: int = TRAINING_MONTHS) -> DataFrame:
     """
     cutoff = last_month_end(tables.as_of)
     last_month = month_start(F.lit(cutoff))
+    age = months_apart("start_date", last_month)
     live = (
-        tables.fact_subscriptions.withColumn("months_ago", steps_through(F.lit(n_earlier)))
+        tables.fact_subscriptions.withColumn("months_ago", steps_through(F.least(F.lit(n_earlier), age)))
         .withColumn("month", F.add_months(last_month, -F.col("months_ago")))
         .withColumn("day", F.last_day("month"))
         .where("start_date <= day and (effective_end is null or effective_end > day)")
     )
-    observed = F.add_months(last_month, -n_earlier), cutoff
-    usage = active_months(tables.activity.where(F.col("activity_date").between(*observed)))
+    year, month = divmod(cutoff.year * 12 + cutoff.month - 1 - n_earlier, 12)
+    observed = date(year, month + 1, 1), cutoff
+    usage = active_months(tables.activity_between(*observed))
     billing = (
         tables.current_invoices.where(F.col("invoice_date").between(*observed))
         .groupBy("subscription_id", month_start("invoice_date").alias("month"))
@@ -74,4 +80,6 @@ def score(model: PipelineModel, examples: DataFrame) -> DataFrame:
     )
 
 
-CHURN = learning.Predictor(snapshots, train, score)
+def predictor(training_months: int = TRAINING_MONTHS) -> learning.Predictor:
+    """The churn model, learning from the outcomes of the last ``training_months``."""
+    return learning.Predictor(lambda tables: snapshots(tables, training_months), train, score)

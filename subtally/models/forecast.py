@@ -1,41 +1,63 @@
 """Forecast daily active users from their trend and weekly rhythm."""
 
-from datetime import date, timedelta
+from datetime import date
 
-from pyspark.sql import DataFrame, Window
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from subtally.functions.numbers import or_zero
-from subtally.metrics.engagement import active_users
+from subtally.layers.marts import active_days
 
-HISTORY_DAYS = 112
+# Every day of history counts, but its weight halves with each so many days of age.
+_SHAPE_HALF_LIFE = 56
+_LEVEL_HALF_LIFE = 7
 
-# Growth is measured between days this far apart, which is a whole number of weeks.
-_GROWTH_LAG_DAYS = 28
-_LEVEL_DAYS = 14
+# Growth is measured between days this far apart, which are whole numbers of weeks.
+_GROWTH_LAGS = (7, 14, 21, 28)
 
+# A longer silence between two active days is not a run of days without users: the earlier date is from a wrong clock,
+# or nothing was being recorded.
+_LONGEST_LULL = 14
 
-def forecast_daily_users(activity: DataFrame, first_day: date, last_day: date) -> DataFrame:
-    """``forecast`` and ``actual`` active users for each day of the range, learned only from the days before it.
 
-    On a log scale the forecast is level plus growth plus a weekday effect. Each is a median, so a lost
-    delivery or a promotion does not bend it, and stray dates from wrong clocks lie outside the history.
+def forecast_daily_users(months: DataFrame, first_day: date, last_day: date) -> DataFrame:
+    """``forecast`` and ``actual`` active users for each ``day`` of the range, learned from all days before it.
+
+    ``months`` is ``marts.active_months``. Spark counts the users, and the fit sees one number per day. On a log scale the
+    forecast is level plus growth plus a weekday effect. Each is a weighted median, so a lost delivery or a promotion does
+    not bend it.
     """
-    start = first_day - timedelta(days=HISTORY_DAYS)
-    calendar = activity.sparkSession.range((last_day - start).days + 1, numPartitions=1).select(
-        F.date_add(F.lit(start), F.col("id").cast("int")).alias("day")
-    )
-    t, seen = F.col("t"), F.col("seen")
-    all_days, same_weekday = Window.partitionBy(), Window.partitionBy(F.dayofweek("day"))
-    return (
-        active_users(activity.where(F.col("activity_date").between(start, last_day)), calendar, "day")
-        .select(F.col("period").alias("day"), F.col("n_users").alias("actual"))
-        .withColumn("t", F.datediff("day", F.lit(first_day)))
-        .withColumn("seen", F.when(t < 0, F.log1p("actual")))
-        .withColumn("change", seen - F.lag(seen, _GROWTH_LAG_DAYS).over(Window.orderBy("day")))
-        .withColumn("trend", F.median("change").over(all_days) / _GROWTH_LAG_DAYS * t)
-        .withColumn("usual", F.col("trend") + F.median(seen - F.col("trend")).over(same_weekday))
-        .withColumn("lately", or_zero(F.median(F.when(t >= -_LEVEL_DAYS, seen - F.col("usual"))).over(all_days)))
-        .where(t >= 0)
-        .select("day", F.greatest(F.expm1(F.expr("usual + lately")), F.lit(0.0)).alias("forecast"), "actual")
-    )
+    daily = active_days(months).groupBy(F.datediff("activity_date", F.lit(first_day)).alias("t")).count()
+    days, counts = (column.to_numpy() for column in daily.toArrow().sort_by("t").columns)
+    ahead = np.arange((last_day - first_day).days + 1)
+    actual = np.bincount(days[days >= 0], counts[days >= 0], len(ahead))[: len(ahead)].astype(np.int64)
+    forecast = _extrapolate(days[days < 0], counts[days < 0], ahead) if (days < 0).any() else np.zeros(len(ahead))
+    table = pa.table({"day": np.datetime64(first_day) + ahead, "forecast": forecast, "actual": actual})
+    return months.sparkSession.createDataFrame(table)
+
+
+def _extrapolate(days: np.ndarray, counts: np.ndarray, ahead: np.ndarray) -> np.ndarray:
+    """The users on the days ``ahead``, from the ``counts`` of the earlier active ``days``."""
+    t = np.arange(days[0], 0)
+    lulls = np.diff(days, append=0)
+    is_recording = np.append(lulls[:-1] <= _LONGEST_LULL, True)
+    seen = np.where(np.repeat(is_recording, lulls), 0.0, np.nan)
+    seen[days - days[0]] = np.log1p(counts)
+    weights = 0.5 ** ((t[-1] - t) / _SHAPE_HALF_LIFE)
+
+    slopes = np.concatenate([(seen[lag:] - seen[:-lag]) / lag for lag in _GROWTH_LAGS])
+    growth = _median(slopes, np.concatenate([weights[lag:] * lag for lag in _GROWTH_LAGS]))
+    flat = seen - growth * t
+    flat -= (base := _median(flat, weights))
+    by_weekday = np.array([_median(flat[t % 7 == weekday], weights[t % 7 == weekday]) for weekday in range(7)])
+    level = base + _median(flat - by_weekday[t % 7], weights ** (_SHAPE_HALF_LIFE / _LEVEL_HALF_LIFE))
+    return np.expm1(level + growth * ahead + by_weekday[ahead % 7]).clip(0)
+
+
+def _median(values: np.ndarray, weights: np.ndarray) -> float:
+    """The weighted median of the values that are numbers; 0 if they have next to no weight, as stray dates do."""
+    values, weights = np.append(values, 0), np.append(weights, 1e-3)
+    order = np.argsort(values)[: np.count_nonzero(~np.isnan(values))]
+    passed = np.cumsum(weights[order])
+    return values[order[np.searchsorted(passed, passed[-1] / 2)]]

@@ -4,10 +4,14 @@ Users' visits form a first-order Markov chain over channels that ends in convers
 chain's expected visits from state to state, removing channel c loses ``N[start, c] / N[c, c]``, the chance
 of ever reaching it, times ``N[c, conversion]``, the chance of converting from there. One solution of the
 chain therefore gives the removal effects of all channels.
+
+Channels are free text, so there may be any number of them. The chain is solved by sparse block elimination: the least
+connected channels are folded into their neighbours, round by round, and only the cells of N that are needed are carried
+back. Matrices are tables of ``i``, ``j`` and ``p``.
 """
 
 import numpy as np
-import pyarrow as pa
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -16,19 +20,16 @@ from subtally.functions.numbers import ratio, total
 from subtally.layers.marts import user_payments
 from subtally.operators.joins import lookup, with_totals
 from subtally.operators.reshape import sum_by, union_all
-from subtally.operators.sequences import Sequences, following, previous
+from subtally.operators.sequences import Sequences, earlier_sum, following, previous
 from subtally.sources.scratch import materialize
 
-# This many of the busiest channels are solved as one dense matrix, of 72 MB.
-DENSE_CHANNELS = 3000
+# One task inverts the chain among at most this many channels.
+BLOCK_CHANNELS = 1000
 
 # States are named by a prefix and the channel, so that no channel can be mistaken for the ending.
 _CHANNEL = "channel:"
 _CONVERSION = "conversion"
 
-# Paths among rare channels are followed until less than this probability is left on any.
-_NEGLIGIBLE = 1e-14
-
 
 def channel_steps(users: DataFrame, sessions: DataFrame, invoices: DataFrame) -> DataFrame:
     """``n_steps`` from each ``origin`` (null for the start) to each ``channel``, and how many then converted.
@@ -59,7 +60,7 @@ def channel_steps(users: DataFrame, sessions: DataFrame, invoices: DataFrame) ->
     )
 
 
-def removal_effects(steps: DataFrame, dense_channels: int = DENSE_CHANNELS) -> DataFrame:
+def removal_effects(steps: DataFrame, block_channels: int = BLOCK_CHANNELS) -> DataFrame:
     """Each channel's ``n_touches``, ``removal_effect`` and ``share`` of the credit, from stored steps."""
     channels = steps.groupBy("channel").agg(
         F.sum("n_steps").alias("n_touches"), F.sum("n_conversions").alias("n_conversions")
@@ -72,11 +73,8 @@ def removal_effects(steps: DataFrame, dense_channels: int = DENSE_CHANNELS) -> D
         "i", "j", ratio("n_steps", "n_touches").alias("p")
     )
 
-    busiest = [row.state for row in channels.orderBy(F.desc("n_touches"), "state").take(dense_channels + 1)]
-    if len(busiest) <= dense_channels:
-        prospects = _prospects(_dense_visits(chain, [_CONVERSION, *busiest]))
-    else:
-        prospects = _prospects_with_rare_states(chain, channels.select("state"), [_CONVERSION, *busiest[:-1]])
+    wanted = channels.select("state", F.explode(F.array("state", F.lit(_CONVERSION)))).toDF("i", "j")
+    prospects = _prospects(materialize(_visits(materialize(chain), wanted, block_channels)))
 
     # Every path ends, so the expected visits to a channel are its touches per path, and the chance of
     # converting is the conversions per path. The number of paths cancels.
@@ -93,34 +91,55 @@ def _state(channel: str) -> Column:
     return F.concat(F.lit(_CHANNEL), channel)
 
 
-def _dense_visits(chain: DataFrame, states: list[str], wanted: DataFrame | None = None) -> DataFrame:
-    """Cells of the expected visits ``(I - chain) ** -1`` over ``states``, of which the first is conversion.
+def _visits(chain: DataFrame, wanted: DataFrame, block_size: int) -> DataFrame:
+    """The ``wanted`` cells of ``(I - chain) ** -1``. Every channel has a cell for conversion, even one of 0."""
+    pivots = materialize(_pivots(chain, block_size))
+    from_pivot, to_pivot = F.isnotnull("block"), F.isnotnull("other")
+    sides = lookup(lookup(chain, pivots.toDF("i", "block"), "i"), pivots.toDF("j", "other"), "j")
+    stays = pivots.selectExpr("state as i", "state as j", "0D as p", "block")
+    within = sides.where(from_pivot & to_pivot).drop("other").unionByName(stays)
+    inner = materialize(within.groupBy("block").applyInPandas(_invert, "i string, j string, p double"))
+
+    # A visit to a remaining state is counted as it is, and one to a pivot through where it next leaves the pivots.
+    rest = sides.where(~from_pivot & ~to_pivot).select("i", "j", "p")
+    ending = chain.sparkSession.range(1).select(F.lit(_CONVERSION))
+    identity = rest.where(F.col("j") == _CONVERSION).select("i").union(ending).selectExpr("i", "i as j", "1D as p")
+    onward = materialize(_product(inner, sides.where(from_pivot & ~to_pivot)).unionByName(identity))
+    if rest.isEmpty():
+        return inner.unionByName(onward).join(wanted, ["i", "j"])
+
+    inward = materialize(_product(sides.where(~from_pivot & to_pivot), inner).unionByName(identity))
+    last_legs = lookup(wanted, inward.toDF("k", "j", "p_in"), "j", how="inner")
+    first_legs = lookup(materialize(last_legs.select("i", "k").distinct()), onward.toDF("i", "h", "p_out"), "i", how="inner")
+    needed = materialize(first_legs.select("h", "k").distinct().toDF("i", "j"))
+    between = _visits(materialize(_product(sides.where(~from_pivot), onward)), needed, block_size)
 
-    Matrices are rows of ``i``, ``j`` and ``p``. Only the diagonal, the conversion column and the cells
-    ``wanted`` are returned.
+    reaching = lookup(first_legs, between.toDF("h", "k", "p"), "h", "k", how="inner").selectExpr("i", "k", "p_out * p as p")
+    through = lookup(last_legs, sum_by(reaching, "i", "k"), "i", "k", how="inner").selectExpr("i", "j", "p * p_in as p")
+    return materialize(sum_by(union_all([through, inner.join(wanted, ["i", "j"])]), "i", "j"))
+
+
+def _pivots(chain: DataFrame, block_size: int) -> DataFrame:
+    """The ``state`` and ``block`` of the channels to eliminate next, such that no step leads from block to block.
+
+    Channels fill the blocks from the least connected on, and one with a neighbour in an earlier block waits.
     """
-    spark = chain.sparkSession
-    index = F.broadcast(spark.createDataFrame(pa.table({"state": states, "place": range(len(states))})))
-
-    def translate(matrix: DataFrame, old: str, new: str) -> DataFrame:
-        for side in ("i", "j"):
-            matrix = matrix.join(index.selectExpr(f"{old} as {side}", f"{new} as new_{side}"), side)
-        return matrix.selectExpr("new_i as i", "new_j as j", "p")
-
-    def as_array(matrix: DataFrame) -> np.ndarray:
-        cells = translate(matrix, "state", "place").toArrow()
-        array = np.zeros((len(states), len(states)))
-        np.add.at(array, (cells["i"].to_numpy(), cells["j"].to_numpy()), cells["p"].to_numpy())
-        return array
-
-    is_wanted = np.eye(len(states), dtype=bool)
-    is_wanted[:, 0] = True
-    if wanted is not None:
-        is_wanted |= as_array(wanted.selectExpr("i", "j", "1D as p").distinct()) > 0
-    visits = np.linalg.inv(np.eye(len(states)) - as_array(chain))
-    rows, columns = np.nonzero(is_wanted & (visits > 0))
-    solved = spark.createDataFrame(pa.table({"i": rows, "j": columns, "p": visits[rows, columns]}))
-    return translate(solved, "place", "state")
+    links = chain.select("i", "j").union(chain.where(F.col("j") != _CONVERSION).select("j", "i"))
+    degrees = links.groupBy(F.lit(0).alias("all"), "i").agg(F.count("*").alias("degree"), F.xxhash64("i").alias("lot"))
+    ranked = Sequences(degrees, "all", ["degree", "lot", "i"]).scan(degrees, rank=earlier_sum(F.lit(1)))
+    blocks = materialize(ranked.selectExpr("i", f"rank div {block_size} as block"))
+    earliest = lookup(links, blocks.toDF("j", "other"), "j").groupBy("i").agg(F.min("other").alias("earliest"))
+    return blocks.join(earliest, "i").where("earliest is null or earliest >= block").selectExpr("i as state", "block")
+
+
+def _invert(cells: pd.DataFrame) -> pd.DataFrame:
+    """The expected visits among one block's channels before the chain leaves them."""
+    places, states = pd.factorize(pd.concat([cells["i"], cells["j"]]), sort=True)
+    matrix = np.eye(len(states))
+    np.subtract.at(matrix, tuple(places.reshape(2, -1)), cells["p"].to_numpy())
+    visits = np.linalg.inv(matrix)
+    rows, columns = np.nonzero(visits)
+    return pd.DataFrame({"i": states[rows], "j": states[columns], "p": visits[rows, columns]})
 
 
 def _prospects(visits: DataFrame) -> DataFrame:
@@ -131,41 +150,6 @@ def _prospects(visits: DataFrame) -> DataFrame:
     )
 
 
-def _prospects_with_rare_states(chain: DataFrame, states: DataFrame, core: list[str]) -> DataFrame:
-    """:func:`_prospects` of all states when they are too many for a dense matrix.
-
-    This is block inversion. Detours through the rare states are summed with sparse products in Spark and
-    folded into the chain over the ``core``, whose solution is then carried back out to the rare states.
-    """
-    chain = materialize(chain)
-    from_core, to_core = F.col("i").isin(core), F.col("j").isin(core)
-    identity = states.selectExpr("state as i", "state as j", "1D as p").where(~from_core)
-    wandering = _power_series(identity, chain.where(~from_core & ~to_core))
-    leaving = chain.where(from_core & ~to_core)
-    returning = materialize(_product(wandering, chain.where(~from_core & to_core)))
-    exits = returning.selectExpr("i as state", "j as i", "p as p_exit")
-    entries = _product(leaving, wandering).selectExpr("j as state", "i as j", "p as p_entry")
-    # A rare state comes back to itself by entering the core at i and leaving it from j.
-    loops = lookup(exits, entries, "state", how="inner")
-    folded = chain.where(from_core & to_core).unionByName(_product(leaving, returning))
-    core_visits = _dense_visits(folded, core, wanted=loops)
-
-    converting = _product(returning, core_visits.where(F.col("j") == _CONVERSION))
-    coming_back = lookup(loops, core_visits, "i", "j", how="inner").selectExpr(
-        "state as i", "state as j", "p_exit * p * p_entry as p"
-    )
-    return materialize(_prospects(union_all([core_visits, wandering, coming_back, converting])))
-
-
-def _power_series(identity: DataFrame, step: DataFrame) -> DataFrame:
-    """``I + step + step ** 2 + ...``, doubling the number of terms with each pass."""
-    series = identity
-    while not step.isEmpty():
-        series = materialize(sum_by(series.unionByName(_product(step, series)), "i", "j"))
-        step = materialize(_product(step, step).where(F.col("p") > _NEGLIGIBLE))
-    return series
-
-
 def _product(left: DataFrame, right: DataFrame) -> DataFrame:
-    terms = lookup(left.toDF("i", "k", "p_left"), right.toDF("k", "j", "p_right"), "k", how="inner")
-    return terms.groupBy("i", "j").agg(F.sum(F.expr("p_left * p_right")).alias("p"))
+    left, right = left.selectExpr("i", "j as k", "p as p_left"), right.selectExpr("i as k", "j", "p as p_right")
+    return lookup(left, right, "k", how="inner").groupBy("i", "j").agg(F.sum(F.expr("p_left * p_right")).alias("p"))

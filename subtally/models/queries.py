@@ -42,11 +42,13 @@ def feature_effect_adjusted(spark: SparkSession, source: Source) -> DataFrame:
     return effects.adjusted_feature_effects(open_warehouse(spark, source))
 
 
-def churn_prediction(spark: SparkSession, source: Source, model_path: str | None = None) -> DataFrame:
+def churn_prediction(
+    spark: SparkSession, source: Source, model_path: str | None = None, training_months: int = churn.TRAINING_MONTHS
+) -> DataFrame:
     """The risk of ending within the reporting month, for every subscription running when it began."""
     tables = open_warehouse(spark, source)
     cutoff = tables.as_of.replace(day=1) - timedelta(days=1)
-    return _backtest(churn.CHURN, replace(tables, as_of=cutoff), model_path)
+    return _backtest(churn.predictor(training_months), replace(tables, as_of=cutoff), model_path)
 
 
 def conversion_propensity(spark: SparkSession, source: Source, model_path: str | None = None) -> DataFrame:
@@ -67,7 +69,7 @@ def user_segments(spark: SparkSession, source: Source) -> DataFrame:
 def dau_forecast(spark: SparkSession, source: Source) -> DataFrame:
     """The reporting month's daily active users, as forecast when it began and as they turned out."""
     tables = open_warehouse(spark, source)
-    return forecast.forecast_daily_users(tables.activity, tables.as_of.replace(day=1), tables.as_of)
+    return forecast.forecast_daily_users(tables.active_months, tables.as_of.replace(day=1), tables.as_of)
 
 
 def _backtest(predictor: learning.Predictor, tables: Warehouse, model_path: str | None) -> DataFrame:

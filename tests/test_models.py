@@ -3,7 +3,7 @@
 import random
 from collections import Counter, defaultdict
 from dataclasses import replace
-from datetime import date
+from datetime import date, timedelta
 from itertools import pairwise
 
 import numpy as np
@@ -34,12 +34,14 @@ def removal_effects_by_removing(paths):
     moves = Counter(step for channels, converted in paths for step in pairwise([None, *channels, converted]))
     touches = Counter(state for channels, _ in paths for state in [None, *channels])
 
-    def conversion_chance(states):
-        chain = np.array([[moves[a, b] / touches[a] for b in [*states, True]] for a in states])
-        return np.linalg.solve(np.eye(len(states)) - chain[:, :-1], chain[:, -1])[0]
-
     states = list(touches)
-    effects = {c: 1 - conversion_chance([s for s in states if s != c]) / conversion_chance(states) for c in states[1:]}
+    chain = np.array([[moves[a, b] / touches[a] for b in [*states, True]] for a in states])
+
+    def conversion_chance(removed):
+        kept = [place for place, state in enumerate(states) if state != removed]
+        return np.linalg.solve(np.eye(len(kept)) - chain[np.ix_(kept, kept)], chain[kept, -1])[0]
+
+    effects = {c: 1 - conversion_chance(c) / conversion_chance(object()) for c in states[1:]}
     return [(c, touches[c], float(effect), float(effect / sum(effects.values()))) for c, effect in effects.items()]
 
 
@@ -55,18 +57,19 @@ def test_markov_attribution(spark, data):
     assert_rows(models.markov_attribution(spark, data.warehouse), expected)
 
 
-def test_channels_beyond_the_dense_matrix_get_exact_effects(spark):
+@pytest.mark.parametrize("block_channels", [100, markov.BLOCK_CHANNELS])
+def test_hundreds_of_channels_that_lead_to_each_other_get_exact_effects(spark, block_channels):
     chance = random.Random(4)
-    names = [f"c{n}" for n in range(12)]
+    names = [f"c{n}" for n in range(220)]
     paths = [
-        (chance.choices(names, [0.6**n for n in range(12)], k=chance.randint(1, 6)), chance.random() < 0.3)
-        for _ in range(300)
+        (chance.choices(names, [1 / (n + 9) for n in range(220)], k=chance.randint(1, 6)), chance.random() < 0.3)
+        for _ in range(700)
     ]
     steps = Counter(step for path, _ in paths for step in pairwise([None, *path]))
     endings = Counter(tuple([None, *path][-2:]) for path, converted in paths if converted)
     rows = [(*step, n, endings[step]) for step, n in steps.items()]
     df = frame(spark, "origin string, channel string, n_steps long, n_conversions long", rows)
-    assert_rows(markov.removal_effects(df, dense_channels=3), removal_effects_by_removing(paths))
+    assert_rows(markov.removal_effects(df, block_channels), removal_effects_by_removing(paths))
 
 
 def test_without_conversions_no_channel_has_an_effect(spark):
@@ -226,6 +229,31 @@ def test_conversion_features_see_only_the_first_week(awkward):
     assert_rows(without, with_future.collect())
 
 
+def test_value_features_see_only_the_first_two_weeks(awkward):
+    def early(rows, day):
+        return rows.join(tables.signups, "user_id").where(f"datediff({day}, signup_date) <= 13").select(*rows.columns)
+
+    tables = awkward.warehouse
+    blinded = tables.using(
+        {
+            "fact_user_activity": early(tables.activity, "activity_date"),
+            "fact_sessions": early(tables.fact_sessions.drop("region"), "session_date"),
+            "fact_invoices": early(tables.fact_invoices, "invoice_date"),
+            "dim_users": tables.dim_users.drop("channel", "medium", "campaign"),
+        }
+    )
+    with_future, without = (newcomers.VALUE.examples(t).drop("actual_revenue", "revenue") for t in (tables, blinded))
+    assert_rows(without, with_future.collect())
+
+
+def test_the_churn_training_window_is_a_setting_and_by_default_covers_all_history(sample):
+    def oldest(predictor):
+        return predictor.examples(sample.warehouse).agg(F.max("months_ago")).first()[0]
+
+    [(n_months,)] = sample.expected("live_subscriptions").aggregate("count(DISTINCT month)").fetchall()
+    assert (oldest(churn.predictor()), oldest(churn.predictor(3))) == (n_months - 1, 3)
+
+
 def test_segments_are_compact(spark, sample):
     users = models.user_segments(spark, sample.warehouse)
     counts = ", ".join(
@@ -253,6 +281,16 @@ def test_the_forecast_is_close_and_blind_to_the_month_it_predicts(spark, sample)
     assert_rows(models.dau_forecast(spark, blinded), [(row.day, row.forecast, 0) for row in days])
 
 
+@pytest.mark.parametrize("strays", [[], [date(1, 1, 1), date(1970, 1, 1), date(1970, 1, 2)]], ids=["clean", "strays"])
+@pytest.mark.parametrize("n_days", [3, 20, 53, 59, 600])
+def test_a_steady_business_gets_a_steady_forecast_however_young_it_is(spark, empty, n_days, strays):
+    days = [date(2025, 8, 31) - timedelta(days=age) for age in range(n_days)]
+    rows = [(user, day, 1) for day in days for user in range(20)] + [(1, day, 1) for day in strays]
+    activity = frame(spark, "user_id long, activity_date date, n_events long", rows)
+    forecast = models.dau_forecast(spark, empty.warehouse.using({"fact_user_activity": activity})).collect()
+    assert [row.forecast for row in forecast] == pytest.approx([20] * 30)
+
+
 @pytest.mark.parametrize("name", [name for name, query in QUERIES.items() if query.__module__ == models.__name__])
 def test_models_run_on_empty_tables(spark, empty, name):
     rows = QUERIES[name](spark, empty.warehouse).collect()
