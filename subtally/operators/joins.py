@@ -1,7 +1,11 @@
 """Joins that neither multiply rows nor pile a busy key onto one task."""
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 from subtally.operators.sequences import chunk_rows
 
@@ -12,6 +16,8 @@ _SALTS = 1000
 # Beyond this many shuffle partitions Spark reports only average block sizes unless told otherwise.
 _MAX_EXACTLY_SIZED_PARTITIONS = 2000
 
+_MAX_BROADCAST_KEYS = 2_000_000
+
 
 def lookup(
     facts: DataFrame, dimension: DataFrame, *keys: str, how: str = "left", condition: Column | None = None
@@ -57,6 +63,23 @@ def _salted(facts: DataFrame, dimension: DataFrame, key: str) -> tuple[DataFrame
     return facts.withColumn("_salt", own_salt), dimension.withColumn("_salt", every_salt)
 
 
+def with_keys_of(table: DataFrame, batch: DataFrame, key: str) -> DataFrame:
+    """The rows of a large ``table`` whose ``key`` occurs in a small ``batch``.
+
+    The stretches that the batch's ids lie in are pushed into the scan, which skips the Parquet pages outside them. They
+    narrow towards the highest id, where new ones cluster. Up to two million ids are broadcast, and more are shuffled.
+    """
+    keys = batch.select(key).where(F.isnotnull(key))
+    n_keys, highest = keys.agg(F.count("*"), F.max(key)).first()
+    if n_keys and isinstance(keys.schema[key].dataType, IntegralType):
+        age = F.floor(F.log2(highest - F.col(key).cast("double") + 1) / 2)
+        stretches = keys.groupBy(age).agg(F.min(key), F.max(key)).collect()
+        table = table.where(reduce(or_, (F.col(key).between(low, high) for _, low, high in stretches)))
+    if n_keys <= _MAX_BROADCAST_KEYS:
+        return table.join(F.broadcast(keys.toDF("_key")), F.col(key) == F.col("_key"), "semi")
+    return lookup(table, keys.distinct(), key, how="semi")
+
+
 def with_totals(df: DataFrame, source: DataFrame, **aggregates: Column) -> DataFrame:
     """``df`` with ``aggregates`` of the whole of ``source`` as extra columns.
 

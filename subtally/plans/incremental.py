@@ -1,15 +1,17 @@
 """Keep stored tables current by merging in new raw rows, instead of rebuilding them.
 
-Each merge takes an :class:`~subtally.sources.batch_store.Update` and one batch of raw rows, and reads and
-rewrites only the partitions that the batch touches. No merge depends on the order in which rows arrive, so
-the outcome equals a rebuild wherever the batches are cut.
+Each merge takes an :class:`~subtally.sources.batch_store.Update` and one batch of raw rows, and writes only what
+that batch adds. No merge depends on the order in which rows arrive, so the outcome equals a rebuild wherever the
+batches are cut.
 
-Batches can be handed over one by one (:func:`merge_through`), cut from a backlog (:func:`catch_up`), or
+Batches can be handed over one by one (:func:`merge_through`), found in a growing raw table (:func:`catch_up`), or
 picked up as their files land (:func:`subtally.streaming.runner.into_store`).
 """
 
 from collections.abc import Callable
 from datetime import datetime
+from functools import reduce
+from operator import or_
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -18,15 +20,18 @@ from pyspark.sql.types import IntegralType
 
 from subtally.functions.dates import moment, month_start
 from subtally.layers import marts, staging
-from subtally.sources.batch_store import BatchStore, Change, Update
-from subtally.sources.files import SharedPath
-from subtally.sources.schemas import LOADED_AT
-from subtally.sources.scratch import scratch_folder
+from subtally.operators.joins import lookup
+from subtally.sources.batch_store import BatchStore, Rule, Update
+from subtally.sources.files import SharedPath, file_of_row, input_files
+from subtally.sources.schemas import INGEST_SEQ, LOADED_AT
+from subtally.sources.scratch import materialize, scratch_folder
 
 SESSIONS_TABLE = "stg_sessions"
 INVOICES_TABLE = "current_invoices"
 UNIDENTIFIED_INVOICES_TABLE = "invoices_without_id"
 ACTIVITY_TABLE = "fact_user_activity"
+UNDATED_TABLE = "undated_rows"
+DELIVERIES_TABLE = "merged_deliveries"
 
 # Tables keyed by id are partitioned into buckets that take turns at runs of consecutive ids. The defaults suit
 # a billion ids; raise them so that their product exceeds the ids expected. A store keeps those it began with.
@@ -55,47 +60,82 @@ def id_bucket(update: Update, rows: DataFrame, key: str) -> Column:
     return F.pmod(F.expr(f"{key} div {ids_per_run}") if is_numbered else F.xxhash64(key), n_buckets)
 
 
-def merge_sessions(update: Update, raw_sessions: DataFrame) -> Change:
+def add_by_id(update: Update, name: str, rows: DataFrame, key: str, keep: str) -> DataFrame:
+    """Add ``rows`` to a table with one row per ``key``, the ``first`` or ``last`` exported. Returns the batch's own."""
+    return update.add(name, rows, Rule([key], keep), id_bucket(update, rows, key))
+
+
+def add_activity(update: Update, stg_events: DataFrame) -> None:
+    """Count staged events into the activity mart, which is stored by month."""
+    rule = Rule(["user_id", "activity_date", "event_name"], "sum")
+    update.add(ACTIVITY_TABLE, marts.dated_events(stg_events), rule, month_start("activity_date"))
+
+
+def stage_batch(update: Update, table: staging.StagedTable, raw: DataFrame, days_only: bool = False) -> DataFrame:
+    """``raw`` staged with the store's date formats. Rows that lack a date are also kept raw, for :func:`backfill`."""
+    readings = table.coercions(raw, update.date_formats, days_only=True)
+    update.append(UNDATED_TABLE, raw.where(reduce(or_, (readings[name].isNull() for name in table.dates))))
+    return table.stage(raw, update.date_formats, days_only)
+
+
+def merge_sessions(update: Update, raw_sessions: DataFrame) -> None:
     """Stage a batch of sessions. A late row replaces the stored one only if it was exported earlier."""
-    rows = raw_sessions.withColumns(staging.SESSIONS.coercions(raw_sessions))
-    return update.merge(SESSIONS_TABLE, rows, staging.SESSIONS.deduplicate, id_bucket(update, rows, "session_id"))
+    add_by_id(update, SESSIONS_TABLE, stage_batch(update, staging.SESSIONS, raw_sessions), "session_id", "first")
 
 
-def merge_invoices(update: Update, raw_invoices: DataFrame) -> Change:
+def merge_invoices(update: Update, raw_invoices: DataFrame) -> None:
     """Upsert a batch of invoice states; a late old state never undoes a newer one. Rows without id are set aside."""
-    rows = staging.INVOICES.stage(raw_invoices)
-    update.append(UNIDENTIFIED_INVOICES_TABLE, rows.where("invoice_id is null"))
-    return update.merge(
-        INVOICES_TABLE,
-        rows.where("invoice_id is not null"),
-        lambda states: marts.current_rows(states, "invoice_id"),
-        id_bucket(update, rows, "invoice_id"),
-    )
+    rows = stage_batch(update, staging.INVOICES, raw_invoices)
+    update.add(UNIDENTIFIED_INVOICES_TABLE, rows.where("invoice_id is null"), Rule([INGEST_SEQ], "first"))
+    add_by_id(update, INVOICES_TABLE, rows.where("invoice_id is not null"), "invoice_id", "last")
 
 
-def merge_activity(update: Update, raw_events: DataFrame) -> Change:
-    """Add a batch of events to the activity mart, which is stored by month. Late events correct their own."""
-    events = marts.dated_events(staging.EVENTS.stage(raw_events, days_only=True))
-    return update.merge(ACTIVITY_TABLE, events, marts.fact_user_activity, month_start("activity_date"))
+def merge_activity(update: Update, raw_events: DataFrame) -> None:
+    """Add a batch of events to the activity mart. Late events correct their own month."""
+    add_activity(update, stage_batch(update, staging.EVENTS, raw_events, days_only=True))
 
 
-def merge_through(store: BatchStore, raw: DataFrame, merge: Merge, loaded_through: datetime) -> bool:
-    """Merge the rows of ``raw`` loaded after the store's last batch and up to ``loaded_through`` as one batch.
+def backfill(store: BatchStore, merge: Merge) -> bool:
+    """Bring a store that was filled with fewer date formats up to those it is opened with now.
 
-    ``raw`` is usually just the newest delivery, and must hold every row of that range. The store remembers
-    the time, so delivering the batch again does nothing and returns False.
+    Only the rows that lacked a date are merged again, and progress is kept. Returns False if there was nothing to do.
     """
-    batch = _pending(store, raw).where(F.col(LOADED_AT) <= moment(loaded_through))
-    return store.apply(loaded_through.isoformat(timespec="microseconds"), lambda update: merge(update, batch))
+
+    def repair(update: Update) -> None:
+        if UNDATED_TABLE not in update.tables:
+            raise ValueError(f"{store.root} keeps no undated rows; fill a new store with the new formats")
+        merge(update, update.drop(UNDATED_TABLE))
+
+    return store.adopt_date_formats(repair)
+
+
+def merge_through(store: BatchStore, raw: DataFrame, merge: Merge, loaded_through: datetime = datetime.max) -> bool:
+    """Merge, as one batch, the rows of ``raw`` that the store has not seen and that were loaded by ``loaded_through``.
+
+    ``raw`` is usually just the newest delivery. Handing it over again does nothing and returns False.
+    """
+    backlog = _Backlog(store, raw, is_whole_table=False)
+    if not backlog.has_work(loaded_through):
+        return False
+    backlog.commit(backlog.rows().where(F.col(LOADED_AT) <= moment(loaded_through)), merge, loaded_through)
+    return True
 
 
 def catch_up(store: BatchStore, raw: DataFrame, merge: Merge, n_batches: int = 1) -> None:
-    """Merge all rows of a whole raw table that the store has not seen, in ``n_batches`` steps.
+    """Merge all rows of a whole raw table that the store has not seen, in ``n_batches`` ranges of load time.
 
-    Every batch is committed on its own, so after a stop the same call carries on where it left off.
+    Only new files are read, whatever their load times. Every batch is committed on its own, so after a stop the same
+    call carries on where it left off. Raises if the table was replaced, as its rows would then count twice.
     """
-    for batch in split_by_load_time(_pending(store, raw), n_batches):
-        merge_through(store, store.spark.read.schema(raw.schema).parquet(batch.folder), merge, batch.loaded_through)
+    backlog = _Backlog(store, raw, is_whole_table=True)
+    if not backlog.has_work(datetime.max):
+        return
+    if n_batches == 1:
+        backlog.commit(backlog.rows(), merge, datetime.max)
+        return
+    *earlier, last = split_by_load_time(backlog.rows(), n_batches)
+    for batch in (*earlier, last._replace(loaded_through=datetime.max)):
+        backlog.commit(store.spark.read.schema(raw.schema).parquet(batch.folder), merge, batch.loaded_through)
 
 
 def split_by_load_time(raw: DataFrame, n_batches: int) -> list[Batch]:
@@ -121,6 +161,55 @@ def split_by_load_time(raw: DataFrame, n_batches: int) -> list[Batch]:
     return batches
 
 
-def _pending(store: BatchStore, raw: DataFrame) -> DataFrame:
-    done = store.position
-    return raw.where(F.col(LOADED_AT) > moment(datetime.fromisoformat(done))) if isinstance(done, str) else raw
+class _Backlog:
+    """The deliveries of a raw table that a store has not merged in full.
+
+    A delivery is a file. In a table without files it is the rows of one load time, which takes a scan to find.
+    """
+
+    def __init__(self, store: BatchStore, raw: DataFrame, is_whole_table: bool):
+        self._store, self._raw = store, raw
+        files = input_files(raw)
+        self._has_files = files is not None
+        if files is None:
+            files = raw.groupBy(F.col(LOADED_AT).cast("string")).agg(F.count("*").cast("string"))
+        present = files.toDF("delivery", "stamp")
+        seen = store.snapshot().stored(DELIVERIES_TABLE, like=present.withColumn("through", moment(datetime.min)))
+        is_changed = F.expr("seen_stamp is not null and not stamp <=> seen_stamp")
+        self._pending = materialize(
+            present.join(seen.toDF("delivery", "seen_stamp", "through"), "delivery", "full" if is_whole_table else "left")
+            .where(is_changed | ~F.col("through").eqNullSafe(moment(datetime.max)))
+        )
+        if changed := self._pending.where(is_changed).first():
+            raise ValueError(
+                f"the delivery {changed.delivery} was changed or removed after {store.root} merged it; "
+                "load further exports by appending, or merge into a new store"
+            )
+
+    def has_work(self, loaded_through: datetime) -> bool:
+        """Whether a delivery is not merged up to ``loaded_through``, or the store has yet to create its tables."""
+        behind = self._pending.where(F.isnull("through") | (F.col("through") < moment(loaded_through)))
+        return self._store.position is None or not behind.isEmpty()
+
+    def rows(self) -> DataFrame:
+        """The rows that are still to be merged."""
+        if not self._has_files:
+            due = self._pending.selectExpr(f"cast(delivery as timestamp_ntz) as {LOADED_AT}", "through")
+            return lookup(self._raw, due.where(f"through is null or through < {LOADED_AT}"), LOADED_AT, how="semi")
+        in_pending_file = is_due = F.lit(False)
+        for through, files in self._pending.groupBy("through").agg(F.collect_list("delivery")).collect():
+            is_listed = file_of_row().isin(files)
+            in_pending_file |= is_listed
+            is_due |= is_listed & (F.col(LOADED_AT) > moment(through)) if through else is_listed
+        # The first condition names files alone, so Spark opens no others.
+        return self._raw.where(in_pending_file & is_due)
+
+    def commit(self, rows: DataFrame, merge: Merge, loaded_through: datetime) -> None:
+        """Merge ``rows`` and record with them that all pending deliveries are done up to ``loaded_through``."""
+
+        def change(update: Update) -> None:
+            merge(update, rows)
+            done = self._pending.select("delivery", "stamp", moment(loaded_through).alias("through"))
+            update.add(DELIVERIES_TABLE, done, Rule(["delivery", "stamp"], "max"))
+
+        self._store.apply_next(change)

@@ -1,8 +1,8 @@
 """Parquet tables that are kept up to date one batch at a time, exactly once.
 
-A batch writes new copies of the partitions that it changes and then one small commit file listing the
-current folder of every partition. Until that file exists readers see the state before the batch, so a stop
-at any point leaves all tables usable and consistent with each other::
+A batch writes new folders and then one small commit file listing the current folders of every partition. Until
+that file exists readers see the state before the batch, so a stop at any point leaves all tables usable and
+consistent with each other::
 
     <root>/commits/0000000007.json
     <root>/<table>/version=7/part=2025-09-01/*.parquet
@@ -11,14 +11,17 @@ A store has one writer at a time and deletes nothing; see :meth:`BatchStore.supe
 """
 
 import json
-from collections.abc import Callable, Collection
+from collections.abc import Callable, Collection, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from subtally.functions.columns import named
+from subtally.operators.dedup import keep_first
 from subtally.sources.files import SharedPath
+from subtally.sources.schemas import INGEST_SEQ
 from subtally.sources.stores import clustered
 
 Position = int | str
@@ -29,13 +32,29 @@ NULL_PARTITION = "none"
 _PART = "part"
 _WHOLE_TABLE = "all"
 
+# This many folders of a partition that hold equally many batches are compacted into one, so a row is written
+# again only a logarithmic number of times.
+_FOLDERS_PER_COMPACTION = 8
 
-class Change(NamedTuple):
-    """The partitions that a merge touched, as they were and as they are now."""
 
-    partitions: Collection[str]
-    before: DataFrame
-    after: DataFrame
+class Rule(NamedTuple):
+    """How the rows with equal ``keys`` make one.
+
+    ``method`` is ``first`` or ``last`` for the whole row by ``ingest_seq``, or else the name of the aggregate for all
+    other columns. Of two readings of the same row, that with fewer nulls counts.
+    """
+
+    keys: Sequence[str]
+    method: str
+
+    def resolve(self, rows: DataFrame) -> DataFrame:
+        """One row per key."""
+        if self.method in ("first", "last"):
+            n_nulls = F.array_size(F.array_remove(F.array(*(named(name).isNull() for name in rows.columns)), False))
+            return keep_first(rows, self.keys, [(F.asc if self.method == "first" else F.desc)(INGEST_SEQ), n_nulls])
+        others = (field for field in rows.schema if field.name not in self.keys)
+        totals = (F.call_function(self.method, field.name).cast(field.dataType).alias(field.name) for field in others)
+        return rows.groupBy(*self.keys).agg(*totals).select(*rows.columns)
 
 
 class Snapshot:
@@ -47,27 +66,48 @@ class Snapshot:
         self.version: int = commit["version"]
         self.tables: dict[str, dict] = commit["tables"]
         self.settings: dict[str, str] = commit["settings"]
+        self.date_formats: Sequence[str] = commit["date_formats"]
 
     def read(self, name: str, partitions: Collection[str] | None = None) -> DataFrame:
         """The table, or only the given partitions of it."""
         entry = self.tables[name]
-        schema = StructType.fromJson(entry["schema"])
         if "partitions" not in entry:
-            rows = self.spark.read.schema(schema.add("version", "long")).parquet(f"{self.root}/{name}")
-            return rows.where(F.col("version") <= self.version).drop("version")
-        folders = self.folders(name, partitions)
-        if not folders:
-            return self.spark.range(0).select(*(F.lit(None).cast(f.dataType).alias(f.name) for f in schema))
-        return self.spark.read.schema(schema).parquet(*folders, recursiveFileLookup=True)
+            schema = StructType.fromJson(entry["schema"]).add("version", "long")
+            rows = self.spark.read.schema(schema).parquet(f"{self.root}/{name}")
+            return rows.where(F.col("version").between(entry["since"], self.version)).drop("version")
+        wanted = entry["partitions"].keys() & (entry["partitions"] if partitions is None else partitions)
+        layered = {label for label in wanted if len(entry["partitions"][label]) > 1}
+        rows = self._scan(name, self.folders(name, wanted - layered))
+        return rows.union(Rule(*entry["rule"]).resolve(self._scan(name, self.folders(name, layered)))) if layered else rows
+
+    def stored(self, name: str, like: DataFrame, partitions: Collection[str] | None = None) -> DataFrame:
+        """As :meth:`read`, but a table that does not exist yet reads as no rows of ``like``."""
+        return self.read(name, partitions) if name in self.tables else self._no_rows(like.schema)
+
+    def unresolved(self, name: str, like: DataFrame, partitions: Collection[str]) -> DataFrame:
+        """As :meth:`stored`, but before the table's rule is applied, for picking out a few keys first."""
+        return self._scan(name, self.folders(name, partitions)) if name in self.tables else self._no_rows(like.schema)
 
     def folders(self, name: str, partitions: Collection[str] | None = None) -> list[str]:
         """Where the table's partitions, or the given ones, are stored."""
         return [
-            f"{self.root}/{name}/version={version}/{_PART}={partition}"
-            for partition, version in self.tables[name]["partitions"].items()
-            if partitions is None or partition in partitions
+            self._folder(name, version, label)
+            for label, layers in self.tables[name]["partitions"].items()
+            if partitions is None or label in partitions
+            for version, _ in layers
         ]
 
+    def _folder(self, name: str, version: int | str, label: str | None = None) -> str:
+        return f"{self.root}/{name}/version={version}" + (f"/{_PART}={label}" if label else "")
+
+    def _scan(self, name: str, folders: Sequence[str]) -> DataFrame:
+        schema = StructType.fromJson(self.tables[name]["schema"])
+        reader = self.spark.read.schema(schema)
+        return reader.parquet(*folders, recursiveFileLookup=True) if folders else self._no_rows(schema)
+
+    def _no_rows(self, schema: StructType) -> DataFrame:
+        return self.spark.range(1).select(*(F.lit(None).cast(f.dataType).alias(f.name) for f in schema)).limit(0)
+
 
 class Update(Snapshot):
     """The next version of a store while a batch builds it. Each table can be written once per batch.
@@ -80,28 +120,21 @@ class Update(Snapshot):
         """The session setting ``key`` as it was when this store first used it, for what shapes its layout."""
         return self.settings.setdefault(key, self.spark.conf.get(key, default))
 
-    def stored(self, name: str, like: DataFrame, partitions: Collection[str] | None = None) -> DataFrame:
-        """As :meth:`read`, but a table that does not exist yet reads as no rows of ``like``."""
-        return self.read(name, partitions) if name in self.tables else like.limit(0)
+    def add(self, name: str, rows: DataFrame, rule: Rule, partition: Column | None = None) -> DataFrame:
+        """Store ``rows`` beside the table's earlier ones, with which ``rule`` combines them when they are read.
 
-    def merge(
-        self,
-        name: str,
-        rows: DataFrame,
-        combine: Callable[[DataFrame], DataFrame],
-        partition: Column | None = None,
-        touched: Collection[str] | None = None,
-    ) -> Change:
-        """Replace the partitions that ``rows`` fall in with ``combine`` of their stored rows and ``rows``.
-
-        Other partitions are neither read nor written. Passing ``touched`` saves the pass over ``rows`` that
-        finds them.
+        Apart from an occasional compaction, nothing stored is read or rewritten. Returns the batch's rows as written.
         """
-        if touched is None:
-            touched = partitions_of(rows, partition)
-        before = self.stored(name, rows, touched)
-        self.replace(name, combine(before.unionByName(rows)), partition, touched)
-        return Change(touched, before, self.read(name, touched))
+        written = self._write(name, self.version, rule.resolve(rows), partition, rule.keys)
+        layers = self._describe(name, rows, partitions={}, rule=rule)["partitions"]
+        self._compact(name, {label: layers.setdefault(label, []) for label in written}, rule, partition)
+        for label in written:
+            layers[label].append([self.version, 1])
+        return self._scan(name, [self._folder(name, self.version, label) for label in written])
+
+    def merge(self, name: str, rows: DataFrame, combine: Callable[[DataFrame], DataFrame]) -> None:
+        """Replace a table of bounded size with ``combine`` of its stored rows and ``rows``."""
+        self.replace(name, combine(self.stored(name, rows).unionByName(rows)))
 
     def replace(
         self,
@@ -111,41 +144,74 @@ class Update(Snapshot):
         replaced: Collection[str] = (_WHOLE_TABLE,),
     ) -> None:
         """Make ``rows`` the content of an unpartitioned table, or of the partitions ``replaced``."""
-        folder = self._folder(name)
-        labelled = rows.withColumn(_PART, _label(partition))
-        if partition is not None:
-            labelled = clustered(labelled, [_PART])
-        writer = labelled.write.option("partitionOverwriteMode", "static")
-        writer.parquet(folder, mode="overwrite", partitionBy=_PART)
-
-        children = SharedPath(self.spark, folder).children()
-        written = {child.partition("=")[2] for child in children if child.startswith(f"{_PART}=")}
-        if strays := written - set(replaced):
+        written = self._write(name, self.version, rows, partition)
+        if strays := set(written) - set(replaced):
             raise ValueError(f"rows of {name} fall outside the replaced partitions: {sorted(strays)}")
         earlier = self.tables.get(name, {}).get("partitions", {})
-        kept = {label: version for label, version in earlier.items() if label not in replaced}
+        kept = {label: layers for label, layers in earlier.items() if label not in replaced}
         self.tables[name] = {
             "schema": rows.schema.jsonValue(),
-            "partitions": kept | dict.fromkeys(sorted(written), self.version),
+            "partitions": kept | {label: [[self.version, 1]] for label in written},
         }
 
     def append(self, name: str, rows: DataFrame) -> DataFrame:
         """Add ``rows`` to an append-only table and return them as written."""
-        folder = self._folder(name)
+        self._describe(name, rows, since=self.version)
+        folder = self._folder(name, self.version)
         rows.write.parquet(folder, mode="overwrite")
-        self.tables[name] = {"schema": rows.schema.jsonValue()}
         return self.spark.read.schema(rows.schema).parquet(folder)
 
-    def _folder(self, name: str) -> str:
-        return f"{self.root}/{name}/version={self.version}"
+    def drop(self, name: str) -> DataFrame:
+        """Start the table afresh and return what it held. Its files stay, for earlier snapshots."""
+        rows = self.read(name)
+        del self.tables[name]
+        return rows
+
+    def _write(
+        self, name: str, version: int | str, rows: DataFrame, partition: Column | None, order: Sequence[str] = ()
+    ) -> list[str]:
+        """Write a folder per partition and return their labels. Sorting lets later searches for keys skip most pages."""
+        folder = self._folder(name, version)
+        labelled = rows.withColumn(_PART, _label(partition))
+        if partition is not None:
+            labelled = clustered(labelled, [_PART]).sortWithinPartitions(_PART, *order)
+        writer = labelled.write.option("partitionOverwriteMode", "static")
+        writer.parquet(folder, mode="overwrite", partitionBy=_PART)
+        children = SharedPath(self.spark, folder).children()
+        return [child.partition("=")[2] for child in children if child.startswith(f"{_PART}=")]
+
+    def _describe(self, name: str, rows: DataFrame, **layout: object) -> dict:
+        """The table's entry, whose schema now also has any new columns of ``rows``."""
+        entry = self.tables.setdefault(name, {"schema": rows.schema.jsonValue(), **layout})
+        fields = {field.name: field for field in StructType.fromJson(entry["schema"])}
+        for field in rows.schema:
+            if (known := fields.setdefault(field.name, field).dataType) != field.dataType:
+                raise ValueError(f"{name} stores {field.name} as {known.simpleString()}, not {field.dataType.simpleString()}")
+        entry["schema"] = StructType(list(fields.values())).jsonValue()
+        return entry
+
+    def _compact(self, name: str, layers: dict[str, list], rule: Rule, partition: Column | None) -> None:
+        """Where the newest folders of a partition hold equally many batches, make them one."""
+        due = {label: own[-count:] for label, own in layers.items() if (count := _n_to_compact(own))}
+        if due:
+            folders = [self._folder(name, version, label) for label, own in due.items() for version, _ in own]
+            version = f"{self.version}-compacted"
+            self._write(name, version, rule.resolve(self._scan(name, folders)), partition, rule.keys)
+            for label, own in due.items():
+                layers[label][-len(own) :] = [[version, sum(n_batches for _, n_batches in own)]]
 
 
 class BatchStore:
-    """A folder of tables that change together, with a record of the batches applied to them."""
+    """A folder of tables that change together, with a record of the batches applied to them.
 
-    def __init__(self, spark: SparkSession, root: str):
+    Every job that fills it reads dates with ``date_formats`` besides ``yyyy-M-d``. The store remembers them and
+    takes no batch with others, until :meth:`adopt_date_formats` has repaired what it holds.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, date_formats: Sequence[str] = ()):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.date_formats = list(date_formats)
         self._commits = SharedPath(spark, f"{self.root}/commits")
         self._version = 0
 
@@ -165,7 +231,7 @@ class BatchStore:
     def apply(self, position: Position, change: Callable[[Update], object]) -> bool:
         """Run ``change`` and commit what it wrote, unless the batch is done already. Says whether it ran.
 
-        Positions rise from batch to batch: a micro-batch number, say, or the end of a range of load times.
+        Positions rise from batch to batch, as the numbers of micro-batches do.
         """
         commit = self._last_commit()
         if (done := commit["position"]) is not None:
@@ -173,9 +239,23 @@ class BatchStore:
                 raise ValueError(f"{self.root} is fed by another kind of job: its last batch was {done!r}")
             if position <= done:
                 return False
-        commit |= {"version": commit["version"] + 1, "position": position}
-        change(Update(self.spark, self.root, commit))
-        self._commit_file(commit["version"]).create_text(json.dumps(commit))
+        if commit["date_formats"] != self.date_formats:
+            raise ValueError(f"{self.root} was filled with the date formats {commit['date_formats']}; backfill it first")
+        self._commit(commit | {"position": position}, change)
+        return True
+
+    def apply_next(self, change: Callable[[Update], object]) -> None:
+        """Run ``change`` and commit it, for jobs that keep their progress in a table of the store."""
+        self.apply(f"batch {self._last_commit()['version'] + 1:010d}", change)
+
+    def adopt_date_formats(self, repair: Callable[[Update], object]) -> bool:
+        """If the store is opened with further date formats, commit them along with ``repair``. Says whether it ran."""
+        commit = self._last_commit()
+        if (earlier := commit["date_formats"]) == self.date_formats:
+            return False
+        if self.date_formats[: len(earlier)] != earlier:
+            raise ValueError(f"date formats can only be added after those that {self.root} has: {earlier}")
+        self._commit(commit | {"date_formats": self.date_formats}, repair)
         return True
 
     def superseded_folders(self) -> list[str]:
@@ -186,11 +266,16 @@ class BatchStore:
             in_use = set(current.folders(name))
             table = SharedPath(self.spark, f"{self.root}/{name}")
             for version in table.children():
-                if int(version.partition("=")[2]) <= current.version:
+                if int(version.partition("=")[2].removesuffix("-compacted")) <= current.version:
                     parts = (part for part in (table / version).children() if part.startswith(f"{_PART}="))
                     superseded += sorted({f"{table}/{version}/{part}" for part in parts} - in_use)
         return superseded
 
+    def _commit(self, commit: dict, change: Callable[[Update], object]) -> None:
+        commit["version"] += 1
+        change(Update(self.spark, self.root, commit))
+        self._commit_file(commit["version"]).create_text(json.dumps(commit))
+
     def _last_commit(self) -> dict:
         # Commits are numbered without gaps, so the last is found in strides, without listing them all.
         stride = 1
@@ -201,13 +286,21 @@ class BatchStore:
             else:
                 stride //= 2
         if not self._version:
-            return {"version": 0, "position": None, "tables": {}, "settings": {}}
+            return {"version": 0, "position": None, "tables": {}, "settings": {}, "date_formats": self.date_formats}
         return json.loads(self._commit_file(self._version).read_text())
 
     def _commit_file(self, version: int) -> SharedPath:
         return self._commits / f"{version:010d}.json"
 
 
+def _n_to_compact(layers: Sequence[Sequence]) -> int:
+    """How many of a partition's newest folders are due. As in counting, one carry may cause the next."""
+    sizes = [n_batches for _, n_batches in layers]
+    while sizes and sizes[-_FOLDERS_PER_COMPACTION:] == sizes[-1:] * _FOLDERS_PER_COMPACTION:
+        sizes[-_FOLDERS_PER_COMPACTION:] = [sizes[-1] * _FOLDERS_PER_COMPACTION]
+    return len(layers) - len(sizes) + 1 if len(sizes) < len(layers) else 0
+
+
 def partitions_of(rows: DataFrame, partition: Column | None) -> set[str]:
     """The labels of the partitions that ``rows`` fall in."""
     if partition is None:

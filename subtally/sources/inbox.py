@@ -3,18 +3,35 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader
 
+from subtally.sources.files import SharedPath
 from subtally.sources.schemas import RawTable
 
-# By default Spark skips a file that is a week older than the newest one, as a late file moved into place can be.
-_ANY_FILE_AGE = "36500d"
+DEFAULT_FILES_PER_BATCH = 1000
 
+# Spark would skip a file that is a week older than the newest one, as a late file moved into place can be.
+ANY_FILE_AGE_DAYS = 36_500
 
-def inbox_reader(spark: SparkSession, max_files_per_batch: int | None = None) -> DataStreamReader:
-    """A reader that takes every file in a folder and its subfolders exactly once, however old it is."""
-    reader = spark.readStream.options(recursiveFileLookup=True, maxFileAge=_ANY_FILE_AGE)
-    return reader.option("maxFilesPerTrigger", max_files_per_batch) if max_files_per_batch else reader
 
+def inbox_reader(
+    spark: SparkSession, max_files_per_batch: int = DEFAULT_FILES_PER_BATCH, remember_days: int = ANY_FILE_AGE_DAYS
+) -> DataStreamReader:
+    """A reader that takes every file in a folder and its subfolders exactly once.
 
-def watch_table(spark: SparkSession, table: RawTable, folder: str, max_files_per_batch: int | None = None) -> DataFrame:
-    """A stream of the raw table's Parquet files as they land under ``folder``, with its declared schema."""
-    return inbox_reader(spark, max_files_per_batch).schema(table.schema).parquet(folder)
+    The driver remembers the files of the last ``remember_days`` by modification time and ignores older ones. Lower it
+    for a stream that runs for good. That skips no late file if files carry the time at which they land, as those in an
+    object store and those put in place by :func:`deliver` do.
+    """
+    limits = {"maxFileAge": f"{remember_days}d", "maxFilesPerTrigger": max_files_per_batch}
+    return spark.readStream.options(recursiveFileLookup=True, **limits)
+
+
+def watch_table(spark: SparkSession, table: RawTable, folder: str, **limits: int) -> DataFrame:
+    """A stream of the raw table's Parquet files as they land under ``folder``; see :func:`inbox_reader`."""
+    return inbox_reader(spark, **limits).schema(table.schema).parquet(folder)
+
+
+def deliver(spark: SparkSession, file: str, folder: str) -> None:
+    """Move a finished file into a watched folder, marked with the time of its arrival however old it is."""
+    source = SharedPath(spark, file)
+    source.touch()
+    source.move_to(SharedPath(spark, folder) / file.rpartition("/")[2])

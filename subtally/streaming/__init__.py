@@ -3,7 +3,7 @@
 Rows arrive weeks late, and some carry dates from wrong clocks. A watermark would drop the former, and one of
 the latter would push it past all honest rows, so these jobs use none. They keep their state in partitioned
 tables of a :class:`~subtally.sources.batch_store.BatchStore` instead of the executors' state stores, and each
-micro-batch rewrites only the partitions that it touches.
+micro-batch reads and writes only in the partitions that it touches.
 
 Every job takes streaming DataFrames and a store and returns a ``DataStreamWriter``; the caller chooses the
 trigger and starts it.

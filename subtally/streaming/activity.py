@@ -4,28 +4,31 @@ from collections.abc import Iterable
 from datetime import date, timedelta
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from subtally.functions.dates import month_start, months_apart, steps_through
+from subtally.functions.dates import month_start
 from subtally.functions.daysets import has_day, only_day
 from subtally.functions.numbers import ratio
 from subtally.layers import marts, staging
-from subtally.metrics.retention import retention_outcomes
 from subtally.operators.intervals import merge_close_spans
+from subtally.operators.joins import with_keys_of
 from subtally.operators.reshape import sum_by, union_all
-from subtally.plans.incremental import id_bucket
-from subtally.sources.batch_store import NULL_PARTITION, BatchStore, Change, Update, partitions_of
+from subtally.plans.incremental import add_by_id, id_bucket
+from subtally.sources.batch_store import BatchStore, Rule, Snapshot, Update, partitions_of
 from subtally.sources.schemas import INGEST_SEQ
 from subtally.streaming.runner import into_store
 
 ACTIVE_DAYS_TABLE = "active_days"
 DAILY_USERS_TABLE = "daily_active_users"
-SIGNUP_ROWS_TABLE = "signup_rows"
 SIGNUPS_TABLE = "signups"
+COHORTS_TABLE = "cohort_members"
 RETENTION_TABLE = "signup_day_retention"
 SPELLS_TABLE = "activity_spells"
+SPELL_MONTHS_TABLE = "spell_months"
+
+_DAY_SETS = Rule(["user_id", "month"], "bit_or")
 
 # Active days at most this far apart belong to one spell.
 SPELL_GAP_DAYS = 7
@@ -35,7 +38,7 @@ def track_daily_users(raw_events: DataFrame, store: BatchStore) -> DataStreamWri
     """Keep the exact distinct users and the events of every day, correcting past days when events come late."""
 
     def apply(update: Update, events: DataFrame) -> None:
-        known = _remember_active_days(update, events).before
+        known = _known_days(store.snapshot(), _remember_active_days(update, events))
         is_new = ~F.coalesce(has_day("days", "day"), F.lit(False))
         gains = (
             events.groupBy("user_id", F.col("activity_date").alias("day"))
@@ -47,7 +50,7 @@ def track_daily_users(raw_events: DataFrame, store: BatchStore) -> DataStreamWri
         )
         update.merge(DAILY_USERS_TABLE, gains, lambda rows: sum_by(rows, "day"))
 
-    return into_store(_user_days(raw_events), store, apply)
+    return into_store(_user_days(raw_events, store), store, apply)
 
 
 def track_retention(
@@ -56,33 +59,47 @@ def track_retention(
     """Keep, for every signup day, the users and those of them active exactly ``day_n`` days later.
 
     Either stream may be ahead of the other, and a late row may even move a user's signup, so both sides are
-    remembered and the signup months that a batch can have changed are recounted.
+    remembered. A batch looks up only its own users, and adds or takes back one for each whose outcome it changes.
     """
     users = raw_users.where("user_id is not null").select(INGEST_SEQ, "user_id", "signup_date")
-    users = users.withColumns(staging.USERS.coercions(users, days_only=True))
+    users = users.withColumns(staging.USERS.coercions(users, store.date_formats, days_only=True))
+    member, due = ["user_id", "signup_date"], F.date_add("signup_date", day_n)
 
     def apply(update: Update, batch: DataFrame) -> None:
-        arrived = update.append(SIGNUP_ROWS_TABLE, batch.where(F.isnotnull(INGEST_SEQ)).select(*users.columns))
-        bucket = id_bucket(update, arrived, "user_id")
-        signups = update.merge(SIGNUPS_TABLE, arrived, staging.USERS.deduplicate, bucket)
-        event_months = _remember_active_days(update, batch.where(F.isnull(INGEST_SEQ))).partitions
-
-        cohort = month_start("signup_date")
-        challenged = signups.before.join(arrived.select("user_id").distinct(), "user_id", "semi")
-        cohorts = partitions_of(arrived.unionByName(challenged), cohort) | _shifted(event_months, -day_n)
-        cohorts.discard(NULL_PARTITION)
-        is_affected = cohort.cast("string").isin(cohorts)
-        members = update.read(SIGNUPS_TABLE).where(is_affected)
-        months = update.read(ACTIVE_DAYS_TABLE, _shifted(cohorts, day_n))
-        recounted = (
-            retention_outcomes(members, months, date.max, [day_n])
-            .groupBy("signup_date")
-            .agg(F.count("*").alias("n_users"), F.count_if("is_retained").alias("n_retained"))
+        before = store.snapshot()
+        arrived = batch.where(F.isnotnull(INGEST_SEQ)).select(*users.columns)
+        arrived = add_by_id(update, SIGNUPS_TABLE, arrived, "user_id", "first")
+        buckets = partitions_of(arrived, id_bucket(update, arrived, "user_id"))
+        known = with_keys_of(before.unresolved(SIGNUPS_TABLE, arrived, buckets), arrived, "user_id")
+        moves = update.add(COHORTS_TABLE, _cohort_moves(known, arrived), Rule(member, "sum"), month_start("signup_date"))
+
+        new_days = _remember_active_days(update, batch.where(F.isnull(INGEST_SEQ)))
+        cohorts = _shifted(partitions_of(new_days, F.col("month")), -day_n)
+        stayers = sum_by(with_keys_of(before.unresolved(COHORTS_TABLE, moves, cohorts), new_days, "user_id"), *member)
+        affected = sum_by(moves.unionByName(stayers.where("n > 0").withColumn("n", F.lit(0))), *member)
+
+        wanted = union_all([moves.withColumn("month", month_start(due)), new_days])
+        was_active, is_active = (F.coalesce(has_day(days, due), F.lit(False)) for days in ("days", "new_days"))
+        gained, lost = (F.col("n") >= 0) & (was_active | is_active), (F.col("n") <= 0) & was_active
+        changes = (
+            affected.withColumn("month", month_start(due))
+            .join(_known_days(before, wanted), _DAY_SETS.keys, "left")
+            .join(new_days.withColumnRenamed("days", "new_days"), _DAY_SETS.keys, "left")
+            .select("signup_date", "n", gained.cast("long") - lost.cast("long"))
+            .toDF("signup_date", "n_users", "n_retained")
         )
-        unaffected = update.stored(RETENTION_TABLE, like=recounted).where(~is_affected)
-        update.replace(RETENTION_TABLE, unaffected.unionByName(recounted))
+        update.merge(RETENTION_TABLE, changes, lambda rows: sum_by(rows, "signup_date").where("n_users > 0"))
+
+    return into_store(union_all([users, _user_days(raw_events, store)]), store, apply)
 
-    return into_store(union_all([users, _user_days(raw_events)]), store, apply)
+
+def _cohort_moves(known: DataFrame, arrived: DataFrame) -> DataFrame:
+    """``n`` is 1 for each user and signup day that now count and did not before, and -1 for the reverse."""
+    entries = (
+        staging.USERS.deduplicate(rows).select("user_id", "signup_date", F.lit(sign).cast("long").alias("n"))
+        for rows, sign in ((known.unionByName(arrived), 1), (known, -1))
+    )
+    return sum_by(union_all(entries), "user_id", "signup_date").where("n != 0 and signup_date is not null")
 
 
 def read_retention(store: BatchStore, as_of: date, day_n: int = 7) -> DataFrame:
@@ -95,25 +112,22 @@ def track_spells(raw_events: DataFrame, store: BatchStore, until: date = date.ma
     """Keep each user's spells of continued use, from the events dated up to ``until``.
 
     Every event is a one-day spell that fuses with its neighbours, so a late one can extend a spell or join
-    two. Spells are stored by the month in which they end, and only the months holding a spell near the
-    batch's own are rewritten.
+    two. Spells are stored by the month in which they end. A small table says which days each month's spells
+    cover, so only the months that reach near the batch's days are read and rewritten.
     """
 
     def apply(update: Update, events: DataFrame) -> None:
         ending = month_start("last_day")
         days = events.selectExpr("user_id", "activity_date as first_day", "activity_date as last_day", "n_events")
-        own = partitions_of(days, ending)
-        earliest, latest = F.date_sub("first_day", SPELL_GAP_DAYS), F.date_add("last_day", SPELL_GAP_DAYS)
-        nearby = (
-            update.stored(SPELLS_TABLE, like=days)
-            .select("first_day", "last_day", steps_through(months_apart(earliest, latest)).alias("month_no"))
-            .where(F.add_months(month_start(earliest), F.col("month_no")).cast("string").isin(own))
-        )
-        touched = own | partitions_of(nearby, ending)
+        covered = update.stored(SPELL_MONTHS_TABLE, like=_coverage(days))
+        own, others = (rows.selectExpr("string(month)", "*").collect() for rows in (_coverage(days), covered))
+        touched = {old[0] for old in (*own, *others) if any(_are_close(old, new) for new in own)}
         spells = update.stored(SPELLS_TABLE, like=days, partitions=touched).unionByName(days)
         update.replace(SPELLS_TABLE, merge_close_spans(spells, "user_id", SPELL_GAP_DAYS, "n_events"), ending, touched)
+        untouched = covered.where(~F.col("month").cast("string").isin(touched))
+        update.replace(SPELL_MONTHS_TABLE, untouched.unionByName(_coverage(update.read(SPELLS_TABLE, touched))))
 
-    return into_store(_user_days(raw_events).where(F.col("activity_date") <= until), store, apply)
+    return into_store(_user_days(raw_events, store).where(F.col("activity_date") <= until), store, apply)
 
 
 def read_spells(store: BatchStore, as_of: date) -> DataFrame:
@@ -121,6 +135,17 @@ def read_spells(store: BatchStore, as_of: date) -> DataFrame:
     return store.read(SPELLS_TABLE).withColumn("is_over", F.col("last_day") <= as_of - timedelta(days=SPELL_GAP_DAYS))
 
 
+def _coverage(spells: DataFrame) -> DataFrame:
+    """The ``earliest`` and ``latest`` day of the spells that end in each ``month``."""
+    return spells.groupBy(month_start("last_day").alias("month")).agg(
+        F.min("first_day").alias("earliest"), F.max("last_day").alias("latest")
+    )
+
+
+def _are_close(one: Row, other: Row) -> bool:
+    return (max(one.earliest, other.earliest) - min(one.latest, other.latest)).days <= SPELL_GAP_DAYS
+
+
 def _shifted(months: Iterable[str], n_days: int) -> set[str]:
     """The months in which the days of ``months`` fall when moved by ``n_days``, all as partition labels."""
     reached = set()
@@ -130,16 +155,19 @@ def _shifted(months: Iterable[str], n_days: int) -> set[str]:
     return reached
 
 
-def _user_days(raw_events: DataFrame) -> DataFrame:
+def _user_days(raw_events: DataFrame, store: BatchStore) -> DataFrame:
     """The dated events without their names. Columns are not pruned inside a micro-batch, so it is done here."""
-    return marts.dated_events(staging.EVENTS.stage(raw_events, days_only=True)).drop("event_name")
+    return marts.dated_events(staging.EVENTS.stage(raw_events, store.date_formats, days_only=True)).drop("event_name")
 
 
-def _remember_active_days(update: Update, events: DataFrame) -> Change:
-    """Add ``events`` to the stored set of active days of each user and month."""
-    return update.merge(
-        ACTIVE_DAYS_TABLE,
-        events.select("user_id", month_start("activity_date").alias("month"), only_day("activity_date").alias("days")),
-        lambda rows: rows.groupBy("user_id", "month").agg(F.bit_or("days").alias("days")),
-        F.col("month"),
-    )
+def _remember_active_days(update: Update, events: DataFrame) -> DataFrame:
+    """Add ``events`` to the stored set of active days of each user and month, and return the batch's own sets."""
+    days = events.select("user_id", month_start("activity_date").alias("month"), only_day("activity_date").alias("days"))
+    return update.add(ACTIVE_DAYS_TABLE, days, _DAY_SETS, F.col("month"))
+
+
+def _known_days(before: Snapshot, wanted: DataFrame) -> DataFrame:
+    """The day sets that earlier batches stored for the users and months of ``wanted``."""
+    like = wanted.select("user_id", "month", "days")
+    stored = before.unresolved(ACTIVE_DAYS_TABLE, like, partitions_of(wanted, F.col("month")))
+    return _DAY_SETS.resolve(with_keys_of(stored, wanted, "user_id"))

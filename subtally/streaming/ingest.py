@@ -7,6 +7,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from subtally.functions.cleaning import MISSING_LABEL
 from subtally.layers import staging
 from subtally.operators.reshape import sum_by
+from subtally.plans.incremental import stage_batch
 from subtally.sources import csv, schemas
 from subtally.sources.batch_store import BatchStore, Update
 from subtally.streaming.runner import into_store
@@ -35,7 +36,7 @@ def stage_csv_invoices(lines: DataFrame, store: BatchStore) -> DataStreamWriter:
     def apply(update: Update, batch: DataFrame) -> None:
         parsed = csv.parse_lines(csv.number_lines(batch), schemas.INVOICES)
         accepted = csv.accepted_lines(parsed).select(*schemas.INVOICES.fields)
-        update.append(INVOICES_TABLE, staging.INVOICES.stage(accepted))
+        update.append(INVOICES_TABLE, staging.INVOICES.stage(accepted, update.date_formats))
         update.append(REJECTED_LINES_TABLE, csv.rejected_lines(parsed))
 
     return into_store(lines, store, apply)
@@ -43,13 +44,20 @@ def stage_csv_invoices(lines: DataFrame, store: BatchStore) -> DataStreamWriter:
 
 def stage_events(raw_events: DataFrame, store: BatchStore) -> DataStreamWriter:
     """Append every event, cleaned, to staging, and count per day of loading what came dirty or late."""
+    return into_store(raw_events, store, lambda update, raw: _append(update, stage_batch(update, staging.EVENTS, raw)))
 
-    def apply(update: Update, batch: DataFrame) -> None:
-        arrivals = (
-            update.append(EVENTS_TABLE, batch)
-            .groupBy(F.to_date("loaded_at").alias("load_date"))
-            .agg(*(F.count_if(F.expr(condition)).alias(name) for name, condition in _ARRIVAL_COUNTS.items()))
-        )
-        update.merge(ARRIVALS_TABLE, arrivals, lambda rows: sum_by(rows, "load_date"))
-
-    return into_store(staging.EVENTS.stage(raw_events), store, apply)
+
+def restage_events(update: Update, undated: DataFrame) -> None:
+    """The merge with which ``incremental.backfill`` repairs the store of :func:`stage_events`."""
+    update.drop(ARRIVALS_TABLE)
+    dated = update.drop(EVENTS_TABLE).where("event_date is not null")
+    _append(update, dated.unionByName(stage_batch(update, staging.EVENTS, undated)))
+
+
+def _append(update: Update, events: DataFrame) -> None:
+    arrivals = (
+        update.append(EVENTS_TABLE, events)
+        .groupBy(F.to_date("loaded_at").alias("load_date"))
+        .agg(*(F.count_if(F.expr(condition)).alias(name) for name, condition in _ARRIVAL_COUNTS.items()))
+    )
+    update.merge(ARRIVALS_TABLE, arrivals, lambda rows: sum_by(rows, "load_date"))

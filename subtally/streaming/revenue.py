@@ -8,9 +8,9 @@ from subtally.functions.columns import or_unknown
 from subtally.functions.dates import month_start
 from subtally.functions.numbers import MONEY_TOTAL
 from subtally.layers import marts, staging
-from subtally.operators.joins import lookup
+from subtally.operators.joins import lookup, with_keys_of
 from subtally.operators.reshape import sum_by
-from subtally.plans.incremental import id_bucket
+from subtally.plans.incremental import add_by_id, id_bucket
 from subtally.sources.batch_store import BatchStore, Update, partitions_of
 from subtally.sources.schemas import INGEST_SEQ
 from subtally.streaming.runner import into_store
@@ -22,14 +22,14 @@ REVENUE_TABLE = "revenue_by_plan"
 def track_revenue_by_plan(raw_invoices: DataFrame, subscriptions: DataFrame, store: BatchStore) -> DataStreamWriter:
     """Keep invoices, paid invoices and revenue per month and plan as invoices are settled and corrected.
 
-    ``subscriptions`` is a static table with one ``plan_name`` per ``subscription_id``; every batch reads it,
-    so it should be a published one. The store remembers what each invoice was counted as, and a newer state
-    takes that back, even from another month or plan.
+    ``subscriptions`` is a static table with one ``plan_name`` per ``subscription_id``, best a published one. The
+    store remembers what each invoice was counted as, and a newer state takes that back, even from another month or
+    plan. Of both tables, a batch takes only the rows with its own ids.
     """
     plans = subscriptions.select("subscription_id", "plan_name")
 
     def apply(update: Update, states: DataFrame) -> None:
-        counted = lookup(states, plans, "subscription_id").select(
+        counted = lookup(states, with_keys_of(plans, states, "subscription_id"), "subscription_id").select(
             "invoice_id",
             INGEST_SEQ,
             month_start("invoice_date").alias("month"),
@@ -37,22 +37,18 @@ def track_revenue_by_plan(raw_invoices: DataFrame, subscriptions: DataFrame, sto
             "is_paid",
             marts.invoice_revenue().alias("revenue"),
         )
-        bucket = id_bucket(update, states, "invoice_id")
-        change = update.merge(
-            COUNTED_INVOICES_TABLE,
-            counted,
-            lambda rows: marts.current_rows(rows, "invoice_id"),
-            bucket,
-            partitions_of(states, bucket),
-        )
+        arrived = add_by_id(update, COUNTED_INVOICES_TABLE, counted, "invoice_id", "last")
+        buckets = partitions_of(arrived, id_bucket(update, arrived, "invoice_id"))
+        known = with_keys_of(store.snapshot().unresolved(COUNTED_INVOICES_TABLE, arrived, buckets), arrived, "invoice_id")
+        before, after = (marts.current_rows(rows, "invoice_id") for rows in (known, known.unionByName(arrived)))
         update.merge(
             REVENUE_TABLE,
-            _entries(change.after, 1).unionByName(_entries(change.before, -1)),
+            _entries(after, 1).unionByName(_entries(before, -1)),
             lambda rows: sum_by(rows, "month", "plan_name").where("n_invoices > 0"),
         )
 
-    states = staging.INVOICES.stage(raw_invoices).where("invoice_id is not null").drop("period_start", "period_end")
-    return into_store(states, store, apply)
+    states = staging.INVOICES.stage(raw_invoices, store.date_formats).where("invoice_id is not null")
+    return into_store(states.drop("period_start", "period_end"), store, apply)
 
 
 def _entries(counted: DataFrame, sign: int) -> DataFrame:

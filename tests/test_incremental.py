@@ -2,12 +2,13 @@
 
 from datetime import date, datetime
 
+import pyarrow.parquet as pq
 import pytest
 
 from subtally.plans import incremental
-from subtally.sources import schemas
-from subtally.sources.batch_store import BatchStore
-from tests.support import assert_matches, assert_rows, raw_table, settings
+from subtally.sources import batch_store, schemas
+from subtally.sources.batch_store import BatchStore, Rule
+from tests.support import assert_matches, assert_rows, make_unreadable, raw_table, settings
 
 MERGES = [
     ("raw_sessions", incremental.merge_sessions, incremental.SESSIONS_TABLE, "stg_sessions"),
@@ -41,7 +42,7 @@ def test_stops_and_repeated_batches_change_nothing(spark, awkward, tmp_path, sou
         assert_matches(store.read(incremental.UNIDENTIFIED_INVOICES_TABLE), set_aside)
 
 
-def test_only_the_months_of_a_batch_are_rewritten(spark, tmp_path):
+def test_a_batch_adds_to_its_months_and_rewrites_none(spark, tmp_path):
     days = ["2025-01-05", "2025-02-05", "2025-02-05"]
     raw = spark.createDataFrame(raw_table(schemas.EVENTS, [(1, day, "a") for day in days]), schemas.EVENTS.schema)
     store = BatchStore(spark, str(tmp_path))
@@ -50,8 +51,8 @@ def test_only_the_months_of_a_batch_are_rewritten(spark, tmp_path):
     january, february = earlier.folders(incremental.ACTIVITY_TABLE)
 
     incremental.catch_up(store, raw, incremental.merge_activity)
-    assert january in store.snapshot().folders(incremental.ACTIVITY_TABLE)
-    assert store.superseded_folders() == [february]
+    *kept, added = store.snapshot().folders(incremental.ACTIVITY_TABLE)
+    assert kept == [january, february] and added.endswith("2025-02-01")
     for snapshot, n_in_february in ((earlier, 1), (store.snapshot(), 2)):
         expected = [(1, date(2025, 1, 5), "A", 1), (1, date(2025, 2, 5), "A", n_in_february)]
         assert_rows(snapshot.read(incremental.ACTIVITY_TABLE), expected)
@@ -87,3 +88,51 @@ def test_a_store_of_a_stream_refuses_batches_by_load_time(spark, awkward, tmp_pa
     store.apply(0, lambda update: None)
     with pytest.raises(ValueError, match="another kind of job"):
         incremental.catch_up(store, awkward.warehouse.table("raw_sessions"), incremental.merge_sessions)
+
+
+@pytest.mark.parametrize(("source", "merge", "table", "definition"), MERGES)
+def test_a_small_batch_reads_and_writes_only_its_own_rows(spark, sample, tmp_path, source, merge, table, definition):
+    def catch_up():
+        files = spark.read.schema(schemas.RAW_LAYER[source].schema).parquet(str(raw))
+        incremental.catch_up(BatchStore(spark, str(store)), files, merge)
+
+    rows, raw, store = pq.read_table(sample.folder / f"{source}.parquet"), tmp_path / "raw", tmp_path / "store"
+    raw.mkdir()
+    pq.write_table(rows, raw / "history.parquet")
+    catch_up()
+    make_unreadable(raw)
+    make_unreadable(store / table)
+
+    # These rows are no younger than those merged already.
+    batch = rows.take(list(range(0, len(rows), 100)))
+    pq.write_table(batch, raw / "late.parquet")
+    catch_up()
+    assert 0.8 * len(batch) < spark.read.parquet(str(store / table / "version=2")).count() <= len(batch)
+
+
+def test_folders_are_compacted_like_the_digits_of_a_counter(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(batch_store, "_FOLDERS_PER_COMPACTION", 2)
+    store, one, n_folders = BatchStore(spark, str(tmp_path)), spark.range(1).selectExpr("id", "1 as n"), []
+    for number in range(6):
+        store.apply(number, lambda update: update.add("counts", one, Rule(["id"], "sum")))
+        n_folders.append(len(store.snapshot().folders("counts")))
+    assert n_folders == [1, 2, 2, 3, 2, 3]
+    assert_rows(store.read("counts"), [(0, 6)])
+    assert len(store.superseded_folders()) == 5
+
+
+def test_further_date_formats_need_a_backfill_and_then_hold_for_old_and_new_rows(spark, tmp_path):
+    days = ["05.01.2025", "2025/01/06", "5.1.2025", "01.01.0000", "07.01.2025"]
+    rows = raw_table(schemas.SESSIONS, [(n, 1, day, None, None, None) for n, day in enumerate(days)])
+    raw, merge = spark.createDataFrame(rows, schemas.SESSIONS.schema), incremental.merge_sessions
+    incremental.merge_through(BatchStore(spark, str(tmp_path), ["yyyy/MM/dd"]), raw, merge, datetime(2025, 1, 1, 4))
+
+    store = BatchStore(spark, str(tmp_path), ["yyyy/MM/dd", "dd.MM.yyyy"])
+    with pytest.raises(ValueError, match="backfill it first"):
+        incremental.catch_up(store, raw, merge)
+    assert [incremental.backfill(store, merge) for _ in range(2)] == [True, False]
+    incremental.catch_up(store, raw, merge)
+    stored = store.read(incremental.SESSIONS_TABLE).selectExpr("session_id", "day(session_date)")
+    assert_rows(stored, enumerate([5, 6, None, None, 7]))
+    with pytest.raises(ValueError, match="only be added"):
+        incremental.backfill(BatchStore(spark, str(tmp_path)), merge)

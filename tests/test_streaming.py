@@ -11,12 +11,12 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from subtally.layers.warehouse import DEFAULT_AS_OF
-from subtally.sources import csv, schemas
+from subtally.sources import csv, inbox, schemas
 from subtally.sources.batch_store import BatchStore
 from subtally.sources.inbox import watch_table
 from subtally.streaming import activity, ingest, revenue
 from subtally.streaming.runner import drain
-from tests.support import assert_matches, assert_rows, raw_table
+from tests.support import assert_matches, assert_rows, make_unreadable, raw_table
 
 
 class CrashingStore(BatchStore):
@@ -140,6 +140,30 @@ def test_a_late_first_row_moves_a_signup_to_another_month(spark, tmp_path, deliv
         assert_rows(days, [(signup, 1, n_retained)])
 
 
+def test_a_batch_opens_nothing_stored_for_distant_months(spark, tmp_path, deliver):
+    spells, retention = (BatchStore(spark, str(tmp_path / name)) for name in ("spells", "retention"))
+    for user, month in ((1, "2024-06"), (10**8, "2025-02")):
+        users, events = deliver(schemas.USERS, (user, f"{month}-01", None)), deliver(schemas.EVENTS, (user, f"{month}-08", ""))
+        drain(activity.track_spells(events, spells))
+        drain(activity.track_retention(users, events, retention))
+        for folder in tmp_path.glob("*/*/version=1/part=[0-9]*"):
+            make_unreadable(folder)
+    assert spells.snapshot().read(activity.SPELLS_TABLE, ["2025-02-01"]).count() == 1
+    assert_rows(retention.read(activity.RETENTION_TABLE).drop("signup_date"), [(1, 1), (1, 1)])
+
+
+def test_a_delivered_file_is_taken_however_old_while_memory_is_bounded(spark, tmp_path, deliver):
+    deliver(schemas.EVENTS, (1, "2025-01-05", "a"))
+    folder, store = str(tmp_path / "raw_events"), BatchStore(spark, str(tmp_path / "store"))
+    job = ingest.stage_events(watch_table(spark, schemas.EVENTS, folder, remember_days=1), store)
+    drain(job)
+    pq.write_table(raw_table(schemas.EVENTS, [(2, "2020-01-01", "a")]), tmp_path / "old.parquet")
+    os.utime(tmp_path / "old.parquet", (1, 1))
+    inbox.deliver(spark, str(tmp_path / "old.parquet"), folder)
+    drain(job)
+    assert store.read(ingest.EVENTS_TABLE).count() == 2
+
+
 def test_csv_files_are_loaded_once_across_a_restart_however_old_they_are(spark, tmp_path):
     # The invoices and the damaged lines are made up for the test.
     header = ",".join(schemas.INVOICES.fields)
