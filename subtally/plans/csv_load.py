@@ -1,5 +1,6 @@
 """Load a CSV export into the raw layer."""
 
+import logging
 from collections.abc import Mapping
 from datetime import datetime
 
@@ -8,14 +9,18 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from subtally.concurrency import for_each_table
+from subtally.functions.columns import named
 from subtally.functions.dates import moment
 from subtally.functions.numbers import or_zero, total
 from subtally.operators.reshape import union_all, union_labelled
+from subtally.plans.table_load import store_raw
 from subtally.sources import csv
 from subtally.sources.files import SharedPath
-from subtally.sources.schemas import INGEST_SEQ, LOADED_AT, RAW_LAYER, RawTable
+from subtally.sources.schemas import EVENTS, INGEST_SEQ, LOADED_AT, RAW_LAYER, RawTable
 from subtally.sources.stores import TableStore
 
+log = logging.getLogger(__name__)
+
 
 def find_exports(spark: SparkSession, folder: str) -> dict[str, str]:
     """The path pattern of each raw table that has files in ``folder``.
@@ -30,36 +35,48 @@ def find_exports(spark: SparkSession, folder: str) -> dict[str, str]:
     return found
 
 
-def load_exports(exports: Mapping[str, str], target: TableStore, loaded_at: datetime) -> DataFrame:
+def load_exports(
+    exports: Mapping[str, str], target: TableStore, loaded_at: datetime, by_header: bool = False, append: bool = False
+) -> DataFrame:
     """Replace each raw table named in ``exports`` with the CSV files at its path, and report on every file.
 
     Loaded rows get ``ingest_seq`` from their place in the export, ``loaded_at`` and their ``source_file``.
-    Malformed lines replace the content of ``<table>_rejected``. The report has ``table_name``,
-    ``source_file``, the lines loaded and rejected, and as control totals the null fields and the characters
-    of text that were loaded.
+    Malformed lines go to ``<table>_rejected``. With ``append``, both follow the rows that are there. With
+    ``by_header``, each file's columns are those of its header, and nothing is written unless all headers will do.
+
+    The report has ``table_name``, ``source_file``, the lines loaded and rejected, and as control totals the null
+    fields and the characters of text that were loaded.
     """
 
+    def read(name: str) -> tuple[DataFrame, csv.Layout | None]:
+        numbered = csv.number_lines(csv.read_lines(target.spark, exports[name]))
+        layout = csv.layout_by_header(numbered, RAW_LAYER[name]) if by_header else None
+        if layout and name == EVENTS.name:
+            if n_files := layout.headers.where(~F.array_contains("_header", "event_name")).count():
+                log.warning("%d files of %s have no event_name column", n_files, name)
+        return numbered, layout
+
     def load(name: str) -> DataFrame:
-        return _load_table(RAW_LAYER[name], exports[name], target, loaded_at)
+        return _load_table(RAW_LAYER[name], *sources[name], target, loaded_at, append)
 
+    sources = for_each_table(target.spark, exports, read, "read")
     return union_labelled(for_each_table(target.spark, exports, load, "load"))
 
 
-def _load_table(table: RawTable, path: str, target: TableStore, loaded_at: datetime) -> DataFrame:
-    lines = csv.read_lines(target.spark, path).persist()
-    try:
-        parsed = csv.parse_lines(csv.number_lines(lines), table)
-        rows = csv.accepted_lines(parsed).withColumns({INGEST_SEQ: F.col("export_no"), LOADED_AT: moment(loaded_at)})
-        loaded = target.write(table.name, rows.select(*table.schema.names, "source_file"))
-        rejected = target.write(f"{table.name}_rejected", csv.rejected_lines(parsed))
-    finally:
-        lines.unpersist()
+def _load_table(
+    table: RawTable, numbered: DataFrame, layout: csv.Layout | None, target: TableStore, loaded_at: datetime, append: bool
+) -> DataFrame:
+    parsed, fields = csv.parse_lines(numbered, table, layout), (layout or table).fields
+    numbering = [F.col("export_no").alias(INGEST_SEQ)] if INGEST_SEQ in table.load_columns else []
+    columns = (*numbering, *map(named, fields), moment(loaded_at).alias(LOADED_AT), "source_file")
+    loaded = store_raw(target, table.name, csv.accepted_lines(parsed).select(*columns), append)
+    rejected = store_raw(target, f"{table.name}_rejected", csv.rejected_lines(parsed), append)
 
-    texts = [name for name, data_type in table.fields.items() if data_type == StringType()]
+    texts = [name for name, data_type in fields.items() if data_type == StringType()]
     good = loaded.select(
         "source_file",
-        sum(F.isnull(name).cast("int") for name in table.fields).alias("n_nulls"),
-        sum(or_zero(F.length(name)) for name in texts).alias("n_chars"),
+        sum(named(name).isNull().cast("int") for name in fields).alias("n_nulls"),
+        sum(or_zero(F.length(named(name))) for name in texts).alias("n_chars"),
     )
     return (
         union_all([good, rejected.select("source_file", "problem")])

@@ -3,14 +3,17 @@
 Without a ``target`` or ``store`` the tables go to a scratch folder, which makes the call a trial run.
 """
 
+from datetime import UTC, datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
 from subtally.functions.columns import named
 from subtally.layers.staging import STAGING_LAYER
 from subtally.layers.warehouse import Source, open_warehouse
-from subtally.metrics.report import REPORT_MARTS
-from subtally.plans import incremental, publish
+from subtally.operators.reshape import union_labelled
+from subtally.plans import gate, incremental, publish, table_load
 from subtally.plans.refresh import refresh
+from subtally.quality.profiling import column_census
 from subtally.sources.batch_store import BatchStore
 from subtally.sources.scratch import or_scratch, scratch_folder
 from subtally.sources.stores import TableStore
@@ -19,6 +22,13 @@ from subtally.sources.stores import TableStore
 BACKLOG_BATCHES = 3
 
 
+def load_tables(spark: SparkSession, source: Source, target: TableStore | None = None, prefix: str = "app_") -> DataFrame:
+    """Load the application's six plain tables as a raw layer, and describe every column as written."""
+    now = datetime.now(UTC).replace(tzinfo=None)
+    written = table_load.load_tables(open_warehouse(spark, source).source, or_scratch(spark, target), now, prefix)
+    return union_labelled({name: column_census(df) for name, df in written.items()})
+
+
 def build_staging_layer(spark: SparkSession, source: Source, target: TableStore | None = None) -> DataFrame:
     """Check the raw layer, publish the five staged tables and describe each as written."""
     warehouse = open_warehouse(spark, source)
@@ -36,6 +46,11 @@ def build_marts_layer(spark: SparkSession, source: Source, target: TableStore |
     return publish.describe_marts(publish.publish_marts(warehouse, target))
 
 
+def gated_publish(spark: SparkSession, source: Source, target: TableStore | None = None) -> DataFrame:
+    """Build the marts, test them for inconsistent rows, and publish them only if every rule passes."""
+    return gate.publish_if_sound(open_warehouse(spark, source), or_scratch(spark, target))
+
+
 def publish_user_summary(spark: SparkSession, source: Source, target: TableStore | None = None) -> DataFrame:
     """Publish the user summary for analysts in place of the previous one, and return it as written."""
     return or_scratch(spark, target).write("user_summary", open_warehouse(spark, source).user_summary)
@@ -44,9 +59,8 @@ def publish_user_summary(spark: SparkSession, source: Source, target: TableStore
 def kpi_report(spark: SparkSession, source: Source, target: TableStore | None = None) -> DataFrame:
     """Publish the management report, first building once those of its marts that are not published yet."""
     warehouse, target = open_warehouse(spark, source), or_scratch(spark, target)
-    if missing := [name for name in REPORT_MARTS if name not in warehouse.stored]:
+    if not warehouse.stored:
         warehouse.raw_layer()
-        warehouse = warehouse.using(publish.publish_marts(warehouse, target, missing))
     return publish.publish_report(warehouse, target)["kpi_report"]
 
 
@@ -79,6 +93,7 @@ def incremental_user_activity(spark: SparkSession, source: Source, store: BatchS
 def _caught_up(
     spark: SparkSession, source: Source, store: BatchStore | None, raw_table: str, merge: incremental.Merge
 ) -> BatchStore:
-    store = store or BatchStore(spark, scratch_folder(spark, "store"))
-    incremental.catch_up(store, open_warehouse(spark, source).table(raw_table), merge, BACKLOG_BATCHES)
+    warehouse = open_warehouse(spark, source)
+    store = store or BatchStore(spark, scratch_folder(spark, "store"), warehouse.date_formats)
+    incremental.catch_up(store, warehouse.table(raw_table), merge, BACKLOG_BATCHES)
     return store

@@ -2,31 +2,84 @@
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from subtally.concurrency import for_each_table
+from subtally.functions.columns import named
 from subtally.functions.dates import moment
-from subtally.operators.reshape import union_labelled
-from subtally.quality.profiling import shape
-from subtally.sources.schemas import INGEST_SEQ, LOADED_AT, RAW_LAYER
+from subtally.operators.joins import broadcast_if_small
+from subtally.sources.files import file_of_row, input_files
+from subtally.sources.schemas import INGEST_SEQ, LOADED_AT, RAW_LAYER, RawTable
 from subtally.sources.stores import TableStore
 
+_MAX_BROADCAST_FILES = 200_000
+_ROW_NUMBER_BITS = 32
 
-def load_tables(source: TableStore, target: TableStore, loaded_at: datetime) -> DataFrame:
-    """Copy ``users``, ``sessions`` and the other four from ``source`` to the raw tables of ``target``.
 
-    Rows get ``loaded_at``, and an ``ingest_seq`` in the order in which they are fetched, unless their table
-    has such a column already. Nothing is written unless all six tables are readable and complete. Returns
-    the rows and columns of each table as written.
+def load_tables(
+    source: TableStore, target: TableStore, loaded_at: datetime, prefix: str = "", append: bool = False
+) -> dict[str, DataFrame]:
+    """Copy ``<prefix>users`` and the other five tables from ``source`` to the raw tables of ``target``.
+
+    They replace the raw tables, or with ``append`` follow their rows. Nothing is written unless all six are readable
+    and complete. Returns the rows loaded.
     """
+    tables = read_export(source, prefix)
+
+    def load(name: str) -> DataFrame:
+        return store_raw(target, name, stamped(RAW_LAYER[name], tables[name], loaded_at), append)
+
+    return for_each_table(target.spark, tables, load, "write")
+
+
+def read_export(source: TableStore, prefix: str = "") -> dict[str, DataFrame]:
+    """The application's six tables by their raw names. Fails once, naming each that is unreadable or incomplete."""
 
     def read(name: str) -> DataFrame:
-        table = RAW_LAYER[name]
-        rows = table.check(source.read(table.export_name), with_load_columns=False)
-        stamps = {INGEST_SEQ: F.monotonically_increasing_id(), LOADED_AT: moment(loaded_at)}
-        return rows.withColumns({column: stamps[column] for column in table.load_columns if column not in rows.columns})
-
-    tables = for_each_table(source.spark, RAW_LAYER, read, "read")
-    written = for_each_table(target.spark, tables, lambda name: target.write(name, tables[name]), "write")
-    return union_labelled({name: shape(df) for name, df in written.items()})
+        return RAW_LAYER[name].check(source.read(prefix + RAW_LAYER[name].export_name), with_load_columns=False)
+
+    return for_each_table(source.spark, RAW_LAYER, read, "read")
+
+
+def stamped(table: RawTable, rows: DataFrame, loaded_at: datetime) -> DataFrame:
+    """``rows`` between ``ingest_seq`` and ``loaded_at``, as far as ``table`` has these and ``rows`` do not.
+
+    Parquet rows are numbered by file name and then by their place in the file, others as they are fetched.
+    """
+    columns = [named(name) for name in rows.columns]
+    if LOADED_AT not in rows.columns:
+        columns.append(moment(loaded_at).alias(LOADED_AT))
+    if INGEST_SEQ in rows.columns or INGEST_SEQ not in table.load_columns:
+        return rows.select(*columns)
+    files = input_files(rows)
+    if files is None or "row_index" not in rows.select("_metadata.*").columns:
+        return rows.select(F.monotonically_increasing_id().alias(INGEST_SEQ), *columns)
+    first = F.shiftleft(F.row_number().over(Window.orderBy("file")).cast("long") - 1, _ROW_NUMBER_BITS)
+    return (
+        rows.select(file_of_row().alias("file"), "_metadata.row_index", F.struct(*columns).alias("row"))
+        .join(broadcast_if_small(files.select("file", first.alias("first")), _MAX_BROADCAST_FILES), "file")
+        .select(F.expr("first + row_index").alias(INGEST_SEQ), "row.*")
+    )
+
+
+def numbered_after(earlier: DataFrame, rows: DataFrame) -> DataFrame:
+    """``rows`` with their ``ingest_seq``, if they have one, moved past all of ``earlier``."""
+    if INGEST_SEQ not in rows.columns:
+        return rows
+    return rows.withColumn(INGEST_SEQ, F.col(INGEST_SEQ) + (earlier.agg(F.max(INGEST_SEQ) + 1).first()[0] or 0))
+
+
+def store_raw(target: TableStore, name: str, rows: DataFrame, append: bool) -> DataFrame:
+    """Make ``rows`` the table ``name``, or with ``append`` add them after its rows. Returns the rows.
+
+    Appended rows may lack columns of the table, but bring no others and no other types.
+    """
+    if not (append and target.exists(name)):
+        return target.write(name, rows)
+    earlier = target.read(name)
+    if strange := sorted(set(rows.dtypes) - set(earlier.dtypes)):
+        raise ValueError(f"{name} has no column {', '.join(map(' '.join, strange))} to append to")
+    rows = numbered_after(earlier, rows)
+    target.append(name, earlier.limit(0).unionByName(rows, allowMissingColumns=True))
+    return rows

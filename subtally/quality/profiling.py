@@ -8,6 +8,7 @@ from pyspark.sql.types import StructField
 
 from subtally.functions.cleaning import coerce_numeric, coerce_timestamp, value_type
 from subtally.functions.columns import named, present_value
+from subtally.functions.numbers import money_total, total
 from subtally.operators.reshape import rows_of, text_cells, union_all
 from subtally.sources.schemas import LOADED_AT, export_order
 
@@ -120,3 +121,26 @@ def date_column_profile(df: DataFrame, columns: Sequence[str], n_samples: int =
 def _per_column(df: DataFrame, measures: Mapping[str, Mapping[str, object]]) -> DataFrame:
     """One row of aggregates and constants for each column name, all from a single aggregation."""
     return df.agg(rows_of({"column_name": name, **figures} for name, figures in measures.items()))
+
+
+def column_census(df: DataFrame) -> DataFrame:
+    """One row per column, also of an empty table: number, type, rows, nulls, exact distinct values and money ``total``."""
+    listed = rows_of(
+        {"column_name": name, "column_no": number, "data_type": data_type}
+        for number, (name, data_type) in enumerate(df.dtypes, start=1)
+    )
+    values = text_cells(df, df.columns).groupBy("column_name", "value").agg(F.count("*").alias("n"))
+    is_money = F.col("column_name").isin("amount", "monthly_price")
+    worth = F.when(is_money, coerce_numeric(F.col("value")) * F.col("n"))
+    return (
+        union_all([df.sparkSession.range(1).select(listed), values])
+        .groupBy("column_name")
+        .agg(
+            F.max("column_no").alias("column_no"),
+            F.max("data_type").alias("data_type"),
+            total("n").alias("n_rows"),
+            total(F.when(F.isnull("value"), F.col("n"))).alias("n_nulls"),
+            F.count("value").alias("n_distinct"),
+            F.when(is_money, money_total(worth)).alias("total"),
+        )
+    )

@@ -4,15 +4,19 @@ Spark's CSV reader repairs badly closed quotes and drops blank lines without say
 as text and split by a pattern instead, so that each line is either loaded as written or rejected whole.
 """
 
+from collections.abc import Mapping
+from typing import NamedTuple
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, LongType
+from pyspark.sql.types import BooleanType, DataType, LongType, StringType
 
-from subtally.functions.columns import evaluated_once
+from subtally.functions.columns import evaluated_once, named
 from subtally.functions.numbers import or_zero
 from subtally.operators.joins import broadcast_if_small
 from subtally.sources.inbox import inbox_reader
-from subtally.sources.schemas import RawTable
+from subtally.sources.schemas import INGEST_SEQ, LOADED_AT, RawTable, SchemaError
+from subtally.sources.scratch import materialize
 
 # A field is quoted, with inner quotes doubled, or runs to the next comma and does not begin with a quote.
 _FIELD = r'"[^"]*+(?:""[^"]*+)*+"|(?!")[^,]*+'
@@ -23,15 +27,33 @@ _SPELLINGS = {LongType(): r"\A[+-]?[0-9]++\z", BooleanType(): r"(?i)\A(?:true|fa
 # At Spark's default of 128 MB per split, this many cover some 25 TB in one load and take about 40 MB.
 _MAX_BROADCAST_SPLITS = 200_000
 
+# Columns that loading adds or works with, which a header may therefore not name.
+_RESERVED_NAMES = (INGEST_SEQ, LOADED_AT, "source_file", "line_no", "line_text", "export_no", "problem", "")
+
+
+class Layout(NamedTuple):
+    """The columns that any of a table's files has, and each ``source_file`` with its own in ``_header``."""
+
+    fields: Mapping[str, DataType]
+    headers: DataFrame
+
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """The lines of all files under ``path``, ready for :func:`number_lines`."""
-    return _with_origin(spark.read.text(path, lineSep="\n", recursiveFileLookup=True))
+    """The lines of all files under ``path``, read and split once into a scratch table, for :func:`number_lines`."""
+    return materialize(_prepared(_with_origin(spark.read.text(path, lineSep="\n", recursiveFileLookup=True))))
+
+
+def watch_lines(spark: SparkSession, path: str, **limits: int) -> DataFrame:
+    """A stream of the lines of the files that land under ``path``; see :func:`~subtally.sources.inbox.inbox_reader`."""
+    return _with_origin(inbox_reader(spark, **limits).text(path, lineSep="\n"))
 
 
-def watch_lines(spark: SparkSession, path: str, max_files_per_batch: int | None = None) -> DataFrame:
-    """A stream of the lines of the files that land under ``path``."""
-    return _with_origin(inbox_reader(spark, max_files_per_batch).text(path, lineSep="\n"))
+def _prepared(lines: DataFrame) -> DataFrame:
+    """``lines`` with their place in their task and their fields, unless they have these already."""
+    if "_fields" in lines.columns:
+        return lines
+    placed = lines.withColumn("_row", F.monotonically_increasing_id())
+    return placed.withColumn("_fields", evaluated_once(_split_fields(F.col("line_text"))))
 
 
 def _with_origin(text: DataFrame) -> DataFrame:
@@ -45,14 +67,14 @@ def _with_origin(text: DataFrame) -> DataFrame:
 
 
 def number_lines(lines: DataFrame) -> DataFrame:
-    """``source_file``, ``line_text``, ``line_no`` within the file and ``export_no`` across all files by name.
+    """``lines`` with ``line_no`` within their file and ``export_no`` across all files by name.
 
     The lines are not shuffled. One pass counts them per file split, and each then adds its place in its
-    split to the lines of earlier splits. Both passes must see the same splits, so ``lines`` has to be
-    persisted or a streaming micro-batch.
+    split to the lines of earlier splits. Both passes must see the same splits, so ``lines`` has to come
+    from :func:`read_lines` or be a streaming micro-batch.
     """
     split = ["source_file", "split_start"]
-    lines = lines.withColumn("_row", F.monotonically_increasing_id())
+    lines = _prepared(lines)
 
     def offset(*partition_by: str) -> Column:
         earlier = Window.partitionBy(*partition_by).orderBy(*split).rowsBetween(Window.unboundedPreceding, -1)
@@ -64,30 +86,54 @@ def number_lines(lines: DataFrame) -> DataFrame:
         .select(*split, offset("source_file").alias("_in_file"), offset().alias("_in_export"))
     )
     return lines.join(broadcast_if_small(offsets, _MAX_BROADCAST_SPLITS), split).selectExpr(
-        "source_file", "line_text", "_row + _in_file as line_no", "_row + _in_export as export_no"
+        "source_file", "line_text", "_fields", "_row + _in_file as line_no", "_row + _in_export as export_no"
     )
 
 
-def parse_lines(numbered: DataFrame, table: RawTable) -> DataFrame:
+def layout_by_header(numbered: DataFrame, table: RawTable) -> Layout:
+    """What the files' first lines say. Names match in any case, and unknown columns are text.
+
+    Raises naming every file whose header lacks a required column, or has an empty, repeated or reserved name.
+    """
+    spelled = F.transform(_split_fields(F.regexp_replace("line_text", "^\ufeff", "")), lambda name: F.trim(name))
+    headers = materialize(numbered.where("line_no = 1").select("source_file", F.coalesce(spelled, F.array()).alias("names")))
+    header = F.transform("names", lambda name: F.lower(name))
+    lacking = F.array_except(F.lit([name for name in table.fields if name not in table.optional]), header)
+    fault = F.when(F.size(lacking) > 0, F.concat(F.lit("lacks "), F.array_join(lacking, ", "))).when(
+        F.size(F.array_except(header, F.lit(list(_RESERVED_NAMES)))) < F.size(header), "has an unusable column name"
+    )
+    if faults := sorted(headers.select("source_file", fault.alias("fault")).dropna().collect()):
+        raise SchemaError("; ".join(map(" ".join, faults)))
+    named_columns = headers.select(F.explode("names").alias("name")).groupBy(F.lower("name")).agg(F.min("name"))
+    spellings = dict(sorted(named_columns.collect()))
+    known = {name: kind for name, kind in table.fields.items() if name in spellings or name not in table.optional}
+    unknown = {spelling: StringType() for name, spelling in spellings.items() if name not in known}
+    return Layout(known | unknown, headers.select("source_file", header.alias("_header")))
+
+
+def parse_lines(numbered: DataFrame, table: RawTable, layout: Layout | None = None) -> DataFrame:
     """The numbered lines, without headers and empty ones, with the table's typed fields and ``problem``.
 
     ``problem`` is null for a good line and else says why it must be rejected. Empty fields are null, quoted
-    or not; text is neither trimmed nor validated.
+    or not; text is neither trimmed nor validated. Fields are in the table's order unless a ``layout`` is given.
     """
-    texts = (
-        numbered.where("line_no > 1 and line_text != ''")
-        .withColumn("_fields", evaluated_once(_split_fields(F.col("line_text"))))
-        .withColumns({name: F.nullif(F.get("_fields", i), F.lit("")) for i, name in enumerate(table.fields)})
-    )
+    lines = _prepared(numbered.where("line_no > 1 and line_text != ''"))
+    fields, width = table.fields, F.lit(len(table.fields))
+    places = {name: F.lit(place) for place, name in enumerate(fields)}
+    if layout:
+        lines = lines.join(broadcast_if_small(layout.headers, _MAX_BROADCAST_SPLITS), "source_file")
+        fields, width = layout.fields, F.size("_header")
+        places = {name: F.array_position("_header", name.lower()).cast("int") - 1 for name in fields}
+    texts = lines.select("*", *(F.nullif(F.get("_fields", places[name]), F.lit("")).alias(name) for name in fields))
     problem = F.when(F.isnull("_fields"), "badly closed quote")
-    problem = problem.when(F.size("_fields") != len(table.fields), "wrong number of fields")
+    problem = problem.when(F.size("_fields") != width, "wrong number of fields")
     typed = {}
-    for name, data_type in table.fields.items():
+    for name, data_type in fields.items():
         if data_type in _SPELLINGS:
-            text = F.col(name)
+            text = named(name)
             typed[name] = F.when(text.rlike(_SPELLINGS[data_type]), text.try_cast(data_type))
             problem = problem.when(text.isNotNull() & typed[name].isNull(), f"unreadable {name}")
-    return texts.withColumns({"problem": problem, **typed}).drop("_fields")
+    return texts.withColumns({"problem": problem, **typed}).drop("_fields", "_header", "_row")
 
 
 def accepted_lines(parsed: DataFrame) -> DataFrame:
