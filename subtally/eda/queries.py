@@ -28,7 +28,8 @@ def eda_report(spark: SparkSession, source: Source, target: TableStore | None =
     warehouse = open_warehouse(spark, source)
     warehouse.raw_layer()
     unpublished = STAGING_LAYER.keys() - warehouse.stored.keys()
-    warehouse = warehouse.using(for_each_table(spark, unpublished, lambda name: materialize(warehouse.table(name)), "stage"))
+    staged = for_each_table(spark, unpublished, lambda name: materialize(warehouse.table(name)), "stage")
+    warehouse = warehouse.using(staged)
     tables = warehouse.tables([*STAGING_LAYER, "dim_plans"]) | {"user_summary": materialize(warehouse.user_summary)}
     return report.as_one_table(report.publish_checklist(tables, or_scratch(spark, target)))
 

@@ -118,7 +118,8 @@ def channel_payback(users: DataFrame, invoices: DataFrame, spend: DataFrame, as_
     """Each channel's revenue and spend in every month from its first through ``as_of``, and their running ``balance``.
 
     Undated money is in an opening row whose month is null, so the last balance is the revenue minus the spend of
-    :func:`channel_roi`, but for money dated after ``as_of``. It turns positive once the channel has earned back its cost.
+    :func:`channel_roi`, but for money dated after ``as_of``. It turns positive once the channel has earned back its
+    cost.
     """
 
     def is_due(day: str) -> Column:

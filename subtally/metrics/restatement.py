@@ -27,15 +27,17 @@ METRICS = ("revenue", "mrr", "churned", "mau")
 
 
 def restatements(tables: Warehouse) -> DataFrame:
-    """For every ``month`` of the calendar and ``metric``: the figure ``at_close``, the ``latest`` and their ``difference``.
+    """Per calendar ``month`` and ``metric``: the figure ``at_close``, the ``latest`` and their ``difference``.
 
     ``at_close`` counts only the rows loaded before the next month began.
     """
     calendar, as_of = materialize(tables.dim_date), tables.as_of
     invoices = materialize(_versions(tables.stg_invoices, "invoice_id", -F.col(INGEST_SEQ)))
-    states = materialize(_versions(marts.with_end_date(tables.stg_subscriptions), "subscription_id", -F.col(INGEST_SEQ)))
+    exported = marts.with_end_date(tables.stg_subscriptions)
+    states = materialize(_versions(exported, "subscription_id", -F.col(INGEST_SEQ)))
     plans = _versions(tables.table(PLANS.name), "plan_id", F.col(INGEST_SEQ))
-    current = {"stg_invoices": invoices.where("replaced is null"), "stg_subscriptions": states.where("replaced is null")}
+    versions = {"stg_invoices": invoices, "stg_subscriptions": states}
+    current = {name: rows.where("replaced is null") for name, rows in versions.items()}
     latest = tables.using(current).fact_subscriptions
 
     figures = [

@@ -1,5 +1,6 @@
 WITH months AS (
-    SELECT * FROM (SELECT DISTINCT plan_name FROM fact_subscriptions), (SELECT DISTINCT month_start AS month FROM dim_date)
+    SELECT *
+    FROM (SELECT DISTINCT plan_name FROM fact_subscriptions), (SELECT DISTINCT month_start AS month FROM dim_date)
 )
 SELECT
     m.plan_name,

@@ -24,9 +24,9 @@ _LONGEST_LULL = 14
 def forecast_daily_users(months: DataFrame, first_day: date, last_day: date) -> DataFrame:
     """``forecast`` and ``actual`` active users for each ``day`` of the range, learned from all days before it.
 
-    ``months`` is ``marts.active_months``. Spark counts the users, and the fit sees one number per day. On a log scale the
-    forecast is level plus growth plus a weekday effect. Each is a weighted median, so a lost delivery or a promotion does
-    not bend it.
+    ``months`` is ``marts.active_months``. Spark counts the users, and the fit sees one number per day. On a log scale
+    the forecast is level plus growth plus a weekday effect. Each is a weighted median, so a lost delivery or a
+    promotion does not bend it.
     """
     daily = active_days(months).groupBy(F.datediff("activity_date", F.lit(first_day)).alias("t")).count()
     days, counts = (column.to_numpy() for column in daily.toArrow().sort_by("t").columns)

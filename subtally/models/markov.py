@@ -110,11 +110,13 @@ def _visits(chain: DataFrame, wanted: DataFrame, block_size: int) -> DataFrame:
 
     inward = materialize(_product(sides.where(~from_pivot & to_pivot), inner).unionByName(identity))
     last_legs = lookup(wanted, inward.toDF("k", "j", "p_in"), "j", how="inner")
-    first_legs = lookup(materialize(last_legs.select("i", "k").distinct()), onward.toDF("i", "h", "p_out"), "i", how="inner")
+    goals = materialize(last_legs.select("i", "k").distinct())
+    first_legs = lookup(goals, onward.toDF("i", "h", "p_out"), "i", how="inner")
     needed = materialize(first_legs.select("h", "k").distinct().toDF("i", "j"))
     between = _visits(materialize(_product(sides.where(~from_pivot), onward)), needed, block_size)
 
-    reaching = lookup(first_legs, between.toDF("h", "k", "p"), "h", "k", how="inner").selectExpr("i", "k", "p_out * p as p")
+    paths = lookup(first_legs, between.toDF("h", "k", "p"), "h", "k", how="inner")
+    reaching = paths.selectExpr("i", "k", "p_out * p as p")
     through = lookup(last_legs, sum_by(reaching, "i", "k"), "i", "k", how="inner").selectExpr("i", "j", "p * p_in as p")
     return materialize(sum_by(union_all([through, inner.join(wanted, ["i", "j"])]), "i", "j"))
 

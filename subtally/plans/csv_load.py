@@ -64,7 +64,12 @@ def load_exports(
 
 
 def _load_table(
-    table: RawTable, numbered: DataFrame, layout: csv.Layout | None, target: TableStore, loaded_at: datetime, append: bool
+    table: RawTable,
+    numbered: DataFrame,
+    layout: csv.Layout | None,
+    target: TableStore,
+    loaded_at: datetime,
+    append: bool,
 ) -> DataFrame:
     parsed, fields = csv.parse_lines(numbered, table, layout), (layout or table).fields
     numbering = [F.col("export_no").alias(INGEST_SEQ)] if INGEST_SEQ in table.load_columns else []

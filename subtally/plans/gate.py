@@ -51,7 +51,9 @@ DEFAULT_RULES = (
         "period_start < parent.start_date or period_start >= parent.effective_end",
         ("fact_subscriptions", "subscription_id"),
     ),
-    RowRule("active_before_signup", "fact_user_activity", "activity_date < parent.signup_date", ("dim_users", "user_id")),
+    RowRule(
+        "active_before_signup", "fact_user_activity", "activity_date < parent.signup_date", ("dim_users", "user_id")
+    ),
 )
 
 

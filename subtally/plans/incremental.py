@@ -176,10 +176,9 @@ class _Backlog:
         present = files.toDF("delivery", "stamp")
         seen = store.snapshot().stored(DELIVERIES_TABLE, like=present.withColumn("through", moment(datetime.min)))
         is_changed = F.expr("seen_stamp is not null and not stamp <=> seen_stamp")
-        self._pending = materialize(
-            present.join(seen.toDF("delivery", "seen_stamp", "through"), "delivery", "full" if is_whole_table else "left")
-            .where(is_changed | ~F.col("through").eqNullSafe(moment(datetime.max)))
-        )
+        seen = seen.withColumnRenamed("stamp", "seen_stamp")
+        compared = present.join(seen, "delivery", "full" if is_whole_table else "left")
+        self._pending = materialize(compared.where(is_changed | ~F.col("through").eqNullSafe(moment(datetime.max))))
         if changed := self._pending.where(is_changed).first():
             raise ValueError(
                 f"the delivery {changed.delivery} was changed or removed after {store.root} merged it; "

@@ -22,7 +22,9 @@ from subtally.sources.stores import TableStore
 BACKLOG_BATCHES = 3
 
 
-def load_tables(spark: SparkSession, source: Source, target: TableStore | None = None, prefix: str = "app_") -> DataFrame:
+def load_tables(
+    spark: SparkSession, source: Source, target: TableStore | None = None, prefix: str = "app_"
+) -> DataFrame:
     """Load the application's six plain tables as a raw layer, and describe every column as written."""
     now = datetime.now(UTC).replace(tzinfo=None)
     written = table_load.load_tables(open_warehouse(spark, source).source, or_scratch(spark, target), now, prefix)

@@ -124,7 +124,7 @@ def _per_column(df: DataFrame, measures: Mapping[str, Mapping[str, object]]) ->
 
 
 def column_census(df: DataFrame) -> DataFrame:
-    """One row per column, also of an empty table: number, type, rows, nulls, exact distinct values and money ``total``."""
+    """One row per column, also of an empty table: its type, rows, nulls, exact distinct values and money total."""
     listed = rows_of(
         {"column_name": name, "column_no": number, "data_type": data_type}
         for number, (name, data_type) in enumerate(df.dtypes, start=1)

@@ -78,7 +78,9 @@ class Snapshot:
         wanted = entry["partitions"].keys() & (entry["partitions"] if partitions is None else partitions)
         layered = {label for label in wanted if len(entry["partitions"][label]) > 1}
         rows = self._scan(name, self.folders(name, wanted - layered))
-        return rows.union(Rule(*entry["rule"]).resolve(self._scan(name, self.folders(name, layered)))) if layered else rows
+        if layered:
+            rows = rows.union(Rule(*entry["rule"]).resolve(self._scan(name, self.folders(name, layered))))
+        return rows
 
     def stored(self, name: str, like: DataFrame, partitions: Collection[str] | None = None) -> DataFrame:
         """As :meth:`read`, but a table that does not exist yet reads as no rows of ``like``."""
@@ -170,7 +172,7 @@ class Update(Snapshot):
     def _write(
         self, name: str, version: int | str, rows: DataFrame, partition: Column | None, order: Sequence[str] = ()
     ) -> list[str]:
-        """Write a folder per partition and return their labels. Sorting lets later searches for keys skip most pages."""
+        """Write a folder per partition and return their labels. Sorting lets searches for keys skip most pages."""
         folder = self._folder(name, version)
         labelled = rows.withColumn(_PART, _label(partition))
         if partition is not None:
@@ -186,7 +188,7 @@ class Update(Snapshot):
         fields = {field.name: field for field in StructType.fromJson(entry["schema"])}
         for field in rows.schema:
             if (known := fields.setdefault(field.name, field).dataType) != field.dataType:
-                raise ValueError(f"{name} stores {field.name} as {known.simpleString()}, not {field.dataType.simpleString()}")
+                raise ValueError(f"{name} stores {field.name} as {known.simpleString()} and takes no other type")
         entry["schema"] = StructType(list(fields.values())).jsonValue()
         return entry
 
@@ -240,7 +242,7 @@ class BatchStore:
             if position <= done:
                 return False
         if commit["date_formats"] != self.date_formats:
-            raise ValueError(f"{self.root} was filled with the date formats {commit['date_formats']}; backfill it first")
+            raise ValueError(f"{self.root} has the date formats {commit['date_formats']}; backfill it first")
         self._commit(commit | {"position": position}, change)
         return True
 

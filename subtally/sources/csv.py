@@ -96,7 +96,8 @@ def layout_by_header(numbered: DataFrame, table: RawTable) -> Layout:
     Raises naming every file whose header lacks a required column, or has an empty, repeated or reserved name.
     """
     spelled = F.transform(_split_fields(F.regexp_replace("line_text", "^\ufeff", "")), lambda name: F.trim(name))
-    headers = materialize(numbered.where("line_no = 1").select("source_file", F.coalesce(spelled, F.array()).alias("names")))
+    names = F.coalesce(spelled, F.array()).alias("names")
+    headers = materialize(numbered.where("line_no = 1").select("source_file", names))
     header = F.transform("names", lambda name: F.lower(name))
     lacking = F.array_except(F.lit([name for name in table.fields if name not in table.optional]), header)
     fault = F.when(F.size(lacking) > 0, F.concat(F.lit("lacks "), F.array_join(lacking, ", "))).when(

@@ -71,7 +71,8 @@ def track_retention(
         arrived = add_by_id(update, SIGNUPS_TABLE, arrived, "user_id", "first")
         buckets = partitions_of(arrived, id_bucket(update, arrived, "user_id"))
         known = with_keys_of(before.unresolved(SIGNUPS_TABLE, arrived, buckets), arrived, "user_id")
-        moves = update.add(COHORTS_TABLE, _cohort_moves(known, arrived), Rule(member, "sum"), month_start("signup_date"))
+        cohort = month_start("signup_date")
+        moves = update.add(COHORTS_TABLE, _cohort_moves(known, arrived), Rule(member, "sum"), cohort)
 
         new_days = _remember_active_days(update, batch.where(F.isnull(INGEST_SEQ)))
         cohorts = _shifted(partitions_of(new_days, F.col("month")), -day_n)
@@ -162,7 +163,8 @@ def _user_days(raw_events: DataFrame, store: BatchStore) -> DataFrame:
 
 def _remember_active_days(update: Update, events: DataFrame) -> DataFrame:
     """Add ``events`` to the stored set of active days of each user and month, and return the batch's own sets."""
-    days = events.select("user_id", month_start("activity_date").alias("month"), only_day("activity_date").alias("days"))
+    days = events.select("user_id", month_start("activity_date"), only_day("activity_date"))
+    days = days.toDF("user_id", "month", "days")
     return update.add(ACTIVE_DAYS_TABLE, days, _DAY_SETS, F.col("month"))
 
 

@@ -39,7 +39,8 @@ def track_revenue_by_plan(raw_invoices: DataFrame, subscriptions: DataFrame, sto
         )
         arrived = add_by_id(update, COUNTED_INVOICES_TABLE, counted, "invoice_id", "last")
         buckets = partitions_of(arrived, id_bucket(update, arrived, "invoice_id"))
-        known = with_keys_of(store.snapshot().unresolved(COUNTED_INVOICES_TABLE, arrived, buckets), arrived, "invoice_id")
+        stored = store.snapshot().unresolved(COUNTED_INVOICES_TABLE, arrived, buckets)
+        known = with_keys_of(stored, arrived, "invoice_id")
         before, after = (marts.current_rows(rows, "invoice_id") for rows in (known, known.unionByName(arrived)))
         update.merge(
             REVENUE_TABLE,

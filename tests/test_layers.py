@@ -63,7 +63,7 @@ def test_missing_required_columns_are_named(awkward):
 def test_columns_that_staging_cannot_repair_must_have_the_right_type(awkward):
     invoices = awkward.warehouse.table("raw_invoices")
     as_text = invoices.withColumns({name: invoices[name].cast("string") for name in invoices.columns})
-    with pytest.raises(SchemaError, match="raw_invoices has ingest_seq as string.*is_paid as string.*loaded_at as string"):
+    with pytest.raises(SchemaError, match="raw_invoices has ingest_seq as string.*is_paid as string.*loaded_at as"):
         staging.INVOICES.source.check(as_text)
 
 

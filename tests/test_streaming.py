@@ -143,7 +143,8 @@ def test_a_late_first_row_moves_a_signup_to_another_month(spark, tmp_path, deliv
 def test_a_batch_opens_nothing_stored_for_distant_months(spark, tmp_path, deliver):
     spells, retention = (BatchStore(spark, str(tmp_path / name)) for name in ("spells", "retention"))
     for user, month in ((1, "2024-06"), (10**8, "2025-02")):
-        users, events = deliver(schemas.USERS, (user, f"{month}-01", None)), deliver(schemas.EVENTS, (user, f"{month}-08", ""))
+        users = deliver(schemas.USERS, (user, f"{month}-01", None))
+        events = deliver(schemas.EVENTS, (user, f"{month}-08", ""))
         drain(activity.track_spells(events, spells))
         drain(activity.track_retention(users, events, retention))
         for folder in tmp_path.glob("*/*/version=1/part=[0-9]*"):
