@@ -36,7 +36,9 @@ _INLINE = frozenset(
     "span strike strong sub sup time tt u var wbr".split()
 )
 _ENDED_BY_SIBLING = frozenset("dd dt li option td th tr".split())
-_FURNITURE_TAGS = frozenset("aside audio button canvas dialog footer form menu nav object select svg template video".split())
+_FURNITURE_TAGS = frozenset(
+    "aside audio button canvas dialog footer form menu nav object select svg template video".split()
+)
 _FURNITURE_NAMES = frozenset(
     "ad ads advert advertisement adverts alert banner breadcrumb breadcrumbs comment comments complementary consent "
     "contentinfo cookie cookies dialog footer masthead menu modal nav navbar navigation newsletter notice pagination "
@@ -153,7 +155,8 @@ def _zone(tag: str, attributes: str, outer: Zone) -> Zone:
     if tag == "main" or values.get("role") == "main" and tag not in _INLINE:
         return max(outer, Zone.MAIN)
     labels = " ".join(values.get(name, "") for name in ("class", "id", "role")).split()
-    names = {part for label in labels if not label.startswith(_DESCRIPTIVE_PREFIXES) for part in re.split("[^a-z]", label)}
+    telling = (label for label in labels if not label.startswith(_DESCRIPTIVE_PREFIXES))
+    names = {part for label in telling for part in re.split("[^a-z]", label)}
     is_page_header = outer < Zone.ARTICLE and (tag == "header" or "header" in names)
     if outer == Zone.FURNITURE or tag in _FURNITURE_TAGS or is_page_header or names & _FURNITURE_NAMES:
         return Zone.FURNITURE

@@ -21,7 +21,8 @@ _TOLERANCE = 1e-7
 class Placement(NamedTuple):
     """The pieces of ``length`` with ranks ``first_rank`` to ``end_rank``, exclusive.
 
-    They go ``per_sequence`` at a time into consecutive sequences from ``first_sequence`` on, starting at ``first_offset``.
+    They go ``per_sequence`` at a time into consecutive sequences from ``first_sequence`` on, starting at
+    ``first_offset``.
     """
 
     length: int
@@ -49,7 +50,7 @@ def plan_packing(histogram: Mapping[int, int], capacity: int, n_groups: int = 51
     4. What is left, mostly small pieces, goes longest first into the fullest sequence that still has room.
     """
     packer = _Packer(capacity)
-    large = {length: n for length, n in histogram.items() if capacity // length <= _MAX_LARGE_PIECES and length < capacity}
+    large = {length: n for length, n in histogram.items() if capacity // (_MAX_LARGE_PIECES + 1) < length < capacity}
     groups = _equal_groups(large, n_groups)
     sizes = np.array([group[0][0] for group in groups], np.int64)
     demands = np.array([sum(count for _, count in group) for group in groups], np.float64)

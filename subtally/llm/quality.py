@@ -1,9 +1,9 @@
 """Scores documents for quality from trusted examples alone, by positive-unlabelled learning.
 
-The corpus is a mixture of good and bad text, so the risk on bad text is that on the corpus minus the good text's share
-of it. The model minimises this unbiased risk, kept from going below zero (Kiryo et al., "Positive-unlabeled learning
-with non-negative risk estimator", 2017). The share of good text, the *prior*, is estimated from the most trusted-looking
-part of the corpus (Garg et al., "Mixture proportion estimation and PU learning", 2021).
+The corpus is a mixture of good and bad text, so the risk on bad text is that on the corpus minus the good text's
+share of it. The model minimises this unbiased risk, kept from going below zero (Kiryo et al., "Positive-unlabeled
+learning with non-negative risk estimator", 2017). The share of good text, the *prior*, is estimated from the most
+trusted-looking part of the corpus (Garg et al., "Mixture proportion estimation and PU learning", 2021).
 
 Nothing is sampled. Each text is read once and reduced to a few measures of its form, which hold for any language.
 Spark then sums all documents into at most 65,536 cells of similar ones, and the risk is minimised over those.

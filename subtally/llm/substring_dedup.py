@@ -138,7 +138,8 @@ def _sort_blocks(batches: Iterator[pa.RecordBatch], length: int, max_bytes: int)
         n_runs = np.diff(run_offsets)[kinds]
         rows, runs = np.repeat(np.arange(len(kinds)), n_runs), arrays.ranges(run_offsets[kinds], n_runs)
         origin = (segments["start"].to_numpy() - offsets[kinds])[rows]
-        yield segments["doc_id"].take(rows), origin + begins[runs], origin + ends[runs] + length - 1, pa.nulls(len(rows))
+        spans = origin + begins[runs], origin + ends[runs] + length - 1
+        yield segments["doc_id"].take(rows), *spans, pa.nulls(len(rows))
 
         examples = np.unique(kinds, return_index=True)[1][np.logical_or.reduceat(is_first, offsets[:-1])]
         carried = segments.take(examples[segments["is_spread"].to_numpy(zero_copy_only=False)[examples]])

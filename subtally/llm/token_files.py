@@ -6,8 +6,9 @@ Everything in a ``.s8b`` file is a little-endian 64-bit word:
     id of each document | token offset of each document, and the end | number of blocks | number of documents | magic
 
 ``manifest.parquet`` in the same folder lists the files, each with the number of tokens before it. Every attempt of a
-task writes files with new names, and Spark commits the manifest rows of just one. Files of lost attempts are thus never
-read, and a folder without a manifest is unfinished. The folder must be on a file system that both Spark and Arrow reach.
+task writes files with new names, and Spark commits the manifest rows of just one. Files of lost attempts are thus
+never read, and a folder without a manifest is unfinished. The folder must be on a file system that both Spark and
+Arrow reach.
 """
 
 import uuid
@@ -39,9 +40,9 @@ _TOKENS_PER_READ = 1 << 20
 def write_token_files(docs: DataFrame, folder: str, vocabulary: Vocabulary, file_tokens: int = 1 << 28) -> DataFrame:
     """Write every document's ids and the end id to ``folder``, and return the manifest.
 
-    A file is closed soon after it holds ``file_tokens``; documents never span files. A null or empty text is just the end
-    id, and an empty table gives an empty manifest. Other odd rows: see :mod:`subtally.llm`. Raises if the folder holds a
-    finished corpus already.
+    A file is closed soon after it holds ``file_tokens``; documents never span files. A null or empty text is just the
+    end id, and an empty table gives an empty manifest. Other odd rows: see :mod:`subtally.llm`. Raises if the folder
+    holds a finished corpus already.
     """
     spark = docs.sparkSession
     target = SharedPath(spark, folder)
@@ -67,7 +68,7 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
 
 
 class TokenFile:
-    """Random access to one open file. Document ``doc_ids[i]`` has the tokens ``doc_offsets[i]`` to ``doc_offsets[i + 1]``."""
+    """Random access to one open file. The tokens of ``doc_ids[i]`` begin at ``doc_offsets[i]``."""
 
     def __init__(self, file: pa.NativeFile):
         self._file = file

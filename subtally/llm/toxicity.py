@@ -76,7 +76,7 @@ def mark_spans(docs: DataFrame, labels: DataFrame, max_documents: int = 10_000,
     texts = texts_of(docs)
     known = labels.where(F.isnotnull("toxic")).join(texts.select("doc_id"), "doc_id", "left_semi")
     known = settle(known.groupBy("doc_id").agg(F.max(F.col("toxic").cast("boolean")).alias("toxic")))
-    toxic, clean = (bounded_sample(known.where(F.col("toxic") == kind), max_documents, "doc_id") for kind in (True, False))
+    toxic, clean = (bounded_sample(known.where(kind), max_documents, "doc_id") for kind in ("toxic", "not toxic"))
     examples = settle(texts.join(F.broadcast(toxic.union(clean)), "doc_id"))
     mark = partial(_mark, lexicon=_telling_cues(examples, max_cues))
     return settle(map_texts(examples, mark, f"doc_id long, text string, {_SPANS}"))
@@ -220,6 +220,7 @@ def _tag(batches: Iterator[pa.RecordBatch], chain: crf.ChainModel, threshold: fl
         marginals = crf.marginals(scores, arrays.is_head(words.owners), chain.transitions)
         # Squaring keeps the faint doubts about a long text's many harmless words from adding up.
         firm = np.minimum(marginals**2, 1 - 1e-6)
-        amount, certainty, total = (np.bincount(words.owners, p, len(docs)) for p in (firm, -np.log1p(-firm), marginals))
+        per_word = (firm, -np.log1p(-firm), marginals)
+        amount, certainty, total = (np.bincount(words.owners, values, len(docs)) for values in per_word)
         evidence = np.round([np.log1p(amount), np.log1p(certainty), total / np.maximum(np.diff(words.offsets), 1)], 8)
         yield docs["doc_id"], *evidence, _spans(words, marginals >= threshold)

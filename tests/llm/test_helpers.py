@@ -23,7 +23,8 @@ from tests.support import assert_rows, frame
 def test_words_have_the_right_places_and_equal_hashes_when_equal(texts):
     lowered = pc.utf8_lower(pa.array(texts, pa.string())).to_pylist()
     for belongs in (is_visible, is_letter_or_digit):
-        runs = (groupby(text, lambda c, belongs=belongs: belongs(c) or unicodedata.category(c) == "So") for text in lowered)
+        members = {c for text in lowered for c in text if belongs(c) or unicodedata.category(c) == "So"}
+        runs = (groupby(text, members.__contains__) for text in lowered)
         expected = ["".join(run) for text in runs for is_word, run in text if is_word]
         words = Words(pa.array(texts, pa.string()), belongs)
         spans = zip(words.owners, *words.character_spans(np.arange(len(words)), np.arange(len(words))))

@@ -62,7 +62,8 @@ def test_a_template_without_markup_is_found_however_the_host_is_cut(spark, slice
 
 def test_an_article_loses_a_site_wide_notice_but_not_a_passage_that_many_quote(spark):
     articles = [f"{prose(n, 80)}{f'<p>{prose(100, 30)}' * (n % 3 == 0)}" for n in range(12)]
-    pages = [f"<article><p>{article}<p>{prose(200, 15)}</article><div>{prose(300 + n, 20)}" for n, article in enumerate(articles)]
+    notice = prose(200, 15)
+    pages = [f"<article><p>{text}<p>{notice}</article><div>{prose(300 + n, 20)}" for n, text in enumerate(articles)]
     assert extracted(spark, pages) == [article.replace("<p>", " ") for article in articles]
 
 

@@ -38,7 +38,8 @@ def test_a_plan_places_every_piece_once(histogram, n_groups):
     ranks, places = defaultdict(list), []
     for length, first, end, per_sequence, sequence, offset in plan_packing(histogram, 40, n_groups):
         ranks[length] += range(first, end)
-        places += [(sequence + n // per_sequence, offset + n % per_sequence * length, length) for n in range(end - first)]
+        steps = (divmod(n, per_sequence) for n in range(end - first))
+        places += [(sequence + further, offset + place * length, length) for further, place in steps]
     assert ranks == {length: list(range(count)) for length, count in histogram.items()}
     count_sequences(places, 40)
 
@@ -53,7 +54,7 @@ def test_the_plan_for_billions_of_pieces_is_small_and_tight():
     chance = random.Random(1)
     lengths = Counter(int(chance.lognormvariate(6.5, 1)) % 4096 + 1 for _ in range(100_000))
     plan = plan_packing({length: n * 100_003 for length, n in lengths.items()}, 4096)
-    n_sequences = max(place.first_sequence + (place.end_rank - place.first_rank) // place.per_sequence for place in plan)
+    n_sequences = max(sequence + (end - first) // per_sequence for _, first, end, per_sequence, sequence, _ in plan)
     assert len(plan) < 20_000
     assert n_sequences < 1.001 * sum(lengths.elements()) * 100_003 / 4096
 
@@ -76,7 +77,8 @@ def test_a_length_that_most_pieces_have_is_ranked_in_chunks(spark):
 def test_odd_rows_come_back_whole_from_their_sequences(spark, vocabulary):
     capacity, library = 512, Tokenizer.from_str(vocabulary.definition)
     pieces = defaultdict(dict)
-    for sequence in assemble_sequences(pack(cut_into_pieces(odd_documents(spark), vocabulary, capacity), capacity)).collect():
+    packed = pack(cut_into_pieces(odd_documents(spark), vocabulary, capacity), capacity)
+    for sequence in assemble_sequences(packed).collect():
         ids = np.frombuffer(sequence.ids, "<u4")
         assert len(ids) == sequence.length <= capacity
         for member, part in zip(sequence.pieces, np.split(ids, [member.offset for member in sequence.pieces[1:]])):

@@ -75,7 +75,8 @@ def test_every_block_of_words_decodes_to_its_values(runs):
 
 
 def test_the_layout_of_words():
-    assert simple8b.encode(np.array([1, 2, 50_000, 3], np.uint32)).words.tolist() == [0xD_0C350_00002_00001, 0xF << 60 | 3]
+    three_of_20_bits, one_of_60_bits = 0xD_0C350_00002_00001, 0xF << 60 | 3
+    assert simple8b.encode(np.array([1, 2, 50_000, 3], np.uint32)).words.tolist() == [three_of_20_bits, one_of_60_bits]
     assert simple8b.encode(np.zeros(120, np.uint32)).words.tolist() == [1 << 60]
     assert simple8b.encode(np.array([9 << 60 | 5], np.uint64)).words.tolist() == [9, 0xF << 60 | 5]
 
@@ -122,4 +123,5 @@ def test_an_empty_table(spark, tmp_path, vocabulary):
 def test_the_query_reports_checksums(spark, data_dir, vocabulary):
     table = pq.read_table(data_dir / "sf0.001" / "documents.parquet").to_pydict()
     expected = expected_rows(vocabulary, dict(zip(table["doc_id"], table["text"])))
-    assert_rows(binary_token_output(spark, str(data_dir / "sf0.001")), [(*row[:3], zlib.crc32(row[3])) for row in expected])
+    checksums = [(*row[:3], zlib.crc32(row[3])) for row in expected]
+    assert_rows(binary_token_output(spark, str(data_dir / "sf0.001")), checksums)

@@ -18,7 +18,9 @@ INSULT = "Snarfling grobwit"
 @pytest.fixture(scope="module")
 def tagger(spark):
     openings = [f"{prose(seed, 20 + seed)} " for seed in range(40)]
-    rows = [(n, f"{text}{INSULT} {prose(99 + n, 30)}", [(len(text), len(text + INSULT))]) for n, text in enumerate(openings)]
+    rows = [
+        (n, f"{text}{INSULT} {prose(99 + n, 30)}", [(len(text), len(text + INSULT))]) for n, text in enumerate(openings)
+    ]
     rows += [(100, prose(1, 500), None), (101, None, [None, (None, 3)])]
     return train_tagger(frame(spark, "doc_id long, text string, spans array<struct<start: int, end: int>>", rows))
 
