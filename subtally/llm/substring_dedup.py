@@ -18,7 +18,7 @@ from functools import partial, reduce
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from subtally.llm import arrays
@@ -54,7 +54,7 @@ def _repeated_spans(texts: DataFrame, length: int, block_bytes: int) -> DataFram
     """Possibly overlapping byte ranges that together cover all repeated strings."""
     if not 0 < 8 * length <= block_bytes:
         raise ValueError("min_length must be positive and at most an eighth of block_bytes")
-    pieces = texts.withColumn("start", F.lit(0).cast("long"))
+    pieces = _overlapping_pieces(texts, length, block_bytes)
     slack, spans = length * 5 // 8, []
     while True:
         segments = _shared_segments(pieces, length, length - slack, block_bytes)
@@ -67,6 +67,17 @@ def _repeated_spans(texts: DataFrame, length: int, block_bytes: int) -> DataFram
         slack //= 8
 
 
+def _overlapping_pieces(texts: DataFrame, length: int, max_suffixes: int) -> DataFrame:
+    """The texts in pieces of bounded size, such that every string of ``length`` bytes lies in exactly one."""
+    starts = F.sequence(F.lit(0), F.greatest(F.length("text") - length, F.lit(0)), F.lit(max_suffixes))
+
+    def piece(start: Column) -> Column:
+        text = F.substring("text", start + 1, max_suffixes + length - 1)
+        return F.struct(start.cast("long").alias("start"), text.alias("text"))
+
+    return texts.select("doc_id", F.inline_outer(F.transform(starts, piece)))
+
+
 def _shared_segments(pieces: DataFrame, length: int, anchor_length: int, block_bytes: int) -> DataFrame:
     """The segments of all buckets that may hold a repeat, each with the block that will sort it."""
     find_runs = partial(_anchor_runs, length=length, anchor_length=anchor_length, max_suffixes=block_bytes // 8)

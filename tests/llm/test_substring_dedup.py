@@ -84,6 +84,7 @@ def test_buckets_spread_over_many_blocks_lose_no_repeat(spark):
     # The common part is too short to go by itself; only pairs that also share a flank have a repeat.
     common = "all pages say just this here"
     texts = [f"{prose(n, 4)}{common}{prose(1000 + n % 140, 4)}" for n in range(200)] + [prose(9, 30)] * 100
+    texts += [prose(10, 900), prose(10, 900)[333:]]
     found = by_id(remove_repeats(documents(spark, texts), min_length=40, block_bytes=1000))
     assert found == removed_by_counting(dict(enumerate(texts)), 40)
     assert 0 < sum(not row.spans for row in found.values()) < 100
