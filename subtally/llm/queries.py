@@ -63,7 +63,7 @@ def suffix_array_dedup(spark: SparkSession, folder: str) -> DataFrame:
 def document_shards(spark: SparkSession, folder: str, target: TableStore | None = None) -> DataFrame:
     """Write the documents into 64 shards, and report from the written files where each one is."""
     docs, shards = read_table(spark, folder, "documents"), sharding.numbered_shards(N_SHARDS)
-    written = sharding.write_shards(docs, or_scratch(spark, target), "document_shards", shards)
+    written = sharding.write_shards(docs, or_scratch(spark, target), "shards", shards)
     n_bytes = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long")
     return written.select("doc_id", "slot", "shard", n_bytes.alias("n_bytes"))
 
@@ -92,13 +92,13 @@ def exact_dedup(spark: SparkSession, folder: str) -> DataFrame:
 
 def best_fit_packing(spark: SparkSession, folder: str) -> DataFrame:
     """The place of every piece of every document in sequences of 4,096 tokens."""
-    return packing_layout(read_table(spark, folder, "documents"))
+    return packing.pack(document_pieces(read_table(spark, folder, "documents")).drop("ids"))
 
 
-def packing_layout(docs: DataFrame) -> DataFrame:
-    """:func:`best_fit_packing` of any documents. Pieces carry the checksum of their ids in place of the ids."""
+def document_pieces(docs: DataFrame) -> DataFrame:
+    """The pieces that :func:`best_fit_packing` places, each with its ``ids`` and their checksum."""
     pieces = packing.cut_into_pieces(docs, Vocabulary.load("word_bpe_49k.json", end_id=1))
-    return packing.pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
+    return pieces.withColumn("ids_crc32", F.crc32("ids"))
 
 
 def quality_classifier(spark: SparkSession, folder: str) -> DataFrame:

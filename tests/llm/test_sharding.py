@@ -5,11 +5,12 @@ from collections import Counter
 
 import pytest
 
-from subtally.llm.queries import document_shards
+from subtally.llm.__main__ import main
+from subtally.llm.queries import read_table
 from subtally.llm.sharding import assign_shards, fill_table, numbered_shards, write_shards
 from subtally.sources.stores import FolderStore
 from tests.llm.support import documents, odd_documents
-from tests.support import physical_plan
+from tests.support import assert_rows, physical_plan
 
 
 def test_shares_differ_by_at_most_one_slot():
@@ -47,5 +48,8 @@ def test_an_empty_table(spark, tmp_path):
     assert write_shards(documents(spark, []), FolderStore(spark, str(tmp_path)), "shards", ["a"]).collect() == []
 
 
-def test_the_query_finds_every_document_in_the_written_shards(spark, data_dir):
-    assert sorted(row.doc_id for row in document_shards(spark, str(data_dir / "sf0.001")).collect()) == list(range(200))
+def test_the_command_writes_every_document_and_reports_its_shard(spark, data_dir, tmp_path):
+    main(["document_shards", "--source", str(data_dir / "sf0.001"), "--target", str(tmp_path)])
+    written, report = (FolderStore(spark, str(tmp_path)).read(name) for name in ("shards", "document_shards"))
+    assert_rows(written.drop("slot", "shard"), read_table(spark, str(data_dir / "sf0.001"), "documents").collect())
+    assert_rows(report.select("doc_id", "shard"), written.select("doc_id", "shard").collect())
