@@ -12,6 +12,7 @@ from subtally.llm import queries
 from subtally.llm.decontamination import drop_contaminated
 from subtally.llm.exact_dedup import drop_exact_duplicates
 from subtally.llm.near_dedup import drop_near_duplicates
+from subtally.llm.packing import pack
 from subtally.llm.quality import drop_low_quality
 from subtally.sources.scratch import or_scratch
 from subtally.sources.stores import TableStore
@@ -38,8 +39,9 @@ def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give every piece of every document its place in sequences of 4,096 tokens."""
-    return queries.packing_layout(docs)
+    """Give every piece of every document its place in sequences of 4,096 tokens. The last column holds its ids."""
+    packed = pack(queries.document_pieces(docs))
+    return packed.select(*packed.drop("ids").columns, "ids")
 
 
 STAGES = [
