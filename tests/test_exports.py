@@ -112,6 +112,14 @@ def test_loaded_tables_are_described_as_written(spark, export):
     )
 
 
+def test_typed_application_tables_are_loaded_unchanged_and_in_order(spark, data_dir, tmp_path):
+    queries.load_tables(spark, str(data_dir / "sf0.001"), FolderStore(spark, str(tmp_path)))
+    for name, table in RAW_LAYER.items():
+        source = pq.read_table(data_dir / "sf0.001" / f"app_{table.export_name}.parquet")
+        loaded = pq.read_table(tmp_path / f"{name}.parquet").sort_by(table.load_columns[0])
+        assert loaded.column_names == table.schema.names and loaded.select(source.column_names).equals(source)
+
+
 def test_csv_columns_are_taken_from_each_header(spark, tmp_path, caplog):
     def load(**options):
         load_exports({"raw_events": f"{tmp_path}/*.csv"}, raw, NOW, by_header=True, **options)
