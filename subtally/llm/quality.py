@@ -176,7 +176,8 @@ def _estimate_prior(contrast: np.ndarray, cells: _Cells) -> float:
     of_trusted, of_corpus = (np.cumsum(counts[order]) / counts.sum() for counts in (cells.trusted, cells.unlabelled))
     of_trusted = of_trusted.clip(1e-12)
     ratios, errors = of_corpus / of_trusted, (cells.trusted.sum() ** -0.5 + cells.unlabelled.sum() ** -0.5) / of_trusted
-    best = np.argmin(ratios + errors)
+    # The scores were fitted to these very documents, and every feature adds a way to be lucky.
+    best = np.argmin(ratios + errors * len(FEATURES) ** 0.5)
     return float(np.clip(ratios[best] - min(errors[best] / 2, ratios[best] / 10), 0.01, 0.99))
 
 
