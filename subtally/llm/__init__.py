@@ -3,7 +3,7 @@
 Every operator takes a DataFrame with an integer ``doc_id`` and a ``text`` (pages: ``page_id``, ``url`` and
 ``html``), and all treat odd rows alike:
 
-- A null text is an empty text. Texts of any length are processed whole.
+- A null text is an empty text, and bytes that are not UTF-8 become U+FFFD. Texts of any length are processed whole.
 - The id names the document. Of rows that repeat an id, the one with the smallest text counts. A row without an id
   cannot be referred to and is left out, with a warning.
 - Other columns are never read and may have any name.

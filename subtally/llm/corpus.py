@@ -38,8 +38,8 @@ def texts_of(docs: DataFrame) -> DataFrame:
 
 
 def or_empty(name: str) -> Column:
-    """The column ``name`` as a string that is never null."""
-    return F.coalesce(F.col(name).cast("string"), F.lit("")).alias(name)
+    """The column ``name`` as valid UTF-8 that is never null."""
+    return F.coalesce(F.make_valid_utf8(F.col(name).cast("string")), F.lit("")).alias(name)
 
 
 def without(docs: DataFrame, rejected: DataFrame) -> DataFrame:

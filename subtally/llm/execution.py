@@ -1,9 +1,12 @@
 """Runs NumPy code over the partitions of a DataFrame in bounded memory, and stores intermediate results."""
 
 import io
+import threading
 import weakref
 import zipfile
+from collections import Counter
 from collections.abc import Callable, Iterable, Iterator
+from contextlib import contextmanager
 from itertools import pairwise
 from pathlib import Path
 
@@ -26,6 +29,8 @@ _BYTES_PER_ROW = 256
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _PACKAGE = Path(__file__).parents[1]
 _supplied: weakref.WeakSet[SparkContext] = weakref.WeakSet()
+_n_settling: Counter[SparkSession] = Counter()
+_lock = threading.Lock()
 
 Columns = Iterable[pa.Array | np.ndarray | list]
 """The columns of some result rows, in the order of the result's schema."""
@@ -33,13 +38,26 @@ Columns = Iterable[pa.Array | np.ndarray | list]
 
 def settle(df: DataFrame) -> DataFrame:
     """``df`` written to shared scratch space. Its shuffle files are released, as nothing will read them again."""
-    conf = df.sparkSession.conf
-    before = conf.get(_SHUFFLE_CLEANUP)
-    conf.set(_SHUFFLE_CLEANUP, "true")
-    try:
+    with _releasing_shuffles(df.sparkSession):
         return materialize(df)
+
+
+@contextmanager
+def _releasing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Switch the cleanup on, unless the user has, for as long as any thread is inside this block."""
+    with _lock:
+        if is_ours := spark in _n_settling or spark.conf.get(_SHUFFLE_CLEANUP).lower() != "true":
+            _n_settling[spark] += 1
+            spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    try:
+        yield
     finally:
-        conf.set(_SHUFFLE_CLEANUP, before)
+        with _lock:
+            if is_ours:
+                _n_settling[spark] -= 1
+                if not _n_settling[spark]:
+                    del _n_settling[spark]
+                    spark.conf.set(_SHUFFLE_CLEANUP, "false")
 
 
 def map_partitions(
@@ -104,13 +122,14 @@ def record_batch(columns: Columns, schema: pa.Schema) -> pa.RecordBatch:
 
 def supply_package(spark: SparkSession) -> None:
     """Send this library to the executors, once per application, so that it need not be installed on them."""
-    if spark.sparkContext in _supplied or not _PACKAGE.is_dir():
-        return
-    content = io.BytesIO()
-    with zipfile.ZipFile(content, "w") as archive:
-        for file in sorted(_PACKAGE.rglob("*.py")):
-            archive.writestr(file.relative_to(_PACKAGE.parent).as_posix(), file.read_bytes())
-    target = SharedPath(spark, scratch_folder(spark, "code")) / f"{_PACKAGE.name}.zip"
-    target.create_bytes(content.getvalue())
-    spark.sparkContext.addPyFile(target.uri())
-    _supplied.add(spark.sparkContext)
+    with _lock:
+        if spark.sparkContext in _supplied or not _PACKAGE.is_dir():
+            return
+        content = io.BytesIO()
+        with zipfile.ZipFile(content, "w") as archive:
+            for file in sorted(_PACKAGE.rglob("*.py")):
+                archive.writestr(file.relative_to(_PACKAGE.parent).as_posix(), file.read_bytes())
+        target = SharedPath(spark, scratch_folder(spark, "code")) / f"{_PACKAGE.name}.zip"
+        target.create_bytes(content.getvalue())
+        spark.sparkContext.addPyFile(target.uri())
+        _supplied.add(spark.sparkContext)

@@ -22,7 +22,7 @@ class Zone(IntEnum):
 
 
 class Block(NamedTuple):
-    """Text between two block-level tags, with single spaces, and the element that holds it."""
+    """Text between two block-level tags, with single spaces, and the one-word name of its element."""
 
     tag: str
     text: str
@@ -134,13 +134,14 @@ class _Page:
         element, text = self._stack[-1], " ".join("".join(self._parts).split())
         is_link_list = element.block_zone < Zone.ARTICLE and 3 * self._n_linked > 2 * len(text)
         if text:
-            self.blocks.append(Block(element.block_tag, text, Zone.FURNITURE if is_link_list else element.block_zone))
+            zone = Zone.FURNITURE if is_link_list else element.block_zone
+            self.blocks.append(Block(element.block_tag.split()[0], text, zone))
         self._parts, self._n_linked = [], 0
 
 
 def _decoded(text: str) -> str:
     if "&#" in text:
-        text = _LEADING_ZEROS.sub("&#", _OVERLONG_NUMBER.sub("�", text))
+        text = _LEADING_ZEROS.sub("&#", _OVERLONG_NUMBER.sub("\ufffd", text))
     return unescape(text)
 
 

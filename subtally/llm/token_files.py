@@ -11,6 +11,7 @@ never read, and a folder without a manifest is unfinished. The folder must be on
 Arrow reach.
 """
 
+import re
 import uuid
 from collections.abc import Iterable, Iterator
 from functools import partial
@@ -94,7 +95,7 @@ class TokenFile:
 def _write_partition(
     batches: Iterator[pa.RecordBatch], folder: str, vocabulary: Vocabulary, file_tokens: int
 ) -> Iterator[Columns]:
-    file_system, path = FileSystem.from_uri(folder)
+    file_system, path = _open_folder(folder)
     remaining = portions(batches, "text", min(tokenization.PORTION_BYTES, file_tokens))
     for first in remaining:
         first_doc_id = first["doc_id"][0].as_py()
@@ -129,7 +130,7 @@ def _write_file(
 
 
 def _read_partition(batches: Iterator[pa.RecordBatch], folder: str) -> Iterator[Columns]:
-    file_system, path = FileSystem.from_uri(folder)
+    file_system, path = _open_folder(folder)
     for listed in chain.from_iterable(batch.to_pylist() for batch in batches):
         with file_system.open_input_file(f"{path}/{listed['file']}") as opened:
             file = TokenFile(opened)
@@ -138,3 +139,8 @@ def _read_partition(batches: Iterator[pa.RecordBatch], folder: str) -> Iterator[
                 offsets = file.doc_offsets[first : end + 1]
                 ids = arrays.as_binary(file.tokens(offsets[0], offsets[-1]), offsets - offsets[0])
                 yield file.doc_ids[first:end], listed["start"] + offsets[:-1], np.diff(offsets), ids
+
+
+def _open_folder(uri: str) -> tuple[FileSystem, str]:
+    """Arrow knows Hadoop's ``s3a`` scheme as ``s3``."""
+    return FileSystem.from_uri(re.sub("^s3a:", "s3:", uri))

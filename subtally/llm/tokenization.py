@@ -26,7 +26,7 @@ _MAX_KNOWN_IDS = 1 << 22
 _PARTS_PER_CALL = 2_000
 
 # A tokenizer is used part by part only if that changes nothing in this text.
-_PROBE = " It's 12 o'clock in  New York,\n of the \t café's <|endoftext|> </s> ... é ́ 中文 😀 a  b \n\n x  "
+_PROBE = " It's 12 in  New York,\n of the \t café's <|endoftext|> </s> ... e\u0301 \u0301 中文 😀 a\u00a0 b \n\n x  "
 
 
 @dataclass(frozen=True)

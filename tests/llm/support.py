@@ -54,7 +54,7 @@ ODD_TEXTS = {
     3: prose(3, 90),
     4: prose(3, 90),
     5: "a " + prose(5, 40),
-    6: "naïve 中文 😀 \x00 İstanbul ẞ",
+    6: "naïve 中文 😀 \x00 İstanbul\u00a0ẞ",
     2**63 - 1: prose(7, 120_000),
 }
 

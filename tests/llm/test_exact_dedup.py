@@ -32,7 +32,8 @@ def test_the_query_equals_its_sql(spark, data_dir):
 
 
 def test_only_ascii_white_space_is_tidied(spark):
-    texts = ["a b", "a  b", "a\tb", "a \r\n\x0b\x0cb", "a b", "a\x1cb", " a b", "\na b", "A b", "a b.", "a b ", "ab"]
+    texts = ["a b", "a  b", "a\tb", "a \r\n\x0b\x0cb", "a\u00a0b", "a\x1cb", " a b", "\na b"]
+    texts += ["A b", "a b.", "a b ", "ab"]
     assert_groups(exact_duplicates(documents(spark, texts)), dict(enumerate(texts)))
 
 

@@ -19,7 +19,7 @@ from tests.support import assert_rows, frame
 
 
 @settings(deadline=None, database=None)
-@given(st.lists(st.text("aAbÉé中İ .\n  —“́😀", max_size=12), max_size=6))
+@given(st.lists(st.text("aAbÉé中İ .\n\u00a0\u2003—“\u0301😀", max_size=12), max_size=6))
 def test_words_have_the_right_places_and_equal_hashes_when_equal(texts):
     lowered = pc.utf8_lower(pa.array(texts, pa.string())).to_pylist()
     for belongs in (is_visible, is_letter_or_digit):
@@ -45,6 +45,11 @@ def test_every_id_gets_one_text(spark):
     assert_rows(texts_of(odd_documents(spark)), ODD_TEXTS.items())
 
 
+def test_broken_encodings_are_mended(spark):
+    # The bytes are corrupted on purpose for the test.
+    assert_rows(texts_of(frame(spark, "doc_id int, text binary", [(1, b"a\xffb")])), [(1, "a\ufffdb")])
+
+
 def test_a_sample_is_bounded_and_independent_of_partitioning(spark):
     first, second = (bounded_sample(spark.range(0, 5000, 1, n), 50, "id").collect() for n in (1, 7))
     assert first == second and len(first) == 50

@@ -34,7 +34,7 @@ def extracted(spark, pages, template=Template(), host="site.example"):
         ('<div class="has-sidebar">a<span class="share-bar">b</span>c<div id=comments><article>d', ["ac"]),
         ("<header>a</header><article><header>b</header><aside>c</aside>d", ["b", "d"]),
         ('<div><a href="/">Home</a> <a href="/a">About</a></div>see <a>this</a> page', ["see this page"]),
-        (f"a &#{'9' * 5000}; <p class='unclosed", ["a �"]),
+        (f"a &#{'9' * 5000}; <p class='unclosed", ["a \ufffd"]),
     ],
     ids=["inline", "references", "raw text", "hidden", "stray tags", "classes", "headers", "links", "broken"],
 )
@@ -84,7 +84,8 @@ def test_the_query_returns_every_article_whole(spark, data_dir):
 
 def test_odd_rows(spark):
     long = prose(1, 120_000)
-    rows = [(1, None, None), (2, "", ""), (3, None, "<nav>a"), (4, "::", "<div>" * 5000 + long), (None, "x", "x")]
+    rows = [(1, None, None), (2, "", ""), (3, None, "<nav>a"), (4, "::", "<a\xa0b><x\xa0y>" * 5000 + long)]
+    rows += [(None, "x", "x")]
     rows += [(5, "http://a.example", prose(2, 30))] * 2 + [(6, "HTTP://A.example:80/", prose(2, 30))]
     found = by_id(extract_main_text(with_clashing_columns(frame(spark, PAGES, rows))))
     assert {n: row.text for n, row in found.items()} == {1: "", 2: "", 3: "", 4: long, 5: prose(2, 30), 6: prose(2, 30)}
