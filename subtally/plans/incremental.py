@@ -192,6 +192,8 @@ class _Backlog:
 
     def rows(self) -> DataFrame:
         """The rows that are still to be merged."""
+        if self._store.position is None:
+            return self._raw
         if not self._has_files:
             due = self._pending.selectExpr(f"cast(delivery as timestamp_ntz) as {LOADED_AT}", "through")
             return lookup(self._raw, due.where(f"through is null or through < {LOADED_AT}"), LOADED_AT, how="semi")

@@ -74,7 +74,7 @@ class Snapshot:
         if "partitions" not in entry:
             schema = StructType.fromJson(entry["schema"]).add("version", "long")
             rows = self.spark.read.schema(schema).parquet(f"{self.root}/{name}")
-            return rows.where(F.col("version").between(entry["since"], self.version)).drop("version")
+            return rows.where(F.col("version").between(entry["since"], entry["until"])).drop("version")
         wanted = entry["partitions"].keys() & (entry["partitions"] if partitions is None else partitions)
         layered = {label for label in wanted if len(entry["partitions"][label]) > 1}
         rows = self._scan(name, self.folders(name, wanted - layered))
@@ -158,7 +158,7 @@ class Update(Snapshot):
 
     def append(self, name: str, rows: DataFrame) -> DataFrame:
         """Add ``rows`` to an append-only table and return them as written."""
-        self._describe(name, rows, since=self.version)
+        self._describe(name, rows, since=self.version)["until"] = self.version
         folder = self._folder(name, self.version)
         rows.write.parquet(folder, mode="overwrite")
         return self.spark.read.schema(rows.schema).parquet(folder)

@@ -136,3 +136,18 @@ def test_further_date_formats_need_a_backfill_and_then_hold_for_old_and_new_rows
     assert_rows(stored, enumerate([5, 6, None, None, 7]))
     with pytest.raises(ValueError, match="only be added"):
         incremental.backfill(BatchStore(spark, str(tmp_path)), merge)
+
+
+def test_a_backfill_after_a_crash_ignores_the_unfinished_batch(spark, tmp_path):
+    def stop_before_the_commit(update, batch):
+        incremental.merge_activity(update, batch)
+        raise ConnectionError("lost the cluster")
+
+    raw = spark.createDataFrame(raw_table(schemas.EVENTS, [(1, "05.01.2025", "a")] * 2), schemas.EVENTS.schema)
+    before, after = (BatchStore(spark, str(tmp_path), formats) for formats in ([], ["dd.MM.yyyy"]))
+    incremental.merge_through(before, raw, incremental.merge_activity, datetime(2025, 1, 1, 1))
+    with pytest.raises(ConnectionError):
+        incremental.catch_up(before, raw, stop_before_the_commit)
+    incremental.backfill(after, incremental.merge_activity)
+    incremental.catch_up(after, raw, incremental.merge_activity)
+    assert_rows(after.read(incremental.ACTIVITY_TABLE), [(1, date(2025, 1, 5), "A", 2)])
