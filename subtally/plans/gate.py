@@ -83,7 +83,7 @@ def publish_if_sound(
         for name, draft in drafts.items():
             target.promote(draft, name)
 
-    verdicts = (
+    outcomes = (
         {
             "rule": rule.name,
             "table_name": rule.table,
@@ -94,4 +94,4 @@ def publish_if_sound(
         }
         for rule in rules
     )
-    return target.spark.range(1).select(rows_of(verdicts))
+    return target.spark.range(1).select(rows_of(outcomes))

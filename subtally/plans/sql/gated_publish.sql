@@ -1,4 +1,4 @@
-WITH verdicts(rule, table_name, n_rows, n_failed) AS (
+WITH outcomes(rule, table_name, n_rows, n_failed) AS (
     SELECT 'unexpected_status', 'fact_subscriptions', count(*), count(*) FILTER (status NOT IN ('ACTIVE', 'CHURNED'))
     FROM fact_subscriptions
     UNION ALL
@@ -16,4 +16,4 @@ WITH verdicts(rule, table_name, n_rows, n_failed) AS (
     FROM fact_user_activity LEFT JOIN dim_users USING (user_id)
 )
 SELECT *, 10 * n_failed <= n_rows AS passed, bool_and(10 * n_failed <= n_rows) OVER () AS published
-FROM verdicts
+FROM outcomes

@@ -17,7 +17,7 @@ def inbox_reader(
 ) -> DataStreamReader:
     """A reader that takes every file in a folder and its subfolders exactly once.
 
-    The driver remembers the files of the last ``remember_days`` by modification time and ignores older ones. Lower it
+    The stream remembers the files of the last ``remember_days`` by modification time and ignores older ones. Lower it
     for a stream that runs for good. That skips no late file if files carry the time at which they land, as those in an
     object store and those put in place by :func:`deliver` do.
     """

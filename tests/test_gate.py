@@ -19,8 +19,8 @@ def test_only_sound_marts_replace_the_published_ones(spark, tmp_path):
 
     target = FolderStore(spark, str(tmp_path / "marts"))
     for n_active, is_sound in ((9, True), (8, False)):
-        verdicts = publish_if_sound(business(n_active), target).where("n_failed > 0")
-        assert_rows(verdicts, [("unexpected_status", "fact_subscriptions", n_active + 1, 1, is_sound, is_sound)])
+        outcomes = publish_if_sound(business(n_active), target).where("n_failed > 0")
+        assert_rows(outcomes, [("unexpected_status", "fact_subscriptions", n_active + 1, 1, is_sound, is_sound)])
         assert json.loads(target.read(FAILED_ROWS_TABLE).first().row)["status"] == "PAUSED"
         assert target.read("fact_subscriptions").count() == 10
 
