@@ -39,7 +39,7 @@ _PARSED = (
 _RUNS = "host string, n_slices long, run long, n_pages long"
 _RESULT = "page_id long, url string, text string, n_blocks int, n_repeated_blocks int, n_kept_blocks int"
 
-_PAGES_PER_SLICE = 1024
+_PAGES_PER_SLICE = 128
 # A block counts as repeated as often as runs cover this share of its tokens.
 _COVERAGE = 0.7
 # Text on this share of a host's pages is its template whatever else the page holds.
@@ -119,7 +119,8 @@ class _Slice:
         tags, self.texts, zones = self.pages["blocks"].flatten().flatten()
         self.zones = zones.to_numpy()
         self.block_offsets = arrays.offsets_of(pc.list_value_length(self.pages["blocks"]).to_numpy())
-        streams = pc.binary_join(arrays.as_lists(pc.binary_join_element_wise(tags, self.texts, "> "), self.block_offsets), " ")
+        tagged = pc.binary_join_element_wise(tags, self.texts, "> ")
+        streams = pc.binary_join(arrays.as_lists(tagged, self.block_offsets), " ")
         self.tokens = Words(streams, is_visible)
         self.token_offsets = arrays.offsets_of(pc.count_substring(self.texts, " ").to_numpy() + 2)
 
