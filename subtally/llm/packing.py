@@ -4,7 +4,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from subtally.llm import arrays, tokenization
@@ -12,10 +12,13 @@ from subtally.llm.corpus import texts_of
 from subtally.llm.execution import Columns, map_texts, settle
 from subtally.llm.packing_plan import Placement, plan_packing
 from subtally.llm.tokenization import Vocabulary
-from subtally.operators.sequences import Sequences, earlier_sum
 
 DEFAULT_CAPACITY = 4096
 
+# The pieces of a length are ranked in at least so many lanes, of at most about so many pieces each.
+_MIN_LANES = 64
+_PIECES_PER_LANE = 1_000_000
+
 
 def cut_into_pieces(docs: DataFrame, vocabulary: Vocabulary, capacity: int = DEFAULT_CAPACITY) -> DataFrame:
     """One row per piece: ``doc_id``, ``piece`` (from 0), ``start``, ``length`` and ``ids`` (little-endian, 32 bits).
@@ -33,10 +36,10 @@ def pack(pieces: DataFrame, capacity: int = DEFAULT_CAPACITY, n_groups: int = 51
 
     Pieces have a unique ``doc_id`` and ``piece``, and a ``length`` from 1 to ``capacity``; other columns are carried
     along. Only the number of pieces of each length reaches :func:`plan_packing`, and only its plan is broadcast; both
-    are bounded by the capacity. Pieces of equal length take their places in the order of ``doc_id`` and ``piece``.
+    are bounded by the capacity. Ties in length are broken by a hash of ``doc_id`` and ``piece``.
     """
-    others = F.struct(*(pieces[place] for place, name in enumerate(pieces.columns) if name not in ("sequence_id", "offset")))
-    rows = settle(pieces.select("doc_id", "piece", "length", others.alias("row")))
+    pieces = pieces.drop("sequence_id", "offset")
+    rows = settle(pieces.select("doc_id", "piece", "length", F.struct("*").alias("row")))
     length = F.when(F.col("length").between(1, capacity), F.col("length"))
     histogram = dict(rows.groupBy(length).count().collect())
     if None in histogram:
@@ -44,9 +47,10 @@ def pack(pieces: DataFrame, capacity: int = DEFAULT_CAPACITY, n_groups: int = 51
     placements = np.array(plan_packing(histogram, capacity, n_groups), np.int64).reshape(-1, len(Placement._fields))
     plan = rows.sparkSession.createDataFrame(pa.table(list(placements.T), Placement._fields))
 
-    ranked = Sequences(rows, "length", ["doc_id", "piece"]).scan(rows, rank=earlier_sum(F.lit(1)))
+    n_lanes = max(_MIN_LANES, max(histogram.values(), default=0) // _PIECES_PER_LANE)
     return (
-        ranked.join(F.broadcast(plan), "length")
+        _ranked(rows, n_lanes)
+        .join(F.broadcast(plan), "length")
         .where("first_rank <= rank and rank < end_rank")
         .selectExpr(
             "row.*",
@@ -66,6 +70,15 @@ def assemble_sequences(packed: DataFrame) -> DataFrame:
     )
 
 
+def _ranked(rows: DataFrame, n_lanes: int) -> DataFrame:
+    """``rows`` with a gapless ``rank`` from 0 within their length, which may be that of most of them."""
+    rows = rows.withColumn("lane", F.pmod(F.xxhash64("doc_id", "piece"), F.lit(n_lanes)))
+    earlier = F.sum("count").over(Window.partitionBy("length").orderBy("lane")) - F.col("count")
+    lanes = rows.groupBy("length", "lane").count().select("length", "lane", earlier.alias("earlier"))
+    place = F.row_number().over(Window.partitionBy("length", "lane").orderBy("doc_id", "piece"))
+    return rows.join(lanes, ["length", "lane"]).withColumn("rank", F.col("earlier") + place - 1)
+
+
 def _pieces(docs: pa.RecordBatch, vocabulary: Vocabulary, capacity: int) -> Columns:
     ids, offsets = vocabulary.encode(docs["text"])
     n_pieces = -(-np.diff(offsets) // capacity)

@@ -13,9 +13,8 @@ from subtally.llm.packing import assemble_sequences, cut_into_pieces, pack
 from subtally.llm.packing_plan import best_configurations, plan_packing
 from subtally.llm.queries import best_fit_packing
 from subtally.llm.tokenization import Vocabulary
-from subtally.operators.sequences import CHUNK_ROWS_SETTING
-from tests import support
 from tests.llm.support import ODD_TEXTS, documents, odd_documents
+from tests.support import assert_rows, frame
 
 
 @pytest.fixture(scope="module")
@@ -64,12 +63,11 @@ def test_the_query_is_within_one_sequence_of_the_lower_bound(spark, data_dir):
     assert count_sequences(rows, 4096) < sum(row.length for row in rows) / 4096 + 2
 
 
-def test_a_length_that_most_pieces_have_is_ranked_in_chunks(spark):
+def test_a_length_that_most_pieces_have_is_placed_alike_however_rows_are_partitioned(spark):
     pieces = spark.range(3000).selectExpr("id as doc_id", "0 as piece", "if(id % 3 = 0, id % 99 + 1, 25) as length")
     pieces = pieces.selectExpr("*", "'own' as rank", "'own' as row", "'old' as offset")
-    with support.settings(spark, {CHUNK_ROWS_SETTING: "100"}):
-        rows = pack(pieces, 100).collect()
-    support.assert_rows(pack(pieces.repartition(3), 100), rows)
+    rows = pack(pieces, 100).collect()
+    assert_rows(pack(pieces.repartition(3), 100), rows)
     count_sequences([(row.sequence_id, row.offset, row.length) for row in rows], 100)
     assert len(rows) == 3000 and rows[0].rank == rows[0].row == "own"
 
@@ -92,4 +90,4 @@ def test_odd_rows_come_back_whole_from_their_sequences(spark, vocabulary):
 def test_an_empty_table_and_impossible_lengths(spark, vocabulary):
     assert pack(cut_into_pieces(documents(spark, []), vocabulary)).collect() == []
     with pytest.raises(ValueError, match="3 pieces"):
-        pack(support.frame(spark, "doc_id long, piece int, length long", [(1, 0, None), (2, 0, 0), (3, 0, 4097)]))
+        pack(frame(spark, "doc_id long, piece int, length long", [(1, 0, None), (2, 0, 0), (3, 0, 4097)]))
