@@ -1,10 +1,11 @@
 """Token ids of whole texts, exactly as the ``tokenizers`` library gives them, several times faster.
 
-Most of a corpus is words that have occurred before. Texts are cut before every space that follows a visible character,
-only parts not seen yet go to the library, and the ids are put together again with array operations.
+Most of a corpus is words that have occurred before. Texts are cut where the tokenizer would split them anyway, at
+the end of each word. Only parts not seen yet go to the library, and the ids are put together with array operations.
 """
 
 import os
+import string
 from dataclasses import dataclass
 from functools import lru_cache
 from itertools import chain
@@ -12,6 +13,7 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 from subtally.llm import arrays
@@ -25,8 +27,17 @@ _MAX_KNOWN_PARTS = 400_000
 _MAX_KNOWN_IDS = 1 << 22
 _PARTS_PER_CALL = 2_000
 
-# A tokenizer is used part by part only if that changes nothing in this text.
-_PROBE = " It's 12 in  New York,\n of the \t café's <|endoftext|> </s> ... e\u0301 \u0301 中文 😀 a\u00a0 b \n\n x  "
+# Words like these can be strung together without changing their ids, which halves the library's time.
+_PLAIN_WORD = r"^[ \n][!-~\x{A1}-\x{FF}]*[A-Za-z]$"
+_WORDS_PER_STRING = 100
+
+# Texts are cut before these spaces if a visible character precedes them, and before these marks if a letter does.
+_SPACES = " \n"
+_MARKS = '!"#$%&)*,.:;?'
+
+# A tokenizer is used part by part only if that changes neither its splits nor its ids in this text.
+_PROBE = " It's 12 in  New York,\n of the \t café's <|endoftext|> ... e\u0301 \u0301 中文 😀 a\u00a0 b \n\n x  "
+_PROBE += "".join(f"word{mark}word{mark}{mark} " for mark in _MARKS + _SPACES)
 
 
 @dataclass(frozen=True)
@@ -59,12 +70,25 @@ class _Encoder:
         self._parts = pa.array([], pa.large_binary())
         self._ids, self._offsets = self._from_library(self._parts)
         self._uses = np.zeros(0)
-        probe = pa.array([_PROBE])
-        self._can_cut = np.array_equal(self._by_parts(probe)[0], self._from_library(probe)[0])
+        suffix = getattr(self._tokenizer.model, "end_of_word_suffix", None) or ""
+        tokens = (self._tokenizer.id_to_token(number) or "" for number in range(self._tokenizer.get_vocab_size()))
+        self._n_letters = _count_letters(pa.array([token.removesuffix(suffix) for token in tokens]))
+        self._can_cut = self._splits_at_every_cut()
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         return self._by_parts(texts) if self._can_cut else self._from_library(texts)
 
+    def _splits_at_every_cut(self) -> bool:
+        splitter, probe = self._tokenizer.pre_tokenizer, pa.array([_PROBE])
+        added = "".join(token.content for token in self._tokenizer.get_added_tokens_decoder().values())
+        if splitter is None or set(added) & set(_SPACES + _MARKS):
+            return False
+        data, offsets = arrays.flat_bytes(probe)
+        parts = [part.decode() for part in arrays.as_binary(data, _cuts(data, offsets)).to_pylist()]
+        whole = [word for word, _ in splitter.pre_tokenize_str(_PROBE)]
+        cut = [word for part in parts for word, _ in splitter.pre_tokenize_str(part)]
+        return whole == cut and np.array_equal(self._by_parts(probe)[0], self._from_library(probe)[0])
+
     def _from_library(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         ids, sizes = [np.zeros(0, "<u4")], []
         for first in range(0, len(texts), _PARTS_PER_CALL):
@@ -74,12 +98,19 @@ class _Encoder:
             sizes.extend(map(len, found))
         return np.concatenate(ids), arrays.offsets_of(np.array(sizes, np.int64))
 
+    def _from_library_joined(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """:meth:`_from_library` for plain words. Each ends with the token that holds its last letter."""
+        data, offsets = arrays.flat_bytes(words)
+        ids, _ = self._from_library(arrays.as_binary(data, np.append(offsets[:-1:_WORDS_PER_STRING], len(data))))
+        in_tokens = arrays.offsets_of(self._n_letters.take(ids, mode="clip"))
+        in_words = arrays.offsets_of(_count_letters(words))
+        ends = np.searchsorted(in_tokens, in_words)
+        adds_up = ends[-1] == len(ids) and np.array_equal(in_tokens[ends], in_words)
+        return (ids, ends) if adds_up else self._from_library(words)
+
     def _by_parts(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         data, text_offsets = arrays.flat_bytes(texts)
-        is_cut = np.zeros(len(data) + 1, bool)
-        is_cut[1:-1] = (data[1:] == ord(" ")) & bytes_in_class(data, is_visible)[:-1]
-        is_cut[text_offsets] = True
-        cuts = np.flatnonzero(is_cut)
+        cuts = _cuts(data, text_offsets)
         ids, offsets = self._ids_of(self._look_up(arrays.as_binary(data, cuts)))
         self._forget_rare_parts()
         return ids, offsets[np.searchsorted(cuts, text_offsets)]
@@ -88,11 +119,16 @@ class _Encoder:
         """Each part's place in the memory, after adding those that it lacks."""
         n_known = len(self._parts)
         encoded = pa.concat_arrays([self._parts, parts]).dictionary_encode()
-        ids, offsets = self._from_library(encoded.dictionary[n_known:])
-        self._parts = encoded.dictionary
-        self._ids, self._offsets = np.append(self._ids, ids), np.append(self._offsets, self._offsets[-1] + offsets[1:])
-        places = encoded.indices.to_numpy()[n_known:]
-        self._uses = np.append(self._uses, np.zeros(len(offsets) - 1)) + np.bincount(places, minlength=len(self._parts))
+        new = encoded.dictionary[n_known:]
+        is_plain = pc.match_substring_regex(new.cast(pa.large_string()), _PLAIN_WORD).to_numpy(zero_copy_only=False)
+        plain, others = new.filter(is_plain), new.filter(~is_plain)
+        self._parts = pa.concat_arrays([self._parts, plain, others])
+        for ids, offsets in (self._from_library_joined(plain), self._from_library(others)):
+            self._offsets = np.append(self._offsets, len(self._ids) + offsets[1:])
+            self._ids = np.append(self._ids, ids)
+        new_places = n_known + np.where(is_plain, np.cumsum(is_plain), len(plain) + np.cumsum(~is_plain)) - 1
+        places = np.append(np.arange(n_known), new_places)[encoded.indices.to_numpy()[n_known:]]
+        self._uses = np.append(self._uses, np.zeros(len(new))) + np.bincount(places, minlength=len(self._parts))
         return places
 
     def _ids_of(self, places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -108,6 +144,23 @@ class _Encoder:
             self._parts, self._uses = self._parts.take(kept), self._uses[kept] * 0.9
 
 
+def _count_letters(texts: pa.Array) -> np.ndarray:
+    data, offsets = arrays.flat_bytes(texts)
+    return np.diff(arrays.offsets_of(_is_among(data, string.ascii_letters))[offsets])
+
+
+def _is_among(data: np.ndarray, characters: str) -> np.ndarray:
+    return np.frombuffer(data.tobytes().translate(bytes(chr(byte) in characters for byte in range(256))), bool)
+
+
+def _cuts(data: np.ndarray, text_offsets: np.ndarray) -> np.ndarray:
+    is_cut = np.zeros(len(data) + 1, bool)
+    is_cut[1:-1] = bytes_in_class(data, is_visible)[:-1] & _is_among(data, _SPACES)[1:]
+    is_cut[1:-1] |= _is_among(data, string.ascii_letters)[:-1] & _is_among(data, _MARKS)[1:]
+    is_cut[text_offsets] = True
+    return np.flatnonzero(is_cut)
+
+
 @lru_cache(maxsize=1)
 def _encoder(definition: str) -> _Encoder:
     return _Encoder(definition)

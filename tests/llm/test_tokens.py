@@ -19,7 +19,8 @@ from tests.llm.support import ODD_TEXTS, documents, odd_documents, prose
 from tests.support import assert_rows
 
 SPACES = [" ", "  ", "\n", "\u00a0", "\x85", "\x1c"]
-FRAGMENTS = [*SPACES, "a", "'", "s", "'ll", "12", ".", "ΑΣ", "\u0301", "😀", "<|endoftext|>"]
+WORDS = ["a", " café", " İs", " Of"]
+FRAGMENTS = [*SPACES, *WORDS, "'", "s", "'ll", "12", ".", '"', "$", "ΑΣ", "\u0301", "😀", "<|endoftext|>"]
 
 
 @pytest.fixture(scope="module", params=["byte_bpe_50k.json", "word_bpe_49k.json"])
