@@ -66,7 +66,13 @@ def map_partitions(
     """The rows that ``function`` makes of each partition's batches."""
     supply_package(df.sparkSession)
     target = arrow_schema(schema)
-    return df.mapInArrow(lambda batches: (record_batch(columns, target) for columns in function(batches)), schema)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from (record_batch(columns, target) for columns in function(batches))
+        # Workers outlive their tasks, and would hold on to their largest task's memory while idle.
+        pa.default_memory_pool().release_unused()
+
+    return df.mapInArrow(run, schema)
 
 
 def map_texts(
