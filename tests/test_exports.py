@@ -126,7 +126,7 @@ def test_csv_columns_are_taken_from_each_header(spark, tmp_path, caplog):
 
     raw = FolderStore(spark, str(tmp_path / "raw"))
     (tmp_path / "a.csv").write_text("user_id,event_date\n1,2025-01-05\n2,2025-01-05,one too many")
-    (tmp_path / "b.csv").write_text('﻿App.Version,Event_Name,"event_date",user_id\n1.2,open,junk,3')
+    (tmp_path / "b.csv").write_text('\ufeffApp.Version,Event_Name,"event_date",user_id\n1.2,open,junk,3')
     load()
     expected = [(1, "2025-01-05", None, None), (3, "junk", "open", "1.2")]
     assert raw.read("raw_events").columns[:4] == ["user_id", "event_date", "event_name", "App.Version"]
