@@ -3,15 +3,16 @@
 from functools import reduce
 from operator import or_
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
 from subtally.operators.sequences import chunk_rows
 
-# When salting, up to this many of the busiest keys are each spread over this many tasks.
-_MAX_SALTED_KEYS = 1000
-_SALTS = 1000
+# When salting, keys are counted in this many hash buckets. One with this many times its share of the rows is hot.
+_KEY_BUCKETS = 1 << 16
+_HOT_SHARES = 8
 
 # Beyond this many shuffle partitions Spark reports only average block sizes unless told otherwise.
 _MAX_EXACTLY_SIZED_PARTITIONS = 2000
@@ -54,13 +55,26 @@ def _splits_hot_partitions(spark: SparkSession) -> bool:
 
 
 def _salted(facts: DataFrame, dimension: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
-    """Both sides with ``_salt``. The facts of a hot key get that of their task, and its dimension rows every one."""
-    counts = facts.groupBy(key).agg(F.count("*").alias("_n_rows"))
-    busiest = counts.where(F.col("_n_rows") > chunk_rows(facts.sparkSession)).orderBy(F.desc("_n_rows"))
-    is_hot = F.col(key).isin([row[key] for row in busiest.take(_MAX_SALTED_KEYS)])
-    own_salt = F.when(is_hot | F.isnull(key), F.spark_partition_id() % _SALTS).otherwise(0)
-    every_salt = F.explode(F.sequence(F.lit(0), F.when(is_hot, _SALTS - 1).otherwise(0)))
-    return facts.withColumn("_salt", own_salt), dimension.withColumn("_salt", every_salt)
+    """Both sides with ``_salt``. The facts of a hot key get that of their task, and its dimension rows every one.
+
+    A hot bucket of keys has a salt for each share of the rows that it holds. So every hot key is split however many
+    there are, the table of salts is no larger than the number of buckets, and the dimension about doubles at most.
+    """
+    spark = facts.sparkSession
+    bucket = F.pmod(F.xxhash64(F.col(key).try_cast(facts.schema[key].dataType)), F.lit(_KEY_BUCKETS))
+    buckets, n_rows = (column.to_numpy() for column in facts.groupBy(bucket).count().toArrow().columns)
+    n_shares = n_rows // max(chunk_rows(spark) // _HOT_SHARES, n_rows.sum() // _KEY_BUCKETS, 1)
+    salts = pa.table({"_hot_bucket": buckets, "_n_salts": n_shares}).filter(n_shares >= _HOT_SHARES)
+    if not len(salts):
+        return facts.withColumn("_salt", F.lit(0)), dimension.withColumn("_salt", F.lit(0))
+
+    def with_salt(side: DataFrame, salt: Column) -> DataFrame:
+        sized = side.join(F.broadcast(spark.createDataFrame(salts)), bucket == F.col("_hot_bucket"), "left")
+        return sized.withColumn("_salt", salt).drop(*salts.column_names)
+
+    n_salts = F.coalesce("_n_salts", F.lit(1))
+    own_salt, every_salt = F.spark_partition_id() % n_salts, F.explode(F.sequence(F.lit(0), n_salts - 1))
+    return with_salt(facts, own_salt), with_salt(dimension, every_salt)
 
 
 def with_keys_of(table: DataFrame, batch: DataFrame, key: str) -> DataFrame:

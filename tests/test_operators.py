@@ -57,6 +57,23 @@ def test_lookup_salts_a_hot_key_when_spark_cannot_split_it(spark, hot_key):
     assert max(n_rows for _, n_rows in per_task) < 90_000 / 4
 
 
+@pytest.mark.parametrize("key_type", ["int", "double"])
+def test_lookup_salts_every_hot_key_however_many_there_are(spark, key_type):
+    facts = spark.range(120_000, numPartitions=8).selectExpr(f"cast(id % 1500 as {key_type}) as key")
+    dimension = spark.range(3000).selectExpr("id as key", "id + 1 as seq")
+    with settings(spark, NO_BROADCAST | {"spark.sql.adaptive.enabled": "false", CHUNK_ROWS_SETTING: "40"}):
+        joined = lookup(facts, dimension, "key").withColumn("task", F.spark_partition_id())
+        per_key = joined.groupBy("key", "seq").agg(F.count("*"), F.count_distinct("task") > 1)
+        assert_rows(per_key, [(key, key + 1, 80, True) for key in range(1500)])
+
+
+def test_lookup_without_adaptive_execution_takes_even_and_empty_facts(spark):
+    dimension = frame(spark, "id long, name string", [(1, "one")])
+    with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        assert_rows(lookup(spark.range(2), dimension, "id"), [(0, None), (1, "one")])
+        assert_rows(lookup(spark.range(0), dimension, "id"), [])
+
+
 @pytest.mark.parametrize("key_type", ["long", "int", "double", "decimal(20,0)"])
 def test_lookup_matches_equal_keys_of_different_types_but_never_nulls(spark, key_type):
     facts = frame(spark, "key long", [(1,), (2,), (None,)]).selectExpr(f"cast(key as {key_type}) as key")
