@@ -4,6 +4,7 @@
    make unlikely to occur by chance. Rarity is judged from words, not from the n-gram's own count, so an item that has
    leaked into a third of the corpus keeps its seeds.
 2. A bit filter of fixed size lets each task cut out the passages around possible seeds. Other text goes no further.
+   A passage is as wide as its own seeds' items need, so a very long item does not widen those of the others.
 3. Passages are joined to items on their seeds, and each pair is scored by Smith-Waterman alignment of its words.
 
 The benchmark may be of any size: a fuller filter only lets more passages through to the join.
@@ -17,7 +18,7 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from subtally.llm import arrays
@@ -35,6 +36,7 @@ _PASSAGES = (
 _ALIGNMENTS = "doc_id long, item long, item_id long, n_words int, points long, start long, end long"
 
 _FILTER_BITS = 1 << 26
+_REACH_CELLS = 1 << 20
 # An alignment that is worth reporting spans at most this many times the length of its item.
 _STRETCH = 3
 
@@ -97,9 +99,7 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, evidence: Evidence
 def _leaks(texts: DataFrame, benchmark: DataFrame, evidence: Evidence) -> DataFrame:
     items = settle(_distinct_items(benchmark, evidence))
     seeds = settle(_rare_seeds(items, texts, evidence))
-    reach = _STRETCH * (items.agg(F.max(F.size("words"))).first()[0] or 1)
-    cut = partial(_passages, seeds=_bit_filter(seeds, "seed"), seed_words=evidence.seed_words, reach=reach)
-    passages = settle(map_texts(texts, cut, _PASSAGES))
+    passages = settle(_passages(texts, items, seeds, evidence))
 
     hits = lookup(passages.select("doc_id", "passage", F.inline("hits")), seeds, "seed", how="inner")
     pairs = hits.groupBy("doc_id", "passage", "item").agg(F.min("at").alias("first"), F.max("at").alias("last"))
@@ -159,13 +159,28 @@ def _rare_seeds(items: DataFrame, texts: DataFrame, evidence: Evidence) -> DataF
     )
 
 
+def _passages(texts: DataFrame, items: DataFrame, seeds: DataFrame, evidence: Evidence) -> DataFrame:
+    """The parts of the texts in which a copy of an item may lie, each with its possible seeds."""
+    cell, reach = F.col("seed").bitwiseAND(_REACH_CELLS - 1), _STRETCH * F.max("n_words")
+    sized = seeds.join(items.select("item", F.size("words").alias("n_words")), "item")
+    reaches = _fixed_table(sized, cell, reach, _REACH_CELLS)
+    cut = partial(_cut_passages, seeds=_bit_filter(seeds, "seed"), reaches=reaches, seed_words=evidence.seed_words)
+    return map_texts(texts, cut, _PASSAGES)
+
+
 def _bit_filter(rows: DataFrame, column: str) -> Broadcast:
     """A broadcast bit set of fixed size in which the low bits of every value of ``column`` are marked."""
     bit = F.col(column).bitwiseAND(_FILTER_BITS - 1).cast("int")
     mask = F.call_function("shiftleft", F.lit(1).cast("long"), bit % 64)
-    marked = rows.groupBy(F.shiftright(bit, 6).alias("cell")).agg(F.bit_or(mask).alias("bits")).toArrow()
-    cells = np.zeros(_FILTER_BITS // 64, np.int64)
-    cells[marked["cell"].to_numpy()] = marked["bits"].to_numpy()
+    return _fixed_table(rows, F.shiftright(bit, 6), F.bit_or(mask), _FILTER_BITS // 64)
+
+
+def _fixed_table(rows: DataFrame, cell: Column, aggregate: Column, n_cells: int) -> Broadcast:
+    """A broadcast array of ``n_cells`` integers: the ``aggregate`` of the rows in each ``cell``, or 0."""
+    filled = rows.groupBy(cell.cast("int").alias("cell")).agg(aggregate.alias("value")).toArrow()
+    values = filled["value"].to_numpy()
+    cells = np.zeros(n_cells, values.dtype)
+    cells[filled["cell"].to_numpy()] = values
     return rows.sparkSession.sparkContext.broadcast(cells)
 
 
@@ -188,24 +203,27 @@ def _count_words(batches: Iterator[pa.RecordBatch], wanted: Broadcast) -> Iterat
         yield [None], [n_words]
 
 
-def _passages(docs: pa.RecordBatch, seeds: Broadcast, seed_words: int, reach: int) -> Columns:
-    """For each stretch of ``reach`` words with possible seeds, those and the words within reach of them."""
+def _cut_passages(docs: pa.RecordBatch, seeds: Broadcast, reaches: Broadcast, seed_words: int) -> Columns:
+    """Possible seeds that lie close together and reach about as far, with the words within their reach."""
     words = Words(docs["text"])
     ngrams = words.ngram_hashes(seed_words).view(np.int64)
     hits = np.flatnonzero(_may_hold(seeds, ngrams))
+    reach = reaches.value[ngrams[hits] & (_REACH_CELLS - 1)]
+    scales = 8 ** np.ceil(np.log2(reach) / 3).astype(np.int64)
+    order = np.argsort(scales, kind="stable")
+    hits, reach, scales = hits[order], reach[order], scales[order]
     owners = words.owners[hits]
-    stretches = (hits - words.offsets[owners]) // reach
-    hit_offsets = np.append(np.flatnonzero(arrays.is_head(owners) | arrays.is_head(stretches)), len(hits))
-    first, last = hit_offsets[:-1], hit_offsets[1:] - 1
-    rows = owners[first]
-    begins = np.maximum(hits[first] - reach, words.offsets[rows])
-    sizes = np.minimum(hits[last] + reach, words.offsets[rows + 1]) - begins
+    places = hits - words.offsets[owners]
+    first = np.flatnonzero(arrays.is_head(scales) | arrays.is_head(owners) | arrays.is_head(places // scales))
+    rows, hit_offsets = owners[first], np.append(first, len(hits))
+    begins = np.maximum(np.minimum.reduceat(hits - reach, first), words.offsets[rows])
+    sizes = np.minimum(np.maximum.reduceat(hits + reach, first), words.offsets[rows + 1]) - begins
     chosen, offsets = arrays.ranges(begins, sizes), arrays.offsets_of(sizes)
     located = arrays.as_structs(at=hits - begins[arrays.owners(hit_offsets)], seed=ngrams[hits])
     per_word = (words.hashes[chosen].view(np.int64), *words.character_spans(chosen, chosen))
     return (
         docs["doc_id"].take(rows),
-        stretches[first],
+        places[first],
         arrays.as_lists(located, hit_offsets),
         *(arrays.as_lists(values, offsets) for values in per_word),
     )

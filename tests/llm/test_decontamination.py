@@ -4,8 +4,10 @@ import numpy as np
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from subtally.llm import decontamination
 from subtally.llm.alignment import GAP, MATCH, MISMATCH, local_alignments
 from subtally.llm.decontamination import contamination, find_leaks
+from subtally.llm.execution import settle
 from tests.llm.support import ODD_TEXTS, by_id, documents, odd_documents, prose, with_clashing_columns
 from tests.support import frame
 
@@ -62,6 +64,22 @@ def test_an_item_that_leaked_into_half_the_corpus_keeps_its_seeds(spark):
     assert by_id(find_leaks(documents(spark, texts), benchmark(spark, [(7, item)]))).keys() == set(range(1, 300, 2))
 
 
+def test_a_long_item_is_found_whole_and_widens_no_other_passage(spark, monkeypatch):
+    stored = []
+
+    def recording(df):
+        stored.append(settle(df))
+        return stored[-1]
+
+    monkeypatch.setattr(decontamination, "settle", recording)
+    short, long = (" ".join(f"{stem}{n}" for n in range(size)) for stem, size in (("s", 20), ("l", 1500)))
+    texts = [f"{prose(n, 5000)} {short} {prose(100 + n, 5000)}" for n in range(10)] + [f"{short} {long}"]
+    found = find_leaks(documents(spark, texts), benchmark(spark, [(0, short), (1, long)]))
+    assert sorted(row[:3] for row in found.collect()) == [*((doc_id, 0, 1) for doc_id in range(11)), (10, 1, 1)]
+    (passages,) = (table for table in stored if "passage_words" in table.columns)
+    assert max(len(row.passage_words) for row in passages.where("doc_id < 10 and size(hits) > 3").collect()) < 150
+
+
 def test_odd_rows(spark):
     longest = max(ODD_TEXTS)
     ending, shared = " ".join(ODD_TEXTS[longest].split()[-30:]), ODD_TEXTS[3]
