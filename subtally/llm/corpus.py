@@ -16,17 +16,25 @@ _MAX_BROADCAST_IDS = 1_000_000
 def one_row_per_id(rows: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """All columns of the rows that have an id; of a repeated id, the row with the smallest text.
 
-    Only the ids are read to find repeats, so the texts of a well-formed table are not shuffled.
+    Only the ids are read to find repeats. Up to a million repeated ids are broadcast, so that only their rows are
+    shuffled; with more, all rows are.
     """
     counts = rows.groupBy(F.col(id_column).alias("id")).count()
-    n_nameless, n_repeated = counts.agg(
-        F.sum(F.when(F.isnull("id"), F.col("count"))), F.count_if(F.isnotnull("id") & (F.col("count") > 1))
-    ).first()
+    is_repeated = F.isnotnull("id") & (F.col("count") > 1)
+    n_nameless, n_repeated = counts.agg(F.sum(F.when(F.isnull("id"), F.col("count"))), F.count_if(is_repeated)).first()
     if n_nameless or n_repeated:
         _log.warning("%d rows have no %s, and %d values of it repeat", n_nameless or 0, id_column, n_repeated)
     rows = rows.where(F.isnotnull(id_column))
     if not n_repeated:
         return rows
+    if n_repeated > _MAX_BROADCAST_IDS:
+        return _smallest_texts(rows, id_column, text_column)
+    ids = F.broadcast(settle(counts.where(is_repeated).select("id")))
+    single, rivals = (rows.join(ids, rows[id_column] == ids["id"], how) for how in ("left_anti", "left_semi"))
+    return single.union(_smallest_texts(rivals, id_column, text_column))
+
+
+def _smallest_texts(rows: DataFrame, id_column: str, text_column: str) -> DataFrame:
     whole = rows.select(F.struct("*").alias("row"))
     first = F.min_by("row", F.struct(F.col("row")[text_column], F.to_json("row")))
     return whole.groupBy(F.col("row")[id_column].alias("id")).agg(first.alias("row")).select("row.*")
@@ -34,7 +42,7 @@ def one_row_per_id(rows: DataFrame, id_column: str = "doc_id", text_column: str
 
 def texts_of(docs: DataFrame) -> DataFrame:
     """``doc_id`` and ``text`` of every document, neither of them null."""
-    return one_row_per_id(docs).select(F.col("doc_id").cast("long"), or_empty("text"))
+    return one_row_per_id(docs.select("doc_id", "text")).select(F.col("doc_id").cast("long"), or_empty("text"))
 
 
 def or_empty(name: str) -> Column:
