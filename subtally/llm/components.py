@@ -1,7 +1,7 @@
 """Connected components of similarity graphs whose edges are too many to list."""
 
 from collections.abc import Callable, Iterator
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -13,6 +13,8 @@ from subtally.llm.execution import PORTION_BYTES, Columns, map_partitions, settl
 from subtally.operators.joins import lookup
 
 _PIVOTS = 8
+# Beyond so many blocks of stragglers, sending members to their subgroups moves less than sending them to every block.
+_MAX_STRAGGLING_BLOCKS = 16
 
 
 class Forest:
@@ -34,8 +36,10 @@ Linker = Callable[[pa.Array, np.ndarray], Forest]
 """Given payloads and the offsets of the tiles that they form, links the similar ones within each tile."""
 
 
-def spanning_links(members: DataFrame, linker: Linker, block_weight: int) -> DataFrame:
-    """Links (``doc_id``, ``root``) that connect whatever all similar pairs within each group would connect.
+def spanning_links(
+    members: DataFrame, linker: Linker, block_weight: int, subgroups: DataFrame | None = None
+) -> DataFrame:
+    """Links (``group``, ``doc_id``, ``root``) that connect whatever all similar pairs within each group would connect.
 
     ``members`` has ``group``, ``doc_id``, a string or binary ``payload`` and its ``weight``, and is read several
     times. A task compares one *tile* of one or two blocks of ``block_weight`` and emits one link per member.
@@ -43,11 +47,15 @@ def spanning_links(members: DataFrame, linker: Linker, block_weight: int) -> Dat
     A larger group is split into blocks that all get the same few pivots. Members that reach the group's most popular
     pivot are connected already, so a group of copies costs no more than its size. Only the others then meet every
     block of the group, which keeps the result exact.
+
+    In a long chain nearly all members are such stragglers. ``subgroups`` (``doc_id``, ``group``) puts each member into
+    a bounded number of smaller groups, such that similar members share one. A group with many stragglers is compared
+    in those instead, so a chain too costs no more than its size.
     """
     sizes = members.groupBy("group").agg(F.ceil(F.sum("weight") / block_weight).alias("n_blocks"))
     large = settle(sizes.where("n_blocks > 1"))
     if large.isEmpty():
-        return _link_tiles(members, F.array(F.lit(0)), linker).drop("group")
+        return _link_tiles(members, F.array(F.lit(0)), linker)
 
     placed = lookup(members, large, "group")
     split = placed.where(F.isnotnull("n_blocks"))
@@ -58,24 +66,44 @@ def spanning_links(members: DataFrame, linker: Linker, block_weight: int) -> Dat
     own_block = F.array(_block(F.coalesce("n_blocks", F.lit(1))))
     blocks = F.when(is_pivot, F.sequence(F.lit(0), F.col("n_blocks") - 1)).otherwise(own_block)
     within = _link_tiles(placed.unionByName(pivots, allowMissingColumns=True), blocks, linker, is_pivot)
-    return within.unionByName(_link_stragglers(split, within, linker, block_weight)).drop("group")
-
 
-def _link_stragglers(split: DataFrame, links: DataFrame, linker: Linker, block_weight: int) -> DataFrame:
-    """Compare the members that did not reach their group's most popular root with all others."""
-    members = split.join(links.groupBy("group", "doc_id").agg(F.min("root").alias("root")), ["group", "doc_id"], "left")
-    members = settle(members.withColumn("root", F.coalesce("root", "doc_id")))
-    followings = members.groupBy("group", "root").agg(F.sum("weight").alias("weight"))
-    layouts = followings.groupBy("group").agg(
+    rooted = split.join(within.groupBy("group", "doc_id").agg(F.min("root").alias("root")), ["group", "doc_id"], "left")
+    rooted = settle(rooted.withColumn("root", F.coalesce("root", "doc_id")))
+    layouts = settle(_layouts(rooted, block_weight).where("n_other > 0"))
+    is_sprawling = F.lit(subgroups is not None) & (F.col("n_other") > _MAX_STRAGGLING_BLOCKS)
+    links = [within]
+    if not (compact := layouts.where(~is_sprawling)).isEmpty():
+        links.append(_link_stragglers(lookup(rooted, compact, "group", how="inner"), linker))
+    if not (sprawling := layouts.where(is_sprawling)).isEmpty():
+        regrouped = _in_subgroups(lookup(rooted, sprawling, "group", how="semi"), subgroups)
+        links.append(spanning_links(regrouped, linker, block_weight))
+    return reduce(DataFrame.unionByName, links)
+
+
+def _layouts(rooted: DataFrame, block_weight: int) -> DataFrame:
+    """Each group's most popular root, and how many blocks its followers and the stragglers fill."""
+    followings = rooted.groupBy("group", "root").agg(F.sum("weight").alias("weight"))
+    return followings.groupBy("group").agg(
         F.max(F.struct("weight", "root"))["root"].alias("main_root"),
         F.ceil(F.max("weight") / block_weight).alias("n_main"),
         F.ceil((F.sum("weight") - F.max("weight")) / block_weight).alias("n_other"),
     )
+
+
+def _in_subgroups(members: DataFrame, subgroups: DataFrame) -> DataFrame:
+    """Each member once for each of its subgroups. Its payload is stored only once."""
+    listed = settle(members.join(subgroups.groupBy("doc_id").agg(F.collect_set("group").alias("subgroups")), "doc_id"))
+    seats = listed.withColumn("subgroup", F.explode("subgroups"))
+    return seats.select(F.xxhash64("group", "subgroup").alias("group"), "doc_id", "weight", "payload")
+
+
+def _link_stragglers(members: DataFrame, linker: Linker) -> DataFrame:
+    """Compare the members that did not reach their group's most popular root with all others."""
     n_main, n_other, is_main = F.col("n_main"), F.col("n_other"), F.col("root") == F.col("main_root")
     block = F.when(is_main, n_other + _block(n_main)).otherwise(_block(n_other))
     partners = F.array_remove(F.sequence(F.lit(0), F.when(is_main, n_other).otherwise(n_other + n_main) - 1), block)
     tiles = F.transform(partners, lambda partner: F.xxhash64(F.least(block, partner), F.greatest(block, partner)))
-    return _link_tiles(lookup(members, layouts.where(n_other > 0), "group", how="inner"), tiles, linker)
+    return _link_tiles(members, tiles, linker)
 
 
 def _block(n_blocks: Column) -> Column:

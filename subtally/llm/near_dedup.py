@@ -6,7 +6,8 @@ is a connected component of those links. DartMinHash signatures find the candida
 1. Documents with the same shingles are set aside for the first of them.
 2. Signatures that share a band meet in a bucket. Those that also agree in enough coordinates are joined into
    *neighbourhoods*.
-3. The texts of a neighbourhood are brought together, once, and compared exactly.
+3. The texts of a neighbourhood are brought together, once, and compared exactly. One that sprawls, like the many
+   revisions of a page of which each resembles only the next few, is compared bucket by bucket.
 """
 
 import math
@@ -70,10 +71,12 @@ def near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> D
     copies = settle(lookup(signed, firsts, "digest").where("doc_id != first_id").select("doc_id", "first_id"))
     distinct = signed.join(copies, "doc_id", "left_anti")
 
-    neighbours = _neighbourhoods(distinct, similarity).join(signed.select("doc_id", "weight"), "doc_id")
+    candidates = _candidate_links(distinct, similarity)
+    neighbours = _neighbourhoods(candidates).join(signed.select("doc_id", "weight"), "doc_id")
     places = F.ceil(F.col("weight") / _SHINGLES_PER_PLACE).alias("weight")
     members = settle(neighbours.join(texts, "doc_id").select("group", "doc_id", places, F.col("text").alias("payload")))
-    links = spanning_links(members, partial(_link_texts, similarity=similarity), similarity.block_size)
+    buckets = candidates.select("group", F.explode(F.array("doc_id", "root")).alias("doc_id"))
+    links = spanning_links(members, partial(_link_texts, similarity=similarity), similarity.block_size, buckets)
     roots = connected_components(links).withColumnRenamed("doc_id", "first_id")
 
     own_first = F.coalesce("first_id", "doc_id").alias("first_id")
@@ -105,8 +108,8 @@ def _sign(docs: pa.RecordBatch, similarity: Similarity) -> Columns:
     )
 
 
-def _neighbourhoods(signed: DataFrame, similarity: Similarity) -> DataFrame:
-    """``doc_id`` and ``group`` of every document that has a candidate."""
+def _candidate_links(signed: DataFrame, similarity: Similarity) -> DataFrame:
+    """Links that connect the candidates within each bucket, which is their ``group``."""
     width = similarity.band_width
     bands = F.transform(
         F.sequence(F.lit(0), F.lit(similarity.n_bands - 1)),
@@ -121,8 +124,12 @@ def _neighbourhoods(signed: DataFrame, similarity: Similarity) -> DataFrame:
         buckets = buckets.where(~is_crowded).unionByName(regrouped)
     sketches = signed.select("doc_id", F.lit(1).alias("weight"), F.col("sketch").alias("payload"))
     members = settle(buckets.drop("size").join(sketches, "doc_id"))
-    links = spanning_links(members, partial(_link_sketches, similarity=similarity), similarity.block_size)
-    stars = connected_components(links)
+    return spanning_links(members, partial(_link_sketches, similarity=similarity), similarity.block_size)
+
+
+def _neighbourhoods(candidates: DataFrame) -> DataFrame:
+    """``doc_id`` and ``group`` of every document that has a candidate."""
+    stars = connected_components(candidates)
     return stars.union(stars.select("root").distinct().select("root", "root")).toDF("doc_id", "group")
 
 

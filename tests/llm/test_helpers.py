@@ -2,16 +2,19 @@
 
 import random
 import unicodedata
-from itertools import groupby
+from itertools import groupby, pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
-from subtally.llm.components import connected_components
-from subtally.llm.corpus import bounded_sample, texts_of
+from subtally.llm import corpus
+from subtally.llm.components import Forest, connected_components, spanning_links
+from subtally.llm.corpus import bounded_sample, one_row_per_id, texts_of
 from subtally.llm.execution import whole_groups
 from subtally.llm.words import Words, is_letter_or_digit, is_visible
 from tests.llm.support import ODD_TEXTS, odd_documents
@@ -41,10 +44,19 @@ def test_groups_are_never_parted_wherever_batches_end(keys, batch_size):
     assert sum(len(set(part)) for part in parts) == len(set(keys))
 
 
-def test_every_id_gets_one_text(spark):
+@pytest.mark.parametrize("max_broadcast_ids", [1, 1000])
+def test_every_id_gets_one_text(spark, monkeypatch, max_broadcast_ids):
+    monkeypatch.setattr(corpus, "_MAX_BROADCAST_IDS", max_broadcast_ids)
     assert_rows(texts_of(odd_documents(spark)), ODD_TEXTS.items())
 
 
+def test_a_repeated_id_leaves_the_other_documents_where_they_are(spark):
+    docs = spark.range(0, 4000, 1, 4).selectExpr("if(id = 3999, 0, id) as doc_id", "string(id) as text")
+    placed = one_row_per_id(docs).select("*", F.spark_partition_id()).collect()
+    assert sorted(row[:2] for row in placed) == [(doc_id, str(doc_id)) for doc_id in range(3999)]
+    assert all(partition == doc_id // 1000 for doc_id, _, partition in placed if doc_id)
+
+
 def test_broken_encodings_are_mended(spark):
     # The bytes are corrupted on purpose for the test.
     assert_rows(texts_of(frame(spark, "doc_id int, text binary", [(1, b"a\xffb")])), [(1, "a\ufffdb")])
@@ -60,3 +72,22 @@ def test_components_of_a_long_chain_and_a_large_star(spark):
     links = [*zip(chain, chain[1:]), *((2000, leaf) for leaf in range(1000, 1500)), (5000, 5000), (chain[0], chain[1])]
     expected = [(node, 0) for node in range(1, 100)] + [(node, 1000) for node in (*range(1001, 1500), 2000)]
     assert_rows(connected_components(frame(spark, "doc_id long, root long", links)), expected)
+
+
+def test_a_chain_in_one_group_costs_no_more_than_its_length(spark):
+    n_members, n_seats = 4000, spark.sparkContext.accumulator(0)
+
+    def link_successors(payloads, tile_offsets):
+        n_seats.add(len(payloads))
+        numbers, forest = payloads.cast(pa.int64()).to_numpy(), Forest(len(payloads))
+        for first, end in pairwise(tile_offsets):
+            forest.link(*(first + np.argwhere(numbers[first:end, None] - numbers[first:end] == 1)).T)
+        return forest
+
+    ids = spark.range(n_members)
+    members = ids.selectExpr("0L as group", "id as doc_id", "1 as weight", "string(id) as payload")
+    subgroups = ids.selectExpr("id as doc_id", "explode(array(id div 10, (id + 1) div 10)) as group")
+    links, forest = spanning_links(members, link_successors, 20, subgroups), Forest(n_members)
+    forest.link(*np.array(links.select("doc_id", "root").collect()).T)
+    assert not forest.roots.any()
+    assert n_seats.value < 4 * n_members

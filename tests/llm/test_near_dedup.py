@@ -80,6 +80,14 @@ def test_crowded_groups_chains_and_borderline_pairs(spark, block_size):
     assert_rows(found, classes_by_all_pairs(dict(enumerate(texts))))
 
 
+def test_a_long_series_of_revisions_loses_no_link(spark):
+    # Each text moves on by a few words; every fortieth moves so far that it is a candidate but no near copy.
+    starts = np.cumsum([13 if number % 40 == 0 else 4 + number % 7 for number in range(300)])
+    texts = [" ".join(f"w{n}" for n in range(start, start + 100)) for start in starts]
+    expected = classes_by_all_pairs(dict(enumerate(texts)))
+    assert_rows(near_duplicates(documents(spark, texts), Similarity(block_size=8)), expected)
+
+
 def test_odd_rows(spark):
     assert_rows(near_duplicates(odd_documents(spark)), classes_by_all_pairs(ODD_TEXTS))
 
