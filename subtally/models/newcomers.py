@@ -2,6 +2,7 @@
 
 Both models score the users of the last six signup months and learn from those who came before them, so
 no scored user is ever trained on. Features are dated within the observed days; nothing later can reach them.
+Tables with a row per user are joined by a shuffle, since a broadcast would pass them through one process.
 """
 
 from datetime import date
@@ -42,7 +43,8 @@ def conversion_examples(tables: Warehouse) -> DataFrame:
     users = _newcomers(tables)
     paid = _early_invoices(users, tables, CONVERSION_DAYS).groupBy("user_id").agg(F.bool_or("has_paid").alias("paid"))
     outcome = _once_known(F.coalesce("paid", F.lit(False)), CONVERSION_DAYS, tables.as_of)
-    return _behaviour(users, tables, FIRST_WEEK_DAYS).join(paid, "user_id", "left").withColumn("converted", outcome)
+    behaviour = _behaviour(users, tables, FIRST_WEEK_DAYS)
+    return behaviour.join(paid.hint("merge"), "user_id", "left").withColumn("converted", outcome)
 
 
 def train_conversion(examples: DataFrame) -> PipelineModel:
@@ -74,7 +76,7 @@ def value_examples(tables: Warehouse) -> DataFrame:
     )
     return (
         _behaviour(users, tables, VALUE_OBSERVED_DAYS)
-        .join(billed, "user_id", "left")
+        .join(billed.hint("merge"), "user_id", "left")
         .fillna(0, ["early_revenue", "has_paid", "was_billed"])
         .withColumn("actual_revenue", _once_known(or_zero("revenue").cast(MONEY_TOTAL), VALUE_DAYS, tables.as_of))
     )
@@ -118,7 +120,7 @@ def _early_invoices(users: DataFrame, tables: Warehouse, n_days: int) -> DataFra
     return (
         tables.user_invoices.groupBy("user_id", "invoice_date")
         .agg(F.sum("revenue").alias("revenue"), F.bool_or(F.col("revenue") > 0).alias("has_paid"))
-        .join(users, "user_id")
+        .join(users.hint("shuffle_hash"), "user_id")
         .withColumn("day_n", F.datediff("invoice_date", "signup_date"))
         .where(F.col("day_n").between(0, n_days - 1))
     )
@@ -139,7 +141,7 @@ def _behaviour(users: DataFrame, tables: Warehouse, n_days: int) -> DataFrame:
         F.count("*").alias("n_sessions"), F.min("session_id").alias("session_id")
     )
     visited = (
-        lookup(daily_visits, users, "user_id", how="inner")
+        lookup(daily_visits, users, "user_id", how="inner", may_broadcast=False)
         .where(F.datediff("session_date", "signup_date") < n_days)
         .groupBy("user_id")
         .agg(
@@ -148,8 +150,8 @@ def _behaviour(users: DataFrame, tables: Warehouse, n_days: int) -> DataFrame:
         )
     )
     return (
-        users.join(used, "user_id", "left")
-        .join(visited, "user_id", "left")
+        users.join(used.hint("merge"), "user_id", "left")
+        .join(visited.hint("merge"), "user_id", "left")
         .fillna(0, list(BEHAVIOUR))
         .withColumn("channel", or_unknown("channel"))
         .withColumn("is_recent", months_apart("signup_date", F.lit(tables.as_of)) < RECENT_MONTHS)

@@ -6,23 +6,24 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from subtally.layers.marts import FEATURE_A, FEATURE_B, events_named
+from subtally.operators.joins import lookup
 
 
 def usage_after_signup(users: DataFrame, activity: DataFrame, days: Iterable[int]) -> DataFrame:
     """Per user and ``day_n`` in ``days`` with activity: ``n_events``, ``n_feature_a`` and ``n_feature_b``.
 
-    Both sides have one row per user and day and are joined on both, so the join reuses the shuffle of the
-    aggregation and no key is hot.
+    ``users`` has one row per user and is never broadcast. The activity streams past each task's share of it, and
+    only the wanted days are summed, so no task holds the rest of the history.
     """
-    wanted = users.select("user_id", "signup_date", F.explode(F.lit(list(days))).alias("day_n")).select(
-        "user_id", F.date_add("signup_date", "day_n").alias("activity_date"), "day_n"
-    )
+    signups = users.select("user_id", "signup_date")
     return (
-        activity.groupBy("user_id", "activity_date")
+        lookup(activity, signups, "user_id", how="inner", may_broadcast=False)
+        .withColumn("day_n", F.datediff("activity_date", "signup_date"))
+        .where(F.col("day_n").isin(list(days)))
+        .groupBy("user_id", "activity_date", "day_n")
         .agg(
             F.sum("n_events").alias("n_events"),
             events_named(FEATURE_A).alias("n_feature_a"),
             events_named(FEATURE_B).alias("n_feature_b"),
         )
-        .join(wanted, ["user_id", "activity_date"])
     )

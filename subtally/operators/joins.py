@@ -21,17 +21,25 @@ _MAX_BROADCAST_KEYS = 2_000_000
 
 
 def lookup(
-    facts: DataFrame, dimension: DataFrame, *keys: str, how: str = "left", condition: Column | None = None
+    facts: DataFrame,
+    dimension: DataFrame,
+    *keys: str,
+    how: str = "left",
+    condition: Column | None = None,
+    may_broadcast: bool = True,
 ) -> DataFrame:
     """Join ``facts``, in which any key may be hot, to a ``dimension`` with a bounded number of rows per key.
 
-    Nothing is hinted: Spark broadcasts the dimension only while it is under the broadcast threshold. Beyond
+    By default Spark broadcasts the dimension only while it is under the broadcast threshold. Beyond
     that, adaptive execution splits oversized partitions of the facts, but only for a join that reads
     straight from two shuffles and whose partitioning nothing downstream relies on. A dimension that was just
     deduplicated by its key, or a later grouping by it, would silently rule that out. Also joining on
     whether the key is null changes no result, but gives the join a partitioning of its own.
 
     In a session that cannot split partitions, hot keys are salted instead, after one more pass over the facts.
+
+    The threshold is held against compressed file sizes, so a dimension can pass it and still take hundreds of
+    megabytes to broadcast. Without ``may_broadcast``, each task holds only its own partition of the dimension.
     """
     if not _splits_hot_partitions(facts.sparkSession):
         facts, dimension = _salted(facts, dimension, keys[0])
@@ -40,6 +48,8 @@ def lookup(
     matches = F.expr(" and ".join(f"{a} = {b} and isnull({a}) = isnull({b})" for a, b in renamed.items()))
     if condition is not None:
         matches &= condition
+    if not may_broadcast:
+        dimension = dimension.hint("shuffle_hash")
     return facts.join(dimension.withColumnsRenamed(renamed), matches, how).drop("_salt", *renamed.values())
 
 
