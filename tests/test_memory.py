@@ -35,3 +35,7 @@ def test_usage_has_the_wanted_days_without_a_broadcast_of_users(spark, tables, a
 
 def test_conversion_examples_broadcast_no_users(tables):
     assert not broadcasts_users(newcomers.conversion_examples(tables))
+
+
+def test_value_examples_broadcast_no_users(tables):
+    assert not broadcasts_users(newcomers.value_examples(tables))
