@@ -6,8 +6,9 @@ from datetime import date
 import pytest
 
 from subtally.layers.warehouse import open_warehouse
-from subtally.models import newcomers
+from subtally.models import effects, newcomers
 from subtally.models.usage import usage_after_signup
+from subtally.sources.scratch import materialize
 from tests.support import assert_rows, physical_plan, settings, write_raw_layer
 
 
@@ -39,3 +40,10 @@ def test_conversion_examples_broadcast_no_users(tables):
 
 def test_value_examples_broadcast_no_users(tables):
     assert not broadcasts_users(newcomers.value_examples(tables))
+
+
+def test_feature_effects_broadcast_no_users(tables, monkeypatch):
+    computed = []
+    monkeypatch.setattr(effects, "materialize", lambda df: computed.append(df) or materialize(df))
+    assert_rows(effects.adjusted_feature_effects(tables).select("n_users"), [(2,)] * 4)
+    assert computed and not any(map(broadcasts_users, computed))
