@@ -1,5 +1,6 @@
-"""Describe any table. Each profile takes one pass, however many columns it covers."""
+"""Describe any table. Each profile takes one pass, however many columns it covers; exact distinct counts take more."""
 
+import math
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -26,19 +27,30 @@ KNOWN_DATE_COLUMNS = (
 # A HyperLogLog sketch of 2 ** 14 registers has a standard error of 0.8%.
 _SKETCH_BITS = 14
 
+# About how many values of a column one task holds while they are counted exactly.
+VALUES_PER_TASK = 1_000_000
+
 
 def shape(df: DataFrame) -> DataFrame:
     """One row with ``n_rows`` and ``n_cols``."""
     return df.agg(F.count("*").alias("n_rows"), F.lit(len(df.columns)).alias("n_cols"))
 
 
-def column_profile(df: DataFrame, count_distinct: bool = False) -> DataFrame:
+def column_profile(df: DataFrame, count_distinct: bool = False, values_per_task: int = VALUES_PER_TASK) -> DataFrame:
     """One row per column with its position, its type, the table's shape and its missing values.
 
     Null and NaN are missing; empty or junk text is a value. ``count_distinct`` adds the exact ``n_distinct``,
-    at the price of shuffling every distinct value; see :func:`approx_cardinality`.
+    at the price of shuffling every distinct value; see :func:`approx_cardinality`. A column with more than about
+    ``values_per_task`` distinct values is counted right away, in a pass of its own. That never changes the result.
     """
     n_rows = F.count("*")
+    sizes = {row.column_name: row for row in approx_cardinality(df).collect()} if count_distinct else {}
+
+    def n_distinct(field: StructField) -> Column:
+        size, value = sizes[field.name], present_value(field)
+        if size.n_distinct is None or size.n_distinct <= values_per_task:
+            return F.count_distinct(value)
+        return F.lit(_distinct_values(df, value, math.ceil(size.n_values / values_per_task)).count()).cast("long")
 
     def measures(number: int, field: StructField) -> dict[str, object]:
         figures = {
@@ -49,7 +61,7 @@ def column_profile(df: DataFrame, count_distinct: bool = False) -> DataFrame:
             "n_nulls": n_rows - F.count(present_value(field)),
         }
         if count_distinct:
-            figures["n_distinct"] = F.count_distinct(present_value(field))
+            figures["n_distinct"] = n_distinct(field)
         return figures
 
     per_column = _per_column(df, {field.name: measures(n, field) for n, field in enumerate(df.schema, start=1)})
@@ -57,6 +69,17 @@ def column_profile(df: DataFrame, count_distinct: bool = False) -> DataFrame:
     return per_column.withColumn("null_pct", percent.cast("decimal(4,1)"))
 
 
+def _distinct_values(df: DataFrame, value: Column, n_tasks: int) -> DataFrame:
+    """Every non-null ``value`` once, dealt evenly over ``n_tasks``.
+
+    Values are shuffled before any task collects them, since a plain ``distinct`` first holds all those of a whole
+    input split. The first round keeps the splits apart, so that a frequent value does not fall to a single task.
+    """
+    values = df.select(value.alias("value"), F.spark_partition_id().alias("split")).where("value is not null")
+    per_split = values.repartition(n_tasks, "value", "split").distinct()
+    return per_split.select("value").repartition(n_tasks, "value").distinct()
+
+
 def missing_values(df: DataFrame) -> DataFrame:
     """The number and percentage of missing values, for the columns that have any."""
     return column_profile(df).where("n_nulls > 0").select("column_name", "n_nulls", "null_pct")

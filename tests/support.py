@@ -1,5 +1,6 @@
 """Build small tables and compare results."""
 
+import json
 import math
 import os
 from collections.abc import Iterable, Iterator, Mapping, Sequence
@@ -124,6 +125,28 @@ def physical_plan(df: DataFrame) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+@contextmanager
+def recorded_tasks(spark: SparkSession, folder: Path) -> Iterator[list[dict]]:
+    """A list that after the block holds the metrics of all its tasks, from an event log in the new ``folder``."""
+    folder.mkdir()
+    jvm, context = spark._jvm, spark._jsc.sc()
+    conf = context.getConf().set("spark.eventLog.compress", "false").set("spark.eventLog.rolling.enabled", "false")
+    place = jvm.java.net.URI(folder.as_uri())
+    log = jvm.org.apache.spark.scheduler.EventLoggingListener("tasks", jvm.scala.Option.empty(), place, conf)
+    tasks = []
+    context.listenerBus().waitUntilEmpty()
+    log.start()
+    context.addSparkListener(log)
+    try:
+        yield tasks
+        context.listenerBus().waitUntilEmpty()
+    finally:
+        context.removeSparkListener(log)
+        log.stop()
+    with (folder / "tasks").open(encoding="utf-8") as events:
+        tasks += [event["Task Metrics"] for event in map(json.loads, events) if "Task Metrics" in event]
+
+
 def _sorted(rows: Iterable[Iterable]) -> list[tuple]:
     def key(row: tuple) -> list:
         return [(value is None, round(value, 6) if isinstance(value, float) else value) for value in row]

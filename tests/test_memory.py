@@ -8,8 +8,9 @@ import pytest
 from subtally.layers.warehouse import open_warehouse
 from subtally.models import effects, newcomers
 from subtally.models.usage import usage_after_signup
+from subtally.quality.profiling import column_profile
 from subtally.sources.scratch import materialize
-from tests.support import assert_rows, physical_plan, settings, write_raw_layer
+from tests.support import assert_rows, frame, physical_plan, recorded_tasks, settings, write_raw_layer
 
 
 @pytest.fixture
@@ -47,3 +48,20 @@ def test_feature_effects_broadcast_no_users(tables, monkeypatch):
     monkeypatch.setattr(effects, "materialize", lambda df: computed.append(df) or materialize(df))
     assert_rows(effects.adjusted_feature_effects(tables).select("n_users"), [(2,)] * 4)
     assert computed and not any(map(broadcasts_users, computed))
+
+
+def test_distinct_counts_do_not_collect_the_values_of_a_whole_split(spark, tmp_path):
+    n_rows = 2_400_000
+    rows = spark.range(n_rows, numPartitions=1).selectExpr("if(id % 3 = 0, 0, id) as value")
+    with recorded_tasks(spark, tmp_path / "log") as tasks:
+        assert_rows(column_profile(rows, count_distinct=True).select("n_rows", "n_distinct"), [(n_rows, 1_600_001)])
+    assert {task["Peak Execution Memory"] for task in tasks if task["Input Metrics"]["Records Read"] == n_rows} == {0}
+
+
+@pytest.mark.parametrize("values_per_task", [1, 3, 100])
+def test_distinct_counts_are_exact_however_values_are_dealt(spark, values_per_task):
+    numbers, texts = [0.0, -0.0, float("nan"), None, 1.5, 1.5], ["a", "A", "a ", "", None, "a"]
+    rows = frame(spark, "`net.price` double, split string, value int", zip(numbers, texts, [None] * 6))
+    profile = column_profile(rows.union(rows), count_distinct=True, values_per_task=values_per_task)
+    expected = [("net.price", 4, 2), ("split", 2, 4), ("value", 12, 0)]
+    assert_rows(profile.select("column_name", "n_nulls", "n_distinct"), expected)
