@@ -8,7 +8,8 @@ Batches can be handed over one by one (:func:`merge_through`), found in a growin
 picked up as their files land (:func:`subtally.streaming.runner.into_store`).
 """
 
-from collections.abc import Callable
+import math
+from collections.abc import Callable, Iterator
 from datetime import datetime
 from functools import reduce
 from operator import or_
@@ -22,7 +23,7 @@ from subtally.functions.dates import moment, month_start
 from subtally.layers import marts, staging
 from subtally.operators.joins import lookup
 from subtally.sources.batch_store import BatchStore, Rule, Update
-from subtally.sources.files import SharedPath, file_of_row, input_files
+from subtally.sources.files import file_of_row, input_files
 from subtally.sources.schemas import INGEST_SEQ, LOADED_AT
 from subtally.sources.scratch import materialize, scratch_folder
 
@@ -38,6 +39,9 @@ DELIVERIES_TABLE = "merged_deliveries"
 ID_BUCKETS_SETTING, DEFAULT_ID_BUCKETS = "spark.subtally.idBuckets", "256"
 IDS_PER_RUN_SETTING, DEFAULT_IDS_PER_RUN = "spark.subtally.idsPerRun", "4000000"
 
+# Rows are copied into at most this many folders at a time, each of which takes a scan.
+_FOLDERS_PER_ROUND = 4
+
 Merge = Callable[[Update, DataFrame], object]
 
 
@@ -141,8 +145,9 @@ def catch_up(store: BatchStore, raw: DataFrame, merge: Merge, n_batches: int = 1
 def split_by_load_time(raw: DataFrame, n_batches: int) -> list[Batch]:
     """Copy ``raw`` into scratch folders for ``n_batches`` equal, consecutive ranges of ``loaded_at``.
 
-    Spark cannot skip Parquet data by a timestamp without zone, so filtering for each range in turn would
-    read the whole table every time.
+    Rows stream through a filter into their folder, whereas a partitioned write would hold and sort each task's whole
+    input. Spark cannot skip Parquet data by a timestamp without zone, so many ranges are first copied in a few groups,
+    which are split in turn: a row is read only a logarithmic number of times.
     """
     if n_batches < 1:
         raise ValueError(f"rows cannot be split into {n_batches} batches")
@@ -153,12 +158,19 @@ def split_by_load_time(raw: DataFrame, n_batches: int) -> list[Batch]:
     ends = [last - (last - first) * remaining / n_batches for remaining in reversed(range(n_batches))]
     number = sum((F.col(LOADED_AT) > moment(end)).cast("int") for end in ends)
 
-    root = f"{scratch_folder(raw.sparkSession, 'batches')}/rows"
-    raw.withColumn("load_range", number).write.partitionBy("load_range").parquet(root)
-    batches = [Batch(f"{root}/load_range={i}", end) for i, end in enumerate(ends)]
-    for batch in batches:
-        SharedPath(raw.sparkSession, batch.folder).make_folder()
-    return batches
+    root = scratch_folder(raw.sparkSession, "batches")
+
+    def copy(rows: DataFrame, numbers: range) -> Iterator[Batch]:
+        size = math.ceil(len(numbers) / _FOLDERS_PER_ROUND)
+        for group in (numbers[start : start + size] for start in range(0, len(numbers), size)):
+            folder = f"{root}/ranges_{group[0]}_to_{group[-1]}"
+            rows.where(number.between(group[0], group[-1])).write.parquet(folder)
+            if len(group) == 1:
+                yield Batch(folder, ends[group[0]])
+            else:
+                yield from copy(raw.sparkSession.read.schema(raw.schema).parquet(folder), group)
+
+    return list(copy(raw, range(n_batches)))
 
 
 class _Backlog:

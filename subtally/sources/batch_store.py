@@ -36,6 +36,10 @@ _WHOLE_TABLE = "all"
 # again only a logarithmic number of times.
 _FOLDERS_PER_COMPACTION = 8
 
+# The keys of a partition are dealt into this many lanes, so that several tasks share the sorting of a busy one.
+# Adaptive execution joins small lanes again and splits large ones further.
+_LANES = 8
+
 
 class Rule(NamedTuple):
     """How the rows with equal ``keys`` make one.
@@ -176,7 +180,8 @@ class Update(Snapshot):
         folder = self._folder(name, version)
         labelled = rows.withColumn(_PART, _label(partition))
         if partition is not None:
-            labelled = clustered(labelled, [_PART]).sortWithinPartitions(_PART, *order)
+            dealt = labelled.withColumn("_lane", F.pmod(F.xxhash64(_PART, *order), _LANES))
+            labelled = clustered(dealt, [_PART, "_lane"]).drop("_lane").sortWithinPartitions(_PART, *order)
         writer = labelled.write.option("partitionOverwriteMode", "static")
         writer.parquet(folder, mode="overwrite", partitionBy=_PART)
         children = SharedPath(self.spark, folder).children()

@@ -147,6 +147,15 @@ def recorded_tasks(spark: SparkSession, folder: Path) -> Iterator[list[dict]]:
         tasks += [event["Task Metrics"] for event in map(json.loads, events) if "Task Metrics" in event]
 
 
+def memory_for_copying(tasks: Iterable[dict]) -> int:
+    """The most bytes held by any of the :func:`recorded_tasks` that wrote files straight from its input."""
+    return max(
+        task["Peak Execution Memory"]
+        for task in tasks
+        if task["Input Metrics"]["Records Read"] and task["Output Metrics"]["Records Written"]
+    )
+
+
 def _sorted(rows: Iterable[Iterable]) -> list[tuple]:
     def key(row: tuple) -> list:
         return [(value is None, round(value, 6) if isinstance(value, float) else value) for value in row]

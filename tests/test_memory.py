@@ -1,16 +1,27 @@
 """Jobs neither broadcast tables that grow with the business nor hold their whole input in a task."""
 
 import re
-from datetime import date
+from datetime import date, datetime, timedelta
 
 import pytest
+from pyspark.sql import functions as F
 
 from subtally.layers.warehouse import open_warehouse
 from subtally.models import effects, newcomers
 from subtally.models.usage import usage_after_signup
+from subtally.plans.incremental import split_by_load_time
 from subtally.quality.profiling import column_profile
+from subtally.sources.batch_store import BatchStore, Rule
 from subtally.sources.scratch import materialize
-from tests.support import assert_rows, frame, physical_plan, recorded_tasks, settings, write_raw_layer
+from tests.support import (
+    assert_rows,
+    frame,
+    memory_for_copying,
+    physical_plan,
+    recorded_tasks,
+    settings,
+    write_raw_layer,
+)
 
 
 @pytest.fixture
@@ -65,3 +76,25 @@ def test_distinct_counts_are_exact_however_values_are_dealt(spark, values_per_ta
     profile = column_profile(rows.union(rows), count_distinct=True, values_per_task=values_per_task)
     expected = [("net.price", 4, 2), ("split", 2, 4), ("value", 12, 0)]
     assert_rows(profile.select("column_name", "n_nulls", "n_distinct"), expected)
+
+
+@pytest.mark.parametrize("n_batches", [1, 3, 7])
+def test_a_backlog_is_split_without_holding_its_rows(spark, tmp_path, n_batches):
+    rows = [(hour, datetime(2025, 1, 1) + timedelta(hours=hour)) for hour in (0, 0, 3, 4, 7, 7, 8, 20, 21)]
+    frame(spark, "hour int, loaded_at timestamp_ntz", rows).write.parquet(str(tmp_path / "raw"))
+    with recorded_tasks(spark, tmp_path / "log") as tasks:
+        batches = split_by_load_time(spark.read.parquet(str(tmp_path / "raw")), n_batches)
+    assert memory_for_copying(tasks) == 0
+    ends = [batch.loaded_through for batch in batches]
+    assert ends == [rows[0][1] + timedelta(hours=21 * (n + 1) / n_batches) for n in range(n_batches)]
+    for after, (folder, end) in zip([datetime.min, *ends], batches):
+        assert_rows(spark.read.parquet(folder), [row for row in rows if after < row[1] <= end])
+
+
+def test_several_tasks_share_the_sorting_of_a_busy_partition(spark, tmp_path):
+    rows, store = spark.range(8000).selectExpr("id", "1L as n"), BatchStore(spark, str(tmp_path / "store"))
+    as_if_large = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    with settings(spark, as_if_large), recorded_tasks(spark, tmp_path / "log") as tasks:
+        store.apply(1, lambda update: update.add("counts", rows, Rule(["id"], "sum"), F.col("n")))
+    assert max(task["Output Metrics"]["Records Written"] for task in tasks) < 4000
+    assert_rows(store.read("counts"), rows.collect())
