@@ -183,8 +183,12 @@ def fact_subscriptions(spans: DataFrame, plans: DataFrame) -> DataFrame:
 
 
 def user_invoices(invoices: DataFrame, subscriptions: DataFrame) -> DataFrame:
-    """Current invoices with the user and plan id of their subscription."""
-    return lookup(invoices, subscriptions.select("subscription_id", "user_id", "plan_id"), "subscription_id")
+    """Current invoices with the user and plan id of their subscription.
+
+    Subscriptions grow with the business, so they are shuffled: a broadcast would pass them all through one process.
+    """
+    owners = subscriptions.select("subscription_id", "user_id", "plan_id")
+    return lookup(invoices, owners, "subscription_id", may_broadcast=False)
 
 
 def fact_invoices(invoices: DataFrame, plans: DataFrame) -> DataFrame:

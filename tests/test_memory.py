@@ -54,6 +54,20 @@ def test_value_examples_broadcast_no_users(tables):
     assert not broadcasts_users(newcomers.value_examples(tables))
 
 
+@pytest.mark.parametrize("examples_of", [newcomers.value_examples, newcomers.conversion_examples])
+def test_examples_find_their_invoices_without_a_broadcast(spark, tmp_path, examples_of):
+    folder = write_raw_layer(
+        tmp_path,
+        raw_users=[(1, "2025-01-01", "north"), (2, "2025-01-02", "south")],
+        raw_subscriptions=[(key, 1, 1, "2025-01-03", None, "active") for key in (7, 7, None)],
+        raw_invoices=[(n, key, None, None, "2025-01-03", "9.50", True) for n, key in enumerate([7, 7, 8, None])],
+    )
+    examples = examples_of(open_warehouse(spark, str(folder)))
+    assert "BroadcastExchange" not in physical_plan(examples)
+    outcome, expected = ("converted", [True, False]) if "converted" in examples.columns else ("actual_revenue", [19, 0])
+    assert_rows(examples.select("user_id", outcome), zip([1, 2], expected))
+
+
 def test_feature_effects_broadcast_no_users(tables, monkeypatch):
     computed = []
     monkeypatch.setattr(effects, "materialize", lambda df: computed.append(df) or materialize(df))
