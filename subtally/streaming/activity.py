@@ -35,18 +35,21 @@ SPELL_GAP_DAYS = 7
 
 
 def track_daily_users(raw_events: DataFrame, store: BatchStore) -> DataStreamWriter:
-    """Keep the exact distinct users and the events of every day, correcting past days when events come late."""
+    """Keep the exact distinct users and the events of every day, correcting past days when events come late.
+
+    A day gains the users whose monthly set of active days did not have it yet, and its events are summed regardless
+    of the user. So no task holds an entry for each user and day.
+    """
 
     def apply(update: Update, events: DataFrame) -> None:
-        known = _known_days(store.snapshot(), _remember_active_days(update, events))
-        is_new = ~F.coalesce(has_day("days", "day"), F.lit(False))
+        arrived = _remember_active_days(update, events)
+        known = _known_days(store.snapshot(), arrived).withColumnRenamed("days", "known_days")
+        both = _DAY_SETS.resolve(union_all([arrived, known]))
+        unseen = both.selectExpr("user_id", "month", "days & ~coalesce(known_days, 0) as days")
         gains = (
-            events.groupBy("user_id", F.col("activity_date").alias("day"))
-            .agg(F.sum("n_events").alias("n_events"))
-            .withColumn("month", month_start("day"))
-            .join(known, ["user_id", "month"], "left")
-            .groupBy("day")
-            .agg(F.count_if(is_new).alias("n_users"), F.sum("n_events").alias("n_events"))
+            union_all([marts.active_days(unseen), events.select("activity_date", "n_events")])
+            .groupBy(F.col("activity_date").alias("day"))
+            .agg(F.count("user_id").alias("n_users"), F.sum("n_events").alias("n_events"))
         )
         update.merge(DAILY_USERS_TABLE, gains, lambda rows: sum_by(rows, "day"))
 

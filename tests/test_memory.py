@@ -3,6 +3,7 @@
 import re
 from datetime import date, datetime, timedelta
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -12,12 +13,17 @@ from subtally.models.usage import usage_after_signup
 from subtally.plans.incremental import split_by_load_time
 from subtally.quality.profiling import column_profile
 from subtally.sources.batch_store import BatchStore, Rule
+from subtally.sources.inbox import watch_table
+from subtally.sources.schemas import EVENTS
 from subtally.sources.scratch import materialize
+from subtally.streaming.activity import DAILY_USERS_TABLE, track_daily_users
+from subtally.streaming.runner import drain
 from tests.support import (
     assert_rows,
     frame,
     memory_for_copying,
     physical_plan,
+    raw_table,
     recorded_tasks,
     settings,
     write_raw_layer,
@@ -112,3 +118,18 @@ def test_several_tasks_share_the_sorting_of_a_busy_partition(spark, tmp_path):
         store.apply(1, lambda update: update.add("counts", rows, Rule(["id"], "sum"), F.col("n")))
     assert max(task["Output Metrics"]["Records Written"] for task in tasks) < 4000
     assert_rows(store.read("counts"), rows.collect())
+
+
+def test_daily_users_are_counted_without_a_row_for_each_user_and_day(spark, tmp_path):
+    inbox, store = tmp_path / "inbox", BatchStore(spark, str(tmp_path / "store"))
+    inbox.mkdir()
+    first = [(user, day) for user in range(50) for day in range(11, 32)]
+    late = [(user, day) for user in range(25, 75) for day in range(1, 21)]
+    with recorded_tasks(spark, tmp_path / "log") as tasks:
+        for number, delivery in enumerate([first, late]):
+            events = [(user, f"2025-01-{day}", "app_open") for user, day in delivery]
+            pq.write_table(raw_table(EVENTS, events), inbox / f"{number}.parquet")
+            drain(track_daily_users(watch_table(spark, EVENTS, str(inbox)), store))
+    seen = {date(2025, 1, n): [user for user, day in first + late if day == n] for n in range(1, 32)}
+    assert_rows(store.read(DAILY_USERS_TABLE), [(day, len(set(users)), len(users)) for day, users in seen.items()])
+    assert max(task["Shuffle Write Metrics"]["Shuffle Records Written"] for task in tasks) <= 50
