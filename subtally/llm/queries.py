@@ -12,7 +12,7 @@ from subtally.llm.decontamination import contamination
 from subtally.llm.exact_dedup import exact_duplicates
 from subtally.llm.html_extraction import extract_main_text
 from subtally.llm.near_dedup import near_duplicates
-from subtally.llm.substring_dedup import remove_repeats
+from subtally.llm.substring_dedup import remove_repeats, repeated_passages
 from subtally.llm.tokenization import Vocabulary
 from subtally.sources.scratch import or_scratch, scratch_folder
 from subtally.sources.stores import FolderStore, TableStore
@@ -50,14 +50,21 @@ def trusted_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def suffix_array_dedup(spark: SparkSession, folder: str) -> DataFrame:
-    """What is left of each document once every 400-byte string that occurs twice is removed."""
-    return remove_repeats(read_table(spark, folder, "documents")).select(
+    """What is left of each document once every 400-byte string that occurs twice is removed.
+
+    ``n_repeated_words`` counts the input's words in passages of over 50 words that occur twice, removed or not.
+    """
+    docs = read_table(spark, folder, "documents")
+    n_words = F.sum(F.col("end") - F.col("start")).alias("n_repeated_words")
+    passages = repeated_passages(docs).groupBy("doc_id").agg(n_words)
+    digests = remove_repeats(docs).select(
         "doc_id",
         "n_bytes",
         (F.col("n_bytes") - F.length("kept")).alias("n_removed"),
         F.size("spans").cast("long").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
     )
+    return digests.join(passages, "doc_id", "left").fillna(0, "n_repeated_words")
 
 
 def document_shards(spark: SparkSession, folder: str, target: TableStore | None = None) -> DataFrame:

@@ -11,7 +11,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from subtally.llm.queries import suffix_array_dedup
-from subtally.llm.substring_dedup import remove_repeats
+from subtally.llm.substring_dedup import remove_repeats, repeated_passages
 from subtally.llm.suffix_sorting import COVERS, BlockwiseSorter, suffix_ranks
 from tests.llm.support import ODD_TEXTS, by_id, documents, odd_documents, prose
 from tests.support import assert_rows
@@ -34,6 +34,20 @@ def removed_by_counting(texts, length):
     return expected
 
 
+def passages_by_counting(texts, length):
+    windows = {}
+    for doc_id, text in texts.items():
+        words = text.split()
+        windows[doc_id] = [" ".join(words[at : at + length]) for at in range(len(words) - length + 1)]
+    counts = Counter(window for own in windows.values() for window in own)
+    expected = []
+    for doc_id, own in windows.items():
+        covered = {at + step for at, window in enumerate(own) if counts[window] > 1 for step in range(length)}
+        runs = [list(run) for inside, run in groupby(range(len(own) + length), covered.__contains__) if inside]
+        expected += [(doc_id, run[0], run[-1] + 1) for run in runs]
+    return expected
+
+
 @pytest.mark.parametrize("period", COVERS)
 def test_covers_hold_every_difference(period):
     assert {(a - b) % period for a in COVERS[period] for b in COVERS[period]} == set(range(period))
@@ -98,10 +112,55 @@ def test_an_empty_table(spark):
     assert remove_repeats(documents(spark, [])).collect() == []
 
 
+def test_passages_at_the_edges_of_the_rule(spark):
+    halves = prose(4, 30), prose(5, 30)
+    texts = [
+        f"< {prose(0, 51)} >",
+        f"[ {prose(0, 51)} ]".replace(" ", "\n\u00a0\t"),
+        prose(0, 51).upper(),
+        f"< {prose(1, 50)} >",
+        f"[ {prose(1, 50)} ]",
+        f"{prose(2, 60)} in between {prose(2, 60)}",
+        f"{prose(0, 51)} {prose(2, 60)}",
+        *halves,
+        " ".join(halves),
+        f"ab c {prose(3, 49)}",
+        f"a bc {prose(3, 49)}",
+        "x " * 51,
+        "y " * 52,
+        "z " * 70_000,
+    ]
+    assert_rows(repeated_passages(documents(spark, texts)), passages_by_counting(dict(enumerate(texts)), 51))
+
+
+def test_passages_spread_over_many_blocks_or_larger_than_one_are_found(spark):
+    common = "all pages say just this here"
+    texts = [f"{prose(n, 4)} {common} {prose(1000 + n % 140, 4)}" for n in range(200)] + [prose(9, 30)] * 100
+    texts += [" ".join(letter * 500 for letter in "abcdefgh")] * 6
+    found = repeated_passages(documents(spark, texts), min_length=8, block_bytes=1000)
+    assert_rows(found, passages_by_counting(dict(enumerate(texts)), 8))
+
+
+def test_passages_of_odd_rows_and_of_no_words(spark):
+    assert_rows(repeated_passages(odd_documents(spark)), passages_by_counting(ODD_TEXTS, 51))
+    assert repeated_passages(documents(spark, [None, "", " "])).collect() == []
+    assert repeated_passages(documents(spark, [])).collect() == []
+
+
+def test_the_query_reports_passages_that_are_too_short_to_remove(spark, tmp_path):
+    passage = " ".join(f"w{n}" for n in range(51))
+    texts = [f"< {passage} >", f"[ {passage} ]", prose(0, 200)]
+    documents(spark, texts).write.parquet(str(tmp_path / "documents.parquet"))
+    found = suffix_array_dedup(spark, str(tmp_path)).select("doc_id", "n_removed", "n_repeated_words")
+    assert_rows(found, [(0, 0, 51), (1, 0, 51), (2, 0, 0)])
+
+
 def test_the_query_reports_digests_of_what_is_kept(spark, data_dir):
     table = pq.read_table(data_dir / "sf0.001" / "documents.parquet").to_pydict()
+    texts = dict(zip(table["doc_id"], table["text"]))
+    n_words = Counter(doc_id for doc_id, start, end in passages_by_counting(texts, 51) for _ in range(start, end))
     expected = [
-        (doc_id, n_bytes, n_bytes - len(kept), len(spans), hashlib.sha256(kept).hexdigest())
-        for doc_id, n_bytes, spans, kept in removed_by_counting(dict(zip(table["doc_id"], table["text"])), 400).values()
+        (doc_id, n_bytes, n_bytes - len(kept), len(spans), hashlib.sha256(kept).hexdigest(), n_words[doc_id])
+        for doc_id, n_bytes, spans, kept in removed_by_counting(texts, 400).values()
     ]
     assert_rows(suffix_array_dedup(spark, str(data_dir / "sf0.001")), expected)
